@@ -1,12 +1,51 @@
 """Graph algorithms that iterate until they are done. Each step is stored, so lineage stays short."""
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
-from reelmart.scratch import discard, materialize
+from reelmart.scratch import materialize
+
+_SHARDS_PER_PARTITION = 50
+
+
+class EdgesByEnd:
+    """Edges laid out once by one of their ends, for iterations that keep joining values to that end.
+
+    Each join then shuffles only the values, one row per node, and never the edges. A node with
+    more than `shard_edges` edges is laid out in several shards, and its value is sent to each.
+    The layout is cached within a `with` block. The edges should be materialized, so that a lost
+    executor's share is quickly rebuilt.
+    """
+
+    def __init__(self, edges: DataFrame, end: str, shard_edges: int = 100_000) -> None:
+        self._end = end
+        self._shard_edges = shard_edges
+        n_shards = math.ceil(edges.count() / shard_edges)
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        partitions = max(1, min(cores, 4 * n_shards), n_shards // _SHARDS_PER_PARTITION)
+        hubs = edges.groupBy(end).count().where(F.col("count") > shard_edges)
+        shard = F.zeroifnull(F.pmod(F.xxhash64(*edges.columns), self._n_shards("count")))
+        sharded = lookup(edges, materialize(hubs), [end], "left").select(*edges.columns, shard.alias("_shard"))
+        self._edges = sharded.repartition(partitions, end, "_shard").sortWithinPartitions(end, "_shard")
+
+    def __enter__(self) -> "EdgesByEnd":
+        self._edges.persist().count()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._edges.unpersist()
+
+    def join(self, values: DataFrame, degree: str) -> DataFrame:
+        """Every edge with its end's row of `values`, whose column `degree` counts that end's edges."""
+        shards = F.explode(F.sequence(F.lit(0), self._n_shards(degree) - 1))
+        return self._edges.join(values.withColumn("_shard", shards), [self._end, "_shard"], "left")
+
+    def _n_shards(self, degree: str) -> Column:
+        return F.ceil(F.col(degree) / self._shard_edges)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,9 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("node", "other").distinct())
     while not merges or not edges.isEmpty():
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        contracted = materialize(_contract(edges, merges[-1]))
-        discard(edges)
-        edges = contracted
+        edges = materialize(_contract(edges, merges[-1]), replacing=edges)
 
     roots = merges.pop()
     for earlier in reversed(merges):
@@ -73,8 +110,7 @@ def dense_core(edges: DataFrame, min_degrees: Mapping[str, int]) -> DataFrame:
         for side, minimum in min_degrees.items():
             weak = peeled.groupBy(side).count().where(F.col("count") < minimum)
             peeled = lookup(peeled, materialize(weak), [side], "left_anti")
-        peeled = materialize(peeled)
-        discard(edges)
-        edges, size_before, size = peeled, size, peeled.count()
+        edges = materialize(peeled, replacing=edges)
+        size_before, size = size, edges.count()
         if size == size_before:
             return edges

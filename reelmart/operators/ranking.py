@@ -42,31 +42,37 @@ def number_positions(
     rows: DataFrame, position: str, within: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """Close the gaps in a stored result of `with_position`. Adds the columns of `number_rows`."""
-    part = ["_slice", *within]
-    sliced = rows.withColumn("_slice", F.shiftright(position, _SLICE_SHIFT))
-    group = Window.partitionBy(*within)
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy(*part).agg(
-        F.min(position).alias("_first"),
-        (F.max(position) - F.min(position) + 1).alias("_rows"),
-        F.sum(weight or F.lit(0)).alias("_weight"),
-    )
-    offsets = totals.select(
-        F.struct(*part).alias("_part"),
-        (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
-        F.coalesce(F.sum("_weight").over(earlier), F.lit(0)).alias("_carried"),
-        F.sum("_rows").over(group).alias("group_rows"),
-        F.sum("_weight").over(group).alias("group_weight"),
-    )
+    # A part is what one slice holds of one group. As a struct, a null group joins like any other.
+    group = F.struct(*within) if within else F.col(position).isNotNull()
+    part = F.struct(group.alias("group"), F.shiftright(position, _SLICE_SHIFT).alias("slice"))
+    parted = rows.withColumn("_part", part)
+    offsets = _part_offsets(parted, position, weight)
+    if not within:
+        # One row per partition of the sort, however large the data.
+        offsets = F.broadcast(offsets)
+
     added = [(F.col(position) + F.col("_shift") + 1).alias("row_no"), "group_rows"]
     if weight:
-        so_far = Window.partitionBy("_part").orderBy(position)
-        running = F.sum(weight).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-        added += [(F.col("_carried") + running).alias("running_weight"), "group_weight"]
-    return (
-        sliced.withColumn("_part", F.struct(*part))
-        .join(offsets, "_part")
-        .select(*rows.columns, *added)
+        so_far = Window.partitionBy("_part").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+        added += [(F.col("_carried") + F.sum(weight).over(so_far)).alias("running_weight"), "group_weight"]
+    return parted.join(offsets, "_part", "left").select(*rows.columns, *added)
+
+
+def _part_offsets(parted: DataFrame, position: str, weight: str | None) -> DataFrame:
+    """What the earlier parts of its group hand on to each part. A group has one part per slice at most."""
+    group = Window.partitionBy("_part.group")
+    earlier = group.orderBy("_part.slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = parted.groupBy("_part").agg(
+        F.min(position).alias("first"),
+        (F.max(position) - F.min(position) + 1).alias("size"),
+        F.sum(weight or F.lit(0)).alias("weight"),
+    )
+    return totals.select(
+        "_part",
+        (F.zeroifnull(F.sum("size").over(earlier)) - F.col("first")).alias("_shift"),
+        F.zeroifnull(F.sum("weight").over(earlier)).alias("_carried"),
+        F.sum("size").over(group).alias("group_rows"),
+        F.sum("weight").over(group).alias("group_weight"),
     )
 
 

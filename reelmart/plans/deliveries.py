@@ -12,7 +12,7 @@ from reelmart.operators.joins import lookup
 from reelmart.operators.profiling import estimated_distinct_counts, most_frequent, numeric_profile
 from reelmart.operators.unnesting import count_unparsable, flatten_lists
 from reelmart.scratch import output_folder, write_and_read
-from reelmart.sources.dataset import read_table
+from reelmart.sources.dataset import read_for_parsing, read_table
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ COMPARED_COLUMNS = ("budget", "original_language", "release_date", "revenue", "t
 
 def flatten_record_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the genre, studio, country and language lists of all movie rows into one table."""
-    movies = read_table(spark, data_dir, "raw_movies")
+    movies = read_for_parsing(spark, data_dir, "raw_movies")
     log.info("unparsable lists: %s", count_unparsable(movies, MOVIE_LISTS))
     return flatten_lists(movies, MOVIE_LISTS, F.col("id").alias("movie_id"))
 

@@ -11,7 +11,7 @@ from reelmart.functions.values import is_filled
 from reelmart.model import DATE, GENRE, MOVIE_GENRE, MOVIES, RATED_PAIR, RATINGS
 from reelmart.operators.joins import lookup
 from reelmart.plans.workspace import warehouse_from_snapshot
-from reelmart.sources.dataset import read_table
+from reelmart.sources.dataset import read_for_parsing, read_table
 from reelmart.sources.warehouse import Version, Warehouse
 
 # Each relation's referring table and the table whose key it should be found in.
@@ -48,7 +48,7 @@ def stale_genre_links(spark: SparkSession, data_dir: str) -> DataFrame:
     An empty list withdraws all genres, while a missing or unparsable one says nothing.
     """
     last_listed = (
-        read_table(spark, data_dir, "raw_movies")
+        read_for_parsing(spark, data_dir, "raw_movies")
         .select(F.col("id").alias("movie_id"), "batch_no", parse_list("genres").alias("genres"))
         .where(F.col("movie_id").isNotNull() & F.col("genres").isNotNull())
         .select("movie_id", "batch_no", F.inline_outer("genres"))

@@ -6,6 +6,7 @@ from reelmart.sql import (
     best_movie_rows,
     csv_fields,
     csv_rows,
+    is_number,
     json_elements,
     latest_ratings,
     list_items,
@@ -65,7 +66,7 @@ def _merged_ratings(delivered: str) -> str:
 
 
 _ALL_FIELDS_FILLED = " AND ".join(
-    f"NOT isnan({name})" if sql_type in ("float", "double") else f"{name} IS NOT NULL"
+    is_number(name) if sql_type in ("float", "double") else f"{name} IS NOT NULL"
     for name, sql_type in MOVIES_FILE.columns.items()
 )
 
@@ -338,7 +339,7 @@ RATINGS_PROFILE = union_all(
     f"""SELECT coalesce(batch_no::VARCHAR, 'all') AS batch_scope, '{name}' AS column_name,
                count(*) AS n_rows, count(*) - count(v) AS n_missing, count(DISTINCT v) AS n_distinct,
                min(v)::DOUBLE AS min_value, max(v)::DOUBLE AS max_value
-        FROM (SELECT batch_no, if(isnan({name}), NULL, {name}) AS v FROM raw_ratings)
+        FROM (SELECT batch_no, if({is_number(name)}, {name}, NULL) AS v FROM raw_ratings)
         GROUP BY ROLLUP (batch_no)"""
     for name in RATINGS_FILE.columns
 )
@@ -380,9 +381,9 @@ STALE_GENRE_LINKS = f"""
     ANTI JOIN listed USING (movie_id, genre_id, last_batch)
 """
 
-REPAIRED_RATINGS = """
+REPAIRED_RATINGS = f"""
     SELECT min(user_movie_id) AS user_movie_id, user_id, movie_id,
-           last(rating ORDER BY user_movie_id) FILTER (NOT isnan(rating)) AS rating,
+           last(rating ORDER BY user_movie_id) FILTER ({is_number("rating")}) AS rating,
            count(*) - 1 AS rows_removed
     FROM stored_ratings GROUP BY user_id, movie_id
 """

@@ -1,7 +1,6 @@
 """Merging staged rows into the final tables."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,8 @@ from reelmart.plans.shaping import Shaped
 from reelmart.plans.staging import stage
 from reelmart.plans.workspace import warehouse_from_snapshot
 from reelmart.ratings import has_both_ids, latest_per_pair
-from reelmart.sources.dataset import batch, batch_numbers, read_table, report_frame
+from reelmart.scratch import materialize
+from reelmart.sources.dataset import batch, batch_numbers, read_for_parsing, read_table, report_frame
 from reelmart.sources.warehouse import Version, Warehouse
 from reelmart.tables import Table
 
@@ -63,12 +63,9 @@ def with_stored_id(ratings: DataFrame, before: DataFrame) -> DataFrame:
     return ratings.select(row_id, F.when(was_stored, row_id).alias("stored_id"), *RATED_PAIR, "rating")
 
 
-def _upsert_history(
-    spark: SparkSession, data_dir: str, raw: str, shape: Callable[[DataFrame], Shaped], table: Table
-) -> DataFrame:
+def _upsert_history(spark: SparkSession, data_dir: str, table: Table, history: Shaped) -> DataFrame:
     """Merge all past deliveries, as if they were one, into a snapshot table."""
-    warehouse = warehouse_from_snapshot(spark, data_dir, [table])
-    return merge_delivery(warehouse, table, shape(read_table(spark, data_dir, raw)), "history").rows
+    return merge_delivery(warehouse_from_snapshot(spark, data_dir, [table]), table, history, "history").rows
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,28 +74,33 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     Stored rows of a delivered pair keep their id and take the pair's latest rating. Every row of a
     new pair is inserted under a new id, repeats included, and has no `stored_id`.
     """
-    ratings = _upsert_history(spark, data_dir, "raw_ratings", shaping.ratings, RATINGS)
+    history = shaping.ratings(read_table(spark, data_dir, "raw_ratings"))
+    ratings = _upsert_history(spark, data_dir, RATINGS, history)
     return with_stored_id(ratings, read_table(spark, data_dir, "stored_ratings"))
 
 
 def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge delivered movies into the movie dimension: overwrite known ones and add the rest."""
-    return _upsert_history(spark, data_dir, "raw_movies", shaping.movies, MOVIES)
+    history = shaping.movies(read_table(spark, data_dir, "raw_movies"))
+    return _upsert_history(spark, data_dir, MOVIES, history)
 
 
 def upsert_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add delivered genre links to the bridge. Stored links stay, even if no longer listed."""
-    return _upsert_history(spark, data_dir, "raw_movies", shaping.movie_genres, MOVIE_GENRE)
+    history = shaping.movie_genres(read_for_parsing(spark, data_dir, "raw_movies"))
+    return _upsert_history(spark, data_dir, MOVIE_GENRE, history)
 
 
 def upsert_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge delivered genres into the genre dimension: rename known ones and add the rest."""
-    return _upsert_history(spark, data_dir, "raw_movies", shaping.genres, GENRE)
+    history = shaping.genres(read_for_parsing(spark, data_dir, "raw_movies"))
+    return _upsert_history(spark, data_dir, GENRE, history)
 
 
 def upsert_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every delivered release date into the calendar dimension, refreshing known ones."""
-    return _upsert_history(spark, data_dir, "raw_movies", shaping.dates, DATE)
+    history = shaping.dates(read_table(spark, data_dir, "raw_movies"))
+    return _upsert_history(spark, data_dir, DATE, history)
 
 
 def upsert_cpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +136,7 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     New pairs are numbered on from the greatest stored id, by user and then movie, without gaps.
     """
     warehouse = warehouse_from_snapshot(spark, data_dir, [RATINGS])
-    latest = latest_per_pair(read_table(spark, data_dir, "raw_ratings").where(has_both_ids()))
+    latest = materialize(latest_per_pair(read_table(spark, data_dir, "raw_ratings").where(has_both_ids())))
     warehouse.publish(warehouse.prepare(RATINGS, merged(RATINGS, warehouse.read(RATINGS), latest)))
     return warehouse.read(RATINGS)
 
@@ -177,7 +179,7 @@ def all_or_nothing_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame
 
 def genres_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each movie's genres, by name, as they will be once the deliveries are merged."""
-    delivered = read_table(spark, data_dir, "raw_movies")
+    delivered = read_for_parsing(spark, data_dir, "raw_movies")
     stored_links = read_table(spark, data_dir, "stored_movie_genre")
     stored_genres = read_table(spark, data_dir, "stored_genre")
     links = merged(MOVIE_GENRE, stored_links, shaping.movie_genres(delivered).rows)

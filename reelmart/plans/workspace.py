@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from reelmart.scratch import output_folder
 from reelmart.sources.csv_files import write_records
-from reelmart.sources.dataset import read_table, table_path
+from reelmart.sources.dataset import read_for_parsing, table_path
 from reelmart.sources.warehouse import Warehouse
 from reelmart.tables import CsvLayout, Table
 
@@ -34,5 +34,5 @@ def restore_delivery(spark: SparkSession, data_dir: str, layouts: Iterable[CsvLa
     """Turn the dataset's archived `*_csv` records back into files, and return their base path."""
     base_path = output_folder(spark, "delivery")
     for layout in layouts:
-        write_records(read_table(spark, data_dir, f"{layout.name}_csv"), base_path, layout)
+        write_records(read_for_parsing(spark, data_dir, f"{layout.name}_csv"), base_path, layout)
     return base_path

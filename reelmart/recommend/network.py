@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.model import RATED_PAIR
-from reelmart.operators.graphs import dense_core
-from reelmart.operators.joins import lookup
+from reelmart.operators.graphs import EdgesByEnd, dense_core
 from reelmart.ratings import read_current_ratings, read_likes
-from reelmart.scratch import discard, materialize
+from reelmart.scratch import materialize
 
 
 def movie_walk_rank(
@@ -18,25 +17,17 @@ def movie_walk_rank(
     At each step the walk goes on with probability `damping`, and else starts over at any movie.
     """
     likes = materialize(read_likes(spark, data_dir))
-    movies = materialize(likes.groupBy("movie_id").agg(F.count("*").alias("n_likes")))
+    n_likes = F.count("*").alias("n_likes")
+    movies = materialize(likes.groupBy("movie_id").agg(n_likes))
     even_share = 1 / max(movies.count(), 1)
     movies = movies.withColumn("score", F.lit(even_share))
-    for _ in range(steps):
-        users = materialize(
-            lookup(likes, movies, ["movie_id"], "left")
-            .groupBy("user_id")
-            .agg(F.avg(F.col("score") / F.col("n_likes")).alias("per_movie"))
-        )
-        discard(movies)
-        movies = materialize(
-            lookup(likes, users, ["user_id"], "left")
-            .groupBy("movie_id")
-            .agg(
-                F.count("*").alias("n_likes"),
-                ((1 - damping) * even_share + damping * F.sum("per_movie")).alias("score"),
-            )
-        )
-        discard(users)
+    passed_on = F.avg(F.col("score") / F.col("n_likes")).alias("per_movie")
+    score = ((1 - damping) * even_share + damping * F.sum("per_movie")).alias("score")
+    with EdgesByEnd(likes, "user_id") as by_user, EdgesByEnd(likes, "movie_id") as by_movie:
+        for _ in range(steps):
+            users = by_movie.join(movies, "n_likes").groupBy("user_id").agg(n_likes, passed_on)
+            walked = by_user.join(users, "n_likes").groupBy("movie_id").agg(n_likes, score)
+            movies = materialize(walked, replacing=movies)
     return movies
 
 

@@ -5,6 +5,8 @@ executor, and gives the planner a true size from which to decide whether a side
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -35,13 +37,19 @@ def output_folder(spark: SparkSession, label: str, chosen: str | None = None) ->
     return f"{shared_folder(spark)}/reelmart/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back. The files last until the application ends."""
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """Compute `rows` once and read them back. The files last until the application ends.
+
+    Args:
+        replacing: An earlier result, as of the previous iteration, to `discard` afterwards.
+    """
     spark = rows.sparkSession
     folder = OwnFolder(spark, f"{shared_folder(spark)}/reelmart", "scratch")
     written = write_and_read(rows, folder.location)
     folder.remove_at_exit()
     _materialized[written] = folder
+    if replacing is not None:
+        discard(replacing)
     return written
 
 
@@ -52,6 +60,18 @@ def discard(rows: DataFrame) -> None:
         folder.remove()
 
 
+@contextmanager
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Keep frames on the executors for the length of a block. Lost parts are computed again."""
+    for frame in frames:
+        frame.persist()
+    try:
+        yield
+    finally:
+        for frame in frames:
+            frame.unpersist()
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
     rows.write.parquet(path)

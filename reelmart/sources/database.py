@@ -160,11 +160,13 @@ def storable(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _create_statement(table: Table) -> str:
+    """Text columns get twice their length, since some databases count an emoji as two."""
     parts = []
     for name, sql_type in table.columns.items():
         column_type = _COLUMN_TYPES.get(sql_type, sql_type.upper())
         if sql_type == "string":
-            column_type = f"VARCHAR({table.max_length.get(name, _LONGEST_TEXT)})"
+            length = 2 * table.max_length[name] if name in table.max_length else _LONGEST_TEXT
+            column_type = f"VARCHAR({length})"
         parts.append(f"{_quoted(name)} {column_type}{' NOT NULL' if name in table.not_null else ''}")
     if table.key:
         parts.append(f"PRIMARY KEY ({', '.join(map(_quoted, table.key))})")
@@ -178,7 +180,8 @@ def _copy_statement(scratch: str, table: Table) -> str:
         for name, kind in table.columns.items()
     )
     into = f"INSERT INTO {_quoted(table.name)} ({', '.join(map(_quoted, table.columns))})"
-    return f"{into} SELECT {', '.join(values)} FROM {_quoted(scratch)}"
+    in_key_order = f" ORDER BY {', '.join(map(_quoted, table.key))}" if table.key else ""
+    return f"{into} SELECT {', '.join(values)} FROM {_quoted(scratch)}{in_key_order}"
 
 
 def _exists(connection, name: str) -> bool:

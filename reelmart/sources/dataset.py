@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.model import FILES, RAW_TABLES, TABLES
+from reelmart.sources.filesystem import SharedPath
 
 CATALOG_PREFIX = "catalog:"
 
+_LEAST_TASK_BYTES, _AMPLE_TASK_BYTES = 100_000, 32_000_000
+
 SCHEMAS = {
     **{f"raw_{table.name}": table.schema for table in RAW_TABLES},
     **{f"{layout.name}_csv": "line_no bigint, line_text string" for layout in FILES},
@@ -39,6 +42,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of text that is costly to parse, dealt out to more tasks if its files are few.
+
+    A table of some size gives every core a share by itself, and is not shuffled.
+    """
+    rows = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    size = SharedPath(spark, table_path(data_dir, name)).total_bytes()
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_TASK_BYTES else rows
+
+
 def batch_numbers(*raw_tables: DataFrame) -> list[int]:
     """The deliveries found in any of the raw tables, oldest first."""
     numbers = reduce(DataFrame.union, (table.select("batch_no") for table in raw_tables))

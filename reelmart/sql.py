@@ -44,6 +44,11 @@ def typed(text: str, sql_type: str) -> str:
     return f"CASE WHEN {well_formed} THEN try_cast({text} AS {sql_type}) END"
 
 
+def is_number(column: str) -> str:
+    """Neither null nor NaN. DuckDB would answer `isnan` from Parquet statistics, which omit NaN."""
+    return f"{column}::VARCHAR NOT LIKE '%nan'"
+
+
 def csv_fields(layout: CsvLayout) -> str:
     """`line_no` and the list of text `fields` of each non-blank archived record."""
     return f"""(
@@ -105,7 +110,7 @@ def best_movie_rows(movies: str, first_by: str = "", also: str = "") -> str:
         FROM {movies}
         WHERE id IS NOT NULL AND budget IS NOT NULL AND release_date IS NOT NULL
           AND revenue IS NOT NULL AND vote_count IS NOT NULL
-          AND NOT isnan(popularity) AND NOT isnan(vote_average)
+          AND {is_number("popularity")} AND {is_number("vote_average")}
           AND length(rtrim(adult, ' ')) <= 5 AND length(rtrim(original_language, ' ')) <= 2
           AND length(rtrim(title, ' ')) <= 300
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY {first_by} vote_count DESC, adult, budget,

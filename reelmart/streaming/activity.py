@@ -12,6 +12,7 @@ from reelmart.operators.joins import lookup
 from reelmart.ratings import has_time, is_like, is_on_scale, rating_date, sound_ratings
 from reelmart.scratch import output_folder
 from reelmart.sources.dataset import read_table
+from reelmart.streaming.ingest import distinct_ratings
 from reelmart.streaming.runner import for_each_arrival, replay
 from reelmart.streaming.sinks import LiveTable, add_up, hash_buckets
 
@@ -29,15 +30,17 @@ class DailyMovieRatings:
         schema = "movie_id bigint, rating_date date, n_ratings bigint, stars double, n_likes bigint"
         combine = add_up(["movie_id", "rating_date"])
         self._table = LiveTable(spark, folder, schema, "trunc(rating_date, 'month')", combine)
+        self._counted = distinct_ratings(spark, f"{folder}/counted")
 
     def writer(self, ratings: DataFrame) -> DataStreamWriter:
-        return for_each_arrival(sound_ratings(ratings).dropDuplicates(), self._folder, self._add)
+        return for_each_arrival(sound_ratings(ratings), self._folder, self._add)
 
     def read(self) -> DataFrame:
         return self._table.read().select("movie_id", "rating_date", "n_ratings", mean_rating(), "n_likes")
 
     def _add(self, ratings: DataFrame, epoch: int) -> None:
-        totals = ratings.groupBy("movie_id", rating_date().alias("rating_date")).agg(
+        new = self._counted.add(ratings, epoch)
+        totals = new.groupBy("movie_id", rating_date().alias("rating_date")).agg(
             F.count("*").alias("n_ratings"),
             F.sum("rating").alias("stars"),
             F.count_if(is_like()).alias("n_likes"),

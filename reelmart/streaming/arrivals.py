@@ -121,7 +121,7 @@ def _replay_in_order(writer: Callable[..., DataStreamWriter], *histories: DataFr
     for batch_no in batch_numbers(*histories):
         for inbox in inboxes:
             inbox.land([batch_no])
-        catch_up(histories[0].sparkSession, writer(*(inbox.stream() for inbox in inboxes)))
+        catch_up(writer(*(inbox.stream() for inbox in inboxes)))
 
 
 def stream_late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import decade
 from reelmart.functions.statistics import correlation, equal_band
 from reelmart.functions.values import exact_sum, is_finite
+from reelmart.movies import read_financed_movies
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import average_ranks, exact_median, number_rows
 from reelmart.ratings import read_current_ratings
@@ -18,12 +19,6 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 2_000
 
 
-def read_financed_movies(spark: SparkSession, data_dir: str, *, dated: bool = True) -> DataFrame:
-    """The stored movies with a known budget and revenue and, if `dated`, a release date."""
-    movies = read_table(spark, data_dir, "stored_movies").where("budget > 0 AND revenue > 0")
-    return movies.where(F.col("release_date").isNotNull()) if dated else movies
-
-
 def _return_multiple() -> Column:
     return (exact_sum("revenue") / exact_sum("budget")).alias("return_multiple")
 

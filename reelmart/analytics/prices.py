@@ -3,36 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.values import is_finite
-from reelmart.operators.timeseries import fill_days, join_as_of
+from reelmart.movies import read_price_index, with_real_amounts
+from reelmart.operators.timeseries import fill_days
 from reelmart.sources.dataset import read_table
 
 
-def read_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`index_date` and `price_index` of the stored values that are finite and positive."""
-    index = F.col("consumer_price_index")
-    return (
-        read_table(spark, data_dir, "stored_cpi")
-        .where((index > 0) & is_finite(index))
-        .select(F.col("date_cd").alias("index_date"), index.cast("double").alias("price_index"))
-    )
-
-
-def with_real_amounts(movies: DataFrame, index: DataFrame) -> DataFrame:
-    """Add `index_date`, `real_budget` and `real_revenue`, at the prices of the latest index value.
-
-    They are null for a movie that has no index value yet, and for an amount that is not positive,
-    which means unknown.
-    """
-    latest = index.agg(F.max_by("price_index", "index_date")).scalar()
-    return join_as_of(movies, index, "release_date", "index_date").withColumns(
-        {
-            f"real_{amount}": F.when(F.col(amount) > 0, F.col(amount) * latest / F.col("price_index"))
-            for amount in ("budget", "revenue")
-        }
-    )
-
-
 def cpi_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the price index for every month, carried over gaps, with its ratio to a year before."""
     series = (

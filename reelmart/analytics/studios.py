@@ -4,23 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.values import exact_sum
+from reelmart.movies import read_movie_rows
 from reelmart.operators.cleaning import drop_incomplete, first_per_key
 from reelmart.operators.graphs import connected_components
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import number_rows
 from reelmart.operators.unnesting import identified_elements
-from reelmart.sources.dataset import read_table
+from reelmart.scratch import materialize
+from reelmart.sources.dataset import read_for_parsing
 
 
-def read_movie_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered row that has a `movie_id`. A movie may have many, with different values."""
-    rows = read_table(spark, data_dir, "raw_movies").withColumnRenamed("id", "movie_id")
-    return rows.where(F.col("movie_id").isNotNull())
-
-
-def _credits(movie_rows: DataFrame) -> DataFrame:
-    """One row per movie and studio that any of its rows names."""
-    named = identified_elements(movie_rows, "production_companies", "studio", "movie_id")
+def _read_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per movie and studio that any of the movie's delivered rows names."""
+    rows = read_for_parsing(spark, data_dir, "raw_movies").where(F.col("id").isNotNull())
+    named = identified_elements(rows, "production_companies", "studio", F.col("id").alias("movie_id"))
     return named.groupBy("movie_id", "studio_id").agg(F.min("studio_name").alias("studio_name"))
 
 
@@ -32,7 +29,7 @@ def studio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("revenue").isNotNull(), F.struct("revenue", F.bitwise_not("movie_id"))
     )
     return (
-        lookup(_credits(rows), revenues, ["movie_id"], "left")
+        lookup(_read_credits(spark, data_dir), revenues, ["movie_id"], "left")
         .groupBy("studio_id")
         .agg(
             F.min("studio_name").alias("studio_name"),
@@ -50,7 +47,7 @@ def coproduction_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Linking each studio of a movie to that movie's first studio connects the same groups as linking
     them all to each other would.
     """
-    credits = _credits(read_movie_rows(spark, data_dir))
+    credits = materialize(_read_credits(spark, data_dir).drop("studio_name"))
     first_studios = credits.groupBy("movie_id").agg(F.min("studio_id").alias("other"))
     edges = lookup(credits, first_studios, ["movie_id"]).withColumnRenamed("studio_id", "node")
     return connected_components(edges).toDF("studio_id", "group_id", "group_size")

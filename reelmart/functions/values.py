@@ -39,14 +39,17 @@ def is_finite(value: Column) -> Column:
 def to_decimal(value: Column, decimal_type: str) -> Column:
     """A double's shortest decimal form in the given type, or null if it does not fit.
 
-    Java before version 19 prints some large doubles with surplus digits, so for those the shorter
-    forms are tried first and the one that reads back as the same double is taken.
+    Java before version 19 prints some doubles above 2**53 with surplus digits. Those are whole
+    numbers, so up to 1e20 each is rebuilt exactly from two halves, and then rounded as coarsely as
+    still reads back as the same double.
     """
-    forms = [F.format_string(f"%.{places}e", value) for places in (14, 15, 16)]
-    shortest = F.coalesce(*(F.when(form.try_cast("double") == value, form) for form in forms))
-    return F.when(F.abs(value) < 1e15, value.try_cast(decimal_type)).when(
-        is_finite(value), shortest.try_cast(decimal_type)
-    )
+    high = F.floor(value / 2**32)
+    low = (value - high.cast("double") * 2**32).cast("bigint")
+    exact = high.cast("decimal(20,0)") * 2**32 + low
+    forms = (F.bround(exact, -digits) for digits in range(5, -1, -1))
+    shortest = F.coalesce(*(F.when(form.cast("string").cast("double") == value, form) for form in forms))
+    is_large = F.abs(value).between(2.0**53, 1e20)
+    return F.when(is_large, shortest.try_cast(decimal_type)).otherwise(value.try_cast(decimal_type))
 
 
 def exact_sum(amount: Column | str) -> Column:

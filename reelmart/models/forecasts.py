@@ -8,8 +8,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.analytics.box_office import read_financed_movies
 from reelmart.models.evaluation import log_area_under_curve, log_error
+from reelmart.movies import read_financed_movies
 from reelmart.scratch import materialize
 from reelmart.sources.dataset import read_table
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.statistics import highest_first
+from reelmart.movies import read_plots
 from reelmart.operators.cleaning import first_per_key
 from reelmart.operators.joins import lookup
-from reelmart.recommend.plots import read_plots
 from reelmart.scratch import materialize
 from reelmart.sources.dataset import read_table
 

@@ -7,9 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.analytics.prices import read_price_index, with_real_amounts
-from reelmart.analytics.studios import read_movie_rows
 from reelmart.functions.record_lists import parse_list
+from reelmart.movies import read_movie_rows, read_price_index, with_real_amounts
 from reelmart.operators.cleaning import first_per_key
 from reelmart.operators.joins import lookup
 from reelmart.scratch import materialize

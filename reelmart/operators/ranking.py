@@ -42,7 +42,8 @@ def number_positions(
     rows: DataFrame, position: str, within: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """Close the gaps in a stored result of `with_position`. Adds the columns of `number_rows`."""
-    # A part is what one slice holds of one group. As a struct, a null group joins like any other.
+    # A part is what one slice holds of one group; without `within`, all rows form the group `true`.
+    # Inside a struct, a null group joins like any other.
     group = F.struct(*within) if within else F.col(position).isNotNull()
     part = F.struct(group.alias("group"), F.shiftright(position, _SLICE_SHIFT).alias("slice"))
     parted = rows.withColumn("_part", part)

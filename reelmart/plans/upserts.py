@@ -38,20 +38,16 @@ def merged(table: Table, stored: DataFrame, staged: DataFrame) -> DataFrame:
     return upsert(stored, staged, table.key)
 
 
-def publish_staged(warehouse: Warehouse, *tables: Table) -> list[Version]:
-    """Merge each table's staging twin into it. None is published unless all pass their checks."""
-    versions = [
-        warehouse.prepare(table, merged(table, warehouse.read(table), warehouse.read(table.staging)))
-        for table in tables
-    ]
-    warehouse.publish(*versions)
-    return versions
+def prepare_merge(warehouse: Warehouse, table: Table) -> Version:
+    """Write and check the merge of a table's staging twin into it, without publishing it yet."""
+    return warehouse.prepare(table, merged(table, warehouse.read(table), warehouse.read(table.staging)))
 
 
 def merge_delivery(warehouse: Warehouse, table: Table, shaped: Shaped, delivery: str) -> Version:
     """Stage rows, merge them, publish the result and drop the staging table."""
     stage(warehouse, table, shaped, delivery)
-    (version,) = publish_staged(warehouse, table)
+    version = prepare_merge(warehouse, table)
+    warehouse.publish(version)
     warehouse.drop_staging(table)
     return version
 
@@ -119,7 +115,7 @@ def upsert_cpi(spark: SparkSession, data_dir: str) -> DataFrame:
         except ConstraintViolation as violation:
             log.warning("price index edition %d is rejected: %s", batch_no, violation)
         else:
-            publish_staged(warehouse, CPI)
+            warehouse.publish(prepare_merge(warehouse, CPI))
             accepted.append(batch_no)
         warehouse.drop_staging(CPI)
     sources = (

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.analytics.studios import read_movie_rows
 from reelmart.functions.statistics import highest_first
-from reelmart.functions.text import words
-from reelmart.operators.cleaning import first_per_key
+from reelmart.movies import read_plots
 from reelmart.operators.cosine import cosine_pairs
 from reelmart.operators.joins import both_directions, lookup
 from reelmart.operators.ranking import top_k
@@ -16,13 +14,6 @@ from reelmart.scratch import materialize
 MIN_DISTINCT_WORDS = 5
 
 
-def read_plots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`movie_id` and all the `words` of each movie's most recently delivered overview."""
-    described = read_movie_rows(spark, data_dir).where(F.col("overview").isNotNull())
-    newest = first_per_key(described, ["movie_id"], [F.desc("batch_no"), "overview"])
-    return newest.select("movie_id", words("overview").alias("words"))
-
-
 def _tf_idf(bags: DataFrame) -> DataFrame:
     """The entries of each bag's vector, as `cosine_pairs` takes them. Every copy is a document."""
     counts = materialize(

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from reelmart.tables import Table
 log = logging.getLogger(__name__)
 
 _VERSION_NAME = re.compile(r"(\w+)__\d{14}_[0-9a-f]{8}")
-_STAMP_PROPERTY = "reelmart.stamp"
+_CREATED, _STAGED = "reelmart.created", "reelmart.staged"
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class Warehouse:
         """Create the namespace if it is missing. It is an error if it exists somewhere else."""
         namespace = _quoted(self.namespace)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_literal(self.location)}")
-        found = self.spark.catalog.getDatabase(namespace).locationUri
+        found = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
         if SharedPath(self.spark, found).absolute() != self.location:
             raise ValueError(f"namespace {self.namespace} is kept at {found}, not {self.location}")
 
@@ -79,6 +80,7 @@ class Warehouse:
             "reelmart.key": ",".join(table.key),
             "reelmart.required": ",".join(table.not_null),
             "reelmart.max_length": ",".join(f"{name}={n}" for name, n in table.max_length.items()),
+            _CREATED: _new_stamp(),
         }
         properties = ", ".join(f"'{name}' = {_literal(value)}" for name, value in rules.items())
         location = ""
@@ -120,16 +122,17 @@ class Warehouse:
         """Replace the contents of the table's staging twin, and return this attempt's stamp."""
         name, stamp = self._sql_name(table.staging.name), _new_stamp()
         self.create_table(table.staging)
-        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_STAMP_PROPERTY}' = '{stamp}')")
+        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_STAGED}' = '{stamp}')")
         conform(rows, table).write.insertInto(name, overwrite=True)
         return stamp
 
     def staging_stamp(self, table: Table) -> str | None:
         """The stamp of the last attempt that began to fill the staging twin, if any."""
-        name = self._sql_name(table.staging.name)
-        if not self.spark.catalog.tableExists(name):
-            return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_STAMP_PROPERTY)
+        return self._property(table.staging, _STAGED)
+
+    def creation_stamp(self, table: Table) -> str | None:
+        """A stamp that changes when the table is dropped and created anew."""
+        return self._property(table, _CREATED)
 
     def drop_staging(self, table: Table) -> None:
         self._drop(table.staging.name)
@@ -180,9 +183,13 @@ class Warehouse:
             log.info("published %s with %d rows", version.name, version.row_count)
             self._retire_own_versions(version)
 
+    def live_version(self, table_name: str) -> str:
+        """The name of the folder, and so of the version, that the table shows."""
+        return self._live_location(table_name).rpartition("/")[2]
+
     def superseded_versions(self) -> list[str]:
         """Versions that no table shows any more. Drop them once no query is reading them."""
-        live = {self._live_location(name).rsplit("/", 1)[-1] for name in self.table_names()}
+        live = {self.live_version(name) for name in self.table_names()}
         names = list_tables(self.spark, self.namespace)
         return [name for name in names if _VERSION_NAME.fullmatch(name) and name not in live]
 
@@ -193,6 +200,12 @@ class Warehouse:
         if len(history) > 2:
             self._drop(history.pop(0))
 
+    def _property(self, table: Table, key: str) -> str | None:
+        name = self._sql_name(table.name)
+        if not self.spark.catalog.tableExists(name):
+            return None
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(key)
+
     def _live_location(self, name: str) -> str:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name(name)} AS JSON")
         return json.loads(described.first()[0]).get("location", "")

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from reelmart.plans.workspace import new_warehouse
 from reelmart.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
@@ -56,6 +57,12 @@ def many_partitions(settings):
         yield
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """A new namespace without tables, at a location that needs quoting."""
+    return new_warehouse(spark, str(tmp_path / "the team's warehouse"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -69,3 +76,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def larger_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")

@@ -76,11 +76,11 @@ def _plain(table: pa.Table) -> tuple[list, list]:
     return described, list(zip(*(column.to_pylist() for column in columns)))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     """The same column names, column types and rows as DuckDB gives."""
     with connect(data_dir) as connection:
         expected_columns, expected = _plain(pa.table(connection.sql(sql)))
-    columns, found = _plain(result.toArrow())
+    columns, found = _plain(result)
     assert columns == expected_columns
     assert_rows(found, expected)
 

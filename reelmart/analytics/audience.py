@@ -19,7 +19,11 @@ from reelmart.sources.dataset import read_table
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many of the users who began rating in a month are active in each later month."""
+    """Show how many of the users who began rating in a month are active in each later month.
+
+    Each user is reduced to their set of months, which the calendar bounds. A cohort's fullest month
+    is its first, in which all its members are active.
+    """
     cohort_month = F.array_min("months").alias("cohort_month")
     months_since = (month_number("month") - month_number("cohort_month")).alias("months_since")
     return (
@@ -98,4 +102,5 @@ def approx_genre_audience(spark: SparkSession, data_dir: str, *, output: str | N
     sketches = monthly_audience_sketches(
         read_table(spark, data_dir, "raw_ratings"), read_table(spark, data_dir, "stored_movie_genre")
     )
-    return audiences_from_sketches(write_and_read(sketches, output_folder(spark, "audience-sketches", output)))
+    saved = write_and_read(sketches, output_folder(spark, "audience-sketches", output))
+    return audiences_from_sketches(saved)

@@ -118,7 +118,8 @@ def success_factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame
         "release_year": F.year("release_date"),
         "mean_rating": F.col("mean_rating"),
     }
-    means = read_current_ratings(spark, data_dir).groupBy("movie_id").agg(F.avg("rating").alias("mean_rating"))
+    ratings = read_current_ratings(spark, data_dir)
+    means = ratings.groupBy("movie_id").agg(F.avg("rating").alias("mean_rating"))
     points = materialize(
         read_table(spark, data_dir, "stored_movies")
         .where(F.col("revenue") > 0)
@@ -148,7 +149,7 @@ def genre_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how much more often than by chance two genres are combined, and what such movies earn.
 
     Movies are first totalled by their whole combination of genres, so pairs are formed once per
-    combination rather than once per movie.
+    combination rather than once per movie. No combination is longer than the list of genres.
     """
     links = read_table(spark, data_dir, "stored_movie_genre")
     known_revenue = F.when(F.col("revenue") > 0, F.col("revenue"))

@@ -9,7 +9,8 @@ RANKING_DECIMALS = 9
 
 def highest_first(score: Column | str) -> Column:
     """A descending sort key under which scores that differ only by rounding noise tie."""
-    return F.round(score, RANKING_DECIMALS).desc()
+    score = F.col(score) if isinstance(score, str) else score
+    return F.floor(score * 10**RANKING_DECIMALS + 0.5).desc()
 
 
 def correlation(x: str, y: str) -> Column:

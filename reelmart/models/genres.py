@@ -1,6 +1,11 @@
-"""Telling a movie's genre from its plot."""
+"""Telling a movie's genre from its plot, by naive Bayes over the plot's distinct words.
 
-from pyspark.sql import DataFrame, SparkSession
+The model is a table of word and genre, so the vocabulary may be of any size. Up to a term that is
+the same for all genres, a word's log probability in a genre is its evidence for the genre, which is
+zero if the genre never uses it, less the genre's dilution.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.statistics import highest_first
@@ -14,42 +19,52 @@ from reelmart.sources.dataset import read_table
 _PRIOR_WORDS = 2_000
 
 
-def suggest_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a genre from the plot for each movie that has none in the warehouse.
-
-    This is naive Bayes over the distinct words of a plot, kept as a table of word and genre, so
-    the vocabulary may be of any size. A plot without any known word gets the commonest genre.
-    """
-    links = read_table(spark, data_dir, "stored_movie_genre")
-    plots = materialize(read_plots(spark, data_dir).withColumn("words", F.array_distinct("words")))
-    labelled, unlabelled = plots.join(links, "movie_id"), plots.join(links, "movie_id", "left_anti")
-    genres = materialize(
-        labelled.groupBy("genre_id").agg(F.count("*").alias("n_movies"), F.sum(F.size("words")).alias("n_words"))
-    )
-    usage = materialize(
-        labelled.select("genre_id", F.explode("words").alias("word")).groupBy("word", "genre_id").count()
+def _word_evidence(labelled: DataFrame, genres: DataFrame) -> DataFrame:
+    """The `evidence` that each word gives for each genre that uses it."""
+    overall_share = F.col("overall") / genres.agg(F.sum("n_words")).scalar()
+    return (
+        labelled.select("genre_id", F.explode("words").alias("word"))
+        .groupBy("word", "genre_id")
+        .count()
+        .withColumn("overall", F.sum("count").over(Window.partitionBy("word")))
+        .withColumn("evidence", F.log1p(F.col("count") / (_PRIOR_WORDS * overall_share)))
+        .select("word", "genre_id", "evidence")
     )
-    vocabulary = usage.groupBy("word").agg(F.sum("count").alias("overall"))
 
-    # Up to a term that is the same for all genres, a word's log probability in a genre is its
-    # evidence, which is zero if the genre never uses it, less the genre's dilution.
-    prior_count = _PRIOR_WORDS * F.col("overall") / genres.agg(F.sum("n_words")).scalar()
-    evidence = F.log1p(F.col("count") / prior_count)
-    dilution = F.log1p(F.col("n_words") / _PRIOR_WORDS)
-    known = lookup(unlabelled.select("movie_id", F.explode("words").alias("word")), vocabulary, ["word"])
+
+def _likeliest_genres(plots: DataFrame, evidence: DataFrame, genres: DataFrame) -> DataFrame:
+    """For each plot with a known word, the likeliest of the genres that use any of its words."""
+    plot_words = plots.select("movie_id", F.explode("words").alias("word"))
+    known = lookup(plot_words, evidence.select("word").distinct(), ["word"], "left_semi")
     supported = (
-        lookup(known, usage, ["word"])
-        .withColumn("evidence", evidence)
+        lookup(plot_words, evidence, ["word"])
         .groupBy("movie_id", "genre_id")
         .agg(F.sum("evidence").alias("evidence"))
         .join(known.groupBy("movie_id").agg(F.count("*").alias("n_known")), "movie_id")
     )
+    dilution = F.log1p(F.col("n_words") / _PRIOR_WORDS)
     score = F.log("n_movies") + F.col("evidence") - F.col("n_known") * dilution
-    best = first_per_key(lookup(supported, genres, ["genre_id"]), ["movie_id"], [highest_first(score), "genre_id"])
+    candidates = lookup(supported, genres, ["genre_id"])
+    return first_per_key(candidates, ["movie_id"], [highest_first(score), "genre_id"])
+
+
+def suggest_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a genre from the plot for each movie that has none in the warehouse.
 
+    A plot without any known word gets the commonest genre.
+    """
+    links = read_table(spark, data_dir, "stored_movie_genre")
+    plots = materialize(read_plots(spark, data_dir).withColumn("words", F.array_distinct("words")))
+    labelled, unlabelled = plots.join(links, "movie_id"), plots.join(links, "movie_id", "left_anti")
+    genres = materialize(
+        labelled.groupBy("genre_id").agg(
+            F.count("*").alias("n_movies"), F.sum(F.size("words")).alias("n_words")
+        )
+    )
+    likeliest = _likeliest_genres(unlabelled, materialize(_word_evidence(labelled, genres)), genres)
     commonest = genres.agg(F.max_by("genre_id", F.struct("n_movies", "genre_id"))).scalar()
     return (
-        unlabelled.join(best, "movie_id", "left")
+        unlabelled.join(likeliest, "movie_id", "left")
         .select("movie_id", F.coalesce("genre_id", commonest).alias("genre_id"))
         .where(F.col("genre_id").isNotNull())
     )

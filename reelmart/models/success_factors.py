@@ -36,8 +36,38 @@ def _levels() -> dict[str, Column]:
         "franchise": F.array(collection.cast("string"), F.when(collection.isNotNull(), "any")),
         "studio": parse_list("production_companies")["id"],
     }
-    named = {name: F.array_distinct(F.array_compact(ids.cast("array<string>"))) for name, ids in found.items()}
-    return {name: F.when(F.size(ids) > 0, ids).otherwise(F.array(F.lit("none"))) for name, ids in named.items()}
+    return {name: _or_none(levels) for name, levels in found.items()}
+
+
+def _or_none(levels: Column) -> Column:
+    known = F.array_distinct(F.array_compact(levels.cast("array<string>")))
+    return F.when(F.size(known) > 0, known).otherwise(F.array(F.lit("none")))
+
+
+def _read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's `fold`, its log real revenue as `outcome`, and its levels, from its newest row."""
+    earning = read_movie_rows(spark, data_dir).where("revenue > 0 AND release_date IS NOT NULL")
+    precedence = (
+        "batch_no",
+        "revenue",
+        "budget",
+        "release_date",
+        "original_language",
+        "belongs_to_collection",
+        "genres",
+        "production_companies",
+    )
+    newest = first_per_key(earning, ["movie_id"], [F.desc(name) for name in precedence])
+    return (
+        with_real_amounts(newest, read_price_index(spark, data_dir))
+        .where(F.col("real_revenue").isNotNull())
+        .select(
+            "movie_id",
+            F.pmod(F.xxhash64("movie_id"), _FOLDS).alias("fold"),
+            F.log("real_revenue").alias("outcome"),
+            *(levels.alias(name) for name, levels in _levels().items()),
+        )
+    )
 
 
 def _factor_scores(movies: DataFrame) -> DataFrame:
@@ -108,19 +138,7 @@ def success_factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     budgets, so `importance` divides the jointly explained share fairly: it is the Shapley value,
     and the importances add up to the whole model's R².
     """
-    earning = read_movie_rows(spark, data_dir).where((F.col("revenue") > 0) & F.col("release_date").isNotNull())
-    tie_breakers = ["release_date", "original_language", "belongs_to_collection", "genres", "production_companies"]
-    newest = first_per_key(earning, ["movie_id"], [*map(F.desc, ["batch_no", "revenue", "budget", *tie_breakers])])
-    movies = materialize(
-        with_real_amounts(newest, read_price_index(spark, data_dir))
-        .where(F.col("real_revenue").isNotNull())
-        .select(
-            "movie_id",
-            F.pmod(F.xxhash64("movie_id"), _FOLDS).alias("fold"),
-            F.log("real_revenue").alias("outcome"),
-            *(levels.alias(name) for name, levels in _levels().items()),
-        )
-    )
+    movies = materialize(_read_outcomes(spark, data_dir))
     n_movies, covariances = _covariances(_factor_scores(movies))
 
     lines = []

@@ -66,8 +66,26 @@ def constraint_report(rows: DataFrame, table: Table, by: Sequence[str] = ()) ->
 
 def require_valid(rows: DataFrame, table: Table) -> int:
     """Return the number of rows, or raise `ConstraintViolation` if they break any rule."""
-    lines = constraint_report(rows, table).collect()
-    failed = {(line.rule_name, line.column_name): line.violations for line in lines if not line.passed}
-    if failed:
-        raise ConstraintViolation(table, failed)
-    return lines[0].n_rows
+    n_rows, is_valid = _screen(rows, table)
+    if not is_valid:
+        failed = constraint_report(rows, table).where(~F.col("passed")).collect()
+        raise ConstraintViolation(table, {(f.rule_name, f.column_name): f.violations for f in failed})
+    return n_rows
+
+
+def _screen(rows: DataFrame, table: Table) -> tuple[int, bool]:
+    """The number of rows and whether they keep all rules, more cheaply than by counting violations.
+
+    Integer keys are ticked off as bits, 64 neighbours to a word, and a key repeats if a word has
+    fewer bits than rows. For generated ids, which lie in runs, that shuffles a fraction of the keys.
+    """
+    *leading, last = table.key
+    word, bit = F.col(last), F.lit(1)
+    if table.columns[last] in ("int", "bigint"):
+        word, bit = F.shiftright(last, 6), F.expr(f"shiftleft(1L, int(`{last}` & 63))")
+    breaks_rule = reduce(operator.or_, _row_rules(table).values())
+    words = rows.groupBy(*leading, word).agg(
+        F.count("*").alias("_rows"),
+        ((F.bit_count(F.bit_or(bit)) < F.count("*")) | F.bool_or(breaks_rule)).alias("_faulty"),
+    )
+    return tuple(words.agg(F.zeroifnull(F.sum("_rows")), F.count_if("_faulty") == 0).first())

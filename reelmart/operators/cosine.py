@@ -1,10 +1,14 @@
-"""An exact search for sparse unit vectors whose cosine reaches a threshold.
+"""An exact search for the nearest neighbours of sparse vectors, above a cosine threshold.
 
-Order all terms from rare to common, and call the length of a vector from some term on its tail
+Order all terms from rare to common, and call the length of a unit vector from some term on its tail
 there. If `w` is the rarest term that two vectors share, their cosine is at most the product of
 their tails at `w`. So only vectors whose tails at a shared term multiply to the threshold need be
 compared (the L2 prefix bound of Anastasiu and Karypis, 2014). By the common terms, tails have
 become short, so the long posting lists of those terms are never joined.
+
+Vectors that are equal apart from terms that nobody else has, such as copies of a text or fillings
+of a template, are twins. They are searched for once, and any `k + 1` of them stand in for all as
+neighbours. So a million twins cost no more comparisons than one vector.
 """
 
 import math
@@ -12,7 +16,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup
+from reelmart.functions.statistics import highest_first
+from reelmart.operators.joins import both_directions, lookup
+from reelmart.operators.ranking import top_k
 from reelmart.scratch import materialize
 
 # Tails are graded into levels, so that the bound becomes part of the join key.
@@ -20,47 +26,65 @@ _LEVELS = 8
 _ROUNDING_SLACK = 1e-9
 
 
-def cosine_pairs(vectors: DataFrame, threshold: float, shard_vectors: int = 4096) -> DataFrame:
-    """Every pair of vectors with a cosine of at least `threshold`, which lies between 0 and 1.
+def nearest_by_cosine(entries: DataFrame, k: int, threshold: float, shard_vectors: int = 4096) -> DataFrame:
+    """Each vector's `k` nearest others among those with a cosine of at least `threshold`.
 
     Args:
-        vectors: `vector_id`, `term_id`, a positive `weight`, and `n_vectors` that have the term.
-            Each vector, such as one text's words, is small enough for one row.
+        entries: `vector_id`, `term_id`, a positive `weight`, and the `n_vectors` that have the term.
+            Each vector, such as the words of one text, is small enough for one row.
+        threshold: Above 0 and at most 1.
         shard_vectors: A term in more vectors than this is joined in several shards.
 
     Returns:
-        `vector_a`, `vector_b` (the greater id) and their `similarity`.
+        `vector_id`, `neighbour_id` and their `similarity`. Ties go to the smaller id.
     """
-    from_common_end = Window.partitionBy("vector_id").orderBy(F.desc("n_vectors"), F.desc("term_id"))
-    energy = F.sum(F.col("weight") * F.col("weight"))
-    whole = from_common_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    entries = materialize(
-        vectors.withColumns(
-            {
-                "tail": F.sqrt(energy.over(from_common_end) / energy.over(whole)),
-                "weight": F.col("weight") / F.sqrt(energy.over(whole)),
-            }
-        ).where(F.col("n_vectors") > 1)
+    vectors = materialize(_unit_vectors(entries))
+    twins = vectors.groupBy("fingerprint").agg(F.min("vector_id").alias("leader"), F.count("*").alias("size"))
+    members = materialize(lookup(vectors, twins, ["fingerprint"]).select("vector_id", "leader", "size"))
+    leaders = vectors.join(members.where(F.col("vector_id") == F.col("leader")), "vector_id")
+
+    candidates = _candidates(leaders, threshold - _ROUNDING_SLACK, shard_vectors)
+    between_leaders = both_directions(_measured(candidates, vectors), "vector_a", "vector_b")
+    among_twins = leaders.where(F.col("size") > 1).select(
+        "leader", "leader", F.least(F.pow(F.array_max("terms.tail"), 2), F.lit(1.0))
     )
-    packed = (
-        entries.groupBy("vector_id")
-        .agg(F.sort_array(F.collect_list(F.struct("term_id", "weight"))).alias("entries"))
-        .select("vector_id", "entries.term_id", "entries.weight")
+    similar = between_leaders.union(among_twins).where(F.col("similarity") >= threshold)
+
+    closest_first = [highest_first("similarity"), "neighbour_id"]
+    stand_ins = top_k(members, k + 1, ["vector_id"], ["leader"]).select(
+        F.col("leader").alias("vector_b"), F.col("vector_id").alias("neighbour_id")
     )
-    pairs = _candidates(entries, threshold - _ROUNDING_SLACK, shard_vectors)
-    for side in ("a", "b"):
-        named = packed.toDF(f"vector_{side}", f"terms_{side}", f"weights_{side}")
-        pairs = lookup(pairs, named, [f"vector_{side}"], "left")
-    return pairs.select("vector_a", "vector_b", _dot().alias("similarity")).where(
-        F.col("similarity") >= threshold
+    offers = lookup(similar, stand_ins, ["vector_b"]).withColumnRenamed("vector_a", "leader")
+    offered = lookup(members, top_k(offers, k + 1, closest_first, ["leader"]), ["leader"])
+    others = offered.where(F.col("vector_id") != F.col("neighbour_id"))
+    return top_k(others, k, closest_first, ["vector_id"]).select("vector_id", "neighbour_id", "similarity")
+
+
+def _unit_vectors(entries: DataFrame) -> DataFrame:
+    """Each vector's shared `terms`, with scaled weights and tails, and a 128-bit `fingerprint` of them."""
+    from_common_end = Window.partitionBy("vector_id").orderBy(F.desc("n_vectors"), F.desc("term_id"))
+    whole_vector = from_common_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    squares = F.sum(F.col("weight") * F.col("weight"))
+    length = F.sqrt(squares.over(whole_vector))
+    scaled = {"tail": F.sqrt(squares.over(from_common_end)) / length, "weight": F.col("weight") / length}
+    term = F.struct("term_id", "n_vectors", "weight", "tail")
+    return (
+        entries.withColumns(scaled)
+        .where(F.col("n_vectors") > 1)
+        .groupBy("vector_id")
+        .agg(F.sort_array(F.collect_list(term)).alias("terms"))
+        .withColumn("fingerprint", F.array(*(F.xxhash64(F.lit(seed), "terms") for seed in (0, 1))))
     )
 
 
-def _candidates(entries: DataFrame, bound: float, shard_vectors: int) -> DataFrame:
-    """The pairs whose tails at some shared term multiply to `bound` or more."""
+def _candidates(vectors: DataFrame, bound: float, shard_vectors: int) -> DataFrame:
+    """The pairs whose tails at some shared term multiply to `bound` or more.
+
+    The vector with the longer tail does the asking, and only at the levels that can still qualify.
+    """
     n_shards = F.ceil(F.col("n_vectors") / shard_vectors)
     level = F.floor(F.log("tail") / math.log(bound) * _LEVELS)
-    reaching = entries.where(F.col("tail") >= bound)
+    reaching = vectors.select("vector_id", F.inline("terms")).where(F.col("tail") >= bound)
     postings = reaching.select(
         "term_id",
         level.alias("level"),
@@ -84,10 +108,18 @@ def _candidates(entries: DataFrame, bound: float, shard_vectors: int) -> DataFra
     )
 
 
-def _dot() -> Column:
+def _measured(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The pairs with their exact `similarity`."""
+    for side in ("a", "b"):
+        arrays = vectors.select("vector_id", "terms.term_id", "terms.weight")
+        named = arrays.toDF(f"vector_{side}", f"terms_{side}", f"weights_{side}")
+        pairs = lookup(pairs, named, [f"vector_{side}"], "left")
+
     def weight(side: str, term: Column) -> Column:
         return F.element_at(f"weights_{side}", F.array_position(f"terms_{side}", term).cast("int"))
 
-    shared = F.array_intersect("terms_a", "terms_b")
-    dot = F.aggregate(shared, F.lit(0.0), lambda so_far, term: so_far + weight("a", term) * weight("b", term))
-    return F.least(dot, F.lit(1.0))
+    def add_product(so_far: Column, term: Column) -> Column:
+        return so_far + weight("a", term) * weight("b", term)
+
+    dot = F.aggregate(F.array_intersect("terms_a", "terms_b"), F.lit(0.0), add_product)
+    return pairs.select("vector_a", "vector_b", F.least(dot, F.lit(1.0)).alias("similarity"))

@@ -1,6 +1,5 @@
 """Graph algorithms that iterate until they are done. Each step is stored, so lineage stays short."""
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +7,10 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
 from reelmart.scratch import materialize
+from reelmart.session import task_count
 
-_SHARDS_PER_PARTITION = 50
+# Edges per partition: enough to be worth a task, and few enough to cache.
+_FEWEST_EDGES, _MOST_EDGES = 5_000, 5_000_000
 
 
 class EdgesByEnd:
@@ -24,12 +25,10 @@ class EdgesByEnd:
     def __init__(self, edges: DataFrame, end: str, shard_edges: int = 100_000) -> None:
         self._end = end
         self._shard_edges = shard_edges
-        n_shards = math.ceil(edges.count() / shard_edges)
-        cores = edges.sparkSession.sparkContext.defaultParallelism
-        partitions = max(1, min(cores, 4 * n_shards), n_shards // _SHARDS_PER_PARTITION)
-        hubs = edges.groupBy(end).count().where(F.col("count") > shard_edges)
+        partitions = task_count(edges.sparkSession, edges.count(), _FEWEST_EDGES, _MOST_EDGES)
+        hubs = materialize(edges.groupBy(end).count().where(F.col("count") > shard_edges))
         shard = F.zeroifnull(F.pmod(F.xxhash64(*edges.columns), self._n_shards("count")))
-        sharded = lookup(edges, materialize(hubs), [end], "left").select(*edges.columns, shard.alias("_shard"))
+        sharded = lookup(edges, hubs, [end], "left").select(*edges.columns, shard.alias("_shard"))
         self._edges = sharded.repartition(partitions, end, "_shard").sortWithinPartitions(end, "_shard")
 
     def __enter__(self) -> "EdgesByEnd":
@@ -49,7 +48,7 @@ class EdgesByEnd:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` with its `component`, the smallest node that any chain of edges reaches.
+    """Each `node` with its `component`, named by its smallest node, and the component's `size`.
 
     In every step a node merges into the neighbour with the lowest of freshly drawn hashes, which
     shrinks any graph by a constant share on average (randomised contraction; Bögeholz, Brand and

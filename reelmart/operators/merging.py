@@ -52,7 +52,7 @@ def upsert_with_ids(
     a new key are inserted, with ids in that order. Otherwise its keys must be unique, and new rows
     are numbered in key order without gaps, so that any rerun issues the same ids.
 
-    Only the target's keys are shuffled to find the matches. When these are few, as they mostly
+    At most the target's keys are shuffled to find the matches. When those are few, as they mostly
     are, the target's rows pass from scan to sink without a shuffle.
     """
     values = [name for name in target.columns if name != id_column and name not in key]
@@ -60,11 +60,8 @@ def upsert_with_ids(
     latest = source
     if is_positioned:
         latest = source.groupBy(*key).agg(*(F.max_by(name, id_column).alias(name) for name in values))
-    matches = materialize(
-        latest.join(target.select(*key).distinct(), list(key), "left_semi").select(
-            *key, F.struct(*values).alias("_new")
-        )
-    )
+    matched = lookup(target.select(*key), latest.select(*key, *values), key).dropDuplicates(list(key))
+    matches = materialize(matched).select(*key, F.struct(*values).alias("_new"))
     stored = lookup(target, matches, key, "left").withColumns(
         {**_overwritten(values), ACTION: _update_action()}
     )

@@ -214,7 +214,9 @@ _KEY_CHECKS = union_all(
         ("cpi", "date_cd"),
     )
 )
-QUALITY_GATE = f"SELECT *, bool_and(passed) OVER () AS gate_passed FROM ({_ROW_CHECKS} UNION ALL {_KEY_CHECKS})"
+QUALITY_GATE = f"""
+    SELECT *, bool_and(passed) OVER () AS gate_passed FROM ({_ROW_CHECKS} UNION ALL {_KEY_CHECKS})
+"""
 
 
 def _violations(table: Table, source: str, by: str) -> str:

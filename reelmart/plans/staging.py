@@ -30,11 +30,6 @@ from reelmart.tables import Table
 log = logging.getLogger(__name__)
 
 
-def _previewed_ratings(delivered: DataFrame) -> Shaped:
-    preview(delivered.drop("rated_at"), 5, with_schema=True)
-    return shaping.ratings(delivered)
-
-
 def _counted_genres(delivered: DataFrame) -> Shaped:
     unparsable = count_unparsable(delivered, {"genres": MOVIE_LISTS["genres"]})
     log.info("%d genre lists are unparsable", unparsable["genres"])
@@ -47,7 +42,7 @@ def _complete_dates(delivered: DataFrame) -> Shaped:
 
 # For each table, the file that feeds it and how that file's rows are shaped.
 FILE_FEEDS = {
-    RATINGS: (RATINGS_FILE, _previewed_ratings),
+    RATINGS: (RATINGS_FILE, shaping.ratings),
     MOVIES: (MOVIES_FILE, shaping.movies),
     MOVIE_GENRE: (MOVIES_FILE, shaping.movie_genres),
     GENRE: (MOVIES_FILE, _counted_genres),
@@ -81,7 +76,9 @@ def _stage_archived(spark: SparkSession, data_dir: str, table: Table) -> DataFra
 
 def stage_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the ratings file: every record with both ids. The others go to quarantine."""
-    return _stage_archived(spark, data_dir, RATINGS).drop("user_movie_id")
+    staged = _stage_archived(spark, data_dir, RATINGS).drop("user_movie_id")
+    preview(staged, 5, with_schema=True)
+    return staged
 
 
 def stage_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,36 +52,39 @@ def item_based_recommendations(spark: SparkSession, data_dir: str, *, k: int = 5
     return best.select("user_id", "rank_no", "movie_id", "score")
 
 
-def similar_users(
-    spark: SparkSession, data_dir: str, *, min_movies: int = 20, min_jaccard: float = 0.5
-) -> DataFrame:
-    """Find the pairs of active users who rated largely the same movies.
+def _candidate_users(lists: DataFrame, min_movies: int, min_jaccard: float) -> DataFrame:
+    """Pairs of users, `item_a` and `item_b`, that include every pair with `min_jaccard` or more.
 
-    Such a pair shares at least the `min_jaccard` part of either user's movies. So with movies
-    listed from rare to popular, its first few common ones lie in the front part of both lists.
-    Candidates come from those parts alone, where the hits that everyone has seen seldom stand, and
-    are then measured on their whole lists.
+    Such a pair shares at least that part of either user's movies. So with movies listed from rare
+    to popular, its first few common ones lie in the front part of both lists. Only those parts are
+    searched, in which the hits that everyone has seen seldom stand.
     """
-    seen = read_seen(spark, data_dir)
-    active = seen.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_movies)
-    lists = materialize(lookup(seen, active, ["user_id"]))
     audiences = lists.groupBy("movie_id").agg(F.count("*").alias("audience"))
     by_rarity = number_rows(lookup(lists, audiences, ["movie_id"]), ["audience", "movie_id"], ["user_id"])
-
     needed = max(1, min(_RARE_MOVIES_SHARED, int(min_movies * min_jaccard)))
-    front_length = F.col("size") - F.floor(F.col("size") * min_jaccard) + needed
+    front_length = F.col("group_rows") - F.floor(F.col("group_rows") * min_jaccard) + needed
     fronts = materialize(by_rarity.where(F.col("row_no") <= front_length).select(*RATED_PAIR))
-    pairs = shared_members(fronts, "user_id", "movie_id", needed)
-    sizes = lists.select("user_id", "size").distinct()
+    return shared_members(fronts, "user_id", "movie_id", needed)
+
+
+def similar_users(
+    spark: SparkSession, data_dir: str, *, min_movies: int = 20, min_jaccard: float = 0.5
+) -> DataFrame:
+    """Find the pairs of active users who rated largely the same movies, by the Jaccard index."""
+    seen = read_seen(spark, data_dir)
+    sizes = materialize(seen.groupBy("user_id").count().where(F.col("count") >= min_movies))
+    lists = materialize(lookup(seen, sizes, ["user_id"], "left_semi"))
+
+    pairs = _candidate_users(lists, min_movies, min_jaccard)
     for side in ("a", "b"):
         pairs = lookup(pairs, sizes.toDF(f"item_{side}", f"size_{side}"), [f"item_{side}"])
-    pairs = materialize(pairs.where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard))
+    best_possible = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
+    pairs = materialize(pairs.where(best_possible >= min_jaccard))
 
-    movies_of = lists.select(*RATED_PAIR)
+    asked = pairs.join(lists.toDF("item_a", "movie_id"), "item_a")
     jaccard = F.col("common_movies") / (F.col("size_a") + F.col("size_b") - F.col("common_movies"))
-    asked = pairs.join(movies_of.toDF("item_a", "movie_id"), "item_a")
     return (
-        lookup(asked, movies_of.toDF("item_b", "movie_id"), ["item_b", "movie_id"], "left_semi")
+        lookup(asked, lists.toDF("item_b", "movie_id"), ["item_b", "movie_id"], "left_semi")
         .groupBy("item_a", "item_b", "size_a", "size_b")
         .agg(F.count("*").alias("common_movies"))
         .select(

@@ -1,6 +1,6 @@
 """What users like together, and what they rate next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.model import RATED_PAIR
@@ -23,6 +23,28 @@ def _frequent_triples(likes: DataFrame, pairs: DataFrame, min_users: int) -> Dat
     return shared_members(liked_with_anchor, "movie_id", "user_id", min_users, within=["anchor"])
 
 
+def _condition(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("if_movie_a"), F.greatest(one, other).alias("if_movie_b")]
+
+
+def _rules_from_one(pairs: DataFrame, fans: DataFrame) -> DataFrame:
+    """The two rules of each pair, with `n_if`, the number of users who meet the condition."""
+    rules = both_directions(pairs, "item_a", "item_b").toDF("if_movie_a", "then_movie", "n_users")
+    return lookup(rules, fans.toDF("if_movie_a", "n_if"), ["if_movie_a"])
+
+
+def _rules_from_two(triples: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The three rules of each triple, with `n_if`, the number of users who meet the condition."""
+    movies = ("anchor", "item_a", "item_b")
+    turns = (
+        F.struct(*_condition(*(name for name in movies if name != then)), F.col(then).alias("then_movie"))
+        for then in movies
+    )
+    rules = triples.select(F.inline(F.array(*turns)), F.col("n_shared").alias("n_users"))
+    conditions = pairs.select(*_condition("item_a", "item_b"), F.col("n_shared").alias("n_if"))
+    return lookup(rules, conditions, ["if_movie_a", "if_movie_b"])
+
+
 def liked_together_rules(
     spark: SparkSession, data_dir: str, *, min_users: int = 5, min_confidence: float = 0.25
 ) -> DataFrame:
@@ -34,23 +56,9 @@ def liked_together_rules(
     likes = materialize(read_likes(spark, data_dir))
     fans = likes.groupBy("movie_id").count()
     pairs = materialize(shared_members(likes, "movie_id", "user_id", min_users).drop("dot"))
-
-    from_one = both_directions(pairs, "item_a", "item_b").toDF("if_movie_a", "then_movie", "n_users")
-    from_one = lookup(from_one, fans.toDF("if_movie_a", "n_if"), ["if_movie_a"])
-
-    def condition(one: str, other: str) -> list:
-        return [F.least(one, other).alias("if_movie_a"), F.greatest(one, other).alias("if_movie_b")]
-
-    turns = (("anchor", "item_a", "item_b"), ("anchor", "item_b", "item_a"), ("item_a", "item_b", "anchor"))
-    three_rules = F.array(*(F.struct(*condition(a, b), F.col(c).alias("then_movie")) for a, b, c in turns))
-    from_two = lookup(
-        _frequent_triples(likes, pairs, min_users).select(F.inline(three_rules), F.col("n_shared").alias("n_users")),
-        pairs.select(*condition("item_a", "item_b"), F.col("n_shared").alias("n_if")),
-        ["if_movie_a", "if_movie_b"],
-    )
-
     rules = (
-        from_two.unionByName(from_one, allowMissingColumns=True)
+        _rules_from_two(_frequent_triples(likes, pairs, min_users), pairs)
+        .unionByName(_rules_from_one(pairs, fans), allowMissingColumns=True)
         .withColumn("confidence", F.col("n_users") / F.col("n_if"))
         .where(F.col("confidence") >= min_confidence)
     )

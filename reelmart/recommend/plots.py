@@ -3,63 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.statistics import highest_first
 from reelmart.movies import read_plots
-from reelmart.operators.cosine import cosine_pairs
-from reelmart.operators.joins import both_directions, lookup
-from reelmart.operators.ranking import top_k
+from reelmart.operators.cosine import nearest_by_cosine
+from reelmart.operators.joins import lookup
 from reelmart.scratch import materialize
 
 # Shorter overviews are placeholders rather than plots.
 MIN_DISTINCT_WORDS = 5
 
 
-def _tf_idf(bags: DataFrame) -> DataFrame:
-    """The entries of each bag's vector, as `cosine_pairs` takes them. Every copy is a document."""
+def _tf_idf(plots: DataFrame) -> DataFrame:
+    """The entries of each plot's vector, as `nearest_by_cosine` takes them."""
     counts = materialize(
-        bags.select("bag_id", "copies", F.explode("words").alias("word"))
-        .groupBy("bag_id", "copies", "word")
-        .count()
+        plots.select("movie_id", F.explode("words").alias("word")).groupBy("movie_id", "word").count()
     )
-    n_movies = bags.agg(F.sum("copies")).scalar()
+    n_plots = counts.agg(F.count_distinct("movie_id")).scalar()
     vocabulary = materialize(
         counts.groupBy("word")
-        .agg(F.sum("copies").alias("n_movies"), F.count("*").alias("n_vectors"))
-        .withColumn("rarity", F.log(n_movies / F.col("n_movies")))
+        .agg(F.count("*").alias("n_vectors"))
+        .withColumn("rarity", F.log(n_plots / F.col("n_vectors")))
         .where(F.col("rarity") > 0)
         .withColumn("term_id", F.monotonically_increasing_id())
     )
-    weight = (F.col("count") * F.col("rarity")).alias("weight")
     return lookup(counts, vocabulary, ["word"]).select(
-        F.col("bag_id").alias("vector_id"), "term_id", weight, "n_vectors", "copies"
+        F.col("movie_id").alias("vector_id"),
+        "term_id",
+        (F.col("count") * F.col("rarity")).alias("weight"),
+        "n_vectors",
     )
 
 
 def similar_overviews(
     spark: SparkSession, data_dir: str, *, k: int = 5, min_similarity: float = 0.3
 ) -> DataFrame:
-    """Find each movie's closest movies by the TF-IDF cosine of their overviews. None is missed.
-
-    Movies with the same bag of words are searched for once. Any `k + 1` of them can stand in for
-    the bag as neighbours, so a text that is copied a million times costs no more than one.
-    """
-    plots = read_plots(spark, data_dir)
-    plots = materialize(
-        plots.where(F.size(F.array_distinct("words")) >= MIN_DISTINCT_WORDS).withColumn(
-            "fingerprint", F.unhex(F.sha2(F.concat_ws(" ", F.sort_array("words")), 256))
-        )
-    )
-    names = plots.groupBy("fingerprint").agg(F.min("movie_id").alias("bag_id"), F.count("*").alias("copies"))
-    members = materialize(lookup(plots, names, ["fingerprint"]).drop("fingerprint"))
-    vectors = _tf_idf(members.where(F.col("movie_id") == F.col("bag_id")))
-
-    similar_bags = both_directions(cosine_pairs(vectors, min_similarity), "vector_a", "vector_b")
-    own_copies = vectors.where(F.col("copies") > 1).select("vector_id", "vector_id", F.lit(1.0)).distinct()
-    stand_ins = top_k(members, k + 1, ["movie_id"], ["bag_id"]).select(
-        F.col("bag_id").alias("vector_b"), F.col("movie_id").alias("similar_id")
-    )
-    closest_first = [highest_first("similarity"), "similar_id"]
-    offers = lookup(similar_bags.union(own_copies), stand_ins, ["vector_b"])
-    offers = top_k(offers, k + 1, closest_first, ["vector_a"]).withColumnRenamed("vector_a", "bag_id")
-    others = lookup(members, offers, ["bag_id"]).where(F.col("movie_id") != F.col("similar_id"))
-    return top_k(others, k, closest_first, ["movie_id"]).select("movie_id", "similar_id", "similarity")
+    """Find each movie's closest movies by the TF-IDF cosine of their whole overviews."""
+    plots = read_plots(spark, data_dir).where(F.size(F.array_distinct("words")) >= MIN_DISTINCT_WORDS)
+    return nearest_by_cosine(_tf_idf(plots), k, min_similarity).toDF("movie_id", "similar_id", "similarity")

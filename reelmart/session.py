@@ -3,6 +3,7 @@
 The jobs run in any session. Their results depend neither on its time zone nor on ANSI mode.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load runs hundreds of small statements; these three cut the fixed cost of each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -62,3 +66,9 @@ def is_local(spark: SparkSession) -> bool:
     """Whether every task runs inside this one process."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def task_count(spark: SparkSession, work: float, least: int, most: int) -> int:
+    """A task per core, but fewer if each would get under `least` of the work and more if over `most`."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, math.ceil(work / least)), math.ceil(work / most))

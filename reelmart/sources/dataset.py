@@ -31,6 +31,8 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    if str(data_dir).startswith(CATALOG_PREFIX):
+        raise ValueError(f"this job needs the files of {name}: give it a folder, not {data_dir}")
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

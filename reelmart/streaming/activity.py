@@ -13,7 +13,7 @@ from reelmart.ratings import has_time, is_like, is_on_scale, rating_date, sound_
 from reelmart.scratch import output_folder
 from reelmart.sources.dataset import read_table
 from reelmart.streaming.ingest import distinct_ratings
-from reelmart.streaming.runner import for_each_arrival, replay
+from reelmart.streaming.runner import for_each_arrival, replay_in_halves
 from reelmart.streaming.sinks import LiveTable, add_up, hash_buckets
 
 
@@ -27,9 +27,13 @@ class DailyMovieRatings:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        schema = "movie_id bigint, rating_date date, n_ratings bigint, stars double, n_likes bigint"
-        combine = add_up(["movie_id", "rating_date"])
-        self._table = LiveTable(spark, folder, schema, "trunc(rating_date, 'month')", combine)
+        self._table = LiveTable(
+            spark,
+            folder,
+            "movie_id bigint, rating_date date, n_ratings bigint, stars double, n_likes bigint",
+            partition="trunc(rating_date, 'month')",
+            combine=add_up(["movie_id", "rating_date"]),
+        )
         self._counted = distinct_ratings(spark, f"{folder}/counted")
 
     def writer(self, ratings: DataFrame) -> DataStreamWriter:
@@ -55,9 +59,13 @@ class GenreTraffic:
         self._folder = folder
         self._links = links
         self._days = days
-        schema = "genre_id bigint, window_start date, n_ratings bigint, stars double"
-        combine = add_up(["genre_id", "window_start"])
-        self._table = LiveTable(spark, folder, schema, "year(window_start)", combine)
+        self._table = LiveTable(
+            spark,
+            folder,
+            "genre_id bigint, window_start date, n_ratings bigint, stars double",
+            partition="year(window_start)",
+            combine=add_up(["genre_id", "window_start"]),
+        )
 
     def writer(self, ratings: DataFrame) -> DataStreamWriter:
         return for_each_arrival(ratings.where(is_on_scale() & has_time()), self._folder, self._add)
@@ -70,7 +78,11 @@ class GenreTraffic:
         movie_days = ratings.groupBy("movie_id", rating_date().alias("day")).agg(
             F.count("*").alias("n_ratings"), F.sum("rating").alias("stars")
         )
-        genre_days = add_up(["genre_id", "day"])(lookup(movie_days, self._links, ["movie_id"]).drop("movie_id"))
+        genre_days = (
+            lookup(movie_days, self._links, ["movie_id"])
+            .groupBy("genre_id", "day")
+            .agg(F.sum("n_ratings").alias("n_ratings"), F.sum("stars").alias("stars"))
+        )
         starts = F.sequence(F.date_sub("day", self._days - 1), "day")
         self._table.update(genre_days.withColumn("window_start", F.explode(starts)).drop("day"), epoch)
 
@@ -85,8 +97,13 @@ class RatingSessions:
     def __init__(self, spark: SparkSession, folder: str, gap: int = 1800, buckets: int = 8) -> None:
         self._folder = folder
         self._gap = gap
-        schema = "user_id bigint, first_at bigint, last_at bigint, n_rows bigint, n_ratings bigint, stars double"
-        self._table = LiveTable(spark, folder, schema, hash_buckets(["user_id"], buckets), self._join_up)
+        self._table = LiveTable(
+            spark,
+            folder,
+            "user_id bigint, first_at bigint, last_at bigint, n_rows bigint, n_ratings bigint, stars double",
+            partition=hash_buckets(["user_id"], buckets),
+            combine=self._join_up,
+        )
 
     def writer(self, ratings: DataFrame) -> DataStreamWriter:
         timed = ratings.where(F.col("user_id").isNotNull() & has_time())
@@ -125,7 +142,7 @@ class RatingSessions:
 def stream_daily_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily counts and means per movie from the ratings stream, corrected by late rows."""
     job = DailyMovieRatings(spark, output_folder(spark, "daily-movie-ratings"))
-    replay(read_table(spark, data_dir, "raw_ratings"), job.writer)
+    replay_in_halves(job.writer, read_table(spark, data_dir, "raw_ratings"))
     return job.read()
 
 
@@ -133,12 +150,12 @@ def stream_genre_sliding_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each genre's rating traffic over a sliding week from the ratings stream."""
     links = read_table(spark, data_dir, "stored_movie_genre")
     job = GenreTraffic(spark, output_folder(spark, "genre-traffic"), links)
-    replay(read_table(spark, data_dir, "raw_ratings"), job.writer)
+    replay_in_halves(job.writer, read_table(spark, data_dir, "raw_ratings"))
     return job.read()
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ratings stream into each user's sittings, which end after half an hour's pause."""
     job = RatingSessions(spark, output_folder(spark, "rating-sessions"))
-    replay(read_table(spark, data_dir, "raw_ratings"), job.writer)
+    replay_in_halves(job.writer, read_table(spark, data_dir, "raw_ratings"))
     return job.read()

@@ -3,9 +3,7 @@
 The results depend on that number alone, not on how Spark cuts the stream into micro-batches.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,10 +12,10 @@ from reelmart.model import RAW_RATINGS
 from reelmart.operators.joins import lookup
 from reelmart.ratings import has_both_ids, has_time, is_on_scale, rating_date
 from reelmart.scratch import output_folder
-from reelmart.sources.dataset import batch_numbers, read_table
+from reelmart.sources.dataset import read_table
 from reelmart.sources.journal import Journal
 from reelmart.streaming.activity import mean_rating
-from reelmart.streaming.runner import Inbox, catch_up, for_each_arrival
+from reelmart.streaming.runner import for_each_arrival, replay_in_order
 from reelmart.streaming.sinks import AppendLog, LiveTable, add_up
 
 
@@ -32,8 +30,13 @@ class LateRatings:
         self._folder = folder
         self._allowed_seconds = allowed_days * SECONDS_PER_DAY
         self._newest_times = Journal(spark, f"{folder}/newest-times")
-        schema = "rating_date date, n_on_time bigint, n_late bigint, n_ratings bigint, stars double"
-        self._totals = LiveTable(spark, f"{folder}/totals", schema, "year(rating_date)", add_up(["rating_date"]))
+        self._totals = LiveTable(
+            spark,
+            f"{folder}/totals",
+            "rating_date date, n_on_time bigint, n_late bigint, n_ratings bigint, stars double",
+            partition="year(rating_date)",
+            combine=add_up(["rating_date"]),
+        )
         self.late_rows = AppendLog(spark, f"{folder}/late", RAW_RATINGS.schema)
 
     def writer(self, ratings: DataFrame) -> DataStreamWriter:
@@ -43,8 +46,7 @@ class LateRatings:
         return self._totals.read().select("rating_date", "n_on_time", "n_late", mean_rating())
 
     def _add(self, ratings: DataFrame, epoch: int) -> None:
-        cutoffs = F.create_map(*(F.lit(n) for pair in self._cutoffs(ratings, epoch) for n in pair))
-        is_late = F.col("rated_at") < cutoffs.cast("map<int, bigint>")[F.col("batch_no")]
+        is_late = self._is_late(ratings, epoch)
         rating = F.when(~is_late & is_on_scale(), F.col("rating"))
         totals = ratings.groupBy(rating_date().alias("rating_date")).agg(
             F.count_if(~is_late).alias("n_on_time"),
@@ -55,18 +57,21 @@ class LateRatings:
         self.late_rows.append(ratings.where(is_late), epoch)
         self._totals.update(totals, epoch)
 
-    def _cutoffs(self, ratings: DataFrame, epoch: int) -> list[tuple[int, int]]:
-        """Each arriving delivery with the time before which its rows are late."""
-        note = self._newest_times.get(str(epoch))
-        if note is None:
-            before = self._newest_times.get(str(epoch - 1)) or {"newest": []}
-            arrived = dict(ratings.groupBy("batch_no").agg(F.max("rated_at")).collect())
-            newest = dict(sorted([*map(tuple, before["newest"]), *arrived.items()]))
-            note = self._newest_times.put(str(epoch), {"arrived": list(arrived), "newest": list(newest.items())})
-        return [
-            (batch_no, max((time for n, time in note["newest"] if n < batch_no), default=0) - self._allowed_seconds)
-            for batch_no in note["arrived"]
-        ]
+    def _is_late(self, ratings: DataFrame, epoch: int) -> Column:
+        """The test for this epoch's rows. Each delivery's greatest time is saved for the next epoch."""
+        saved = self._newest_times.get(str(epoch - 1)) or {}
+        newest = {int(batch_no): time for batch_no, time in saved.items()}
+        arrived = dict(ratings.groupBy("batch_no").agg(F.max("rated_at")).collect())
+        for batch_no, time in arrived.items():
+            newest[batch_no] = max(time, newest.get(batch_no, time))
+        if self._newest_times.get(str(epoch)) is None:
+            self._newest_times.put(str(epoch), newest)
+
+        cutoffs = []
+        for batch_no in arrived:
+            reached = max((time for earlier, time in newest.items() if earlier < batch_no), default=0)
+            cutoffs += [F.lit(batch_no), F.lit(reached - self._allowed_seconds)]
+        return F.col("rated_at") < F.create_map(*cutoffs).cast("map<int, bigint>")[F.col("batch_no")]
 
 
 class RatingsAwaitingMovies:
@@ -85,7 +90,7 @@ class RatingsAwaitingMovies:
 
     def writer(self, ratings: DataFrame, movies: DataFrame) -> DataStreamWriter:
         """Both streams run as one, in which a row without a user announces a movie."""
-        announcements = movies.where(F.col("id").isNotNull()).select(F.col("id").alias("movie_id"), "batch_no")
+        announcements = movies.select(F.col("id").alias("movie_id"), "batch_no").dropna()
         both = ratings.where(has_both_ids()).unionByName(announcements, allowMissingColumns=True)
         return for_each_arrival(both, self._folder, self._add)
 
@@ -95,45 +100,40 @@ class RatingsAwaitingMovies:
 
     def read(self) -> DataFrame:
         """Per rated movie, how many ratings passed at once, had to wait, and are still waiting."""
-        waited = F.col("known_from") > F.col("batch_no")
-        released = self.released.read().select("movie_id", F.when(waited, "delayed").otherwise("direct").alias("fate"))
-        return (
-            released.union(self.pending().select("movie_id", F.lit("pending")))
-            .groupBy("movie_id")
-            .agg(*(F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in ("direct", "delayed", "pending")))
+        fate = F.when(F.col("known_from") > F.col("batch_no"), "delayed").otherwise("direct")
+        released = self.released.read().select("movie_id", fate.alias("fate"))
+        pending = self.pending().select("movie_id", F.lit("pending"))
+        counts = (
+            F.count_if(F.col("fate") == name).alias(f"n_{name}") for name in ("direct", "delayed", "pending")
         )
+        return released.union(pending).groupBy("movie_id").agg(*counts)
 
     def _add(self, arrival: DataFrame, epoch: int) -> None:
+        ratings, announcements = arrival.where(has_both_ids()), arrival.where(~has_both_ids())
+
         known_before = self._stored.union(self._announced.read(last=epoch - 1))
-        announced = arrival.where(~has_both_ids()).groupBy("movie_id").agg(F.min("batch_no").alias("known_from"))
+        announced = announcements.groupBy("movie_id").agg(F.min("batch_no").alias("known_from"))
         self._announced.append(announced.join(known_before, "movie_id", "left_anti"), epoch)
-        newly_known = self._announced.read(epoch, epoch)
+        newly_known = self._announced.read(first=epoch, last=epoch)
+        known = known_before.union(newly_known)
 
-        ratings, known = arrival.where(has_both_ids()), known_before.union(newly_known)
         woken = lookup(self._held.read(last=epoch - 1), newly_known, ["movie_id"])
         self.released.append(woken.unionByName(lookup(ratings, known, ["movie_id"])), epoch)
         self._held.append(lookup(ratings, known, ["movie_id"], "left_anti"), epoch)
 
 
-def _replay_in_order(writer: Callable[..., DataStreamWriter], *histories: DataFrame) -> None:
-    """Land one delivery after another, and resume the job from its saved progress for each."""
-    inboxes = [Inbox(history) for history in histories]
-    for batch_no in batch_numbers(*histories):
-        for inbox in inboxes:
-            inbox.land([batch_no])
-        catch_up(writer(*(inbox.stream() for inbox in inboxes)))
-
-
 def stream_late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily totals of the ratings stream, setting aside rows that come over a week late."""
     job = LateRatings(spark, output_folder(spark, "late-ratings"))
-    _replay_in_order(job.writer, read_table(spark, data_dir, "raw_ratings"))
+    replay_in_order(job.writer, read_table(spark, data_dir, "raw_ratings"))
     return job.read()
 
 
 def stream_ratings_await_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold each streamed rating until its movie's metadata has come, and report what had to wait."""
-    stored = read_table(spark, data_dir, "stored_movies")
+    ratings, movies, stored = (
+        read_table(spark, data_dir, name) for name in ("raw_ratings", "raw_movies", "stored_movies")
+    )
     job = RatingsAwaitingMovies(spark, output_folder(spark, "awaiting-ratings"), stored)
-    _replay_in_order(job.writer, *(read_table(spark, data_dir, name) for name in ("raw_ratings", "raw_movies")))
+    replay_in_order(job.writer, ratings, movies)
     return job.read()

@@ -52,7 +52,7 @@ def test_only_blank_records_are_skipped(spark, tmp_path):
 
 
 def test_windows_line_ends_and_a_byte_order_mark_are_accepted(spark, tmp_path):
-    csv_file(tmp_path, "﻿DATE,VALUE\r\n2020-01-01,1.5\r\n\r\n  \r\n", CPI_FILE.file_name)
+    csv_file(tmp_path, "\ufeffDATE,VALUE\r\n2020-01-01,1.5\r\n\r\n  \r\n", CPI_FILE.file_name)
     assert_rows(read_typed(spark, str(tmp_path), CPI_FILE), [(date(2020, 1, 1), 1.5)])
 
 
@@ -89,8 +89,11 @@ def test_large_files_are_split_unless_a_field_spans_lines(spark, tmp_path):
 def test_types_are_inferred_from_every_row(spark, tmp_path):
     path = csv_file(tmp_path, 'n,x.y,day,flag,mixed,none\n1,2,2020-01-01,true,3,\n,2.5,,FALSE,"a\nb",\n')
     inferred = read_inferred(spark, path)
-    assert [kind for _, kind in inferred.dtypes] == ["bigint", "double", "date", "boolean", "string", "string"]
-    assert_rows(inferred, [(1, 2.0, date(2020, 1, 1), True, "3", None), (None, 2.5, None, False, "a\nb", None)])
+    types = [sql_type for _, sql_type in inferred.dtypes]
+    assert types == ["bigint", "double", "date", "boolean", "string", "string"]
+    assert_rows(
+        inferred, [(1, 2.0, date(2020, 1, 1), True, "3", None), (None, 2.5, None, False, "a\nb", None)]
+    )
 
 
 def test_object_store_settings_leave_out_what_is_not_given():

@@ -24,12 +24,14 @@ def test_distinct_values_per_column(spark, data_dir):
     assert list(estimates) == list(MOVIES_FILE.columns)
     for name, sql_type in MOVIES_FILE.columns.items():
         filled = is_number(name) if sql_type in ("float", "double") else f"{name} IS NOT NULL"
-        ((n, distinct),) = query(data_dir, f"SELECT count(*), count(DISTINCT {name}) FROM raw_movies WHERE {filled}")
+        counts = f"SELECT count(*), count(DISTINCT {name}) FROM raw_movies WHERE {filled}"
+        ((n, distinct),) = query(data_dir, counts)
         assert estimates[name] == [n, pytest.approx(distinct, rel=0.03)]
 
 
 def test_distinct_values_far_beyond_the_size_of_the_sketch(spark):
-    assert estimated_distinct_counts(spark.range(10**6)).first().approx_distinct == pytest.approx(10**6, rel=0.03)
+    estimate = estimated_distinct_counts(spark.range(10**6)).first()
+    assert estimate.approx_distinct == pytest.approx(10**6, rel=0.03)
 
 
 def test_audiences_count_a_returning_user_once(spark, data_dir):

@@ -103,7 +103,7 @@ def test_length_counts_code_points_without_trailing_spaces(spark):
 
 
 def test_match_form_keeps_accents_and_unusual_spaces(spark):
-    assert evaluate(spark, match_form(VALUE), [" L'ÉTÉ \t\r\n 2 ", "a b"]) == ["l'été 2", "a b"]
+    assert evaluate(spark, match_form(VALUE), [" L'ÉTÉ \t\r\n 2 ", "a\xa0b"]) == ["l'été 2", "a\xa0b"]
 
 
 def test_words_are_runs_of_letters_in_any_script(spark):
@@ -120,5 +120,6 @@ def test_equal_bands_agree_with_ntile(spark):
 
 
 def test_correlation_with_a_constant_is_null(spark):
-    points = spark.createDataFrame([(0.1, 1.0, 6.0), (0.1, 2.0, 4.0), (0.1, 3.0, 2.0)], ["same", "up", "down"])
-    assert points.agg(correlation("same", "up"), correlation("up", "down")).first() == (None, pytest.approx(-1))
+    points = spark.range(3).selectExpr("0.1D AS same", "id AS up", "6 - 2 * id AS down")
+    found = points.agg(correlation("same", "up"), correlation("up", "down")).first()
+    assert found == (None, pytest.approx(-1))

@@ -6,6 +6,7 @@ from itertools import pairwise, product
 
 from reelmart.operators.graphs import connected_components
 from reelmart.recommend.network import dense_rating_core
+from reelmart.sql import ON_SCALE
 from tests.support import NAN, assert_rows, query, write_dataset
 
 
@@ -19,14 +20,14 @@ def test_a_long_chain_a_hub_and_a_loner_are_three_components(spark):
 
 def core_by_peeling(pairs: list[tuple], min_movies: int, min_users: int) -> list[tuple]:
     users, movies = Counter(user for user, _ in pairs), Counter(movie for _, movie in pairs)
-    strong = [(user, movie) for user, movie in pairs if users[user] >= min_movies and movies[movie] >= min_users]
+    strong = [pair for pair in pairs if users[pair[0]] >= min_movies and movies[pair[1]] >= min_users]
     if len(strong) < len(pairs):
         return core_by_peeling(strong, min_movies, min_users)
     return [("user", *entry) for entry in users.items()] + [("movie", *entry) for entry in movies.items()]
 
 
 def test_the_core_of_ordinary_data_is_what_peeling_leaves(spark, sample_dir):
-    pairs = query(sample_dir, "SELECT DISTINCT user_id, movie_id FROM stored_ratings WHERE rating BETWEEN 0.5 AND 5")
+    pairs = query(sample_dir, f"SELECT DISTINCT user_id, movie_id FROM stored_ratings WHERE {ON_SCALE}")
     assert_rows(dense_rating_core(spark, sample_dir), core_by_peeling(pairs, 5, 10))
 
 

@@ -61,5 +61,6 @@ def test_ids_in_key_order_depend_on_neither_partitioning_nor_reruns(spark, many_
     table = spark.createDataFrame([(10 * i, *pair, 1.0) for i, pair in enumerate(stored)], RATINGS.schema)
     source = spark.createDataFrame([(*pair, 2.0) for pair in delivered], DELIVERED)
     for partitions in (7, 1):
-        table = materialize(upsert_with_ids(table, source.repartition(partitions), RATED_PAIR, ID).drop(ACTION))
+        merged = upsert_with_ids(table, source.repartition(partitions), RATED_PAIR, ID)
+        table = materialize(merged.drop(ACTION))
         assert_rows(table, expected)

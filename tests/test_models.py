@@ -11,13 +11,10 @@ import pytest
 from reelmart.models.factorization import factorize
 from reelmart.models.forecasts import predict_hits, predict_revenue
 from reelmart.models.genres import suggest_genres
+from reelmart.models.rating_prediction import predict_ratings
+from reelmart.models.segments import audience_segments
 from reelmart.models.success_factors import FACTORS, success_factor_importance
-from reelmart.models.tastes import (
-    audience_segments,
-    learned_recommendations,
-    movie_taste_vectors,
-    predict_ratings,
-)
+from reelmart.models.tastes import learned_recommendations, movie_taste_vectors
 from reelmart.recommend.charts import DEFAULT_CUTOFF
 from reelmart.scratch import materialize
 from reelmart.sql import RATING_EVENTS, latest_ratings, list_items
@@ -28,6 +25,7 @@ KEPT = latest_ratings(RATING_EVENTS)
 IS_HELD_OUT = """count(*) OVER (PARTITION BY user_id) >= 5
     AND row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, movie_id DESC) = 1"""
 FINANCED = "stored_movies WHERE budget > 0 AND revenue > 0"
+IS_RECENT = "release_date >= '2015-01-01'"
 
 
 def rmse(truth, estimate) -> float:
@@ -131,7 +129,8 @@ def test_taste_vectors_find_movies_that_were_held_out(spark, sample_dir, tmp_pat
     held_out = {row[1:3] for row in random.Random(8).sample(stored, 2_000)}
     training = [row for row in stored if row[1:3] not in held_out] + [(-1, 2**62, 2**62, None)]
     rows = movie_taste_vectors(spark, write_dataset(tmp_path, stored_ratings=training)).collect()
-    users, movies = ({r.entity_id: r.vector for r in rows if r.entity_type == kind} for kind in ("user", "movie"))
+    users = {row.entity_id: row.vector for row in rows if row.entity_type == "user"}
+    movies = {row.entity_id: row.vector for row in rows if row.entity_type == "movie"}
     assert (set(users), set(movies)) == ({row[1] for row in training}, {row[2] for row in training})
 
     # Each movie is also offered to a stranger, so that popularity alone scores no better than chance.
@@ -161,7 +160,8 @@ def test_segments_are_tighter_than_the_whole_audience(spark, request, tmp_path,
         mixes[users.index(user), genres.index(genre)] = n
     mixes /= mixes.sum(axis=1, keepdims=True)
     segments = {n: mixes[[row.segment_no == n for row in rows]] for n in range(1, 9)}
-    assert sum(len(own) * own.var(axis=0).sum() for own in segments.values()) < 0.68 * len(mixes) * mixes.var(axis=0).sum()
+    spread_within = sum(len(own) * own.var(axis=0).sum() for own in segments.values())
+    assert spread_within < 0.68 * len(mixes) * mixes.var(axis=0).sum()
     for segment_no, n_users, genre, share in spark.read.parquet(profiles).collect():
         own = segments[segment_no]
         assert (n_users, share) == (len(own), pytest.approx(own[:, genres.index(genre)].mean()))
@@ -169,8 +169,8 @@ def test_segments_are_tighter_than_the_whole_audience(spark, request, tmp_path,
 
 def test_revenue_forecasts_beat_the_mean(spark, sample_dir):
     rows = predict_revenue(spark, sample_dir).collect()
-    recent = query(sample_dir, f"SELECT movie_id, ln(revenue) FROM {FINANCED} AND release_date >= '2015-01-01'")
-    ((mean,),) = query(sample_dir, f"SELECT avg(ln(revenue)) FROM {FINANCED} AND release_date < '2015-01-01'")
+    recent = query(sample_dir, f"SELECT movie_id, ln(revenue) FROM {FINANCED} AND {IS_RECENT}")
+    ((mean,),) = query(sample_dir, f"SELECT avg(ln(revenue)) FROM {FINANCED} AND NOT {IS_RECENT}")
     assert_rows([row[:2] for row in rows], recent)
     truth = [row.log_revenue for row in rows]
     assert rmse(truth, [row.predicted_log_revenue for row in rows]) < 0.8 * rmse(truth, mean)
@@ -206,8 +206,8 @@ def test_forecasts_without_any_history_are_neutral(spark, tmp_path):
 
 def test_suggested_genres_are_mostly_among_the_delivered_ones(spark, sample_dir):
     suggested = dict(suggest_genres(spark, sample_dir).collect())
-    items = list_items("raw_movies", "genres")
-    listed = dict(query(sample_dir, f"SELECT id, list(item_key) FROM {items} WHERE item_key IS NOT NULL GROUP BY id"))
+    items = f"{list_items('raw_movies', 'genres')} WHERE item_key IS NOT NULL"
+    listed = dict(query(sample_dir, f"SELECT id, list(item_key) FROM {items} GROUP BY id"))
     right = [genre in listed[movie_id] for movie_id, genre in suggested.items() if movie_id in listed]
     assert len(right) > 100 and np.mean(right) > 0.7
 
@@ -215,7 +215,8 @@ def test_suggested_genres_are_mostly_among_the_delivered_ones(spark, sample_dir)
 def test_a_plot_without_known_words_gets_the_commonest_genre(spark, tmp_path):
     plots = ["ghost house", "laugh joke", "joke party", "A GHOST!", " ", "unheard", None]
     movies = [movie(id=i, overview=plot) for i, plot in enumerate(plots)]
-    linked = write_dataset(tmp_path / "linked", raw_movies=movies, stored_movie_genre=[(0, 27), (1, 35), (2, 35)])
+    links = [(0, 27), (1, 35), (2, 35)]
+    linked = write_dataset(tmp_path / "linked", raw_movies=movies, stored_movie_genre=links)
     assert_rows(suggest_genres(spark, linked), [(3, 27), (4, 35), (5, 35)])
     assert suggest_genres(spark, write_dataset(tmp_path / "unlinked", raw_movies=movies)).isEmpty()
 

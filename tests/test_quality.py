@@ -23,8 +23,8 @@ PEOPLE = Table(
 
 
 def test_valid_rows_are_counted(spark):
-    rows = [(1, 1, "en  "), (1, 2, ""), (2, 1, "fr")]
-    assert require_valid(spark.createDataFrame(rows, PEOPLE.schema), PEOPLE) == 3
+    rows = [(1, 1, "en  "), (1, 2, ""), *((2, b, "fr") for b in range(-130, 130))]
+    assert require_valid(spark.createDataFrame(rows, PEOPLE.schema), PEOPLE) == len(rows)
     assert require_valid(spark.createDataFrame([], PEOPLE.schema), PEOPLE) == 0
 
 

@@ -46,7 +46,7 @@ def test_top_k_keeps_the_first_rows_of_each_group(rows):
 
 
 def test_medians_are_exact(rows):
-    expected = [(team, float(statistics.median(row[2] for row in members))) for team, members in GROUPS.items()]
+    expected = [(team, statistics.median(float(row[2]) for row in GROUPS[team])) for team in GROUPS]
     assert_rows(exact_median(rows, "value", ["team"], "median"), expected)
 
 

@@ -3,12 +3,12 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators.cosine import cosine_pairs
+from reelmart.operators.cosine import nearest_by_cosine
 from reelmart.operators.overlap import WorkSizes, shared_members
 from reelmart.recommend.plots import similar_overviews
 from reelmart.recommend.sql import SIMILAR_OVERVIEWS
@@ -23,12 +23,11 @@ def random_vectors(n_vectors: int, n_terms: int, longest: int) -> dict[int, dict
     """Sparse vectors in which low-numbered terms are far more common than the others."""
     draw = random.Random(2)
     odds = [1 / (term + 1) for term in range(n_terms)]
-    return {
-        vector: {
-            term: draw.uniform(0.2, 5) for term in draw.choices(range(n_terms), odds, k=draw.randint(1, longest))
-        }
-        for vector in range(n_vectors)
-    }
+    vectors = {}
+    for vector in range(n_vectors):
+        terms = draw.choices(range(n_terms), odds, k=draw.randint(1, longest))
+        vectors[vector] = {term: draw.uniform(0.2, 5) for term in terms}
+    return vectors
 
 
 def dot(a: dict, b: dict) -> float:
@@ -65,15 +64,27 @@ def test_cosine_search_misses_no_pair(spark, threshold):
     entries = [(i, term, w, frequency[term]) for i, vector in vectors.items() for term, w in vector.items()]
     rows = spark.createDataFrame(entries, "vector_id int, term_id int, weight double, n_vectors int")
     cosines = [
-        (i, j, dot(a, b) / math.sqrt(dot(a, a) * dot(b, b))) for (i, a), (j, b) in combinations(vectors.items(), 2)
+        (i, j, dot(a, b) / math.sqrt(dot(a, a) * dot(b, b)))
+        for (i, a), (j, b) in permutations(vectors.items(), 2)
     ]
-    assert_rows(cosine_pairs(rows, threshold, shard_vectors=10), [c for c in cosines if c[2] >= threshold])
+    found = nearest_by_cosine(rows, len(vectors), threshold, shard_vectors=10)
+    assert_rows(found, [pair for pair in cosines if pair[2] >= threshold])
 
 
-@pytest.mark.parametrize("others", [[], ["storm at sea sinks a liner", *(f"{c} b c d e" for c in "fghijklmnopq")]])
-def test_copies_of_an_overview_are_neighbours_unless_every_movie_has_it(spark, tmp_path, others):
-    overviews = ["Storm at sea sinks a ship", "a ship sinks, at sea: STORM"] * 4 + others
-    data_dir = write_dataset(tmp_path, raw_movies=[movie(id=i, overview=text) for i, text in enumerate(overviews)])
+def test_fillings_of_one_template_are_neighbours_without_billions_of_comparisons(spark):
+    n = 100_000
+    terms = f"stack(2, -1L, 3D, {n}, id, 4D, 1) AS (term_id, weight, n_vectors)"
+    found = nearest_by_cosine(spark.range(n).selectExpr("id AS vector_id", terms), k=2, threshold=0.3)
+    assert_rows(found.groupBy("similarity").count(), [(9 / 25, 2 * n)])
+
+
+@pytest.mark.parametrize("with_others", [False, True])
+def test_copies_of_an_overview_are_neighbours_unless_every_movie_has_it(spark, tmp_path, with_others):
+    overviews = ["Storm at sea sinks a ship", "a ship sinks, at sea: STORM"] * 4
+    if with_others:
+        overviews += ["storm at sea sinks a liner", *(f"{letter} b c d e" for letter in "fghijklmnopq")]
+    movies = [movie(id=i, overview=text) for i, text in enumerate(overviews)]
+    data_dir = write_dataset(tmp_path, raw_movies=movies)
     neighbours = similar_overviews(spark, data_dir).toArrow()
-    assert bool(neighbours.num_rows) == bool(others)
+    assert bool(neighbours.num_rows) == with_others
     assert_matches_sql(neighbours, SIMILAR_OVERVIEWS, data_dir)

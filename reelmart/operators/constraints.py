@@ -64,12 +64,17 @@ def constraint_report(rows: DataFrame, table: Table, by: Sequence[str] = ()) ->
     )
 
 
+def count_violations(rows: DataFrame, table: Table) -> dict[Rule, int]:
+    """How often each broken rule is broken."""
+    failed = constraint_report(rows, table).where(~F.col("passed")).collect()
+    return {(line.rule_name, line.column_name): line.violations for line in failed}
+
+
 def require_valid(rows: DataFrame, table: Table) -> int:
     """Return the number of rows, or raise `ConstraintViolation` if they break any rule."""
     n_rows, is_valid = _screen(rows, table)
     if not is_valid:
-        failed = constraint_report(rows, table).where(~F.col("passed")).collect()
-        raise ConstraintViolation(table, {(f.rule_name, f.column_name): f.violations for f in failed})
+        raise ConstraintViolation(table, count_violations(rows, table))
     return n_rows
 
 

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import top_k
 from reelmart.scratch import materialize
+from reelmart.session import task_count
+
+_MOST_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -185,5 +188,5 @@ def _with_set_aside(
 
 def _task_count(rows: DataFrame, work: float, sizes: WorkSizes) -> int:
     """Tasks by the products to compute, of which the bytes shuffled say little."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(cores, math.ceil(work / sizes.task_products)), 200 * cores)
+    tasks = task_count(rows.sparkSession, work, least=sizes.task_products // 20, most=sizes.task_products)
+    return min(tasks, _MOST_TASKS)

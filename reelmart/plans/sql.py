@@ -86,7 +86,7 @@ MERGED_MOVIES = _upsert("stored_movies", best_movie_rows("raw_movies"), "movie_i
 MERGED_GENRES = _upsert("stored_genre", _genres("raw_movies"), "genre_id")
 MERGED_DATES = _upsert("stored_date", _calendar("raw_movies", "release_date IS NOT NULL"), "release_date")
 MERGED_MOVIE_GENRES = f"""
-    SELECT *, 'kept' AS merge_action FROM stored_movie_genre
+    SELECT DISTINCT *, 'kept' AS merge_action FROM stored_movie_genre
     UNION ALL
     SELECT *, 'inserted' FROM {_links("raw_movies")}
     ANTI JOIN stored_movie_genre USING (movie_id, genre_id)
@@ -310,7 +310,7 @@ DATABASE_RATING_TOTALS = f"""
 
 FIRST_DATABASE_SYNC = union_all(
     f"""SELECT '{table.name}' AS table_name, count(*) AS rows_sent, count(*) AS rows_in_database,
-               0::BIGINT AS rows_differing FROM stored_{table.name}"""
+               0::BIGINT AS rows_differing FROM (SELECT DISTINCT * FROM stored_{table.name})"""
     for table in TABLES
 )
 

@@ -84,7 +84,7 @@ def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add delivered genre links to the bridge. Stored links stay, even if no longer listed."""
     history = shaping.movie_genres(read_for_parsing(spark, data_dir, "raw_movies"))
-    return _upsert_history(spark, data_dir, MOVIE_GENRE, history)
+    return _upsert_history(spark, data_dir, MOVIE_GENRE, history).distinct()
 
 
 def upsert_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,8 +178,6 @@ def genres_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = read_for_parsing(spark, data_dir, "raw_movies")
     stored_links = read_table(spark, data_dir, "stored_movie_genre")
     stored_genres = read_table(spark, data_dir, "stored_genre")
-    links = merged(MOVIE_GENRE, stored_links, shaping.movie_genres(delivered).rows)
+    links = stored_links.union(shaping.movie_genres(delivered).rows).distinct()
     genres = merged(GENRE, stored_genres, shaping.genres(delivered).rows)
-    return lookup(links.drop(ACTION), genres, ["genre_id"], "left").select(
-        "movie_id", "genre_id", "genre_name"
-    )
+    return lookup(links, genres, ["genre_id"], "left").select("movie_id", "genre_id", "genre_name")

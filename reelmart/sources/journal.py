@@ -24,5 +24,10 @@ class Journal:
         self._note(step).create_text(json.dumps(facts))
         return facts
 
+    def last_number(self, prefix: str) -> int | None:
+        """The greatest `n` among the finished steps named `<prefix><n>`, if there are any."""
+        notes = self._note(f"{prefix}*").matches()
+        return max((int(note.removesuffix(".json").rpartition(prefix)[2]) for note in notes), default=None)
+
     def _note(self, step: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._folder}/{step}.json")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.cleaning import conform
-from reelmart.operators.constraints import require_valid
+from reelmart.operators.constraints import ConstraintViolation, count_violations, require_valid
 from reelmart.operators.profiling import describe_columns
 from reelmart.sources.filesystem import SharedPath
 from reelmart.sources.journal import Journal
@@ -157,14 +157,15 @@ class Warehouse:
     def prepare(self, table: Table, rows: DataFrame) -> Version:
         """Write new contents for a table, unseen by its readers, and check them as written.
 
-        Raises `ConstraintViolation` for a repeated key or a missing required value.
+        Raises `ConstraintViolation` if they repeat a key or lack a required value more often than
+        the live table does. Damage that is already there is logged, and does not block every load.
         """
         name = f"{table.name}__{_new_stamp()}"
         audit_columns = [column for column in rows.columns if column not in table.columns]
         conform(rows, table, *audit_columns).write.saveAsTable(self._sql_name(name), "parquet")
         written = self.spark.table(self._sql_name(name))
         try:
-            return Version(table, name, written, require_valid(written, replace(table, max_length={})))
+            return Version(table, name, written, self._audit(table, written))
         except Exception:
             self._drop(name)
             raise
@@ -193,6 +194,17 @@ class Warehouse:
         names = list_tables(self.spark, self.namespace)
         return [name for name in names if _VERSION_NAME.fullmatch(name) and name not in live]
 
+    def _audit(self, table: Table, written: DataFrame) -> int:
+        rules = replace(table, max_length={})
+        try:
+            return require_valid(written, rules)
+        except ConstraintViolation as violation:
+            inherited = count_violations(self.read(table), rules)
+            if any(n > inherited.get(rule, 0) for rule, n in violation.violations.items()):
+                raise
+            log.warning("the stored %s", violation)
+            return written.count()
+
     def _retire_own_versions(self, version: Version) -> None:
         """Of the versions that this object published, keep the live one and the one before it."""
         history = self._published[version.table.name]

@@ -4,6 +4,8 @@ With no limit on lateness, Spark could never release an aggregate's state. So th
 only once, in the result table, to which each arrival's own totals are added.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,7 +14,7 @@ from reelmart.operators.joins import lookup
 from reelmart.ratings import has_time, is_like, is_on_scale, rating_date, sound_ratings
 from reelmart.scratch import output_folder
 from reelmart.sources.dataset import read_table
-from reelmart.streaming.ingest import distinct_ratings
+from reelmart.streaming.ingest import LIVE_PERIOD, REPLAY_PERIOD, distinct_ratings
 from reelmart.streaming.runner import for_each_arrival, replay_in_halves
 from reelmart.streaming.sinks import LiveTable, add_up, hash_buckets
 
@@ -25,7 +27,7 @@ def mean_rating(n_ratings: str = "n_ratings") -> Column:
 class DailyMovieRatings:
     """Ratings per movie and UTC day. A row that is sent twice counts once."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, period: timedelta = LIVE_PERIOD) -> None:
         self._folder = folder
         self._table = LiveTable(
             spark,
@@ -34,7 +36,7 @@ class DailyMovieRatings:
             partition="trunc(rating_date, 'month')",
             combine=add_up(["movie_id", "rating_date"]),
         )
-        self._counted = distinct_ratings(spark, f"{folder}/counted")
+        self._counted = distinct_ratings(spark, f"{folder}/counted", period)
 
     def writer(self, ratings: DataFrame) -> DataStreamWriter:
         return for_each_arrival(sound_ratings(ratings), self._folder, self._add)
@@ -141,7 +143,7 @@ class RatingSessions:
 
 def stream_daily_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily counts and means per movie from the ratings stream, corrected by late rows."""
-    job = DailyMovieRatings(spark, output_folder(spark, "daily-movie-ratings"))
+    job = DailyMovieRatings(spark, output_folder(spark, "daily-movie-ratings"), REPLAY_PERIOD)
     replay_in_halves(job.writer, read_table(spark, data_dir, "raw_ratings"))
     return job.read()
 

@@ -55,6 +55,16 @@ def test_rejected_rows_leave_nothing_behind(spark, warehouse):
     assert data_files(warehouse) == []
 
 
+def test_inherited_damage_is_reported_but_only_new_damage_is_refused(spark, warehouse, tmp_path, caplog):
+    damaged, snapshot = [(1, 1), (1, 1)], str(tmp_path / "snapshot")
+    spark.createDataFrame(damaged, MOVIE_GENRE.schema).write.parquet(snapshot)
+    warehouse.create_table(MOVIE_GENRE, starting_from=snapshot)
+    assert prepare(warehouse, MOVIE_GENRE, [*damaged, (2, 2)]).row_count == 3
+    assert "unique movie_id,genre_id: 1" in caplog.text
+    with pytest.raises(ConstraintViolation):
+        prepare(warehouse, MOVIE_GENRE, [*damaged, (2, 2), (2, 2)])
+
+
 def test_tables_published_together_are_switched_back_together(warehouse):
     warehouse.create_table(GENRE)
     warehouse.publish(prepare(warehouse, GENRE, [(1, "old")]))

@@ -39,40 +39,54 @@ def insert_missing(target: DataFrame, source: DataFrame, key: Sequence[str]) ->
     )
 
 
-def upsert_with_ids(
-    target: DataFrame, source: DataFrame, key: Sequence[str], id_column: str
-) -> DataFrame:
-    """Upsert on a natural key into a table whose rows are identified by a generated id.
+def upsert_sequenced(target: DataFrame, source: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+    """Upsert on a natural key, which may repeat on both sides, into a table with generated ids.
 
-    The key may repeat in the target: every stored row of a matched key takes the new values and
-    keeps its id. New rows get ids above all stored ones, in one of two ways.
+    Every stored row of a delivered key keeps its id and takes the values of the key's last source
+    row. All source rows of a new key are inserted, in their order, with ids above all stored ones.
 
-    If `source` has `id_column`, it must be a stored result of `ranking.with_position`, with later
-    rows higher. Its keys may then repeat: the last row of a key does the updating, and all rows of
-    a new key are inserted, with ids in that order. Otherwise its keys must be unique, and new rows
-    are numbered in key order without gaps, so that any rerun issues the same ids.
+    Args:
+        source: A stored result of `ranking.with_position`, which has the position in `id_column`.
+    """
+    values = target.drop(id_column, *key).columns
+    last_rows = source.groupBy(*key).agg(*(F.max_by(name, id_column).alias(name) for name in values))
+    matches = _matches(target, last_rows, key)
+    new = lookup(number_positions(source, id_column), matches, key, "left_anti")
+    return update_matched(target, matches, key).union(_inserted(target, new, id_column))
+
+
+def upsert_distinct(target: DataFrame, source: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+    """Like `upsert_sequenced`, for a source with unique keys and without ids.
 
-    At most the target's keys are shuffled to find the matches. When those are few, as they mostly
-    are, the target's rows pass from scan to sink without a shuffle.
+    New rows are numbered in key order without gaps, so that any rerun issues the same ids.
     """
-    values = [name for name in target.columns if name != id_column and name not in key]
-    is_positioned = id_column in source.columns
-    latest = source
-    if is_positioned:
-        latest = source.groupBy(*key).agg(*(F.max_by(name, id_column).alias(name) for name in values))
-    matched = lookup(target.select(*key), latest.select(*key, *values), key).dropDuplicates(list(key))
-    matches = materialize(matched).select(*key, F.struct(*values).alias("_new"))
-    stored = lookup(target, matches, key, "left").withColumns(
-        {**_overwritten(values), ACTION: _update_action()}
-    )
+    source = source.select(*target.drop(id_column).columns)
+    matches = _matches(target, source, key)
+    new = number_rows(source.join(matches, list(key), "left_anti"), key)
+    return update_matched(target, matches, key).union(_inserted(target, new, id_column))
+
+
+def update_matched(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give all target rows of each source key, which is unique there, the source's other columns."""
+    values = source.drop(*key).columns
+    joined = lookup(target, source.select(*key, F.struct(*values).alias("_new")), key, "left")
+    return joined.withColumns(_overwritten(values)).select(*target.columns, _update_action().alias(ACTION))
+
+
+def _matches(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a source with unique keys whose key the target has.
+
+    At most the target's keys are shuffled for this. The matches are mostly few, and once Spark
+    knows their stored size, it passes the target's rows from scan to sink without a shuffle.
+    """
+    return materialize(lookup(target.select(*key), source, key).dropDuplicates(list(key)))
+
 
-    if is_positioned:
-        new = lookup(number_positions(source, id_column), matches, key, "left_anti")
-    else:
-        new = number_rows(source.join(matches, list(key), "left_anti"), key)
-    last_id = target.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
-    new = new.withColumns({id_column: last_id + F.col("row_no"), ACTION: F.lit(INSERTED)})
-    return stored.select(*target.columns, ACTION).union(new.select(*target.columns, ACTION))
+def _inserted(target: DataFrame, numbered: DataFrame, id_column: str) -> DataFrame:
+    """New rows, whose id is their `row_no` above the greatest stored id."""
+    last_id = target.agg(F.zeroifnull(F.max(id_column))).scalar()
+    with_ids = numbered.withColumn(id_column, last_id + F.col("row_no"))
+    return with_ids.select(*target.columns, F.lit(INSERTED).alias(ACTION))
 
 
 def _overwritten(values: Sequence[str]) -> dict[str, Column]:

@@ -14,7 +14,6 @@ Hot keys are handled exactly, on both sides:
   for the pairs that others propose. Someone who has every item thus proposes no pair at all.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -86,6 +85,7 @@ def shared_members(
     aside = materialize(top_k(heavy_entries, min_shared - 1, [F.desc("n_items"), "member"], item_key))
 
     def with_needed(owners: DataFrame) -> DataFrame:
+        """Add how many stripes must name a partner, if all set-aside members should have it too."""
         counted = lookup(owners, aside.groupBy(*item_key).count(), item_key, "left")
         return counted.withColumn("needed", min_shared - F.coalesce("count", F.lit(0)))
 

@@ -14,7 +14,8 @@ from reelmart.operators.merging import (
     UPDATED,
     insert_missing,
     upsert,
-    upsert_with_ids,
+    upsert_distinct,
+    upsert_sequenced,
 )
 from reelmart.plans import shaping
 from reelmart.plans.shaping import Shaped
@@ -32,7 +33,7 @@ log = logging.getLogger(__name__)
 def merged(table: Table, stored: DataFrame, staged: DataFrame) -> DataFrame:
     """A table's contents after a merge, with each row's `merge_action`."""
     if table is RATINGS:
-        return upsert_with_ids(stored, staged, RATED_PAIR, "user_movie_id")
+        return upsert_sequenced(stored, staged, RATED_PAIR, "user_movie_id")
     if table is MOVIE_GENRE:
         return insert_missing(stored, staged, table.key)
     return upsert(stored, staged, table.key)
@@ -133,7 +134,8 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = warehouse_from_snapshot(spark, data_dir, [RATINGS])
     latest = materialize(latest_per_pair(read_table(spark, data_dir, "raw_ratings").where(has_both_ids())))
-    warehouse.publish(warehouse.prepare(RATINGS, merged(RATINGS, warehouse.read(RATINGS), latest)))
+    ratings = upsert_distinct(warehouse.read(RATINGS), latest, RATED_PAIR, "user_movie_id")
+    warehouse.publish(warehouse.prepare(RATINGS, ratings))
     return warehouse.read(RATINGS)
 
 

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from reelmart.scratch import output_folder
-from reelmart.sources.csv_files import write_records
+from reelmart.sources.csv_records import write_records
 from reelmart.sources.dataset import read_for_parsing, table_path
 from reelmart.sources.warehouse import Warehouse
 from reelmart.tables import CsvLayout, Table

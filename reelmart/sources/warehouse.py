@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from reelmart.operators.cleaning import conform
 from reelmart.operators.constraints import ConstraintViolation, count_violations, require_valid
 from reelmart.operators.profiling import describe_columns
+from reelmart.sources.dataset import report_frame
 from reelmart.sources.filesystem import SharedPath
 from reelmart.sources.journal import Journal
 from reelmart.tables import Table
 
 log = logging.getLogger(__name__)
 
-_VERSION_NAME = re.compile(r"(\w+)__\d{14}_[0-9a-f]{8}")
+_VERSION_NAME = re.compile(r"\w+__\d{14}_[0-9a-f]{8}")
 _CREATED, _STAGED = "reelmart.created", "reelmart.staged"
 
 
@@ -98,7 +99,8 @@ class Warehouse:
 
     def describe(self) -> DataFrame:
         """One row per column of every table found, with the table's `row_count`."""
-        described = []
+        schema = "table_name string, column_name string, column_no int, data_type string, row_count bigint"
+        described = [report_frame(self.spark, [], schema)]
         for name in self.table_names():
             rows = self.spark.table(self._sql_name(name))
             row_count = rows.agg(F.count("*")).scalar()

@@ -3,16 +3,13 @@
 import random
 from datetime import date
 
+import pytest
+
 from reelmart.model import CPI_FILE, RATINGS_FILE
 from reelmart.session import object_store_settings
-from reelmart.sources.csv_files import (
-    needs_multiline,
-    read_inferred,
-    read_text_fields,
-    read_typed,
-    split_records,
-    write_records,
-)
+from reelmart.sources import csv_files
+from reelmart.sources.csv_files import read_inferred, read_text_fields, read_typed
+from reelmart.sources.csv_records import split_records, write_records
 from reelmart.tables import CsvLayout
 from tests.awkward import csv_record
 from tests.support import NAN, assert_rows
@@ -59,7 +56,7 @@ def test_windows_line_ends_and_a_byte_order_mark_are_accepted(spark, tmp_path):
 def test_any_text_survives_quoting(spark, tmp_path):
     rows = random_rows(500)
     records = spark.createDataFrame([(csv_record(row),) for row in rows], "line_text string")
-    assert_rows(split_records(records, NOTES).drop("line_text"), [(3, *row) for row in rows])
+    assert_rows(split_records(records, NOTES.columns).drop("line_text"), [(3, *row) for row in rows])
 
     write_records(records.repartition(3), str(tmp_path), NOTES)
     fields = read_text_fields(spark, NOTES.path(str(tmp_path)))
@@ -71,7 +68,8 @@ def test_any_text_survives_quoting(spark, tmp_path):
 def test_fields_are_counted_as_written(spark):
     counts = {"a": 1, ",,,,": 5, '"a,b","c"",d"': 2, '5" disk,3" disk': 2, '"' + 'x,""' * 20_000 + '"': 1}
     records = spark.createDataFrame([(text,) for text in counts], "line_text string")
-    assert dict(split_records(records, NOTES).select("line_text", "field_count").collect()) == counts
+    split = split_records(records, NOTES.columns)
+    assert dict(split.select("line_text", "field_count").collect()) == counts
 
 
 def test_another_dialect_can_be_chosen(spark, tmp_path):
@@ -79,11 +77,34 @@ def test_another_dialect_can_be_chosen(spark, tmp_path):
     assert_rows(read_text_fields(spark, path, multiline=False, escape="\\", sep=";"), [('say "hi"', "2")])
 
 
-def test_large_files_are_split_unless_a_field_spans_lines(spark, tmp_path):
-    plain = csv_file(tmp_path, 'a,b\n"x,""y""",2\n', "plain.csv")
-    spanning = csv_file(tmp_path, 'a,b\n"x\ny",2\n', "spanning.csv")
-    assert not needs_multiline(spark, plain, split_bytes=5)
-    assert needs_multiline(spark, spanning, split_bytes=5)
+@pytest.fixture
+def tiny_splits(settings, many_partitions, monkeypatch):
+    """Any file counts as large, and is cut into splits of a kilobyte."""
+    monkeypatch.setattr(csv_files, "SPLIT_BYTES", 1)
+    with settings({"spark.sql.files.maxPartitionBytes": "1k"}):
+        yield
+
+
+def test_a_large_file_of_single_line_records_is_split_as_it_is(spark, tmp_path, tiny_splits):
+    fields = read_text_fields(spark, csv_file(tmp_path, "a,b\n" + '"x,""y""",2\n' * 500))
+    assert fields.rdd.getNumPartitions() > 1 and fields.inputFiles()[0].endswith("notes.csv")
+    assert_rows(fields, [('x,"y"', "2")] * 500)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_fields_that_span_lines_and_splits_are_put_together(spark, tmp_path, tiny_splits, caplog, line_end):
+    rows = [*random_rows(600), ("long", "line\r\n" * 1_000, "end")]
+    for name, own in (("one.csv", rows[::2]), ("two.csv", rows[1::2])):
+        csv_file(tmp_path, line_end.join(["a,b,c", "", "  ", *map(csv_record, own)]), name)
+    assert_rows(read_text_fields(spark, str(tmp_path)), rows)
+    assert "stray quotes" not in caplog.text
+
+
+@pytest.mark.parametrize("text", ['a,b\n5" disk,1\nplain,2\n3" disk,3\n', 'a,b\n"never closed,1\nplain,2\n'])
+def test_a_large_file_with_stray_quotes_is_read_whole(spark, tmp_path, tiny_splits, caplog, text):
+    path = csv_file(tmp_path, text)
+    assert_rows(read_text_fields(spark, path), read_text_fields(spark, path, multiline=True).collect())
+    assert "stray quotes" in caplog.text
 
 
 def test_types_are_inferred_from_every_row(spark, tmp_path):

@@ -8,6 +8,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from reelmart.models.clustering import with_segment
 from reelmart.models.factorization import factorize
 from reelmart.models.forecasts import predict_hits, predict_revenue
 from reelmart.models.genres import suggest_genres
@@ -167,6 +168,13 @@ def test_segments_are_tighter_than_the_whole_audience(spark, request, tmp_path,
         assert (n_users, share) == (len(own), pytest.approx(own[:, genres.index(genre)].mean()))
 
 
+@pytest.mark.parametrize("vectors", [[[1.0]], [[1.0, 0.0], [1.0, 0.0], [0.0, 1.0]]])
+def test_fewer_distinct_points_than_segments_each_get_their_own(spark, vectors):
+    rows = spark.createDataFrame(list(enumerate(vectors)), "id int, vector array<double>")
+    segments = dict(with_segment(rows, "id", k=8).collect())
+    assert len(set(segments.values())) == len({tuple(vector) for vector in vectors})
+
+
 def test_revenue_forecasts_beat_the_mean(spark, sample_dir):
     rows = predict_revenue(spark, sample_dir).collect()
     recent = query(sample_dir, f"SELECT movie_id, ln(revenue) FROM {FINANCED} AND {IS_RECENT}")

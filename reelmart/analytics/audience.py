@@ -39,7 +39,10 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each user's habits: how much, how generously, over what span and in what bursts."""
+    """Describe each user's habits: how much, how generously, over what span and in what bursts.
+
+    Rating a movie again counts as another rating, but not as another movie. Days are UTC days.
+    """
     events = read_rating_events(spark, data_dir)
     habits = events.groupBy("user_id").agg(
         F.count("*").alias("n_ratings"),
@@ -59,7 +62,11 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each user's taste: how often and how well they rate a genre, against their own norm."""
+    """Profile each user's taste: how often and how well they rate a genre, against their own norm.
+
+    `rating_share` is the part of the user's ratings that falls in the genre. An `affinity` above 1
+    means that they rate it higher than they rate in general.
+    """
     ratings = read_current_ratings(spark, data_dir)
     norms = ratings.groupBy("user_id").agg(F.count("*").alias("n_all"), F.avg("rating").alias("mean_all"))
     by_genre = (
@@ -98,7 +105,11 @@ def audiences_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_genre_audience(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Estimate each genre's distinct raters by month, year and overall, from saved monthly sketches."""
+    """Estimate each genre's distinct raters by month, year and overall, from saved monthly sketches.
+
+    `period_name` is a month, a year or 'all'. `n_rows` is exact, and `approx_users` typically
+    within 1%.
+    """
     sketches = monthly_audience_sketches(
         read_table(spark, data_dir, "raw_ratings"), read_table(spark, data_dir, "stored_movie_genre")
     )

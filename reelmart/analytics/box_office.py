@@ -55,7 +55,11 @@ def genre_year_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_month_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, decade by decade, how well each release month pays and its share of the revenue."""
+    """Show, decade by decade, how well each release month pays and its share of the revenue.
+
+    `median_multiple` is the exact median of revenue over budget, which one runaway hit cannot
+    distort.
+    """
     slot = ["release_decade", "release_month"]
     movies = read_financed_movies(spark, data_dir).withColumns(
         {
@@ -75,7 +79,11 @@ def release_month_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budget_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the movies into ten equally large budget bands, cheapest first, and compare returns."""
+    """Cut the movies into ten equally large budget bands, cheapest first, and compare returns.
+
+    The bands are exact, so equal budgets are split by movie id. `return_multiple` is a band's total
+    revenue over its total budget.
+    """
     movies = read_financed_movies(spark, data_dir, dated=False).select("movie_id", "budget", "revenue")
     return (
         number_rows(movies, ["budget", "movie_id"])
@@ -91,7 +99,11 @@ def budget_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_box_office_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of budget and revenue per release decade, from bounded summaries."""
+    """Estimate percentiles of budget and revenue per release decade, from bounded summaries.
+
+    Each `amount` is a real movie's, and lies within 0.05% of the group's size from the exact
+    position.
+    """
     shares = [percent / 100 for percent in PERCENTILES]
     return (
         read_table(spark, data_dir, "stored_movies")
@@ -109,7 +121,11 @@ def approx_box_office_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def success_factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate revenue with budget, popularity, votes, year and user ratings, by value and by rank."""
+    """Correlate revenue with budget, popularity, votes, year and user ratings, by value and by rank.
+
+    Each factor uses the earning movies for which it is known. Revenue is so uneven that `spearman`
+    is often a better guide than `pearson`; both are null if either side is constant.
+    """
     factors = {
         "budget": F.when(F.col("budget") > 0, F.col("budget")),
         "popularity": F.col("popularity"),

@@ -18,7 +18,10 @@ HEAD_PERCENT = 80
 
 
 def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each movie's current ratings: count, mean, spread, exact median and share of likes."""
+    """Summarise each movie's current ratings: count, mean, spread, exact median and share of likes.
+
+    A like is four stars or more. A rated movie that the dimension lacks is listed without a title.
+    """
     ratings = materialize(read_current_ratings(spark, data_dir).drop("user_id"))
     return (
         ratings.groupBy("movie_id")
@@ -117,7 +120,11 @@ def ratings_wide_table(spark: SparkSession, data_dir: str, *, output: str | None
 
 
 def rating_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all movies by audience, with the running share that separates head from long tail."""
+    """Rank all movies by audience, with the running share that separates head from long tail.
+
+    A movie's audience is its distinct raters, and may be none. It is `in_head` while the movies
+    ahead of it hold less than `HEAD_PERCENT` of the total.
+    """
     seen = read_seen(spark, data_dir).select("movie_id", F.lit(1).alias("n_users"))
     listed = read_table(spark, data_dir, "stored_movies").select("movie_id", F.lit(0))
     audiences = seen.union(listed).groupBy("movie_id").agg(F.sum("n_users").alias("n_users"))

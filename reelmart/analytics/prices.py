@@ -9,7 +9,10 @@ from reelmart.sources.dataset import read_table
 
 
 def cpi_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the price index for every month, carried over gaps, with its ratio to a year before."""
+    """Give the price index for every month, carried over gaps, with its ratio to a year before.
+
+    `is_filled` marks the months that had no usable value of their own.
+    """
     series = (
         fill_days(read_price_index(spark, data_dir), "index_date", "day")
         .groupBy(F.trunc("day", "month").alias("month_start"))
@@ -27,7 +30,11 @@ def cpi_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inflation_adjusted_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate each movie's budget and revenue at the latest ticket prices, to compare eras."""
+    """Restate each movie's budget and revenue at the latest ticket prices, to compare eras.
+
+    Amounts are converted from the index value in force at release, that of `index_date`. They are
+    null if unknown or if the movie is undated or older than the index.
+    """
     movies = read_table(spark, data_dir, "stored_movies")
     restated = with_real_amounts(movies, read_price_index(spark, data_dir))
     return restated.select("movie_id", "index_date", "real_budget", "real_revenue")

@@ -22,7 +22,11 @@ def _read_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def studio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each studio's output and revenue. A co-production counts fully for every partner."""
+    """Summarise each studio's output and revenue. A co-production counts fully for every partner.
+
+    A movie's revenue is the greatest that any of its delivered rows gives. `top_movie_id` is the
+    studio's highest earner.
+    """
     rows = read_movie_rows(spark, data_dir)
     revenues = rows.where(F.col("revenue") > 0).groupBy("movie_id").agg(F.max("revenue").alias("revenue"))
     richest_then_smallest_id = F.when(
@@ -54,7 +58,11 @@ def coproduction_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def franchise_sequels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each franchise film by film, comparing revenue with the previous and the first film."""
+    """Follow each franchise film by film, comparing revenue with the previous and the first film.
+
+    A franchise is a collection of two or more films, each as its newest delivery describes it. A
+    ratio is null where either revenue is unknown.
+    """
     rows = read_movie_rows(spark, data_dir).withColumnRenamed("belongs_to_collection", "collection_id")
     newest = [F.desc("batch_no"), F.desc("revenue"), "collection_id", "release_date"]
     films = first_per_key(drop_incomplete(rows, ["collection_id", "release_date"]), ["movie_id"], newest)

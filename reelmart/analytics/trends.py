@@ -20,7 +20,10 @@ def _period_totals(events: DataFrame, period: Column) -> DataFrame:
 
 
 def movie_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each movie's ratings by month, with the mean so far and over three calendar months."""
+    """Track each movie's ratings by month, with the mean so far and over three calendar months.
+
+    Only months with a rating have a row. All means are over single ratings, not over monthly means.
+    """
     month = F.trunc(rating_date(), "month").alias("month_start")
     by_month = Window.partitionBy("movie_id").orderBy("month_no")
     so_far, quarter = by_month.rangeBetween(Window.unboundedPreceding, 0), by_month.rangeBetween(-2, 0)
@@ -39,7 +42,11 @@ def movie_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_trending_movies(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """List, for each week from Monday, the movies that gained most raters over the week before."""
+    """List, for each week from Monday, the movies that gained most raters over the week before.
+
+    Raters are distinct users, and a rating counts in the week when it was given, however late it
+    came.
+    """
     week_before = Window.partitionBy("movie_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     growth = F.col("n_users") - F.col("previous_users")
     growing = (

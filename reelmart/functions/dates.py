@@ -50,4 +50,5 @@ def epoch_timestamp(epoch: Column) -> Column:
 
 
 def utc_date(epoch_seconds: Column) -> Column:
+    """The UTC day of a plausible time in seconds."""
     return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).cast("int"))

@@ -79,7 +79,11 @@ def _forecast(
 
 
 def predict_revenue(spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Forecast the log revenue of recent movies with a ridge regression, and log the error."""
+    """Forecast the log revenue of recent movies with a ridge regression, and log the error.
+
+    It learns from the movies released before `cutoff`, using only budget, language, adult flag,
+    release date and genres.
+    """
     movies = _advance_knowledge(spark, data_dir, F.log("revenue"))
     ridge = LinearRegression(regParam=0.01, solver="normal")
     forecasts, training_mean = _forecast(movies, cutoff, ridge, untrained=F.col("log_budget"))
@@ -88,7 +92,10 @@ def predict_revenue(spark: SparkSession, data_dir: str, *, cutoff: date = DEFAUL
 
 
 def predict_hits(spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Estimate each recent movie's chance of earning twice its budget, by logistic regression."""
+    """Estimate each recent movie's chance of earning twice its budget, by logistic regression.
+
+    It learns as `predict_revenue` does, and logs the area under the ROC curve of its estimates.
+    """
     is_hit = F.col("revenue") >= F.col("budget").cast("decimal(20,0)") * HIT_MULTIPLE
     movies = _advance_knowledge(spark, data_dir, is_hit)
     logistic = GeneralizedLinearRegression(family="binomial", regParam=0.005, tol=1e-4)

@@ -60,7 +60,11 @@ def _profiles(segmented: DataFrame, mixes: DataFrame) -> DataFrame:
 def audience_segments(
     spark: SparkSession, data_dir: str, *, k: int = 8, min_movies: int = 10, output: str | None = None
 ) -> DataFrame:
-    """Cluster active users by the mix of genres they rate, and write each segment's size and mix."""
+    """Cluster active users by the mix of genres they rate, and write each segment's size and mix.
+
+    The result gives each user's `segment_no`. The written profiles say what sets the segments
+    apart.
+    """
     links = read_table(spark, data_dir, "stored_movie_genre")
     mixes = materialize(_genre_mixes(read_seen(spark, data_dir), links, min_movies))
     segmented = materialize(with_segment(materialize(_mix_vectors(mixes)), "user_id", k, starts=3))

@@ -17,6 +17,8 @@ SKETCH_PRECISION = 14
 # With this many counters, a frequent-items sketch is off by less than 0.006% of the rows.
 TRACKED_ITEMS = 49_152
 
+_MERGE_GROUPS = 512
+
 # Types that text is tested for, narrowest first, with the name of each one's count.
 _CANDIDATE_TYPES = {
     "bigint": "n_integer",
@@ -81,24 +83,34 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
     return values.groupBy("column_name").agg(F.count("value").alias("n_distinct"))
 
 
+def _merge_group() -> Column:
+    """Which of several tasks merges this task's sketch, so that no single one receives them all."""
+    return F.pmod(F.spark_partition_id(), _MERGE_GROUPS)
+
+
 def estimated_distinct_counts(rows: DataFrame) -> DataFrame:
     """`column_name`, the exact `n_filled` and a HyperLogLog `approx_distinct` of every column.
 
     Each task sends one small sketch per column, so no value is shuffled.
     """
-    lines = []
+    summaries = []
     for name, sql_type in rows.dtypes:
         cell = F.col(f"`{name}`")
         filled = is_filled(cell, sql_type)
-        sketch = F.hll_sketch_agg(F.when(filled, F.xxhash64(cell)), SKETCH_PRECISION)
-        lines.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count_if(filled).alias("n_filled"),
-                F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-            )
+        sketch = F.hll_sketch_agg(F.when(filled, F.xxhash64(cell)), SKETCH_PRECISION).alias("sketch")
+        summaries.append(F.struct(F.lit(name).alias("column_name"), F.count_if(filled).alias("n"), sketch))
+    return (
+        _with_blank_row(rows)
+        .withColumn("_group", _merge_group())
+        .groupBy("_group")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("n").alias("n_filled"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
         )
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    )
 
 
 def numeric_profile(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
@@ -161,8 +173,16 @@ def most_frequent(
         `by`, `rank_no`, `item`, `approx_rows` and the exact `group_rows`.
     """
     items = rows.where(F.col(item).isNotNull()).select(by, item)
-    sketch = F.call_function("approx_top_k", F.col(item), F.lit(k), F.lit(tracked))
-    sketched = materialize(items.groupBy(by).agg(sketch.alias("top"), F.count("*").alias("group_rows")))
+    sketch = F.call_function("approx_top_k_accumulate", item, F.lit(tracked))
+    combined = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
+    sketched = materialize(
+        items.withColumn("_group", _merge_group())
+        .groupBy(by, "_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        .groupBy(by)
+        .agg(combined.alias("sketch"), F.sum("n").alias("group_rows"))
+        .select(by, F.call_function("approx_top_k_estimate", "sketch", F.lit(k)).alias("top"), "group_rows")
+    )
     counts = sketched.where(F.size("top") == k).select(
         by, F.inline("top").alias(item, "count"), "group_rows"
     )

@@ -54,7 +54,11 @@ def backfill(warehouse: Warehouse, data_dir: str, options: LoadOptions = LoadOpt
 
 
 def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a new warehouse from all past deliveries, with an audit row per delivery and table."""
+    """Build a new warehouse from all past deliveries, with an audit row per delivery and table.
+
+    The audit says how many rows each delivery staged and inserted, and the table's size afterwards.
+    An edition of the price index that repeats a date stages nothing.
+    """
     warehouse = new_warehouse(spark)
     backfill(warehouse, data_dir)
     return warehouse.read(LOAD_AUDIT)

@@ -20,26 +20,40 @@ COMPARED_COLUMNS = ("budget", "original_language", "release_date", "revenue", "t
 
 
 def flatten_record_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the genre, studio, country and language lists of all movie rows into one table."""
+    """Flatten the genre, studio, country and language lists of all movie rows into one table.
+
+    There is a row per list element, repeats included, with its position, key and name. Unparsable
+    lists give no row, and their number is logged.
+    """
     movies = read_for_parsing(spark, data_dir, "raw_movies")
     log.info("unparsable lists: %s", count_unparsable(movies, MOVIE_LISTS))
     return flatten_lists(movies, MOVIE_LISTS, F.col("id").alias("movie_id"))
 
 
 def profile_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each column of the delivered ratings, per delivery and over all of them."""
+    """Profile each column of the delivered ratings, per delivery and over all of them.
+
+    `batch_scope` is a delivery's number or 'all'. Null and NaN count as missing; the exact number
+    of distinct values and their range cover the rest.
+    """
     ratings = read_table(spark, data_dir, "raw_ratings")
     profile = numeric_profile(ratings, list(RATINGS_FILE.columns), by="batch_no")
     return profile.withColumnRenamed("scope", "batch_scope")
 
 
 def approx_movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of every metadata column in one pass, without shuffling any."""
+    """Estimate the distinct values of every metadata column in one pass, without shuffling any.
+
+    `n_filled` is exact, and `approx_distinct` is typically within 1%.
+    """
     return estimated_distinct_counts(read_table(spark, data_dir, "raw_movies").drop("batch_no"))
 
 
 def approx_most_rated_movies(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:
-    """Find each delivery's most-rated movies in bounded memory, to spot hot keys before a load."""
+    """Find each delivery's most-rated movies in bounded memory, to spot hot keys before a load.
+
+    `approx_rows` is off by less than 0.006% of the delivery's exact `batch_rows`.
+    """
     ratings = read_table(spark, data_dir, "raw_ratings")
     return most_frequent(ratings, "movie_id", k, by="batch_no").withColumnRenamed(
         "group_rows", "batch_rows"
@@ -47,7 +61,10 @@ def approx_most_rated_movies(spark: SparkSession, data_dir: str, *, k: int = 20)
 
 
 def delivery_constraint_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Count, per delivery, what would break the warehouse's required columns, keys and lengths."""
+    """Count, per delivery, what would break the warehouse's required columns, keys and lengths.
+
+    Every rule is reported for every delivery, passed or not, and the report is written to `output`.
+    """
     reports = (
         constraint_report(read_table(spark, data_dir, f"raw_{table.name}"), table, by=["batch_no"])
         .select(F.lit(table.name).alias("table_name"), "*")
@@ -59,7 +76,11 @@ def delivery_constraint_report(spark: SparkSession, data_dir: str, *, output: st
 
 
 def movie_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which columns each delivery disagrees with a stored movie, before it is overwritten."""
+    """Show in which columns each delivery disagrees with a stored movie, before it is overwritten.
+
+    There is a row per delivery and movie. It is 'new' if the movie is not stored, 'changed' if any
+    of its rows differs in one of `COMPARED_COLUMNS`, and else the 'same'.
+    """
     delivered = read_table(spark, data_dir, "raw_movies").withColumnRenamed("id", "movie_id")
     stored = read_table(spark, data_dir, "stored_movies").select(
         "movie_id", F.struct(*COMPARED_COLUMNS).alias("stored")

@@ -24,7 +24,11 @@ FOREIGN_KEYS = {
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every key that rows refer to but its dimension lacks, with the number of such rows."""
+    """List every key that rows refer to but its dimension lacks, with the number of such rows.
+
+    The warehouse enforces no foreign keys, so this audits those in `FOREIGN_KEYS`. A null refers to
+    nothing.
+    """
     orphans = []
     for relation, (source, target) in FOREIGN_KEYS.items():
         (key,) = target.key
@@ -67,7 +71,11 @@ def stale_genre_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_movie_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find movies with the same title and year under several ids; the most voted id is kept."""
+    """Find movies with the same title and year under several ids; the most voted id is kept.
+
+    Titles match whatever their case and spacing. Every member of a group is listed, with the
+    `kept_id`.
+    """
     listing = ["match_title", "release_year"]
     movies = (
         read_table(spark, data_dir, "stored_movies")
@@ -110,5 +118,9 @@ def repair_ratings(warehouse: Warehouse) -> Version:
 
 
 def repair_repeated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the ratings fact with one row per user and movie, undoing what retried loads left."""
+    """Rewrite the ratings fact with one row per user and movie, undoing what retried loads left.
+
+    A pair keeps its oldest id and its newest known rating, and `rows_removed` counts the rows it
+    lost.
+    """
     return repair_ratings(warehouse_from_snapshot(spark, data_dir, [RATINGS])).rows

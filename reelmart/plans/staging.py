@@ -75,32 +75,54 @@ def _stage_archived(spark: SparkSession, data_dir: str, table: Table) -> DataFra
 
 
 def stage_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the ratings file: every record with both ids. The others go to quarantine."""
+    """Stage the ratings file: every record with both ids. The others go to quarantine.
+
+    Repeats stay, and so do null and out-of-range ratings: which rating counts is for the merge and
+    the reports to decide.
+    """
     staged = _stage_archived(spark, data_dir, RATINGS).drop("user_movie_id")
     preview(staged, 5, with_schema=True)
     return staged
 
 
 def stage_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the movie dimension: one complete row per movie. Over-long rows go to quarantine."""
+    """Stage the movie dimension: one complete row per movie. Over-long rows go to quarantine.
+
+    Complete means that the dimension's ten fields are filled; zero money is a value. Of a movie's
+    complete records, the most voted one is taken whole.
+    """
     return _stage_archived(spark, data_dir, MOVIES)
 
 
 def stage_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the genre dimension from the genre lists of the movie file."""
+    """Stage the genre dimension from the genre lists of the movie file.
+
+    Every record counts, however incomplete. A genre with several spellings gets the smallest, so
+    that reruns agree.
+    """
     return _stage_archived(spark, data_dir, GENRE)
 
 
 def stage_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the bridge between movies and genres from the genre lists of the movie file."""
+    """Stage the bridge between movies and genres from the genre lists of the movie file.
+
+    A movie with several records gets all their genres. A link needs two ids and nothing else.
+    """
     return _stage_archived(spark, data_dir, MOVIE_GENRE)
 
 
 def stage_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the calendar dimension from the release dates of fully filled movie records."""
+    """Stage the calendar dimension from the release dates of fully filled movie records.
+
+    A single empty or ill-typed field among the 24 withholds a record's date. Gaps between dates
+    stay.
+    """
     return _stage_archived(spark, data_dir, DATE)
 
 
 def stage_cpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the ticket-price index file. The records of a repeated date go to quarantine."""
+    """Stage the ticket-price index file. The records of a repeated date go to quarantine.
+
+    A record without a date is dropped, while one without a value stays, as null.
+    """
     return _stage_archived(spark, data_dir, CPI)

@@ -77,25 +77,40 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge delivered movies into the movie dimension: overwrite known ones and add the rest."""
+    """Merge delivered movies into the movie dimension: overwrite known ones and add the rest.
+
+    Each movie is represented by its most voted complete row. The result is the whole merged table,
+    where `merge_action` says whether a row was 'updated', 'inserted' or 'kept'.
+    """
     history = shaping.movies(read_table(spark, data_dir, "raw_movies"))
     return _upsert_history(spark, data_dir, MOVIES, history)
 
 
 def upsert_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add delivered genre links to the bridge. Stored links stay, even if no longer listed."""
+    """Add delivered genre links to the bridge. Stored links stay, even if no longer listed.
+
+    The result has every link once, with a `merge_action` of 'inserted' or 'kept'.
+    """
     history = shaping.movie_genres(read_for_parsing(spark, data_dir, "raw_movies"))
     return _upsert_history(spark, data_dir, MOVIE_GENRE, history).distinct()
 
 
 def upsert_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge delivered genres into the genre dimension: rename known ones and add the rest."""
+    """Merge delivered genres into the genre dimension: rename known ones and add the rest.
+
+    A genre takes the smallest of its delivered names. The result is the whole merged table with
+    each row's `merge_action`.
+    """
     history = shaping.genres(read_for_parsing(spark, data_dir, "raw_movies"))
     return _upsert_history(spark, data_dir, GENRE, history)
 
 
 def upsert_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every delivered release date into the calendar dimension, refreshing known ones."""
+    """Merge every delivered release date into the calendar dimension, refreshing known ones.
+
+    Stored dates that no movie brings keep their values, even outdated ones. The result is the whole
+    merged table with each row's `merge_action`.
+    """
     history = shaping.dates(read_table(spark, data_dir, "raw_movies"))
     return _upsert_history(spark, data_dir, DATE, history)
 
@@ -161,7 +176,11 @@ def offer_ratings(warehouse: Warehouse, delivered: DataFrame, delivery: str) ->
 
 
 def all_or_nothing_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the ratings deliveries in order, where a single bad row rejects its whole delivery."""
+    """Load the ratings deliveries in order, where a single bad row rejects its whole delivery.
+
+    A row is bad if it lacks an id. The result has a row per delivery: whether it was `accepted`,
+    its `bad_rows`, the table rows that it updated and inserted, and the table's size afterwards.
+    """
     warehouse = warehouse_from_snapshot(spark, data_dir, [RATINGS])
     delivered = read_table(spark, data_dir, "raw_ratings")
     lines = [
@@ -176,7 +195,11 @@ def all_or_nothing_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def genres_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each movie's genres, by name, as they will be once the deliveries are merged."""
+    """List each movie's genres, by name, as they will be once the deliveries are merged.
+
+    Nothing is written. A delivered name wins over the stored one, and a link whose genre has
+    neither stays, with a null name.
+    """
     delivered = read_for_parsing(spark, data_dir, "raw_movies")
     stored_links = read_table(spark, data_dir, "stored_movie_genre")
     stored_genres = read_table(spark, data_dir, "stored_genre")

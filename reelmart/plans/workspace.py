@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from reelmart.scratch import output_folder
+from reelmart.scratch import output_folder, scratch_folder
 from reelmart.sources.csv_records import write_records
 from reelmart.sources.dataset import read_for_parsing, table_path
 from reelmart.sources.warehouse import Warehouse
@@ -32,7 +32,7 @@ def warehouse_from_snapshot(
 
 def restore_delivery(spark: SparkSession, data_dir: str, layouts: Iterable[CsvLayout]) -> str:
     """Turn the dataset's archived `*_csv` records back into files, and return their base path."""
-    base_path = output_folder(spark, "delivery")
+    base_path = scratch_folder(spark, "delivery")
     for layout in layouts:
         write_records(read_for_parsing(spark, data_dir, f"{layout.name}_csv"), base_path, layout)
     return base_path

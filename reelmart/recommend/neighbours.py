@@ -34,13 +34,21 @@ def movie_neighbours(ratings: DataFrame, k: int = 10, min_common_users: int = 3)
 
 
 def similar_movies(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Write each movie's ten nearest neighbours, judged by how the same users rated them."""
+    """Write each movie's ten nearest neighbours, judged by how the same users rated them.
+
+    `similarity` is the cosine of two movies' ratings over all users. Movies with fewer than three
+    `common_users` are not compared, since chance alone would explain their likeness.
+    """
     neighbours = movie_neighbours(materialize(read_current_ratings(spark, data_dir)))
     return write_and_read(neighbours, output_folder(spark, "similar-movies", output))
 
 
 def item_based_recommendations(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
-    """Recommend to each user the unrated movies that lie closest to the movies they liked."""
+    """Recommend to each user the unrated movies that lie closest to the movies they liked.
+
+    A movie's `score` sums its similarity to each liked movie that has it among its ten nearest. A
+    user without such a movie gets nothing; `popular_unseen_movies` serves everyone.
+    """
     ratings = materialize(read_current_ratings(spark, data_dir))
     candidates = (
         lookup(ratings.where(is_like()), materialize(movie_neighbours(ratings)), ["movie_id"])
@@ -70,7 +78,10 @@ def _candidate_users(lists: DataFrame, min_movies: int, min_jaccard: float) -> D
 def similar_users(
     spark: SparkSession, data_dir: str, *, min_movies: int = 20, min_jaccard: float = 0.5
 ) -> DataFrame:
-    """Find the pairs of active users who rated largely the same movies, by the Jaccard index."""
+    """Find the pairs of active users who rated largely the same movies, by the Jaccard index.
+
+    They are taste neighbours, or one household with two accounts. The stars given play no part.
+    """
     seen = read_seen(spark, data_dir)
     sizes = materialize(seen.groupBy("user_id").count().where(F.col("count") >= min_movies))
     lists = materialize(lookup(seen, sizes, ["user_id"], "left_semi"))

@@ -34,7 +34,10 @@ def movie_walk_rank(
 def dense_rating_core(
     spark: SparkSession, data_dir: str, *, min_movies: int = 5, min_users: int = 10
 ) -> DataFrame:
-    """Find the largest audience and catalogue in which everyone has enough ratings to learn from."""
+    """Find the largest audience and catalogue in which everyone has enough ratings to learn from.
+
+    There is a row for each user and each movie of that core, with its `n_pairs` inside it.
+    """
     pairs = read_current_ratings(spark, data_dir).select(*RATED_PAIR)
     return (
         dense_core(pairs, {"user_id": min_movies, "movie_id": min_users})

@@ -69,7 +69,10 @@ def liked_together_rules(
 
 
 def next_movie_transitions(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
-    """Find the movies that users most often rate for the first time right after each movie."""
+    """Find the movies that users most often rate for the first time right after each movie.
+
+    `probability` is a transition's share of all that leave the movie, listed or not.
+    """
     firsts = read_sound_ratings(spark, data_dir).groupBy(*RATED_PAIR).agg(F.min("rated_at").alias("rated_at"))
     steps = number_rows(firsts, ["user_id", "rated_at", "movie_id"])
     following = steps.select(

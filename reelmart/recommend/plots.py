@@ -36,6 +36,9 @@ def _tf_idf(plots: DataFrame) -> DataFrame:
 def similar_overviews(
     spark: SparkSession, data_dir: str, *, k: int = 5, min_similarity: float = 0.3
 ) -> DataFrame:
-    """Find each movie's closest movies by the TF-IDF cosine of their whole overviews."""
+    """Find each movie's closest movies by the TF-IDF cosine of their whole overviews.
+
+    This works for new movies too, which nobody has rated yet. No neighbour is missed.
+    """
     plots = read_plots(spark, data_dir).where(F.size(F.array_distinct("words")) >= MIN_DISTINCT_WORDS)
     return nearest_by_cosine(_tf_idf(plots), k, min_similarity).toDF("movie_id", "similar_id", "similarity")

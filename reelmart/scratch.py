@@ -37,6 +37,14 @@ def output_folder(spark: SparkSession, label: str, chosen: str | None = None) ->
     return f"{shared_folder(spark)}/reelmart/{label}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared folder, which lasts until the application ends."""
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/reelmart", label)
+    folder.make_folder()
+    folder.remove_at_exit()
+    return folder.location
+
+
 def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute `rows` once and read them back. The files last until the application ends.
 

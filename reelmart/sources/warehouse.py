@@ -154,6 +154,7 @@ class Warehouse:
         )
 
     def quarantined(self, table: Table) -> DataFrame:
+        """The `record`, `reason` and `delivery` of every row that was kept out of the table."""
         return self.spark.table(self._sql_name(f"quarantine_{table.name}"))
 
     def prepare(self, table: Table, rows: DataFrame) -> Version:

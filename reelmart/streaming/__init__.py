@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep tables current as deliveries land."""
+"""Structured Streaming jobs that keep tables current as deliveries land.
+
+Each job is a class that keeps all its state in one folder. `writer(stream)` gives the stream writer
+to start, with any trigger, and `read()` gives the current result. A new instance on the same folder
+resumes where the last one stopped.
+"""

@@ -149,7 +149,10 @@ def stream_daily_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_genre_sliding_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each genre's rating traffic over a sliding week from the ratings stream."""
+    """Track each genre's rating traffic over a sliding week from the ratings stream.
+
+    This measures load rather than opinion, so repeated and anonymous rows count too.
+    """
     links = read_table(spark, data_dir, "stored_movie_genre")
     job = GenreTraffic(spark, output_folder(spark, "genre-traffic"), links)
     replay_in_halves(job.writer, read_table(spark, data_dir, "raw_ratings"))
@@ -157,7 +160,11 @@ def stream_genre_sliding_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ratings stream into each user's sittings, which end after half an hour's pause."""
+    """Group the ratings stream into each user's sittings, which end after half an hour's pause.
+
+    Sittings that are still open are listed as well. The mean covers the ratings that are on the
+    scale.
+    """
     job = RatingSessions(spark, output_folder(spark, "rating-sessions"))
     replay_in_halves(job.writer, read_table(spark, data_dir, "raw_ratings"))
     return job.read()

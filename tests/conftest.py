@@ -12,12 +12,13 @@ from tests.support import write_dataset
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that a result that depends on the time zone fails its test."""
+    """A session in which a cross join, or a result that depends on the time zone, fails its test."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -4,8 +4,8 @@ import pytest
 
 from reelmart.cli import dataset_jobs, main
 from tests.awkward import movie
+from tests.delivery import write_delivery
 from tests.support import assert_rows
-from tests.test_loading import write_delivery
 
 
 @pytest.fixture

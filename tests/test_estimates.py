@@ -21,7 +21,7 @@ def data_dir(request):
 
 def test_distinct_values_per_column(spark, data_dir):
     estimates = {name: counts for name, *counts in approx_movie_profile(spark, data_dir).collect()}
-    assert list(estimates) == list(MOVIES_FILE.columns)
+    assert sorted(estimates) == sorted(MOVIES_FILE.columns)
     for name, sql_type in MOVIES_FILE.columns.items():
         filled = is_number(name) if sql_type in ("float", "double") else f"{name} IS NOT NULL"
         counts = f"SELECT count(*), count(DISTINCT {name}) FROM raw_movies WHERE {filled}"

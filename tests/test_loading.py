@@ -4,30 +4,18 @@ from datetime import date
 
 import pytest
 
-from reelmart.model import (
-    CPI,
-    CPI_FILE,
-    DATE,
-    GENRE,
-    MOVIE_GENRE,
-    MOVIES,
-    MOVIES_FILE,
-    RATINGS,
-    RATINGS_FILE,
-    TABLES,
-)
+from reelmart.model import CPI, DATE, GENRE, MOVIE_GENRE, MOVIES, RATINGS, RATINGS_FILE, TABLES
 from reelmart.plans.backfill import LOAD_AUDIT, backfill
 from reelmart.plans.loading import LoadOptions, LoadStopped, load_files
 from reelmart.plans.maintenance import repair_ratings
 from reelmart.plans.upserts import offer_ratings
 from reelmart.sources.warehouse import Warehouse, drop_all_tables
 from reelmart.tables import ddl
-from tests.awkward import movie, movie_record
+from tests.delivery import write_delivery
 from tests.support import NAN, assert_rows, write_dataset
 
 NO_RETRIES = LoadOptions(retries=0)
 JANUARY = date(2020, 1, 1)
-MOVIE = movie(genres="[{'id': 16, 'name': 'Animation'}]", overview='Two\nlines, "quoted"')
 
 # A new pair that is rated twice: merging it a second time would overwrite the first rating.
 LOADED = {
@@ -40,14 +28,6 @@ LOADED = {
 }
 
 
-def write_delivery(folder, ratings=("1,1,4.0,20", "1,1,2.0,10", ",1,5.0,30"), movies=(MOVIE,)) -> str:
-    folder.mkdir()
-    records = {RATINGS_FILE: ratings, MOVIES_FILE: map(movie_record, movies), CPI_FILE: ["2020-01-01,100.5"]}
-    for layout, lines in records.items():
-        (folder / layout.file_name).write_text("\n".join([",".join(layout.columns), *lines]))
-    return str(folder)
-
-
 @pytest.fixture
 def delivery(tmp_path):
     return write_delivery(tmp_path / "delivery")

@@ -8,7 +8,7 @@ from reelmart.functions.statistics import correlation, equal_band
 from reelmart.functions.values import exact_sum, is_finite
 from reelmart.movies import read_financed_movies
 from reelmart.operators.joins import lookup
-from reelmart.operators.ranking import average_ranks, exact_median, number_rows
+from reelmart.operators.ranking import histogram_median, number_rows, ranked_histogram
 from reelmart.ratings import read_current_ratings
 from reelmart.scratch import materialize
 from reelmart.sources.dataset import read_table, report_frame
@@ -68,11 +68,13 @@ def release_month_returns(spark: SparkSession, data_dir: str) -> DataFrame:
             "multiple": F.try_divide("revenue", "budget"),
         }
     )
+    multiples = ranked_histogram(movies, "multiple", slot)
+    medians = multiples.groupBy(*slot).agg(histogram_median("multiple").alias("median_multiple"))
     decade_revenue = F.sum("revenue").over(Window.partitionBy("release_decade"))
     return (
         movies.groupBy(*slot)
         .agg(F.count("*").alias("n_movies"), _profitable_share(), exact_sum("revenue").alias("revenue"))
-        .join(exact_median(movies, "multiple", slot, "median_multiple"), slot)
+        .join(medians, slot)
         .withColumn("revenue_share", F.col("revenue") / decade_revenue)
         .select(*slot, "n_movies", "median_multiple", "profitable_share", "revenue_share")
     )
@@ -148,10 +150,10 @@ def success_factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame
         .where(is_finite(F.col("x")))
     )
     coordinates = points.unpivot("factor", ["x", "y"], "axis", "value")
-    ranks = average_ranks(coordinates, "value", ["factor", "axis"], "rank")
+    ranks = materialize(ranked_histogram(coordinates, "value", ["factor", "axis"]))
     for axis in ("x", "y"):
-        on_axis = ranks.where(F.col("axis") == axis).drop("axis").toDF("factor", axis, f"{axis}_rank")
-        points = lookup(points, on_axis, ["factor", axis])
+        on_axis = ranks.where(F.col("axis") == axis).select("factor", "value", "mean_rank")
+        points = lookup(points, on_axis.toDF("factor", axis, f"{axis}_rank"), ["factor", axis])
     measured = points.groupBy("factor").agg(
         F.count("*").alias("n_movies"),
         correlation("x", "y").alias("pearson"),

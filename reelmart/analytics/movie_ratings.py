@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import decade
-from reelmart.functions.statistics import highest_first
+from reelmart.functions.statistics import highest_first, histogram_stddev
 from reelmart.model import RATED_PAIR, RATINGS
 from reelmart.operators.joins import lookup
 from reelmart.operators.quality import count_equals, require_passed, run_checks
-from reelmart.operators.ranking import exact_median, number_rows, top_k
+from reelmart.operators.ranking import histogram_median, number_rows, ranked_histogram, top_k
 from reelmart.ratings import is_like, read_current_ratings, read_seen
 from reelmart.scratch import materialize, output_folder, write_and_read
 from reelmart.sources.dataset import read_table
@@ -22,21 +22,20 @@ def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A like is four stars or more. A rated movie that the dimension lacks is listed without a title.
     """
-    ratings = materialize(read_current_ratings(spark, data_dir).drop("user_id"))
-    return (
-        ratings.groupBy("movie_id")
+    rating, count = F.col("rating"), F.col("count")
+    summary = (
+        ranked_histogram(read_current_ratings(spark, data_dir), "rating", ["movie_id"])
+        .groupBy("movie_id")
         .agg(
-            F.count("*").alias("n_ratings"),
-            F.avg("rating").alias("mean_rating"),
-            F.stddev_samp("rating").alias("stddev_rating"),
-            (F.count_if(is_like()) / F.count("*")).alias("like_share"),
-        )
-        .join(exact_median(ratings, "rating", ["movie_id"], "median_rating"), "movie_id")
-        .join(read_table(spark, data_dir, "stored_movies"), "movie_id", "left")
-        .select(
-            "movie_id", "title", "n_ratings", "mean_rating", "stddev_rating", "median_rating", "like_share"
+            F.sum(count).alias("n_ratings"),
+            (F.sum(count * rating) / F.sum(count)).alias("mean_rating"),
+            histogram_stddev(rating, count).alias("stddev_rating"),
+            histogram_median("rating").alias("median_rating"),
+            (F.sum(F.when(is_like(), count).otherwise(0)) / F.sum(count)).alias("like_share"),
         )
     )
+    titled = summary.join(read_table(spark, data_dir, "stored_movies"), "movie_id", "left")
+    return titled.select("movie_id", "title", *summary.drop("movie_id").columns)
 
 
 def top_movies_by_genre(

@@ -19,6 +19,13 @@ def correlation(x: str, y: str) -> Column:
     return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
+def histogram_stddev(value: Column, count: Column) -> Column:
+    """The sample standard deviation as an aggregate over values with counts; null for one row."""
+    n, total = F.sum(count), F.sum(count * value)
+    squares = F.greatest(F.sum(count * value * value) - total * total / n, F.lit(0.0))
+    return F.sqrt(F.try_divide(F.when(F.min(value) < F.max(value), squares).otherwise(0.0), n - 1))
+
+
 def equal_band(row_no: Column, n_rows: Column, bands: int) -> Column:
     """The band, from 1, that SQL's `ntile` gives a row: sizes differ by one at most, larger first."""
     small_size, n_large = F.floor(n_rows / bands), F.pmod(n_rows, bands)

@@ -13,7 +13,7 @@ neighbours. So a million twins cost no more comparisons than one vector.
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.statistics import highest_first
@@ -114,12 +114,12 @@ def _measured(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
         arrays = vectors.select("vector_id", "terms.term_id", "terms.weight")
         named = arrays.toDF(f"vector_{side}", f"terms_{side}", f"weights_{side}")
         pairs = lookup(pairs, named, [f"vector_{side}"], "left")
-
-    def weight(side: str, term: Column) -> Column:
-        return F.element_at(f"weights_{side}", F.array_position(f"terms_{side}", term).cast("int"))
-
-    def add_product(so_far: Column, term: Column) -> Column:
-        return so_far + weight("a", term) * weight("b", term)
-
-    dot = F.aggregate(F.array_intersect("terms_a", "terms_b"), F.lit(0.0), add_product)
-    return pairs.select("vector_a", "vector_b", F.least(dot, F.lit(1.0)).alias("similarity"))
+    weight_a, weight_b = (
+        F.element_at(f"weights_{side}", F.array_position(f"terms_{side}", F.col("term_id")).cast("int"))
+        for side in ("a", "b")
+    )
+    return (
+        pairs.withColumn("term_id", F.explode(F.array_intersect("terms_a", "terms_b")))
+        .groupBy("vector_a", "vector_b")
+        .agg(F.least(F.sum(weight_a * weight_b), F.lit(1.0)).alias("similarity"))
+    )

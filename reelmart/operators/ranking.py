@@ -90,29 +90,23 @@ def number_rows(
     return number_positions(stored, "_position", within, weight).drop("_position")
 
 
-def _value_spans(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
-    """Each distinct value with the `first_rank` and `last_rank` that its rows take."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*within, value).count()
-    return number_rows(counts, [value], within, weight="count").withColumns(
-        {
-            "first_rank": F.col("running_weight") - F.col("count") + 1,
-            "last_rank": F.col("running_weight"),
-        }
-    )
-
+def ranked_histogram(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
+    """Each group's distinct non-null values with their `count`.
 
-def exact_median(rows: DataFrame, value: str, within: Sequence[str], median: str) -> DataFrame:
-    """Each group's median; for an even count, the mean of the two middle values."""
+    `mean_rank` is the rank that the rows of a value share. `is_middle` marks the one or two values
+    whose mean is the group's median.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*within, value).count()
+    last_rank = F.col("running_weight")
+    first_rank = last_rank - F.col("count") + 1
     middle = (F.col("group_weight") + 1) / 2
-    return (
-        _value_spans(rows, value, within)
-        .where((F.col("first_rank") <= F.ceil(middle)) & (F.col("last_rank") >= F.floor(middle)))
-        .groupBy(*within)
-        .agg(F.avg(value).alias(median))
+    return number_rows(counts, [value], within, weight="count").select(
+        *counts.columns,
+        ((first_rank + last_rank) / 2).alias("mean_rank"),
+        ((first_rank <= F.ceil(middle)) & (last_rank >= F.floor(middle))).alias("is_middle"),
     )
 
 
-def average_ranks(rows: DataFrame, value: str, within: Sequence[str], rank: str) -> DataFrame:
-    """The rank of each distinct value in its group, where tied rows share their mean rank."""
-    mean_rank = (F.col("first_rank") + F.col("last_rank")) / 2
-    return _value_spans(rows, value, within).select(*within, value, mean_rank.alias(rank))
+def histogram_median(value: str) -> Column:
+    """The exact median, as an aggregate over a group of a `ranked_histogram`."""
+    return F.avg(F.when(F.col("is_middle"), F.col(value)))

@@ -21,6 +21,7 @@ PASSWORD_VARIABLE = "REELMART_DATABASE_PASSWORD"
 
 _COLUMN_TYPES = {"double": "DOUBLE PRECISION", "float": "REAL", "int": "INTEGER"}
 _LONGEST_TEXT = 4000
+_UPLOAD_ATTEMPTS = 3
 
 # Which deliveries each table holds. An entry is committed together with its rows.
 _LEDGER = Table(
@@ -37,7 +38,7 @@ class Database:
 
     Spark commits each task's rows separately, so a failed write leaves some rows behind and a task
     that is run twice doubles its own. Rows therefore go to a scratch table first, and move to
-    their target in one transaction, provided that their number is right.
+    their target in one transaction, once their number is right.
 
     Attributes:
         properties: Connection properties such as `user` and `password`. Neither they nor the URL
@@ -101,20 +102,25 @@ class Database:
         """The name of a scratch table that holds exactly `rows`, and is dropped afterwards."""
         scratch = f"upload_{uuid4().hex}"
         try:
-            writer = storable(rows, table).write
-            writer = writer.options(batchsize=self.batch_size, numPartitions=self.connections)
-            writer.jdbc(self.url, _quoted(scratch), properties=dict(self.properties))
-            with self._transaction() as connection:
-                arrived = _count(connection, f"SELECT COUNT(*) FROM {_quoted(scratch)}")
-            sent = rows.count()
-            if arrived != sent:
-                raise RuntimeError(f"{sent} rows were sent for {table.name} but {arrived} arrived")
+            self._fill(scratch, storable(rows, table))
             yield scratch
         finally:
             with self._transaction() as connection:
                 if _exists(connection, scratch):
                     _execute(connection, f"DROP TABLE {_quoted(scratch)}")
 
+    def _fill(self, scratch: str, rows: DataFrame) -> None:
+        """Upload the rows, and start over if a repeated task has doubled some."""
+        sent = rows.count()
+        for _ in range(_UPLOAD_ATTEMPTS):
+            writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
+            writer.jdbc(self.url, _quoted(scratch), mode="overwrite", properties=dict(self.properties))
+            with self._transaction() as connection:
+                arrived = _count(connection, f"SELECT COUNT(*) FROM {_quoted(scratch)}")
+            if arrived == sent:
+                return
+        raise RuntimeError(f"{sent} rows were sent to the database but {arrived} arrived")
+
     @contextmanager
     def _transaction(self) -> Iterator:
         """A JDBC connection that commits if the block succeeds and rolls back if not."""

@@ -37,15 +37,29 @@ def test_a_refused_delivery_leaves_no_row_and_can_be_sent_again(database, rating
     assert_rows(database.read(RATING_LOG), [(2, 2, 2.0)])
 
 
-def test_rows_doubled_by_a_repeated_task_never_reach_the_table(database, ratings, monkeypatch):
-    write = DataFrameWriter.jdbc
+@pytest.fixture
+def double_uploads(monkeypatch):
+    """Makes the next uploads arrive twice, as when a task is run again after it has committed."""
+    write, left = DataFrameWriter.jdbc, []
 
-    def write_twice(writer, url, table, **options):
-        write(writer, url, table, **options)
-        write(writer, url, table, mode="append", **options)
+    def write_twice(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if left:
+            write(writer, url, table, left.pop(), properties)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
-    with pytest.raises(RuntimeError, match="1 rows were sent for rating_log but 2 arrived"):
+    return lambda times: left.extend(["append"] * times)
+
+
+def test_an_upload_doubled_by_a_repeated_task_is_done_again(database, ratings, double_uploads):
+    double_uploads(1)
+    database.append(RATING_LOG, ratings((1, 1, 1.0)), "monday")
+    assert_rows(database.read(RATING_LOG), [(1, 1, 1.0)])
+
+
+def test_rows_that_keep_being_doubled_never_reach_the_table(database, ratings, double_uploads):
+    double_uploads(99)
+    with pytest.raises(RuntimeError, match="1 rows were sent to the database but 2 arrived"):
         database.append(RATING_LOG, ratings((1, 1, 1.0)), "monday")
     assert database.read(RATING_LOG).isEmpty()
 

@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators.ranking import average_ranks, exact_median, number_rows, top_k
+from reelmart.operators.ranking import histogram_median, number_rows, ranked_histogram, top_k
 from reelmart.operators.timeseries import join_as_of
 from tests.support import assert_rows
 
@@ -47,7 +47,8 @@ def test_top_k_keeps_the_first_rows_of_each_group(rows):
 
 def test_medians_are_exact(rows):
     expected = [(team, statistics.median(float(row[2]) for row in GROUPS[team])) for team in GROUPS]
-    assert_rows(exact_median(rows, "value", ["team"], "median"), expected)
+    histogram = ranked_histogram(rows, "value", ["team"])
+    assert_rows(histogram.groupBy("team").agg(histogram_median("value")), expected)
 
 
 def test_tied_values_share_their_mean_rank(rows):
@@ -55,7 +56,7 @@ def test_tied_values_share_their_mean_rank(rows):
     for team, members in GROUPS.items():
         values = sorted(row[2] for row in members)
         expected += [(team, v, values.index(v) + (values.count(v) + 1) / 2) for v in set(values)]
-    assert_rows(average_ranks(rows, "value", ["team"], "rank"), expected)
+    assert_rows(ranked_histogram(rows, "value", ["team"]).select("team", "value", "mean_rank"), expected)
 
 
 def test_as_of_join_finds_the_latest_date_not_after_each_row(spark):

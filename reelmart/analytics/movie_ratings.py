@@ -1,6 +1,6 @@
 """The stored ratings seen by movie."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import decade
@@ -63,34 +63,41 @@ def top_movies_by_genre(
 def ratings_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report ratings, distinct users and distinct movies by language and decade, with subtotals.
 
-    The ratings are first reduced to one row per cell and user and one per cell and movie. Only
-    those are multiplied out to the four grains.
+    `grain` tells a subtotal's null from that of an unknown or undated movie. The ratings are first
+    reduced to one row per cell and user and one per cell and movie. Only those are multiplied out
+    to the four grains, where counting the rows of each kind gives the distinct counts.
     """
-    cell = ["original_language", "release_decade"]
-    movies = read_table(spark, data_dir, "stored_movies").withColumn("release_decade", decade("release_date"))
-    members = (
+    language, release_decade = cell = ("original_language", "release_decade")
+    grains = {"language_decade": cell, "language": [language], "decade": [release_decade], "all": []}
+    grain = F.lit(list(grains))[2 * F.grouping(language) + F.grouping(release_decade)]
+
+    movies = read_table(spark, data_dir, "stored_movies").withColumn(release_decade, decade("release_date"))
+    cell_members = (
         lookup(read_current_ratings(spark, data_dir), movies, ["movie_id"], "left")
         .groupingSets([[*cell, "user_id"], [*cell, "movie_id"]], *cell, *RATED_PAIR)
         .agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
     )
-    grains = {"language_decade": cell, "language": cell[:1], "decade": cell[1:], "all": []}
-    omitted = 2 * F.grouping("original_language") + F.grouping("release_decade")
-    per_grain = members.groupingSets(
-        [[*columns, *RATED_PAIR] for columns in grains.values()], *cell, *RATED_PAIR
-    ).agg(F.lit(list(grains))[omitted].alias("grain"), F.sum("n").alias("n"), F.sum("stars").alias("stars"))
-    n_ratings, stars = (F.sum(F.when(F.col("movie_id").isNotNull(), F.col(name))) for name in ("n", "stars"))
-    return per_grain.groupBy("grain", *cell).agg(
-        n_ratings.alias("n_ratings"),
+    grouping_sets = [[*columns, *RATED_PAIR] for columns in grains.values()]
+    grain_members = cell_members.groupingSets(grouping_sets, *cell, *RATED_PAIR).agg(
+        grain.alias("grain"), F.sum("n").alias("n"), F.sum("stars").alias("stars")
+    )
+
+    def total_over_movies(name: str) -> Column:
+        return F.sum(F.when(F.col("movie_id").isNotNull(), F.col(name)))
+
+    return grain_members.groupBy("grain", *cell).agg(
+        total_over_movies("n").alias("n_ratings"),
         F.count("user_id").alias("n_users"),
         F.count("movie_id").alias("n_movies"),
-        (stars / n_ratings).alias("mean_rating"),
+        (total_over_movies("stars") / total_over_movies("n")).alias("mean_rating"),
     )
 
 
 def ratings_wide_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write every stored rating with its movie's title, date, genre names and ticket-price index.
 
-    The dimensions are joined to each other first, so that the fact is joined only once.
+    Analysts can then query it without joins. The dimensions are joined to each other first, so the
+    fact is joined only once, and the job fails unless the written table has as many rows as the fact.
     """
     ratings, movies, links, genres, index = (
         read_table(spark, data_dir, f"stored_{name}")

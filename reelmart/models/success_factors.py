@@ -76,9 +76,8 @@ def _factor_scores(movies: DataFrame) -> DataFrame:
     The other movies are those of the other folds. So a factor with thousands of levels, such as
     the studio, gets no credit for merely remembering each movie's own revenue.
     """
-    has_level = movies.unpivot(["movie_id", "fold", "outcome"], list(FACTORS), "factor", "levels").withColumn(
-        "level", F.explode("levels")
-    )
+    has_levels = movies.unpivot(["movie_id", "fold", "outcome"], list(FACTORS), "factor", "levels")
+    has_level = has_levels.withColumn("level", F.explode("levels"))
     whole_level = Window.partitionBy("factor", "level")
     others_excess = F.sum("excess").over(whole_level) - F.col("excess")
     others = F.sum("n").over(whole_level) - F.col("n")

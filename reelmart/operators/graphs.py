@@ -96,20 +96,31 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     )
 
 
-def dense_core(edges: DataFrame, min_degrees: Mapping[str, int]) -> DataFrame:
-    """The largest set of distinct edges in which every end has at least its column's minimum degree.
+def core_degrees(edges: DataFrame, min_degrees: Mapping[str, int]) -> list[DataFrame]:
+    """For each of two sides, its nodes in the dense core with their `degree` there.
 
-    Weak nodes are peeled off side by side until no side has any. Only the weak nodes are joined
-    to the edges, and they soon become few.
+    The core is the largest set of edges in which every node has at least its side's minimum degree.
+    The sides take turns to give up their weak nodes, which lowers the degrees of the other side.
+    The edges are only ever scanned for those of the newly weak nodes, which soon become few.
+
+    Args:
+        edges: Distinct and materialized, with the two columns that `min_degrees` names.
     """
-    edges = materialize(edges)
-    size = edges.count()
-    while True:
-        peeled = edges
-        for side, minimum in min_degrees.items():
-            weak = peeled.groupBy(side).count().where(F.col("count") < minimum)
-            peeled = lookup(peeled, materialize(weak), [side], "left_anti")
-        edges = materialize(peeled, replacing=edges)
-        size_before, size = size, edges.count()
-        if size == size_before:
-            return edges
+    is_weak = {side: F.col("degree") < minimum for side, minimum in min_degrees.items()}
+    degree = F.count("*").alias("degree")
+    other, side = min_degrees
+    degrees = {other: materialize(edges.groupBy(other).agg(degree))}
+    remaining = materialize(lookup(edges, degrees[other].where(is_weak[other]), [other], "left_anti"))
+    degrees[side] = materialize(remaining.groupBy(side).agg(degree))
+
+    while not (weak := materialize(degrees[side].where(is_weak[side]))).isEmpty():
+        lost = lookup(remaining, weak, [side], "left_semi").groupBy(other).count()
+        lowered = (
+            degrees[other]
+            .where(~is_weak[other])
+            .join(lost, other, "left")
+            .select(other, (F.col("degree") - F.zeroifnull("count")).alias("degree"))
+        )
+        degrees[other] = materialize(lowered, replacing=degrees[other])
+        side, other = other, side
+    return [degrees[name].where(~is_weak[name]) for name in min_degrees]

@@ -75,3 +75,12 @@ def read_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct pairs with any stored row, whatever its rating."""
     stored = read_table(spark, data_dir, "stored_ratings")
     return stored.where(has_both_ids()).select(*RATED_PAIR).distinct()
+
+
+def as_entities(users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Stack a table of users on one of movies, keyed by `entity_type` and `entity_id`."""
+    user_rows, movie_rows = (
+        rows.select(F.lit(kind).alias("entity_type"), "*").withColumnRenamed(f"{kind}_id", "entity_id")
+        for kind, rows in (("user", users), ("movie", movies))
+    )
+    return user_rows.unionByName(movie_rows)

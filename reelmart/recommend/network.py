@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.model import RATED_PAIR
-from reelmart.operators.graphs import EdgesByEnd, dense_core
-from reelmart.ratings import read_current_ratings, read_likes
+from reelmart.operators.graphs import EdgesByEnd, core_degrees
+from reelmart.ratings import as_entities, read_current_ratings, read_likes
 from reelmart.scratch import materialize
 
 
@@ -38,11 +38,6 @@ def dense_rating_core(
 
     There is a row for each user and each movie of that core, with its `n_pairs` inside it.
     """
-    pairs = read_current_ratings(spark, data_dir).select(*RATED_PAIR)
-    return (
-        dense_core(pairs, {"user_id": min_movies, "movie_id": min_users})
-        .withColumnsRenamed({"user_id": "user", "movie_id": "movie"})
-        .unpivot([], ["user", "movie"], "entity_type", "entity_id")
-        .groupBy("entity_type", "entity_id")
-        .agg(F.count("*").alias("n_pairs"))
-    )
+    pairs = materialize(read_current_ratings(spark, data_dir).select(*RATED_PAIR))
+    users, movies = core_degrees(pairs, {"user_id": min_movies, "movie_id": min_users})
+    return as_entities(users, movies).withColumnRenamed("degree", "n_pairs")

@@ -9,6 +9,9 @@ from reelmart.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
 
+# The tests run thousands of tiny jobs, which never repay the optimising compiler's work.
+QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +26,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={folder}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -22,7 +22,7 @@ class EdgesByEnd:
     executor's share is quickly rebuilt.
     """
 
-    def __init__(self, edges: DataFrame, end: str, shard_edges: int = 100_000) -> None:
+    def __init__(self, edges: DataFrame, end: str, shard_edges: int = 10_000) -> None:
         self._end = end
         self._shard_edges = shard_edges
         partitions = task_count(edges.sparkSession, edges.count(), _FEWEST_EDGES, _MOST_EDGES)

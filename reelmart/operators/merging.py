@@ -76,10 +76,12 @@ def update_matched(target: DataFrame, source: DataFrame, key: Sequence[str]) ->
 def _matches(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a source with unique keys whose key the target has.
 
-    At most the target's keys are shuffled for this. The matches are mostly few, and once Spark
-    knows their stored size, it passes the target's rows from scan to sink without a shuffle.
+    At most the target's distinct keys are shuffled for this, and if the source is small, only the
+    matching ones. The matches are mostly few, and once Spark knows their stored size, it passes
+    the target's rows from scan to sink without a shuffle.
     """
-    return materialize(lookup(target.select(*key), source, key).dropDuplicates(list(key)))
+    shared_keys = target.select(*key).distinct().join(source, list(key), "left_semi")
+    return materialize(source.join(shared_keys, list(key), "left_semi"))
 
 
 def _inserted(target: DataFrame, numbered: DataFrame, id_column: str) -> DataFrame:

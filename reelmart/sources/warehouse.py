@@ -54,9 +54,17 @@ class Warehouse:
         self._published: dict[str, list[str]] = defaultdict(list)
 
     def create_namespace(self) -> None:
-        """Create the namespace if it is missing. It is an error if it exists somewhere else."""
+        """Create the namespace if it is missing.
+
+        It is an error if it exists somewhere else, or if the location holds a warehouse that this
+        catalog does not know, which would otherwise seem to be empty.
+        """
         namespace = _quoted(self.namespace)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_literal(self.location)}")
+        if not self.spark.catalog.databaseExists(namespace):
+            folders = SharedPath(self.spark, f"{self.location}/*").matches()
+            if any(_VERSION_NAME.fullmatch(folder.rpartition("/")[2]) for folder in folders):
+                raise ValueError(f"{self.location} holds a warehouse of another namespace or metastore")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_literal(self.location)}")
         found = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
         if SharedPath(self.spark, found).absolute() != self.location:
             raise ValueError(f"namespace {self.namespace} is kept at {found}, not {self.location}")

@@ -32,10 +32,22 @@ def test_a_load_fails_until_the_gate_passes_and_reports_then_read_the_warehouse(
     assert main(["run", "top_movies_by_genre", f"catalog:{warehouse.namespace}", "--save", saved], spark) == 0
     assert_rows(spark.read.parquet(saved), [(16, 1, 1, "text", 1, 4.0)])
 
+    assert main(["run", "sync_warehouse_database", f"catalog:{warehouse.namespace}"], spark) == 0
+    assert "rows_in_database" in capsys.readouterr().out
+
     assert main(["reset", warehouse.namespace], spark) == 0
     assert warehouse.table_names() == []
 
 
+def test_a_backfill_of_nothing_fails_the_gate(on_warehouse, empty_dir):
+    assert on_warehouse("backfill", empty_dir) == 1
+
+
+def test_a_job_that_needs_files_refuses_a_catalog(spark):
+    with pytest.raises(ValueError, match="give it a folder"):
+        main(["run", "repair_repeated_ratings", "catalog:movies"], spark)
+
+
 def test_files_can_be_looked_at_without_a_warehouse(spark, tmp_path, capsys):
     delivery = write_delivery(tmp_path / "delivery")
     main(["peek", f"{delivery}/ratings.csv", "--infer"], spark)

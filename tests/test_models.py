@@ -87,6 +87,14 @@ def test_a_hot_movie_split_over_slots_still_gets_its_vector(spark):
     assert rmse([row.value for row in fitted], [row.affinity for row in fitted]) < 0.15
 
 
+def test_a_movie_that_everyone_rates_stays_the_likeliest_when_split_over_slots(spark):
+    draw = random.Random(7)
+    rows = [(user, movie_id, 1.0) for user in range(200) for movie_id in [99, *draw.sample(range(10), 3)]]
+    ratings = materialize(spark.createDataFrame(rows, "user_id bigint, movie_id bigint, value double"))
+    factors = factorize(ratings, "value", rank=1, regularization=0.01, confidence=0.5, slot_ratings=20)
+    assert max(factors.movies.collect(), key=lambda row: abs(row.vector[0])).movie_id == 99
+
+
 def checked_lists(spark, data_dir) -> tuple[dict, dict, list]:
     """Each user's recommended movies and past movies, and all kept ratings."""
     kept = query(data_dir, f"FROM {KEPT}")

@@ -37,6 +37,13 @@ def test_a_namespace_kept_elsewhere_is_refused(spark, warehouse, tmp_path):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.namespace).create_namespace()
 
 
+def test_a_location_with_data_that_the_catalog_does_not_know_is_refused(spark, warehouse):
+    warehouse.create_table(GENRE)
+    warehouse.publish(prepare(warehouse, GENRE, [(1, "Drama")]))
+    with pytest.raises(ValueError, match="another namespace or metastore"):
+        Warehouse(spark, warehouse.location, "unheard_of").create_tables(TABLES)
+
+
 def test_rows_are_seen_only_once_published_and_running_readers_keep_theirs(warehouse):
     warehouse.create_table(GENRE)
     warehouse.publish(prepare(warehouse, GENRE, [(1, "old")]))

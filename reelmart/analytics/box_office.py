@@ -11,7 +11,8 @@ from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import histogram_median, number_rows, ranked_histogram
 from reelmart.ratings import read_current_ratings
 from reelmart.scratch import materialize
-from reelmart.sources.dataset import read_table, report_frame
+from reelmart.sources.dataset import read_table
+from reelmart.sources.reports import report_frame
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 

@@ -18,7 +18,7 @@ from reelmart.plans.gate import check_warehouse
 from reelmart.plans.loading import COUNTS_SCHEMA, STEPS, LoadOptions, LoadStopped, load_files
 from reelmart.session import build_session
 from reelmart.sources.csv_files import read_inferred, read_text_fields
-from reelmart.sources.dataset import report_frame
+from reelmart.sources.reports import report_frame
 from reelmart.sources.warehouse import Warehouse, drop_all_tables
 
 log = logging.getLogger(__name__)

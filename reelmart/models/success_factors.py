@@ -12,7 +12,7 @@ from reelmart.movies import read_movie_rows, read_price_index, with_real_amounts
 from reelmart.operators.cleaning import first_per_key
 from reelmart.operators.joins import lookup
 from reelmart.scratch import materialize
-from reelmart.sources.dataset import report_frame
+from reelmart.sources.reports import report_frame
 
 FACTORS = ("budget", "genre", "season", "language", "franchise", "studio")
 

@@ -9,7 +9,7 @@ from reelmart.functions.values import is_filled, parse_as
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import top_k
 from reelmart.scratch import materialize
-from reelmart.sources.dataset import report_frame
+from reelmart.sources.reports import report_frame
 
 # 2**14 registers give a HyperLogLog estimate a standard error of about 0.8%.
 SKETCH_PRECISION = 14

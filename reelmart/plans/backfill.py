@@ -7,7 +7,8 @@ from reelmart.plans import shaping
 from reelmart.plans.gate import check_warehouse
 from reelmart.plans.loading import DeliveryLoad, Feeds, LoadOptions, LoadReport
 from reelmart.plans.workspace import new_warehouse
-from reelmart.sources.dataset import batch, batch_numbers, read_table, report_frame
+from reelmart.sources.dataset import batch, batch_numbers, read_table
+from reelmart.sources.reports import report_frame
 from reelmart.sources.warehouse import Warehouse
 from reelmart.tables import Table
 

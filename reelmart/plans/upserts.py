@@ -23,7 +23,8 @@ from reelmart.plans.staging import stage
 from reelmart.plans.workspace import warehouse_from_snapshot
 from reelmart.ratings import has_both_ids, latest_per_pair
 from reelmart.scratch import materialize
-from reelmart.sources.dataset import batch, batch_numbers, read_for_parsing, read_table, report_frame
+from reelmart.sources.dataset import batch, batch_numbers, read_for_parsing, read_table
+from reelmart.sources.reports import report_frame
 from reelmart.sources.warehouse import Version, Warehouse
 from reelmart.tables import Table
 

@@ -9,8 +9,6 @@ A dataset is a folder with one Parquet file or folder per table, named `<table>.
 In place of a folder, `catalog:<namespace>` reads the `stored_*` tables from a live warehouse.
 """
 
-import json
-from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,9 +63,3 @@ def batch_numbers(*raw_tables: DataFrame) -> list[int]:
 def batch(raw_table: DataFrame, batch_no: int) -> DataFrame:
     """The rows that one delivery brought."""
     return raw_table.where(F.col("batch_no") == batch_no)
-
-
-def report_frame(spark: SparkSession, lines: Iterable[Mapping], schema: str) -> DataFrame:
-    """The few lines of a job's own report as a DataFrame, built without Python workers."""
-    parsed = F.from_json(F.lit(json.dumps(list(lines))), f"array<struct<{schema}>>")
-    return spark.range(0, 1, 1, 1).select(F.inline(parsed))

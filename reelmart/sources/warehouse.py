@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from reelmart.operators.cleaning import conform
 from reelmart.operators.constraints import ConstraintViolation, count_violations, require_valid
 from reelmart.operators.profiling import describe_columns
-from reelmart.sources.dataset import report_frame
 from reelmart.sources.filesystem import SharedPath
 from reelmart.sources.journal import Journal
+from reelmart.sources.reports import report_frame
 from reelmart.tables import Table
 
 log = logging.getLogger(__name__)

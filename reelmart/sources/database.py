@@ -41,8 +41,8 @@ class Database:
     their target in one transaction, once their number is right.
 
     Attributes:
-        properties: Connection properties such as `user` and `password`. Neither they nor the URL
-            are ever printed.
+        properties: Connection properties such as `user` and `password`. Like the URL, they are
+            left out when the object is printed.
         connections: The most tasks that talk to the database at once.
         batch_size: Rows sent or fetched per call.
     """
@@ -54,10 +54,17 @@ class Database:
     batch_size: int = 10_000
 
     def create_table(self, table: Table) -> None:
-        """Create the table, with its rules as constraints, unless it exists."""
+        """Create the table, with its rules as constraints, unless it exists.
+
+        The deliveries of a dropped table of the same name are forgotten, so they can be sent again.
+        """
         with self._transaction() as connection:
-            if not _exists(connection, table.name):
-                _execute(connection, _create_statement(table))
+            if _exists(connection, table.name):
+                return
+            _execute(connection, _create_statement(table))
+            if _exists(connection, _LEDGER.name):
+                forget = f'DELETE FROM {_quoted(_LEDGER.name)} WHERE "table_name" = ?'
+                _execute(connection, forget, table.name)
 
     def append(self, table: Table, rows: DataFrame, delivery: str) -> bool:
         """Add a delivery's rows, all or none. Returns False if the table already has them."""

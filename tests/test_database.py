@@ -1,5 +1,7 @@
 """JDBC transfers, against an embedded database."""
 
+from contextlib import closing
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -30,6 +32,15 @@ def test_each_delivery_is_appended_once_and_read_back_whole(database, ratings):
     assert_rows(database.read(RATING_LOG, split_on=["user_id", "movie_id"]), first + [(1, 1, None)] * 2)
 
 
+def test_a_table_that_was_dropped_takes_its_deliveries_again(spark, database, ratings):
+    database.append(RATING_LOG, ratings((1, 1, 1.0)), "monday")
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
+        connection.createStatement().execute(f'DROP TABLE "{RATING_LOG.name}"')
+    database.create_table(RATING_LOG)
+    assert database.append(RATING_LOG, ratings((1, 1, 1.0)), "monday")
+    assert_rows(database.read(RATING_LOG), [(1, 1, 1.0)])
+
+
 def test_a_refused_delivery_leaves_no_row_and_can_be_sent_again(database, ratings):
     with pytest.raises(Exception, match="cannot accept a NULL"):
         database.append(RATING_LOG, ratings((1, 1, 1.0), (None, 1, 1.0)), "monday")

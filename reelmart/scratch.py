@@ -61,11 +61,12 @@ def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFram
     return written
 
 
-def discard(rows: DataFrame) -> None:
-    """Free a result of `materialize` that nothing will read again. Other frames are left alone."""
-    folder = _materialized.pop(rows, None)
-    if folder:
-        folder.remove()
+def discard(*frames: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again. Other frames are left alone."""
+    for rows in frames:
+        folder = _materialized.pop(rows, None)
+        if folder:
+            folder.remove()
 
 
 @contextmanager

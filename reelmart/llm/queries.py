@@ -7,10 +7,13 @@ their results can be used to measure them. Long outputs are reported as SHA-256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.llm import bpe
 from reelmart.llm.corpus import in_fold, read_corpus_table
 from reelmart.llm.decontamination import contamination_report
+from reelmart.llm.embedding_dedup import embedding_groups
 from reelmart.llm.language_id import fit_language_model
 from reelmart.llm.line_dedup import dedup_lines
+from reelmart.llm.ngram_model import train_ngram_model
 from reelmart.llm.quality import score_quality
 from reelmart.llm.simhash import simhash_groups
 from reelmart.llm.toxicity import fit_toxicity_model
@@ -23,6 +26,16 @@ def _with_decision(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its log probability under a trigram model of the corpus, to find odd text."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, of=5)
+    model = train_ngram_model(docs.where(~held_out))
+    train_tokens = F.lit(model.settings.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, learning only from documents marked good and unlabelled ones."""
     held_out = in_fold(0, of=5)
@@ -37,6 +50,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", hexadecimal.alias("fingerprint"), "component_id")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label that are linked by cosines of 0.98 or more, and keep one of each."""
+    groups = embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.98)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode every document with byte-level BPE and decode it again, reporting digests of both."""
+    tokens = bpe.encode(read_corpus_table(spark, data_dir, "documents"), tokenizer_file)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    counted = tokens.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(listed, 256)})
+    decoded = bpe.decode(counted, tokenizer_file)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it contains a benchmark item, with up to a fifth of it edited."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))

@@ -89,7 +89,7 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
 def _peek(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows and the schema of any CSV file."""
     read = read_inferred if args.infer else read_text_fields
-    preview(read(spark, args.path), args.rows, with_schema=True)
+    preview(read(spark, args.path, multiline=True), args.rows, with_schema=True)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:

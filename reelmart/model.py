@@ -37,6 +37,7 @@ MOVIES_FILE = CsvLayout(
         "vote_average": "float",
         "vote_count": "int",
     },
+    multiline=True,
 )
 CPI_FILE = CsvLayout(
     "cpi", "consumer_price_index.csv", {"obs_date": "date", "index_value": "float"}

@@ -2,27 +2,20 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmart.operators.ranking import number_rows
-from reelmart.scratch import materialize
 from reelmart.sources.filesystem import SharedPath
 from reelmart.tables import CsvLayout
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_COMMA_AND_FIELD = rf",((?:{_QUOTED})?[^,]*+)"
-_WELL_QUOTED_RECORD = rf'\A(?:,(?:{_QUOTED}|[^",]*+))++\r?\z'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_COMMA_AND_FIELD = rf',((?:"{_IN_QUOTES}")?[^,]*+)'
+_SOUND_FIELD = rf'(?:"{_IN_QUOTES}"|[^",][^,]*+)?+'
 
 # `monotonically_increasing_id` counts the rows of each task from zero in its lowest 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
 
-def has_unpaired_quote(line: Column | str) -> Column:
-    """Whether the line opens or closes a quoted field that spans lines."""
-    return F.regexp_count(line, F.lit('"')).bitwiseAND(1) == 1
-
-
 def split_records(records: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add to each non-blank record its `field_count` and its text fields, named by position.
 
@@ -42,37 +35,100 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The records of headered files, read by many tasks per file although fields may span lines.
-
-    A line ends inside a field exactly if the file has an odd number of quotes up to there. So a
-    running count tells which lines belong together. Stray quotes would falsify it, and give None.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
+def _located_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its `file`, the `split` of it that one task reads, and its `place` in that."""
+    return spark.read.text(path, lineSep="\n").select(
         F.col("value").alias("line_text"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
-        has_unpaired_quote("value").cast("int").alias("unpaired"),
     )
-    lines = number_rows(lines, ["file_block_start", "place"], within=["file_path"], weight="unpaired")
-    starts_inside = (F.col("running_weight") - F.col("unpaired")).bitwiseAND(1) == 1
-    ends_inside = F.col("running_weight").bitwiseAND(1) == 1
-    pieces = materialize(lines.where(starts_inside | ends_inside))
-
-    opening, closing = (F.when(inside, '"').otherwise("") for inside in (starts_inside, ends_inside))
-    is_sound = F.concat(F.lit(","), opening, "line_text", closing).rlike(_WELL_QUOTED_RECORD)
-    never_closes = ends_inside & (F.col("row_no") == F.col("group_rows"))
-    if not pieces.where(~is_sound | never_closes).isEmpty():
-        return None
-
-    in_order = F.sort_array(F.collect_list(F.struct("row_no", "line_text")))["line_text"]
-    joined = pieces.groupBy("file_path", F.ceil(F.col("running_weight") / 2)).agg(
-        F.min("row_no").alias("row_no"), F.array_join(in_order, "\n").alias("line_text")
+
+
+def _earlier_splits() -> WindowSpec:
+    return Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _header_place() -> Column:
+    """For a group of one split's lines: where the file's first non-blank line is, if it is here."""
+    first = F.min(F.when(F.col("line_text").rlike(r"[^ \r]"), F.col("place")))
+    return F.when(F.count(first).over(_earlier_splits()) == 0, first).alias("header_place")
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of headered files but the headers, blank ones included."""
+    lines = _located_lines(spark, path)
+    headers = lines.groupBy("file", "split").agg(_header_place())
+    body = lines.join(headers, F.col("place") == F.col("header_place"), "left_anti")
+    return body.select(_without_line_end(F.col("line_text")))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of headered files whose quoted fields may span lines.
+
+    Spark's own multi-line reader takes a whole file in one task, and lets an open quote swallow the
+    records after it. Here files are split as usual, and lines are joined only if together they are
+    soundly quoted. Any other line is a record by itself, so damage never spreads.
+    """
+    lines = _in_chunks(_with_roles(_located_lines(spark, path)))
+    so_far = Window.partitionBy("file", "chunk").orderBy("split", "place")
+
+    # A field is open after a line if it was after the last line that settles the matter, and an
+    # even number of lines have toggled it since.
+    toggles = F.count_if(F.col("opens") & F.col("closes")).over(so_far)
+    settled = F.when(F.col("settles"), F.col("opens").cast("int") - F.col("toggles"))
+    is_open = (F.zeroifnull(F.last(settled, True).over(so_far)) + F.col("toggles")) % 2 == 1
+    follows = F.lag("is_open", default=False).over(so_far) & (F.col("continues") | F.col("closes"))
+    lines = lines.withColumn("toggles", toggles).withColumn("is_open", is_open).withColumn("follows", follows)
+    lines = lines.withColumn("record", F.count_if(~F.col("follows")).over(so_far))
+
+    never_closed = F.bool_and("is_open").over(Window.partitionBy("file", "chunk", "record"))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line_text")))["line_text"]
+    return (
+        lines.withColumn("alone", F.when(never_closed, F.col("place")))
+        .groupBy("file", "chunk", "record", "alone")
+        .agg(F.array_join(in_order, "\n").alias("text"), F.bool_or("is_header").alias("is_header"))
+        .where(~F.col("is_header"))
+        .select(_without_line_end(F.col("text")))
+    )
+
+
+def _with_roles(lines: DataFrame) -> DataFrame:
+    """What each line can be in a record of several: its first, a middle one or its last.
+
+    A line `settles` whether a field is open after it if that does not depend on what came before.
+    """
+    line, rest = F.col("line_text"), rf'{_IN_QUOTES}"(?:,{_SOUND_FIELD}(?=,|\r?\z))*+'
+    roles = {
+        "opens": line.rlike(rf'\A(?:{_SOUND_FIELD},)*+"{_IN_QUOTES}\z'),
+        "continues": line.rlike(rf'\A(?:{rest},")?{_IN_QUOTES}\z'),
+        "closes": line.rlike(rf"\A{rest}\r?\z"),
+    }
+    settles = F.when(F.col("opens"), ~F.col("closes")).otherwise(~F.col("continues"))
+    return lines.withColumns(roles).withColumn("settles", settles)
+
+
+def _in_chunks(lines: DataFrame) -> DataFrame:
+    """Add `is_header`, and a `chunk` that no record leaves.
+
+    A chunk is a split, except that its first lines join the chunk before if a field may be open there.
+    """
+    place, is_boundary = F.col("place"), F.col("settles") & ~F.col("continues")
+    splits = lines.groupBy("file", "split").agg(
+        _header_place(),
+        F.min(F.when(is_boundary, place + F.col("closes").cast("int"))).alias("own_from"),
+        F.max_by("opens", F.when(F.col("opens") | ~F.col("continues"), place)).alias("may_end_open"),
     )
-    whole = lines.where(~starts_inside & ~ends_inside)
-    records = whole.select("row_no", "line_text").union(joined.select("row_no", "line_text"))
-    return records.where(F.col("row_no") > 1).select(F.rtrim("line_text", F.lit("\r")).alias("line_text"))
+    may_start_open = F.last("may_end_open", True).over(_earlier_splits())
+    splits = splits.withColumn("own_from", F.when(may_start_open, F.col("own_from")).otherwise(0))
+    chunk_before = F.max(F.when(F.col("own_from").isNotNull(), F.col("split"))).over(_earlier_splits())
+    chunk = F.when(place >= F.col("own_from"), F.col("split")).otherwise(F.col("chunk_before"))
+    located = lines.join(splits.withColumn("chunk_before", chunk_before), ["file", "split"], "left")
+    return located.withColumns({"chunk": chunk, "is_header": place.eqNullSafe(F.col("header_place"))})
 
 
 def write_records(records: DataFrame, base_path: str, layout: CsvLayout) -> None:

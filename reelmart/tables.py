@@ -47,11 +47,16 @@ class Table:
 
 @dataclass(frozen=True, eq=False)
 class CsvLayout:
-    """A delivered CSV file: its name under the delivery's base path and its fields in order."""
+    """A delivered CSV file: its name under the delivery's base path and its fields in order.
+
+    Attributes:
+        multiline: Whether a quoted field may span lines. If not, every line is one record.
+    """
 
     name: str
     file_name: str
     columns: Mapping[str, str]
+    multiline: bool = False
 
     def path(self, base_path: str) -> str:
         """The file, or folder of parts, under a local, HDFS or object-store prefix."""

@@ -4,12 +4,13 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.model import CPI_FILE, RATINGS_FILE
 from reelmart.session import object_store_settings
-from reelmart.sources import csv_files
-from reelmart.sources.csv_files import read_inferred, read_text_fields, read_typed
-from reelmart.sources.csv_records import split_records, write_records
+from reelmart.sources.csv_files import read_inferred, read_text_fields, read_typed, stream_typed
+from reelmart.sources.csv_records import read_lines, split_records, write_records
+from reelmart.streaming.runner import catch_up
 from reelmart.tables import CsvLayout
 from tests.awkward import csv_record
 from tests.support import NAN, assert_rows
@@ -59,7 +60,7 @@ def test_any_text_survives_quoting(spark, tmp_path):
     assert_rows(split_records(records, NOTES.columns).drop("line_text"), [(3, *row) for row in rows])
 
     write_records(records.repartition(3), str(tmp_path), NOTES)
-    fields = read_text_fields(spark, NOTES.path(str(tmp_path)))
+    fields = read_text_fields(spark, NOTES.path(str(tmp_path)), multiline=True)
     assert len(fields.inputFiles()) == 3
     assert fields.columns == ["a", "b", "c"]
     assert_rows(fields, rows)
@@ -77,34 +78,63 @@ def test_another_dialect_can_be_chosen(spark, tmp_path):
     assert_rows(read_text_fields(spark, path, multiline=False, escape="\\", sep=";"), [('say "hi"', "2")])
 
 
-@pytest.fixture
-def tiny_splits(settings, many_partitions, monkeypatch):
-    """Any file counts as large, and is cut into splits of a kilobyte."""
-    monkeypatch.setattr(csv_files, "SPLIT_BYTES", 1)
-    with settings({"spark.sql.files.maxPartitionBytes": "1k"}):
+@pytest.fixture(params=["128m", "200b"])
+def any_split_size(request, settings, many_partitions):
+    """A file is read whole, or cut into many splits as a huge one would be."""
+    with settings({"spark.sql.files.maxPartitionBytes": request.param}):
         yield
 
 
-def test_a_large_file_of_single_line_records_is_split_as_it_is(spark, tmp_path, tiny_splits):
-    fields = read_text_fields(spark, csv_file(tmp_path, "a,b\n" + '"x,""y""",2\n' * 500))
-    assert fields.rdd.getNumPartitions() > 1 and fields.inputFiles()[0].endswith("notes.csv")
-    assert_rows(fields, [('x,"y"', "2")] * 500)
+def test_an_open_quote_in_a_ratings_file_costs_only_its_own_line(spark, tmp_path):
+    lines = ['10,10,"4.0,100' if n == 10 else f"{n},{n},4.0,100" for n in range(1, 1_001)]
+    (tmp_path / RATINGS_FILE.file_name).mkdir()
+    csv_file(tmp_path / RATINGS_FILE.file_name, "\n".join(["a,b,c,d", *lines]))
+    expected = [(n, n, None, None) if n == 10 else (n, n, 4.0, 100) for n in range(1, 1_001)]
+    assert_rows(read_typed(spark, str(tmp_path), RATINGS_FILE), expected)
+
+    streamed = []
+    writer = stream_typed(spark, str(tmp_path), RATINGS_FILE).writeStream
+    catch_up(writer.foreachBatch(lambda rows, _: streamed.extend(rows.collect())))
+    assert_rows(streamed, expected)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_fields_that_span_lines_and_splits_are_put_together(spark, tmp_path, tiny_splits, caplog, line_end):
+def test_fields_that_span_lines_and_splits_are_put_together(spark, tmp_path, any_split_size, line_end):
     rows = [*random_rows(600), ("long", "line\r\n" * 1_000, "end")]
     for name, own in (("one.csv", rows[::2]), ("two.csv", rows[1::2])):
         csv_file(tmp_path, line_end.join(["a,b,c", "", "  ", *map(csv_record, own)]), name)
-    assert_rows(read_text_fields(spark, str(tmp_path)), rows)
-    assert "stray quotes" not in caplog.text
+    assert_rows(read_text_fields(spark, str(tmp_path), multiline=True), rows)
 
 
-@pytest.mark.parametrize("text", ['a,b\n5" disk,1\nplain,2\n3" disk,3\n', 'a,b\n"never closed,1\nplain,2\n'])
-def test_a_large_file_with_stray_quotes_is_read_whole(spark, tmp_path, tiny_splits, caplog, text):
-    path = csv_file(tmp_path, text)
-    assert_rows(read_text_fields(spark, path), read_text_fields(spark, path, multiline=True).collect())
-    assert "stray quotes" in caplog.text
+def test_one_large_file_with_line_breaks_in_fields_is_shared_among_tasks(spark, tmp_path, settings, many_partitions):
+    path = csv_file(tmp_path, "a,b\n" + '1,"stray\n' + '2,"x\ny"\n' * 2_000)
+    with settings({"spark.sql.files.maxPartitionBytes": "1k"}):
+        fields = read_text_fields(spark, path, multiline=True)
+        sizes = [row["count"] for row in fields.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_001 and max(sizes) < 1_200
+
+
+def test_a_broken_record_takes_no_other_with_it_at_any_size(spark, tmp_path, any_split_size):
+    plain = [(f"plain {n},{n}", (f"plain {n}", str(n))) for n in range(40)]
+    cases = [
+        ('1,"x\r\ny"', ("1", "x\r\ny")),
+        ('2,"He said "hi" ok"', ("2", 'He said "hi" ok')),
+        ("\t", ("\t", None)),
+        ('3,"never closed', ("3", '"never closed')),
+        *plain,
+        ('4,"two\nlines"', ("4", "two\nlines")),
+        ('5" disk,5', ('5" disk', "5")),
+        ('3" disk,"also\ntwo"', ('3" disk', "also\ntwo")),
+        ('"open at the end,6', ('"open at the end', "6")),
+        *plain,
+    ]
+    path = csv_file(tmp_path, "\r\n".join(["", "a,b", *(record for record, _ in cases)]))
+    assert_rows(read_text_fields(spark, path, multiline=True), [row for _, row in cases])
+
+
+def test_every_line_but_the_header_can_be_had_as_text(spark, tmp_path, any_split_size):
+    path = csv_file(tmp_path, "a,b\r\n" + 'a,b\r\n\n"x\n' * 50)
+    assert_rows(read_lines(spark, path), [("a,b",), ("",), ('"x',)] * 50)
 
 
 def test_types_are_inferred_from_every_row(spark, tmp_path):

@@ -10,7 +10,7 @@ from reelmart.movies import read_financed_movies
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import histogram_median, number_rows, ranked_histogram
 from reelmart.ratings import read_current_ratings
-from reelmart.scratch import materialize
+from reelmart.scratch import frees_scratch, materialize
 from reelmart.sources.dataset import read_table
 from reelmart.sources.reports import report_frame
 
@@ -123,6 +123,7 @@ def approx_box_office_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+@frees_scratch
 def success_factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate revenue with budget, popularity, votes, year and user ratings, by value and by rank.
 
@@ -164,6 +165,7 @@ def success_factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     return every_factor.join(measured, "factor", "left").fillna({"n_movies": 0})
 
 
+@frees_scratch
 def genre_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how much more often than by chance two genres are combined, and what such movies earn.
 

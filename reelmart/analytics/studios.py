@@ -10,7 +10,7 @@ from reelmart.operators.graphs import connected_components
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import number_rows
 from reelmart.operators.unnesting import identified_elements
-from reelmart.scratch import materialize
+from reelmart.scratch import frees_scratch, materialize
 from reelmart.sources.dataset import read_for_parsing
 
 
@@ -21,6 +21,7 @@ def _read_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.groupBy("movie_id", "studio_id").agg(F.min("studio_name").alias("studio_name"))
 
 
+@frees_scratch
 def studio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each studio's output and revenue. A co-production counts fully for every partner.
 
@@ -45,6 +46,7 @@ def studio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def coproduction_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the studios that any chain of co-productions connects.
 
@@ -57,6 +59,7 @@ def coproduction_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_components(edges).toDF("studio_id", "group_id", "group_size")
 
 
+@frees_scratch
 def franchise_sequels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each franchise film by film, comparing revenue with the previous and the first film.
 

@@ -12,7 +12,7 @@ from reelmart.functions.statistics import highest_first
 from reelmart.movies import read_plots
 from reelmart.operators.cleaning import first_per_key
 from reelmart.operators.joins import lookup
-from reelmart.scratch import materialize
+from reelmart.scratch import frees_scratch, materialize
 from reelmart.sources.dataset import read_table
 
 # A genre's vocabulary starts as this many words drawn from all plots.
@@ -48,6 +48,7 @@ def _likeliest_genres(plots: DataFrame, evidence: DataFrame, genres: DataFrame)
     return first_per_key(candidates, ["movie_id"], [highest_first(score), "genre_id"])
 
 
+@frees_scratch
 def suggest_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a genre from the plot for each movie that has none in the warehouse.
 

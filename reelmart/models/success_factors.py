@@ -11,7 +11,7 @@ from reelmart.functions.record_lists import parse_list
 from reelmart.movies import read_movie_rows, read_price_index, with_real_amounts
 from reelmart.operators.cleaning import first_per_key
 from reelmart.operators.joins import lookup
-from reelmart.scratch import materialize
+from reelmart.scratch import frees_scratch, materialize
 from reelmart.sources.reports import report_frame
 
 FACTORS = ("budget", "genre", "season", "language", "franchise", "studio")
@@ -129,6 +129,7 @@ def _shapley_value(covariances: np.ndarray, factor: int, others: tuple[int, ...]
     )
 
 
+@frees_scratch
 def success_factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share out the variance of log real revenue among budget, genre, season and three more factors.
 

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
-from reelmart.scratch import materialize
+from reelmart.scratch import frees_scratch, materialize
 from reelmart.session import task_count
 
 # Edges per partition: enough to be worth a task, and few enough to cache.
 _FEWEST_EDGES, _MOST_EDGES = 5_000, 5_000_000
 
+# Beyond this many folders, listing them would cost more than larger ones do.
+_MOST_FOLDERS = 20_000
+
 
 class EdgesByEnd:
     """Edges laid out once by one of their ends, for iterations that keep joining values to that end.
@@ -47,6 +50,7 @@ class EdgesByEnd:
         return F.ceil(F.col(degree) / self._shard_edges)
 
 
+@frees_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with its `component`, named by its smallest node, and the component's `size`.
 
@@ -96,12 +100,15 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     )
 
 
-def core_degrees(edges: DataFrame, min_degrees: Mapping[str, int]) -> list[DataFrame]:
+@frees_scratch
+def core_degrees(
+    edges: DataFrame, min_degrees: Mapping[str, int], folder_edges: int = 250_000
+) -> list[DataFrame]:
     """For each of two sides, its nodes in the dense core with their `degree` there.
 
     The core is the largest set of edges in which every node has at least its side's minimum degree.
     The sides take turns to give up their weak nodes, which lowers the degrees of the other side.
-    The edges are only ever scanned for those of the newly weak nodes, which soon become few.
+    The edges are filed by each end, so a step opens only the folders of the newly weak nodes.
 
     Args:
         edges: Distinct and materialized, with the two columns that `min_degrees` names.
@@ -110,11 +117,19 @@ def core_degrees(edges: DataFrame, min_degrees: Mapping[str, int]) -> list[DataF
     degree = F.count("*").alias("degree")
     other, side = min_degrees
     degrees = {other: materialize(edges.groupBy(other).agg(degree))}
-    remaining = materialize(lookup(edges, degrees[other].where(is_weak[other]), [other], "left_anti"))
-    degrees[side] = materialize(remaining.groupBy(side).agg(degree))
-
-    while not (weak := materialize(degrees[side].where(is_weak[side]))).isEmpty():
-        lost = lookup(remaining, weak, [side], "left_semi").groupBy(other).count()
+    remaining = lookup(edges, degrees[other].where(is_weak[other]), [other], "left_anti")
+
+    n_folders = min(_MOST_FOLDERS, edges.count() // folder_edges + 1)
+    folder = {end: F.pmod(F.hash(end), n_folders).alias("folder") for end in min_degrees}
+    filed = {
+        end: materialize(remaining.select("*", folder[end]).hint("rebalance", "folder"), folders="folder")
+        for end in min_degrees
+    }
+    degrees[side] = materialize(filed[side].groupBy(side).agg(degree))
+
+    while opened := degrees[side].where(is_weak[side]).agg(F.collect_set(folder[side])).first()[0]:
+        nearby = filed[side].where(F.col("folder").isin(opened))
+        lost = lookup(nearby, degrees[side].where(is_weak[side]), [side], "left_semi").groupBy(other).count()
         lowered = (
             degrees[other]
             .where(~is_weak[other])

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from reelmart.model import RATED_PAIR
 from reelmart.operators.graphs import EdgesByEnd, core_degrees
 from reelmart.ratings import as_entities, read_current_ratings, read_likes
-from reelmart.scratch import materialize
+from reelmart.scratch import frees_scratch, materialize
 
 
+@frees_scratch
 def movie_walk_rank(
     spark: SparkSession, data_dir: str, *, steps: int = 10, damping: float = 0.85
 ) -> DataFrame:
@@ -31,6 +32,7 @@ def movie_walk_rank(
     return movies
 
 
+@frees_scratch
 def dense_rating_core(
     spark: SparkSession, data_dir: str, *, min_movies: int = 5, min_users: int = 10
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.movies import read_plots
 from reelmart.operators.cosine import nearest_by_cosine
 from reelmart.operators.joins import lookup
-from reelmart.scratch import materialize
+from reelmart.scratch import frees_scratch, materialize
 
 # Shorter overviews are placeholders rather than plots.
 MIN_DISTINCT_WORDS = 5
@@ -33,6 +33,7 @@ def _tf_idf(plots: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def similar_overviews(
     spark: SparkSession, data_dir: str, *, k: int = 5, min_similarity: float = 0.3
 ) -> DataFrame:

@@ -5,8 +5,10 @@ executor, and gives the planner a true size from which to decide whether a side
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -17,6 +19,9 @@ from reelmart.sources.filesystem import OwnFolder
 
 _materialized: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
+# What has been materialized inside the innermost function that `frees_scratch`.
+_in_scope: ContextVar[list[DataFrame]] = ContextVar("in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -45,17 +50,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.location
 
 
-def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-    """Compute `rows` once and read them back. The files last until the application ends.
+def materialize(rows: DataFrame, replacing: DataFrame | None = None, folders: str | None = None) -> DataFrame:
+    """Compute `rows` once and read them back.
+
+    The files last until `discard` or `frees_scratch` removes them, or the application ends.
 
     Args:
         replacing: An earlier result, as of the previous iteration, to `discard` afterwards.
+        folders: The last column, if each of its values is to get a folder that filters can skip.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, f"{shared_folder(spark)}/reelmart", "scratch")
-    written = write_and_read(rows, folder.location)
+    written = write_and_read(rows, folder.location, folders)
     folder.remove_at_exit()
     _materialized[written] = folder
+    _in_scope.get([]).append(written)
     if replacing is not None:
         discard(replacing)
     return written
@@ -69,6 +78,45 @@ def discard(*frames: DataFrame) -> None:
             folder.remove()
 
 
+def frees_scratch(function: Callable) -> Callable:
+    """When the function ends, discard all that it materialized, except what its result reads.
+
+    The result is looked into if it is a DataFrame, or a tuple or list that holds some.
+    """
+
+    @wraps(function)
+    def freeing(*args, **options):
+        made, result = [], None
+        outer = _in_scope.set(made)
+        try:
+            result = function(*args, **options)
+            return result
+        finally:
+            _in_scope.reset(outer)
+            needed = set(_scanned_folders(result)) if made else set()
+            for rows in filter(_materialized.__contains__, made):
+                if _materialized[rows].location.rpartition("/")[2] in needed:
+                    _in_scope.get([]).append(rows)
+                else:
+                    discard(rows)
+
+    return freeing
+
+
+def _scanned_folders(result: object) -> Iterator[str]:
+    """The names of the folders that a result scans. `inputFiles` would miss those of subqueries."""
+    if isinstance(result, tuple | list):
+        for part in result:
+            yield from _scanned_folders(part)
+    elif isinstance(result, DataFrame):
+        as_list = result.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+        plan = result._jdf.queryExecution().analyzed()
+        for query in [plan, *as_list(plan.subqueriesAll()).toArray()]:
+            for leaf in as_list(query.collectLeaves()).toArray():
+                if leaf.nodeName() == "LogicalRelation" and leaf.relation().toString() == "parquet":
+                    yield leaf.relation().location().rootPaths().head().getName()
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Keep frames on the executors for the length of a block. Lost parts are computed again."""
@@ -81,7 +129,7 @@ def cached(*frames: DataFrame) -> Iterator[None]:
             frame.unpersist()
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, folders: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=folders)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,11 +1,11 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from reelmart.plans.workspace import new_warehouse
-from reelmart.session import build_session
+from reelmart.session import build_session, overridden
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
 
@@ -37,22 +37,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for the length of its block."""
-
-    @contextmanager
-    def changed(values: dict):
-        before = {name: spark.conf.get(name, None) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return changed
+    return partial(overridden, spark)
 
 
 @pytest.fixture
@@ -68,9 +53,15 @@ def warehouse(spark, tmp_path):
     return new_warehouse(spark, str(tmp_path / "the team's warehouse"))
 
 
+def dataset_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the datasets sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return dataset_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -85,4 +76,4 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return dataset_dir("sf0.1")

@@ -4,8 +4,11 @@ import random
 from collections import Counter
 from itertools import pairwise, product
 
-from reelmart.operators.graphs import connected_components
+from reelmart.operators import graphs
+from reelmart.operators.graphs import connected_components, core_degrees
+from reelmart.operators.joins import lookup
 from reelmart.recommend.network import dense_rating_core
+from reelmart.scratch import materialize
 from reelmart.sql import ON_SCALE
 from tests.support import NAN, assert_rows, query, write_dataset
 
@@ -37,3 +40,19 @@ def test_a_tail_unravels_link_by_link_and_repeats_do_not_hold_it(spark, tmp_path
     rows = [(i, *pair, 3.0) for i, pair in enumerate(block + tail)] + [(90, 6, 1, NAN), (91, 6, 2, 7.0)]
     core = dense_rating_core(spark, write_dataset(tmp_path, stored_ratings=rows), min_movies=2, min_users=2)
     assert_rows(core, core_by_peeling(block, 2, 2))
+
+
+def test_a_peeling_step_reads_only_the_folders_of_its_weak_nodes(spark, monkeypatch):
+    pairs = [*product(range(40), range(40)), (100, 0), (100, 100), (101, 100), (101, 101)]
+    read = []
+
+    def counting(rows, table, keys, how):
+        if how == "left_semi":
+            read.append(rows.count())
+        return lookup(rows, table, keys, how)
+
+    monkeypatch.setattr(graphs, "lookup", counting)
+    edges = materialize(spark.createDataFrame(pairs, "user int, movie int"))
+    for side in core_degrees(edges, {"user": 2, "movie": 2}, folder_edges=100):
+        assert_rows(side, [(node, 40) for node in range(40)])
+    assert len(read) == 4 and max(read) < len(pairs) / 4

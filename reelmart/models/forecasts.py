@@ -3,14 +3,17 @@
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.models.evaluation import log_area_under_curve, log_error
 from reelmart.movies import read_financed_movies
-from reelmart.scratch import materialize
+from reelmart.scratch import frees_scratch, materialize
+from reelmart.session import task_count
 from reelmart.sources.dataset import read_table
 
 # The models learn from movies released before this day and forecast the others.
@@ -22,8 +25,11 @@ HIT_MULTIPLE = 2
 # Smaller budgets are mostly typing errors, and get a line of their own in the models.
 _PLAUSIBLE_BUDGET = 1_000
 
-# The most frequent traits get a coefficient. This many still allow solving in one pass.
-_MOST_TRAITS = 1_000
+# Movies per partition: enough to be worth a task in every step of the solver, and few enough to cache.
+_FEWEST_MOVIES, _MOST_MOVIES = 100_000, 2_000_000
+
+# The largest vocabulary that MLlib can index, where its default would leave out rare traits.
+_EVERY_TRAIT = 2**31 - 1
 
 
 def _advance_knowledge(spark: SparkSession, data_dir: str, label: Column) -> DataFrame:
@@ -64,20 +70,24 @@ def _forecast(
     """
     is_earlier = F.col("release_date") < F.lit(cutoff)
     training, later = movies.where(is_earlier), movies.where(~is_earlier)
-    mean, varies = training.agg(F.avg("label"), F.min("label") < F.max("label")).first()
+    n_movies, mean, varies = training.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
     if varies:
         inputs = ["log_budget", "log_plausible_budget", "year", "trait_flags"]
         stages = [
-            CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=_MOST_TRAITS),
+            CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=_EVERY_TRAIT),
             VectorAssembler(inputCols=inputs, outputCol="features"),
             regression,
         ]
-        later = Pipeline(stages=stages).fit(training).transform(later)
+        tasks = task_count(movies.sparkSession, n_movies, _FEWEST_MOVIES, _MOST_MOVIES)
+        later = Pipeline(stages=stages).fit(training.coalesce(tasks)).transform(later)
+        if "probability" in later.columns:
+            later = later.withColumn("prediction", vector_to_array("probability")[1])
     else:
         later = later.withColumn("prediction", untrained if mean is None else F.lit(mean))
     return materialize(later.select("movie_id", "label", "prediction")), mean
 
 
+@frees_scratch
 def predict_revenue(spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Forecast the log revenue of recent movies with a ridge regression, and log the error.
 
@@ -85,12 +95,13 @@ def predict_revenue(spark: SparkSession, data_dir: str, *, cutoff: date = DEFAUL
     release date and genres.
     """
     movies = _advance_knowledge(spark, data_dir, F.log("revenue"))
-    ridge = LinearRegression(regParam=0.01, solver="normal")
+    ridge = LinearRegression(regParam=0.01, solver="l-bfgs", tol=1e-5)
     forecasts, training_mean = _forecast(movies, cutoff, ridge, untrained=F.col("log_budget"))
     log_error("revenue", forecasts, "label", "prediction", training_mean)
     return forecasts.toDF("movie_id", "log_revenue", "predicted_log_revenue")
 
 
+@frees_scratch
 def predict_hits(spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Estimate each recent movie's chance of earning twice its budget, by logistic regression.
 
@@ -98,7 +109,7 @@ def predict_hits(spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_C
     """
     is_hit = F.col("revenue") >= F.col("budget").cast("decimal(20,0)") * HIT_MULTIPLE
     movies = _advance_knowledge(spark, data_dir, is_hit)
-    logistic = GeneralizedLinearRegression(family="binomial", regParam=0.005, tol=1e-4)
+    logistic = LogisticRegression(regParam=0.005, standardization=False, tol=1e-5)
     forecasts, _ = _forecast(movies, cutoff, logistic, untrained=F.lit(0.5))
     log_area_under_curve("hit", forecasts, "label", "prediction")
     return forecasts.select(

@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.models.clustering import with_segment
+from reelmart.models.clustering import sparse_vector, with_segment
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import number_rows
 from reelmart.ratings import read_seen
-from reelmart.scratch import materialize, output_folder
+from reelmart.scratch import frees_scratch, materialize, output_folder
 from reelmart.sources.dataset import read_table
 
-# Stray genre ids must not make the vectors, and so the cluster centres, grow with the data.
-_MOST_AXES = 256
-
 
 def _genre_mixes(seen: DataFrame, links: DataFrame, min_movies: int) -> DataFrame:
     """For each active user, their `n_movies` and the `share` of each genre. Shares sum to 1."""
@@ -27,20 +24,14 @@ def _genre_mixes(seen: DataFrame, links: DataFrame, min_movies: int) -> DataFram
 
 
 def _mix_vectors(mixes: DataFrame) -> DataFrame:
-    """Each user's shares as a `vector` with an axis per genre. Any beyond the limit share the last."""
-    genres = number_rows(mixes.groupBy("genre_id").count(), [F.desc("count"), "genre_id"])
-    axes = genres.select(
-        "genre_id",
-        F.least("row_no", F.lit(_MOST_AXES)).alias("axis"),
-        F.least("group_rows", F.lit(_MOST_AXES)).alias("n_axes"),
-    )
-    vector = F.transform(F.sequence(F.lit(1), "n_axes"), lambda axis: F.zeroifnull(F.col("shares")[axis]))
+    """Each user's shares as a sparse `vector` with an axis per genre."""
+    axes = number_rows(mixes.select("genre_id").distinct(), ["genre_id"])
+    entries = F.sort_array(F.collect_list(F.struct((F.col("row_no") - 1).alias("axis"), "share")))
+    vector = sparse_vector(F.col("group_rows"), F.col("entries.axis"), F.col("entries.share"))
     return (
         lookup(mixes, axes, ["genre_id"])
-        .groupBy("user_id", "n_movies", "n_axes", "axis")
-        .agg(F.sum("share").alias("share"))
-        .groupBy("user_id", "n_movies", "n_axes")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
+        .groupBy("user_id", "n_movies", "group_rows")
+        .agg(entries.alias("entries"))
         .select("user_id", "n_movies", vector.alias("vector"))
     )
 
@@ -57,6 +48,7 @@ def _profiles(segmented: DataFrame, mixes: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def audience_segments(
     spark: SparkSession, data_dir: str, *, k: int = 8, min_movies: int = 10, output: str | None = None
 ) -> DataFrame:

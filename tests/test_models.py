@@ -266,3 +266,34 @@ def test_importances_are_shares_on_any_data(spark, request, dataset):
     rows = success_factor_importance(spark, request.getfixturevalue(dataset)).collect()
     assert sorted(row.factor for row in rows) == sorted(FACTORS)
     assert all(row.importance >= -1e-9 for row in rows) and sum(row.importance for row in rows) <= 1 + 1e-9
+
+
+@pytest.mark.parametrize("confidence", [None, 0.5])
+def test_a_split_and_an_unsplit_fit_agree_within_a_twentieth(spark, confidence):
+    draw = random.Random(8)
+    tastes, traits = ([draw.uniform(0.5, 1.5) for _ in range(n)] for n in (300, 12))
+    rows = [(u, m, tastes[u] * traits[m]) for u in range(300) for m in {0, *draw.sample(range(12), 4)}]
+    ratings = materialize(spark.createDataFrame(rows, "user_id bigint, movie_id bigint, value double"))
+    fits = (factorize(ratings, "value", 1, 0.05, confidence, sweeps=10, slot_ratings=n) for n in (30, 1_000))
+    split, whole = ([row.affinity for row in sorted(fit.with_affinity(ratings).collect())] for fit in fits)
+    assert split == pytest.approx(whole, rel=0.05)
+
+
+def test_the_rarest_of_300_genres_still_tell_users_apart(spark, tmp_path):
+    links = [(1, genre) for genre in range(298)] + [(2, 298), (3, 299)]
+    ratings = [(user, user, max(1, user - 2), 3.0) for user in range(6)]
+    data_dir = write_dataset(tmp_path, stored_ratings=ratings, stored_movie_genre=links)
+    segments = {row.user_id: row.segment_no for row in audience_segments(spark, data_dir, min_movies=1).collect()}
+    assert len({segments[0], segments[4], segments[5]}) == 3
+
+
+@pytest.mark.parametrize("job", [predict_revenue, predict_hits])
+def test_the_rarest_of_1500_traits_still_moves_a_forecast(spark, tmp_path, job):
+    def stored(movie_id, year, revenue):
+        return movie_id, "False", 10_000, "en", "title", 1.0, date(year, 1, 1), revenue, 1, 5.0
+
+    movies = [stored(n, 2000, 10_000 + n) for n in range(20)] + [stored(20, 2000, 10**7)]
+    links = [(n, genre) for genre in range(1_499) for n in (genre % 10, genre % 10 + 10)] + [(20, -1), (21, -1)]
+    tables = {"stored_movies": [*movies, stored(21, 2020, 1), stored(22, 2020, 1)], "stored_movie_genre": links}
+    with_trait, without = sorted(job(spark, write_dataset(tmp_path, **tables)).collect())
+    assert with_trait[2] > without[2] + 0.01

@@ -9,9 +9,12 @@ Hot keys are handled exactly, on both sides:
 
 - An owner with very many members is split into shards, whose sums are added afterwards.
 - A member with very many items is heavy. Its stripes are cut into chunks of bounded size.
-- Two items that share `t` members still share one after any `t - 1` are set aside. So each owner
-  sets its `t - 1` heaviest members aside, which then send it nothing, and they are looked up only
-  for the pairs that others propose. Someone who has every item thus proposes no pair at all.
+- A member with a good part of all items is a giant, whose stripes alone would be too much work. Two
+  items that share `t` members still share one after any `t - 1` are set aside. So each owner sets up
+  to `t - 1` giants aside, which then send it nothing, and they are looked up only for the pairs that
+  others propose. Someone who has every item thus proposes no pair at all.
+
+No pair is ever written, so a caller can reduce the result further before it is stored.
 """
 
 from collections.abc import Sequence
@@ -34,11 +37,13 @@ class WorkSizes:
 
     Attributes:
         chunk_items: Items per stripe; a member with more is heavy.
+        giant_items: A heavy member with more items than this is a giant.
         shard_members: Members per shard of an owner.
         task_products: Products that one task adds up.
     """
 
     chunk_items: int = 512
+    giant_items: int = 20_000
     shard_members: int = 50_000
     task_products: int = 1_000_000
 
@@ -75,28 +80,46 @@ def shared_members(
 
     is_heavy = F.col("n_items") > sizes.chunk_items
     products = F.pow("n_items", 2) / 2
-    n_heavy, work = members.agg(F.count_if(is_heavy), F.sum(F.when(~is_heavy, products))).first()
+    is_giant = is_heavy & (F.col("n_items") > sizes.giant_items)
+    totals = F.count_if(is_heavy), F.count_if(is_giant), F.sum(F.when(~is_heavy, products))
+    n_heavy, n_giants, work = members.agg(*totals).first()
+    entries = entries.withColumn("needed", F.lit(min_shared))
     if not n_heavy:
-        stripes = _whole_stripes(entries.withColumn("needed", F.lit(min_shared)), within)
-        return _add_up(stripes, within, work or 0, sizes)
+        return _add_up(_whole_stripes(entries, within), within, work or 0, sizes)
 
     heavy = materialize(members.where(is_heavy))
-    heavy_entries = materialize(lookup(entries, heavy, member_key))
-    aside = materialize(top_k(heavy_entries, min_shared - 1, [F.desc("n_items"), "member"], item_key))
-
-    def with_needed(owners: DataFrame) -> DataFrame:
-        """Add how many stripes must name a partner, if all set-aside members should have it too."""
-        counted = lookup(owners, aside.groupBy(*item_key).count(), item_key, "left")
-        return counted.withColumn("needed", min_shared - F.coalesce("count", F.lit(0)))
+    heavy_entries = sending = materialize(lookup(entries, heavy, member_key))
+    light = lookup(entries, heavy, member_key, "left_anti")
+    n_aside = min(n_giants, min_shared - 1)
+    if n_aside:
+        giants = heavy_entries.where(is_giant)
+        aside = materialize(top_k(giants, n_aside, [F.desc("n_items"), "member"], item_key))
+        sending = heavy_entries.join(aside, [*item_key, "member"], "left_anti")
+        light, sending = (_needing_fewer(owners, aside, item_key) for owners in (light, sending))
 
-    light = with_needed(lookup(entries, heavy, member_key, "left_anti"))
-    sending = heavy_entries.join(aside, [*item_key, "member"], "left_anti")
     work = (work or 0) + (sending.agg(F.sum("n_items") / 2).first()[0] or 0)
-    stripes = _whole_stripes(light, within).unionByName(
-        _chunked_stripes(with_needed(sending), heavy_entries, within, work, sizes)
-    )
-    proposed = materialize(_add_up(stripes, within, work, sizes))
-    return _with_set_aside(proposed, aside, heavy_entries, within).where(F.col("n_shared") >= min_shared)
+    chunked = _chunked_stripes(sending, heavy_entries, within, work, sizes)
+    pairs = _add_up(_whole_stripes(light, within).unionByName(chunked), within, work, sizes)
+    for rank_no in range(1, n_aside + 1):
+        pairs = _with_set_aside(pairs, aside.where(F.col("rank_no") == rank_no), giants, within)
+    return pairs.where(F.col("n_shared") >= min_shared)
+
+
+def chunked_lists(rows: DataFrame, key: str, value: str, chunk_size: int = 4096) -> DataFrame:
+    """Each key's distinct values as lists named `value`: one, or several of about `chunk_size`.
+
+    Intersecting two such lists in place spares a join that would give a row for every value.
+    """
+    large = rows.groupBy(key).agg(F.ceil(F.count("*") / chunk_size).alias("n_chunks")).where("n_chunks > 1")
+    chunk = F.pmod(F.xxhash64(value), F.col("n_chunks")).alias("chunk")
+    chunks = lookup(rows, large, [key], "left").groupBy(key, chunk)
+    return chunks.agg(F.collect_list(value).alias(value)).drop("chunk")
+
+
+def _needing_fewer(owners: DataFrame, aside: DataFrame, item_key: Sequence[str]) -> DataFrame:
+    """Lower how many stripes must name a partner, in case all set-aside members have it too."""
+    counted = lookup(owners, aside.groupBy(*item_key).count(), item_key, "left")
+    return counted.withColumn("needed", F.col("needed") - F.zeroifnull("count"))
 
 
 def _stripe(within: Sequence[str], partners: Column, weights: Column) -> list[Column | str]:
@@ -167,23 +190,17 @@ def _add_up(stripes: DataFrame, within: Sequence[str], work: float, sizes: WorkS
     )
 
 
-def _with_set_aside(
-    proposed: DataFrame, aside: DataFrame, heavy_entries: DataFrame, within: Sequence[str]
-) -> DataFrame:
-    """Add to each proposed pair those of its owner's set-aside members that have both items."""
-    pair = [*within, "item_a", "item_b"]
-    partners = heavy_entries.select(
-        *within, "member", F.col("item_a").alias("item_b"), F.col("weight").alias("weight_b")
-    )
-    asked = lookup(proposed, aside, [*within, "item_a"])
-    found = lookup(asked, partners, [*within, "member", "item_b"]).select(
-        *pair, F.lit(1).alias("n_shared"), (F.col("weight") * F.col("weight_b")).alias("dot")
-    )
-    return (
-        proposed.unionByName(found)
-        .groupBy(*pair)
-        .agg(F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot"))
-    )
+def _with_set_aside(pairs: DataFrame, aside: DataFrame, giants: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Count in each owner's one member of `aside`, for the pairs whose other item it has too."""
+    of_owner = aside.select(*within, "item_a", "member", F.col("weight").alias("weight_a"))
+    of_partner = giants.select(*within, "member", F.col("item_a").alias("item_b"), "weight")
+    asked = lookup(pairs, of_owner, [*within, "item_a"], "left")
+    found = lookup(asked, of_partner, [*within, "member", "item_b"], "left")
+    added = {
+        "n_shared": F.col("n_shared") + F.col("weight").isNotNull().cast("int"),
+        "dot": F.col("dot") + F.zeroifnull(F.col("weight_a") * F.col("weight")),
+    }
+    return found.withColumns(added).select(*pairs.columns)
 
 
 def _task_count(rows: DataFrame, work: float, sizes: WorkSizes) -> int:

@@ -1,4 +1,4 @@
-"""Movies with the same raters and users with the same movies. All results are exact."""
+"""Movies with the same raters and users with the same movies."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from reelmart.functions.statistics import highest_first
 from reelmart.model import RATED_PAIR
 from reelmart.operators.joins import both_directions, lookup
+from reelmart.operators.minhash import similar_sets
 from reelmart.operators.overlap import shared_members
-from reelmart.operators.ranking import number_rows, top_k
+from reelmart.operators.ranking import top_k
 from reelmart.ratings import is_like, read_current_ratings, read_seen
-from reelmart.scratch import materialize, output_folder, write_and_read
-
-# Two users are compared only if they have this many of their rarer movies in common.
-_RARE_MOVIES_SHARED = 3
+from reelmart.scratch import frees_scratch, materialize, output_folder, write_and_read
 
 
 def movie_neighbours(ratings: DataFrame, k: int = 10, min_common_users: int = 3) -> DataFrame:
@@ -33,6 +31,7 @@ def movie_neighbours(ratings: DataFrame, k: int = 10, min_common_users: int = 3)
     )
 
 
+@frees_scratch
 def similar_movies(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write each movie's ten nearest neighbours, judged by how the same users rated them.
 
@@ -43,6 +42,7 @@ def similar_movies(spark: SparkSession, data_dir: str, *, output: str | None = N
     return write_and_read(neighbours, output_folder(spark, "similar-movies", output))
 
 
+@frees_scratch
 def item_based_recommendations(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Recommend to each user the unrated movies that lie closest to the movies they liked.
 
@@ -60,49 +60,16 @@ def item_based_recommendations(spark: SparkSession, data_dir: str, *, k: int = 5
     return best.select("user_id", "rank_no", "movie_id", "score")
 
 
-def _candidate_users(lists: DataFrame, min_movies: int, min_jaccard: float) -> DataFrame:
-    """Pairs of users, `item_a` and `item_b`, that include every pair with `min_jaccard` or more.
-
-    Such a pair shares at least that part of either user's movies. So with movies listed from rare
-    to popular, its first few common ones lie in the front part of both lists. Only those parts are
-    searched, in which the hits that everyone has seen seldom stand.
-    """
-    audiences = lists.groupBy("movie_id").agg(F.count("*").alias("audience"))
-    by_rarity = number_rows(lookup(lists, audiences, ["movie_id"]), ["audience", "movie_id"], ["user_id"])
-    needed = max(1, min(_RARE_MOVIES_SHARED, int(min_movies * min_jaccard)))
-    front_length = F.col("group_rows") - F.floor(F.col("group_rows") * min_jaccard) + needed
-    fronts = materialize(by_rarity.where(F.col("row_no") <= front_length).select(*RATED_PAIR))
-    return shared_members(fronts, "user_id", "movie_id", needed)
-
-
+@frees_scratch
 def similar_users(
     spark: SparkSession, data_dir: str, *, min_movies: int = 20, min_jaccard: float = 0.5
 ) -> DataFrame:
     """Find the pairs of active users who rated largely the same movies, by the Jaccard index.
 
     They are taste neighbours, or one household with two accounts. The stars given play no part.
+    About one in a hundred pairs right at `min_jaccard` is missed, and all values are exact.
     """
     seen = read_seen(spark, data_dir)
-    sizes = materialize(seen.groupBy("user_id").count().where(F.col("count") >= min_movies))
-    lists = materialize(lookup(seen, sizes, ["user_id"], "left_semi"))
-
-    pairs = _candidate_users(lists, min_movies, min_jaccard)
-    for side in ("a", "b"):
-        pairs = lookup(pairs, sizes.toDF(f"item_{side}", f"size_{side}"), [f"item_{side}"])
-    best_possible = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
-    pairs = materialize(pairs.where(best_possible >= min_jaccard))
-
-    asked = pairs.join(lists.toDF("item_a", "movie_id"), "item_a")
-    jaccard = F.col("common_movies") / (F.col("size_a") + F.col("size_b") - F.col("common_movies"))
-    return (
-        lookup(asked, lists.toDF("item_b", "movie_id"), ["item_b", "movie_id"], "left_semi")
-        .groupBy("item_a", "item_b", "size_a", "size_b")
-        .agg(F.count("*").alias("common_movies"))
-        .select(
-            F.least("item_a", "item_b").alias("user_a"),
-            F.greatest("item_a", "item_b").alias("user_b"),
-            "common_movies",
-            jaccard.alias("jaccard"),
-        )
-        .where(F.col("jaccard") >= min_jaccard)
-    )
+    active = seen.groupBy("user_id").count().where(F.col("count") >= min_movies)
+    lists = materialize(lookup(seen, active, ["user_id"], "left_semi").toDF("set_id", "member"))
+    return similar_sets(lists, min_jaccard).toDF("user_a", "user_b", "common_movies", "jaccard")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from reelmart.model import RATED_PAIR
 from reelmart.operators.joins import both_directions, lookup
-from reelmart.operators.overlap import shared_members
+from reelmart.operators.overlap import chunked_lists, shared_members
 from reelmart.operators.ranking import number_rows, top_k
 from reelmart.ratings import read_likes, read_sound_ratings
-from reelmart.scratch import materialize
+from reelmart.scratch import frees_scratch, materialize
 
 
 def _frequent_triples(likes: DataFrame, pairs: DataFrame, min_users: int) -> DataFrame:
@@ -18,8 +18,12 @@ def _frequent_triples(likes: DataFrame, pairs: DataFrame, min_users: int) -> Dat
     it. So among an anchor's fans, only its frequent partners are searched for common fans.
     """
     partners = pairs.select(F.col("item_a").alias("anchor"), F.col("item_b").alias("movie_id"))
-    asked = lookup(likes.withColumnRenamed("movie_id", "anchor"), partners, ["anchor"])
-    liked_with_anchor = materialize(lookup(asked, likes, RATED_PAIR, "left_semi"))
+    wanted = lookup(likes, partners.select("movie_id").distinct(), ["movie_id"], "left_semi")
+    baskets = chunked_lists(wanted, "user_id", "movie_id").toDF("user_id", "basket")
+    lists = chunked_lists(partners, "anchor", "movie_id").toDF("anchor", "partners")
+    fans = lookup(likes.withColumnRenamed("movie_id", "anchor"), lists, ["anchor"])
+    liked_too = F.explode(F.array_intersect("partners", "basket")).alias("movie_id")
+    liked_with_anchor = materialize(lookup(fans, baskets, ["user_id"]).select("anchor", "user_id", liked_too))
     return shared_members(liked_with_anchor, "movie_id", "user_id", min_users, within=["anchor"])
 
 
@@ -45,6 +49,7 @@ def _rules_from_two(triples: DataFrame, pairs: DataFrame) -> DataFrame:
     return lookup(rules, conditions, ["if_movie_a", "if_movie_b"])
 
 
+@frees_scratch
 def liked_together_rules(
     spark: SparkSession, data_dir: str, *, min_users: int = 5, min_confidence: float = 0.25
 ) -> DataFrame:
@@ -68,6 +73,7 @@ def liked_together_rules(
     )
 
 
+@frees_scratch
 def next_movie_transitions(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Find the movies that users most often rate for the first time right after each movie.
 

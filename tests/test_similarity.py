@@ -3,13 +3,16 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.operators import overlap
 from reelmart.operators.cosine import nearest_by_cosine
-from reelmart.operators.overlap import WorkSizes, shared_members
+from reelmart.operators.minhash import similar_sets
+from reelmart.operators.overlap import WorkSizes, chunked_lists, shared_members
 from reelmart.recommend.plots import similar_overviews
 from reelmart.recommend.sql import SIMILAR_OVERVIEWS
 from reelmart.scratch import materialize
@@ -17,6 +20,7 @@ from tests.awkward import movie
 from tests.support import assert_matches_sql, assert_rows, write_dataset
 
 TINY_PIECES = WorkSizes(chunk_items=4, shard_members=5, task_products=500)
+WITH_GIANTS = replace(TINY_PIECES, giant_items=10)
 
 
 def random_vectors(n_vectors: int, n_terms: int, longest: int) -> dict[int, dict[int, float]]:
@@ -34,7 +38,9 @@ def dot(a: dict, b: dict) -> float:
     return sum(a[term] * b[term] for term in a.keys() & b.keys())
 
 
-@pytest.mark.parametrize("min_shared, sizes", [(3, WorkSizes()), (3, TINY_PIECES), (1, TINY_PIECES)])
+@pytest.mark.parametrize(
+    "min_shared, sizes", [(3, WorkSizes()), (3, TINY_PIECES), (3, WITH_GIANTS), (1, WITH_GIANTS)]
+)
 def test_shared_members_are_exact_however_the_work_is_cut(spark, min_shared, sizes):
     items = random_vectors(40, 60, longest=25)
     entries = [(item < 15, item, *entry) for item, members in items.items() for entry in members.items()]
@@ -57,6 +63,42 @@ def test_members_with_every_item_count_without_proposing_billions_of_pairs(spark
     assert_rows(shared_members(entries, "id", "user", min_shared=3), [(5, 99_999, 3, 3.0)])
 
 
+@pytest.mark.parametrize("giant_items", [500, 20_000])
+def test_heavy_members_cause_no_pair_to_be_written(spark, monkeypatch, giant_items):
+    draw, written = random.Random(1), []
+    entries = [(item, user) for user in range(6) for item in draw.sample(range(2_000), 600)]
+
+    def counting(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(overlap, "materialize", counting)
+    rows = materialize(spark.createDataFrame(entries, "movie int, user int"))
+    found = shared_members(rows, "movie", "user", 3, sizes=WorkSizes(giant_items=giant_items))
+    baskets = ([item for item, user in sorted(entries) if user == own] for own in range(6))
+    together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    assert found.count() == sum(n >= 3 for n in together.values())
+    assert sum(table.count() for table in written) < len(entries)
+
+
+def test_long_lists_are_cut_into_chunks_that_lose_nothing(spark):
+    lists = chunked_lists(spark.range(1_003).selectExpr("id DIV 1000 AS key", "id"), "key", "id", 100).collect()
+    assert sorted(value for row in lists for value in row.id) == list(range(1_003))
+    assert max(len(row.id) for row in lists) < 150 and sum(row.key == 1 for row in lists) == 1
+
+
+def test_minhash_finds_nearly_all_close_sets_with_their_exact_overlap(spark):
+    draw = random.Random(3)
+    pools = [draw.sample(range(5_000), 30) for _ in range(100)]
+    sets = [set(draw.sample(pool, 20)) for pool in pools for _ in range(4)] + [set(pools[0])] * 12
+    entries = [(number, member) for number, members in enumerate(sets) for member in members]
+    overlaps = ((i, j, len(a & b), len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2))
+    expected = {pair for pair in overlaps if pair[3] >= 0.5}
+    rows = materialize(spark.createDataFrame(entries, "set_id int, member int"))
+    found = set(map(tuple, similar_sets(rows, 0.5, shard_sets=4).collect()))
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 250
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8])
 def test_cosine_search_misses_no_pair(spark, threshold):
     vectors = random_vectors(150, 200, longest=12)

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import calendar_fields
-from reelmart.model import MOVIES, RATED_PAIR, RAW_RATINGS
+from reelmart.model import GENRE, MOVIES, RAW_RATINGS
 from reelmart.operators.cleaning import conform, drop_incomplete, first_per_key
 from reelmart.operators.constraints import broken_rules
 from reelmart.operators.joins import lookup
-from reelmart.operators.ranking import with_position
 from reelmart.operators.unnesting import identified_elements
 from reelmart.ratings import has_both_ids
+from reelmart.tables import Table
+
+MOVIE_TIE_BREAKERS = tuple(name for name in MOVIES.columns if name not in ("movie_id", "vote_count"))
 
 
 class Shaped(NamedTuple):
@@ -22,14 +24,18 @@ class Shaped(NamedTuple):
     rejected: DataFrame | None = None
 
 
+def within_rules(rows: DataFrame, table: Table) -> Shaped:
+    """Reject the rows that lack a required value or have an over-long one."""
+    judged = rows.withColumn("reason", broken_rules(table))
+    return Shaped(judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL"))
+
+
 def ratings(delivered: DataFrame) -> Shaped:
     """Every row with both ids, repeats and odd ratings included.
 
-    The staging table has no time column, so its ids carry the order: a later `rated_at`, then a
-    greater rating, gets a higher id. The last sort key only spreads identical rows over tasks.
+    Nothing is shuffled. The ids are provisional, and `rated_at` stays for the merge to go by.
     """
-    valid = delivered.where(has_both_ids()).withColumn("_copy", F.monotonically_increasing_id())
-    rows = with_position(valid, ["rated_at", "rating", *RATED_PAIR, "_copy"], "user_movie_id")
+    rows = delivered.where(has_both_ids()).withColumn("user_movie_id", F.monotonically_increasing_id())
     rejected = delivered.where(~has_both_ids()).withColumn("reason", broken_rules(RAW_RATINGS))
     return Shaped(rows, rejected)
 
@@ -38,17 +44,12 @@ def movie_candidates(delivered: DataFrame, *extra: Column | str) -> Shaped:
     """The ten dimension columns of every row in which they are all filled and none is too long."""
     renamed = delivered.withColumnsRenamed({"id": "movie_id", "adult": "is_adult"})
     complete = conform(drop_incomplete(renamed, list(MOVIES.columns)), MOVIES, *extra)
-    judged = complete.withColumn("reason", broken_rules(MOVIES.staging))
-    return Shaped(
-        judged.where(F.col("reason").isNull()).drop("reason"),
-        judged.where(F.col("reason").isNotNull()),
-    )
+    return within_rules(complete, MOVIES.staging)
 
 
 def movie_preference() -> list[Column]:
     """Which of a movie's rows wins: the most votes, then the smallest values, column by column."""
-    others = [name for name in MOVIES.columns if name not in ("movie_id", "vote_count")]
-    return [F.desc("vote_count"), *map(F.asc, others)]
+    return [F.desc("vote_count"), *map(F.asc, MOVIE_TIE_BREAKERS)]
 
 
 def movies(delivered: DataFrame) -> Shaped:
@@ -62,10 +63,17 @@ def genre_elements(delivered: DataFrame) -> DataFrame:
     return identified_elements(delivered, "genres", "genre", F.col("id").alias("movie_id"))
 
 
-def genres(delivered: DataFrame) -> Shaped:
-    """Every genre that is named anywhere, under the smallest of its names."""
-    named = genre_elements(delivered).where(F.col("genre_name").isNotNull())
-    return Shaped(named.groupBy("genre_id").agg(F.min("genre_name").alias("genre_name")))
+def genre_names(elements: DataFrame) -> DataFrame:
+    """Every genre that is named among `genre_elements`, under the smallest of its names."""
+    named = elements.where(F.col("genre_name").isNotNull())
+    return named.groupBy("genre_id").agg(F.min("genre_name").alias("genre_name"))
+
+
+def genres(delivered: DataFrame, *, strict: bool = False) -> Shaped:
+    """The `genre_names` of all rows. With `strict`, over-long names are rejected beforehand."""
+    elements = genre_elements(delivered)
+    rows, rejected = within_rules(elements, GENRE.staging) if strict else Shaped(elements)
+    return Shaped(genre_names(rows), rejected)
 
 
 def movie_genres(delivered: DataFrame) -> Shaped:

@@ -2,5 +2,6 @@
 
 Each job is a class that keeps all its state in one folder. `writer(stream)` gives the stream writer
 to start, with any trigger, and `read()` gives the current result. A new instance on the same folder
-resumes where the last one stopped.
+resumes where the last one stopped. A job that takes `options` passes them to its `sinks.LiveTable`;
+`name` among them is the name under which everyone else can read the result from the catalog.
 """

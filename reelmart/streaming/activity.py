@@ -6,7 +6,7 @@ only once, in the result table, to which each arrival's own totals are added.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,26 +15,38 @@ from reelmart.ratings import has_time, is_like, is_on_scale, rating_date, sound_
 from reelmart.scratch import output_folder
 from reelmart.sources.dataset import read_table
 from reelmart.streaming.ingest import LIVE_PERIOD, REPLAY_PERIOD, distinct_ratings
-from reelmart.streaming.runner import for_each_arrival, replay_in_halves
-from reelmart.streaming.sinks import LiveTable, add_up, hash_buckets
-
-
-def mean_rating(n_ratings: str = "n_ratings") -> Column:
-    """The mean of a table that keeps the sum of its ratings as `stars`; null if there are none."""
-    return F.try_divide("stars", n_ratings).alias("mean_rating")
+from reelmart.streaming.runner import for_each_arrival, replay_in_order
+from reelmart.streaming.sinks import LiveTable, add_up
+
+# The mean of a table that keeps the sum of its ratings as `stars`; null if there are none.
+MEAN_RATING = "try_divide(stars, n_ratings) AS mean_rating"
+
+# A span opens a sitting unless an earlier span reaches to within the gap of it.
+_JOIN_UP_SPANS = """
+    SELECT user_id, opened_at AS first_at, max(last_at) AS last_at,
+           sum(n_rows) AS n_rows, sum(n_ratings) AS n_ratings, sum(stars) AS stars
+    FROM (SELECT *, max(if(first_at - reached <= {gap}, NULL, first_at))
+                    OVER (PARTITION BY user_id ORDER BY first_at) AS opened_at
+          FROM (SELECT *, max(last_at) OVER (PARTITION BY user_id ORDER BY first_at
+                                             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+                FROM merging))
+    GROUP BY user_id, opened_at
+"""
 
 
 class DailyMovieRatings:
     """Ratings per movie and UTC day. A row that is sent twice counts once."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: timedelta = LIVE_PERIOD) -> None:
+    def __init__(self, spark: SparkSession, folder: str, period: timedelta = LIVE_PERIOD, **options) -> None:
         self._folder = folder
         self._table = LiveTable(
             spark,
             folder,
             "movie_id bigint, rating_date date, n_ratings bigint, stars double, n_likes bigint",
-            partition="trunc(rating_date, 'month')",
-            combine=add_up(["movie_id", "rating_date"]),
+            key=["movie_id", "rating_date"],
+            combine=add_up(["movie_id", "rating_date"], ["n_ratings", "stars", "n_likes"]),
+            shown=f"movie_id, rating_date, n_ratings, {MEAN_RATING}, n_likes",
+            **options,
         )
         self._counted = distinct_ratings(spark, f"{folder}/counted", period)
 
@@ -42,7 +54,7 @@ class DailyMovieRatings:
         return for_each_arrival(sound_ratings(ratings), self._folder, self._add)
 
     def read(self) -> DataFrame:
-        return self._table.read().select("movie_id", "rating_date", "n_ratings", mean_rating(), "n_likes")
+        return self._table.read()
 
     def _add(self, ratings: DataFrame, epoch: int) -> None:
         new = self._counted.add(ratings, epoch)
@@ -57,7 +69,7 @@ class DailyMovieRatings:
 class GenreTraffic:
     """Ratings per genre in sliding windows of `days` days, one starting at every UTC midnight."""
 
-    def __init__(self, spark: SparkSession, folder: str, links: DataFrame, days: int = 7) -> None:
+    def __init__(self, spark: SparkSession, folder: str, links: DataFrame, days: int = 7, **options) -> None:
         self._folder = folder
         self._links = links
         self._days = days
@@ -65,15 +77,17 @@ class GenreTraffic:
             spark,
             folder,
             "genre_id bigint, window_start date, n_ratings bigint, stars double",
-            partition="year(window_start)",
-            combine=add_up(["genre_id", "window_start"]),
+            key=["genre_id", "window_start"],
+            combine=add_up(["genre_id", "window_start"], ["n_ratings", "stars"]),
+            shown=f"genre_id, window_start, n_ratings, {MEAN_RATING}",
+            **options,
         )
 
     def writer(self, ratings: DataFrame) -> DataStreamWriter:
         return for_each_arrival(ratings.where(is_on_scale() & has_time()), self._folder, self._add)
 
     def read(self) -> DataFrame:
-        return self._table.read().select("genre_id", "window_start", "n_ratings", mean_rating())
+        return self._table.read()
 
     def _add(self, ratings: DataFrame, epoch: int) -> None:
         """Totals per day come first, so neither the join nor the windows multiply single ratings."""
@@ -96,15 +110,18 @@ class RatingSessions:
     the busiest user brings only one row per slot of time into the window that joins them up.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap: int = 1800, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, folder: str, gap: int = 1800, **options) -> None:
         self._folder = folder
         self._gap = gap
         self._table = LiveTable(
             spark,
             folder,
             "user_id bigint, first_at bigint, last_at bigint, n_rows bigint, n_ratings bigint, stars double",
-            partition=hash_buckets(["user_id"], buckets),
-            combine=self._join_up,
+            key=["user_id"],
+            combine=_JOIN_UP_SPANS.format(gap=int(gap)),
+            shown="user_id, timestamp_seconds(first_at) AS first_at, "
+            f"timestamp_seconds(last_at) AS last_at, n_rows, {MEAN_RATING}",
+            **options,
         )
 
     def writer(self, ratings: DataFrame) -> DataStreamWriter:
@@ -112,8 +129,7 @@ class RatingSessions:
         return for_each_arrival(timed, self._folder, self._add)
 
     def read(self) -> DataFrame:
-        times = (F.timestamp_seconds(name).alias(name) for name in ("first_at", "last_at"))
-        return self._table.read().select("user_id", *times, "n_rows", mean_rating())
+        return self._table.read()
 
     def _add(self, ratings: DataFrame, epoch: int) -> None:
         rating = F.when(is_on_scale(), F.col("rating"))
@@ -126,25 +142,11 @@ class RatingSessions:
         )
         self._table.update(slots.drop("slot"), epoch)
 
-    def _join_up(self, spans: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("user_id").orderBy("first_at")
-        reached = F.max("last_at").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
-        opens = reached.isNull() | (F.col("first_at") - reached > self._gap)
-        return (
-            spans.withColumn("opened_at", F.when(opens, F.col("first_at")))
-            .withColumn("first_at", F.max("opened_at").over(in_order))
-            .groupBy("user_id", "first_at")
-            .agg(
-                F.max("last_at").alias("last_at"),
-                *(F.sum(name).alias(name) for name in ("n_rows", "n_ratings", "stars")),
-            )
-        )
-
 
 def stream_daily_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily counts and means per movie from the ratings stream, corrected by late rows."""
     job = DailyMovieRatings(spark, output_folder(spark, "daily-movie-ratings"), REPLAY_PERIOD)
-    replay_in_halves(job.writer, read_table(spark, data_dir, "raw_ratings"))
+    replay_in_order(job.writer, read_table(spark, data_dir, "raw_ratings"))
     return job.read()
 
 
@@ -155,7 +157,7 @@ def stream_genre_sliding_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     links = read_table(spark, data_dir, "stored_movie_genre")
     job = GenreTraffic(spark, output_folder(spark, "genre-traffic"), links)
-    replay_in_halves(job.writer, read_table(spark, data_dir, "raw_ratings"))
+    replay_in_order(job.writer, read_table(spark, data_dir, "raw_ratings"))
     return job.read()
 
 
@@ -166,5 +168,5 @@ def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     scale.
     """
     job = RatingSessions(spark, output_folder(spark, "rating-sessions"))
-    replay_in_halves(job.writer, read_table(spark, data_dir, "raw_ratings"))
+    replay_in_order(job.writer, read_table(spark, data_dir, "raw_ratings"))
     return job.read()

@@ -11,10 +11,12 @@ from reelmart.functions.dates import SECONDS_PER_DAY
 from reelmart.model import RAW_RATINGS
 from reelmart.operators.joins import lookup
 from reelmart.ratings import has_both_ids, has_time, is_on_scale, rating_date
-from reelmart.scratch import output_folder
+from reelmart.scratch import cached, output_folder
 from reelmart.sources.dataset import read_table
+from reelmart.sources.filesystem import OwnFolder
 from reelmart.sources.journal import Journal
-from reelmart.streaming.activity import mean_rating
+from reelmart.sources.reports import report_frame
+from reelmart.streaming.activity import MEAN_RATING
 from reelmart.streaming.runner import for_each_arrival, replay_in_order
 from reelmart.streaming.sinks import AppendLog, LiveTable, add_up
 
@@ -26,7 +28,7 @@ class LateRatings:
     A watermark would apply the same rule, but lose those rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, allowed_days: int = 7) -> None:
+    def __init__(self, spark: SparkSession, folder: str, allowed_days: int = 7, **options) -> None:
         self._folder = folder
         self._allowed_seconds = allowed_days * SECONDS_PER_DAY
         self._newest_times = Journal(spark, f"{folder}/newest-times")
@@ -34,8 +36,10 @@ class LateRatings:
             spark,
             f"{folder}/totals",
             "rating_date date, n_on_time bigint, n_late bigint, n_ratings bigint, stars double",
-            partition="year(rating_date)",
-            combine=add_up(["rating_date"]),
+            key=["rating_date"],
+            combine=add_up(["rating_date"], ["n_on_time", "n_late", "n_ratings", "stars"]),
+            shown=f"rating_date, n_on_time, n_late, {MEAN_RATING}",
+            **options,
         )
         self.late_rows = AppendLog(spark, f"{folder}/late", RAW_RATINGS.schema)
 
@@ -43,7 +47,7 @@ class LateRatings:
         return for_each_arrival(ratings.where(has_time()), self._folder, self._add)
 
     def read(self) -> DataFrame:
-        return self._totals.read().select("rating_date", "n_on_time", "n_late", mean_rating())
+        return self._totals.read()
 
     def _add(self, ratings: DataFrame, epoch: int) -> None:
         is_late = self._is_late(ratings, epoch)
@@ -82,10 +86,11 @@ class RatingsAwaitingMovies:
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored_movies: DataFrame) -> None:
-        self._folder = folder
+        self._spark, self._folder = spark, folder
         self._stored = stored_movies.select("movie_id", F.lit(None).cast("int").alias("known_from"))
         self._announced = AppendLog(spark, f"{folder}/movies", "movie_id bigint, known_from int")
-        self._held = AppendLog(spark, f"{folder}/held", RAW_RATINGS.schema)
+        self._waiting_after = Journal(spark, f"{folder}/journal")
+        self._own_folders: list[OwnFolder] = []
         self.released = AppendLog(spark, f"{folder}/released", f"{RAW_RATINGS.schema}, known_from int")
 
     def writer(self, ratings: DataFrame, movies: DataFrame) -> DataStreamWriter:
@@ -96,7 +101,7 @@ class RatingsAwaitingMovies:
 
     def pending(self) -> DataFrame:
         """The ratings whose movie is still unknown."""
-        return lookup(self._held.read(), self._announced.read(), ["movie_id"], "left_anti")
+        return self._waiting(self._waiting_after.last_number("epoch_"))
 
     def read(self) -> DataFrame:
         """Per rated movie, how many ratings passed at once, had to wait, and are still waiting."""
@@ -108,18 +113,32 @@ class RatingsAwaitingMovies:
         )
         return released.union(pending).groupBy("movie_id").agg(*counts)
 
+    def _waiting(self, epoch: int | None) -> DataFrame:
+        note = self._waiting_after.get(f"epoch_{epoch}")
+        if note is None:
+            return report_frame(self._spark, [], RAW_RATINGS.schema)
+        return self._spark.read.schema(RAW_RATINGS.schema).parquet(note["folder"])
+
     def _add(self, arrival: DataFrame, epoch: int) -> None:
+        if self._waiting_after.get(f"epoch_{epoch}") is not None:
+            return
         ratings, announcements = arrival.where(has_both_ids()), arrival.where(~has_both_ids())
 
         known_before = self._stored.union(self._announced.read(last=epoch - 1))
         announced = announcements.groupBy("movie_id").agg(F.min("batch_no").alias("known_from"))
         self._announced.append(announced.join(known_before, "movie_id", "left_anti"), epoch)
-        newly_known = self._announced.read(first=epoch, last=epoch)
-        known = known_before.union(newly_known)
-
-        woken = lookup(self._held.read(last=epoch - 1), newly_known, ["movie_id"])
-        self.released.append(woken.unionByName(lookup(ratings, known, ["movie_id"])), epoch)
-        self._held.append(lookup(ratings, known, ["movie_id"], "left_anti"), epoch)
+        known = self._stored.union(self._announced.read(last=epoch)).withColumn("is_known", F.lit(True))
+
+        checked = lookup(self._waiting(epoch - 1).unionByName(ratings), known, ["movie_id"], "left")
+        is_known = F.col("is_known").isNotNull()
+        still_waiting = OwnFolder(self._spark, self._folder, "waiting")
+        with cached(checked):
+            self.released.append(checked.where(is_known).drop("is_known"), epoch)
+            checked.where(~is_known).select(*RAW_RATINGS.columns).write.parquet(still_waiting.location)
+        self._waiting_after.put(f"epoch_{epoch}", {"folder": still_waiting.location})
+        self._own_folders.append(still_waiting)
+        if len(self._own_folders) > 2:
+            self._own_folders.pop(0).remove()
 
 
 def stream_late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

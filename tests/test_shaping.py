@@ -18,12 +18,12 @@ def movies(spark):
     return lambda *rows: spark.createDataFrame(list(rows), RAW_MOVIES.schema)
 
 
-def test_staged_rating_ids_follow_time_then_rating(spark):
-    in_order = [(5.0, None), (None, 10), (2.0, 10), (NAN, 10), (1.0, 20)]
-    delivered = [(1, 1, *row, 1) for row in reversed(in_order)] + [(None, None, 3.0, 5, 1)]
+def test_every_rating_with_both_ids_is_staged_under_an_id_of_its_own(spark):
+    kept = [(5.0, None), (None, 10), (2.0, 10), (2.0, 10), (NAN, 10), (1.0, 20)]
+    delivered = [(1, 1, *row, 1) for row in kept] + [(None, None, 3.0, 5, 1)]
     rows, rejected = shaping.ratings(spark.createDataFrame(delivered, RAW_RATINGS.schema))
-    by_id = sorted(rows.collect(), key=lambda row: row.user_movie_id)
-    assert str([(row.rating, row.rated_at) for row in by_id]) == str(in_order)
+    assert_rows(rows.select("rating", "rated_at"), kept)
+    assert rows.select("user_movie_id").distinct().count() == len(kept)
     assert_rows(rejected.select("reason"), [("required user_id; required movie_id",)])
 
 

@@ -9,7 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.model import TABLES
+from reelmart.model import RATINGS, TABLES
 from reelmart.operators.profiling import preview
 from reelmart.operators.quality import QualityGateError, require_passed
 from reelmart.plans.backfill import LOAD_AUDIT, backfill
@@ -36,7 +36,7 @@ def dataset_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             module = import_module(f"reelmart.{package}.{found.name}")
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                if is_own and inspect.getfullargspec(function).args == ["spark", "data_dir"]:
+                if is_own and inspect.getfullargspec(inspect.unwrap(function)).args == ["spark", "data_dir"]:
                     jobs[name] = function
     return jobs
 
@@ -57,7 +57,8 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one delivery of three CSV files, and fail unless the quality gate passes."""
     options = LoadOptions(args.retries, args.retry_wait, args.stop_after)
-    report = load_files(_warehouse(spark, args), args.input, args.delivery, options, all_dates=args.all_dates)
+    choices = {"all_dates": args.all_dates, "strict_genres": args.strict_genres}
+    report = load_files(_warehouse(spark, args), args.input, args.delivery, options, **choices)
     _show(report_frame(spark, report.counts, COUNTS_SCHEMA))
     require_passed(report.gate)
 
@@ -81,6 +82,12 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     print("superseded versions:", ", ".join(warehouse.superseded_versions()) or "none")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the ratings as one version, so that those of all earlier loads are superseded."""
+    warehouse = _warehouse(spark, args)
+    warehouse.publish(warehouse.prepare(RATINGS, warehouse.read(RATINGS)))
+
+
 def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop every table of a namespace, with its data."""
     drop_all_tables(spark, args.namespace)
@@ -112,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("jobs", help="List the jobs that `run` knows.")
     sub = {}
-    for action in (_create, _load, _backfill, _gate, _status, _reset, _peek, _profile, _run):
+    for action in (_create, _load, _backfill, _gate, _status, _compact, _reset, _peek, _profile, _run):
         sub[action] = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         sub[action].set_defaults(action=action)
 
@@ -120,13 +127,14 @@ def _parser() -> argparse.ArgumentParser:
         for action in actions:
             sub[action].add_argument(name, **details)
 
-    on_warehouse = [_create, _load, _backfill, _gate, _status]
+    on_warehouse = [_create, _load, _backfill, _gate, _status, _compact]
     option(on_warehouse, "--warehouse", required=True, help="the folder or URI that holds the tables")
     option(on_warehouse, "--namespace", default="movies")
     option([_load, _profile], "--input", required=True, help="the folder or URI that holds the files")
     option([_load], "--delivery", help="the load's name; give it again to resume the load")
     option([_load], "--stop-after", choices=STEPS, help="end after this step, to inspect its result")
     option([_load], "--all-dates", action="store_true", help="take dates from incomplete records too")
+    option([_load], "--strict-genres", action="store_true", help="quarantine over-long genre names")
     option([_load, _backfill], "--retries", type=int, default=5)
     option([_load, _backfill], "--retry-wait", type=float, default=60, metavar="SECONDS")
     option([_reset], "namespace")

@@ -59,6 +59,7 @@ RATINGS = Table(
     {"user_movie_id": "bigint", "user_id": "bigint", "movie_id": "bigint", "rating": "double"},
     key=("user_movie_id",),
     required=RATED_PAIR,
+    incremental=True,
 )
 MOVIES = Table(
     "movies",

@@ -1,14 +1,16 @@
 """Merging a delivery into a keyed table.
 
-Each operator returns the whole merged table with a `merge_action` column that says whether a row
-was 'kept', 'updated' or 'inserted'. Nothing is deleted, and null keys never match.
+Each operator returns merged rows with a `merge_action` column that says whether a row was 'kept',
+'updated' or 'inserted'. Nothing is deleted, and null keys never match.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.cleaning import first_per_key
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import number_positions, number_rows
 from reelmart.scratch import materialize
@@ -39,31 +41,48 @@ def insert_missing(target: DataFrame, source: DataFrame, key: Sequence[str]) ->
     )
 
 
-def upsert_sequenced(target: DataFrame, source: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
-    """Upsert on a natural key, which may repeat on both sides, into a table with generated ids.
+class Changes(NamedTuple):
+    """What a delivery does to a table with generated ids.
 
-    Every stored row of a delivered key keeps its id and takes the values of the key's last source
-    row. All source rows of a new key are inserted, in their order, with ids above all stored ones.
+    Attributes:
+        updates: The new values of each stored key, materialized. `update_matched` applies them.
+        inserts: Whole new rows, with ids above all stored ones.
+    """
+
+    updates: DataFrame
+    inserts: DataFrame
+
+    def applied_to(self, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Stored rows, which may be just the part of the table that has the updated keys, after the merge."""
+        return update_matched(stored, self.updates, key).union(self.inserts)
+
+
+def sequenced_changes(
+    target: DataFrame, source: DataFrame, key: Sequence[str], id_column: str, latest: Sequence[str]
+) -> Changes:
+    """An upsert on a natural key, which may repeat on both sides.
+
+    Every stored row of a delivered key keeps its id and takes the values of the key's source row
+    that is greatest in the columns `latest`. All source rows of a new key are inserted.
 
     Args:
-        source: A stored result of `ranking.with_position`, which has the position in `id_column`.
+        source: Stored rows that got their `id_column` from `monotonically_increasing_id`.
     """
-    values = target.drop(id_column, *key).columns
-    last_rows = source.groupBy(*key).agg(*(F.max_by(name, id_column).alias(name) for name in values))
+    last_rows = first_per_key(source, key, [*map(F.desc, latest)]).select(*target.drop(id_column).columns)
     matches = _matches(target, last_rows, key)
     new = lookup(number_positions(source, id_column), matches, key, "left_anti")
-    return update_matched(target, matches, key).union(_inserted(target, new, id_column))
+    return Changes(matches, _inserted(target, new, id_column))
 
 
-def upsert_distinct(target: DataFrame, source: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
-    """Like `upsert_sequenced`, for a source with unique keys and without ids.
+def distinct_changes(target: DataFrame, source: DataFrame, key: Sequence[str], id_column: str) -> Changes:
+    """Like `sequenced_changes`, for a source with unique keys and without ids.
 
     New rows are numbered in key order without gaps, so that any rerun issues the same ids.
     """
     source = source.select(*target.drop(id_column).columns)
     matches = _matches(target, source, key)
     new = number_rows(source.join(matches, list(key), "left_anti"), key)
-    return update_matched(target, matches, key).union(_inserted(target, new, id_column))
+    return Changes(matches, _inserted(target, new, id_column))
 
 
 def update_matched(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.model import CPI, DATE, GENRE, MOVIE_GENRE, MOVIES, RATINGS, RAW_TABLES, TABLES
 from reelmart.plans import shaping
-from reelmart.plans.gate import check_warehouse
+from reelmart.plans.gate import check_warehouse, record_gate
 from reelmart.plans.loading import DeliveryLoad, Feeds, LoadOptions, LoadReport
 from reelmart.plans.workspace import new_warehouse
 from reelmart.sources.dataset import batch, batch_numbers, read_table
@@ -54,12 +54,15 @@ def backfill(warehouse: Warehouse, data_dir: str, options: LoadOptions = LoadOpt
     return LoadReport(counts, check_warehouse(warehouse))
 
 
-def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_backfill(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, must_pass: bool = False
+) -> DataFrame:
     """Build a new warehouse from all past deliveries, with an audit row per delivery and table.
 
     The audit says how many rows each delivery staged and inserted, and the table's size afterwards.
     An edition of the price index that repeats a date stages nothing.
+    The quality gate's outcomes go to the table `gate_report`, and with `must_pass` a failure is an error.
     """
-    warehouse = new_warehouse(spark)
-    backfill(warehouse, data_dir)
+    warehouse = new_warehouse(spark, output)
+    record_gate(warehouse, backfill(warehouse, data_dir).gate, must_pass)
     return warehouse.read(LOAD_AUDIT)

@@ -1,7 +1,6 @@
 """Loading each delivered file into its staging table."""
 
 import logging
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,6 @@ from reelmart.operators.unnesting import count_unparsable
 from reelmart.plans import shaping
 from reelmart.plans.shaping import Shaped
 from reelmart.plans.workspace import new_warehouse, restore_delivery
-from reelmart.scratch import cached
 from reelmart.sources.csv_files import read_typed
 from reelmart.sources.warehouse import Warehouse
 from reelmart.tables import Table
@@ -30,10 +28,11 @@ from reelmart.tables import Table
 log = logging.getLogger(__name__)
 
 
-def _counted_genres(delivered: DataFrame) -> Shaped:
+def counted_genres(delivered: DataFrame, *, strict: bool = False) -> Shaped:
+    """`shaping.genres`, after logging how many genre lists cannot be read."""
     unparsable = count_unparsable(delivered, {"genres": MOVIE_LISTS["genres"]})
     log.info("%d genre lists are unparsable", unparsable["genres"])
-    return shaping.genres(delivered)
+    return shaping.genres(delivered, strict=strict)
 
 
 def _complete_dates(delivered: DataFrame) -> Shaped:
@@ -45,7 +44,7 @@ FILE_FEEDS = {
     RATINGS: (RATINGS_FILE, shaping.ratings),
     MOVIES: (MOVIES_FILE, shaping.movies),
     MOVIE_GENRE: (MOVIES_FILE, shaping.movie_genres),
-    GENRE: (MOVIES_FILE, _counted_genres),
+    GENRE: (MOVIES_FILE, counted_genres),
     DATE: (MOVIES_FILE, _complete_dates),
     CPI: (CPI_FILE, shaping.price_index),
 }
@@ -61,10 +60,7 @@ def stage(warehouse: Warehouse, table: Table, shaped: Shaped, delivery: str) ->
 def stage_file(warehouse: Warehouse, table: Table, base_path: str, delivery: str) -> DataFrame:
     """Stage one table from the delivery under `base_path`, and return the staged rows."""
     layout, shape = FILE_FEEDS[table]
-    delivered = read_typed(warehouse.spark, base_path, layout)
-    # Ratings are read three times: for the quarantine, to plan the sort, and to sort.
-    with cached(delivered) if table is RATINGS else nullcontext():
-        stage(warehouse, table, shape(delivered), delivery)
+    stage(warehouse, table, shape(read_typed(warehouse.spark, base_path, layout)), delivery)
     return warehouse.read(table.staging)
 
 

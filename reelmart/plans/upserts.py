@@ -12,17 +12,18 @@ from reelmart.operators.merging import (
     ACTION,
     INSERTED,
     UPDATED,
+    Changes,
+    distinct_changes,
     insert_missing,
+    sequenced_changes,
     upsert,
-    upsert_distinct,
-    upsert_sequenced,
 )
 from reelmart.plans import shaping
 from reelmart.plans.shaping import Shaped
 from reelmart.plans.staging import stage
 from reelmart.plans.workspace import warehouse_from_snapshot
 from reelmart.ratings import has_both_ids, latest_per_pair
-from reelmart.scratch import materialize
+from reelmart.scratch import frees_scratch, materialize
 from reelmart.sources.dataset import batch, batch_numbers, read_for_parsing, read_table
 from reelmart.sources.reports import report_frame
 from reelmart.sources.warehouse import Version, Warehouse
@@ -31,18 +32,25 @@ from reelmart.tables import Table
 log = logging.getLogger(__name__)
 
 
-def merged(table: Table, stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """A table's contents after a merge, with each row's `merge_action`."""
-    if table is RATINGS:
-        return upsert_sequenced(stored, staged, RATED_PAIR, "user_movie_id")
-    if table is MOVIE_GENRE:
-        return insert_missing(stored, staged, table.key)
-    return upsert(stored, staged, table.key)
+def staged_rating_changes(warehouse: Warehouse) -> Changes:
+    """What the staged ratings do to the fact. A pair's latest rating counts, and then its highest."""
+    staged = warehouse.staged_rows(RATINGS, "rated_at bigint")
+    return sequenced_changes(warehouse.read(RATINGS), staged, RATED_PAIR, "user_movie_id", ["rated_at", "rating"])
+
+
+def prepare_rating_changes(warehouse: Warehouse, changes: Changes) -> Version:
+    """Write the new ratings and the files with an updated one. The rest of the fact is not copied."""
+    updated = changes.updates.select(*RATED_PAIR)
+    return warehouse.prepare_change(RATINGS, updated, lambda stored: changes.applied_to(stored, RATED_PAIR))
 
 
+@frees_scratch
 def prepare_merge(warehouse: Warehouse, table: Table) -> Version:
     """Write and check the merge of a table's staging twin into it, without publishing it yet."""
-    return warehouse.prepare(table, merged(table, warehouse.read(table), warehouse.read(table.staging)))
+    if table is RATINGS:
+        return prepare_rating_changes(warehouse, staged_rating_changes(warehouse))
+    merge = insert_missing if table is MOVIE_GENRE else upsert
+    return warehouse.prepare(table, merge(warehouse.read(table), warehouse.read(table.staging), table.key))
 
 
 def merge_delivery(warehouse: Warehouse, table: Table, shaped: Shaped, delivery: str) -> Version:
@@ -72,9 +80,9 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     Stored rows of a delivered pair keep their id and take the pair's latest rating. Every row of a
     new pair is inserted under a new id, repeats included, and has no `stored_id`.
     """
-    history = shaping.ratings(read_table(spark, data_dir, "raw_ratings"))
-    ratings = _upsert_history(spark, data_dir, RATINGS, history)
-    return with_stored_id(ratings, read_table(spark, data_dir, "stored_ratings"))
+    warehouse = warehouse_from_snapshot(spark, data_dir, [RATINGS])
+    merge_delivery(warehouse, RATINGS, shaping.ratings(read_table(spark, data_dir, "raw_ratings")), "history")
+    return with_stored_id(warehouse.read(RATINGS), read_table(spark, data_dir, "stored_ratings"))
 
 
 def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,18 +100,25 @@ def upsert_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The result has every link once, with a `merge_action` of 'inserted' or 'kept'.
     """
-    history = shaping.movie_genres(read_for_parsing(spark, data_dir, "raw_movies"))
-    return _upsert_history(spark, data_dir, MOVIE_GENRE, history).distinct()
+    warehouse = warehouse_from_snapshot(spark, data_dir, [MOVIE_GENRE])
+    warehouse.stage(MOVIE_GENRE, shaping.movie_genres(read_for_parsing(spark, data_dir, "raw_movies")).rows)
+    stored, staged = warehouse.read(MOVIE_GENRE).distinct(), warehouse.read(MOVIE_GENRE.staging)
+    version = warehouse.prepare(MOVIE_GENRE, insert_missing(stored, staged, MOVIE_GENRE.key))
+    warehouse.publish(version)
+    warehouse.drop_staging(MOVIE_GENRE)
+    return version.rows
 
 
+@frees_scratch
 def upsert_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge delivered genres into the genre dimension: rename known ones and add the rest.
 
-    A genre takes the smallest of its delivered names. The result is the whole merged table with
-    each row's `merge_action`.
+    Names over the table's limit go to quarantine, and a genre takes the smallest of its others. The
+    result is the whole merged table with each row's `merge_action`.
     """
-    history = shaping.genres(read_for_parsing(spark, data_dir, "raw_movies"))
-    return _upsert_history(spark, data_dir, GENRE, history)
+    elements = materialize(shaping.genre_elements(read_for_parsing(spark, data_dir, "raw_movies")))
+    storable, rejected = shaping.within_rules(elements, GENRE.staging)
+    return _upsert_history(spark, data_dir, GENRE, Shaped(shaping.genre_names(storable), rejected))
 
 
 def upsert_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +158,7 @@ def upsert_cpi(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(CPI).join(sources, "date_cd", "left")
 
 
+@frees_scratch
 def upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge only each user's latest rating of a movie, with ids that every rerun reproduces.
 
@@ -150,8 +166,8 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = warehouse_from_snapshot(spark, data_dir, [RATINGS])
     latest = materialize(latest_per_pair(read_table(spark, data_dir, "raw_ratings").where(has_both_ids())))
-    ratings = upsert_distinct(warehouse.read(RATINGS), latest, RATED_PAIR, "user_movie_id")
-    warehouse.publish(warehouse.prepare(RATINGS, ratings))
+    changes = distinct_changes(warehouse.read(RATINGS), latest, RATED_PAIR, "user_movie_id")
+    warehouse.publish(prepare_rating_changes(warehouse, changes))
     return warehouse.read(RATINGS)
 
 
@@ -198,12 +214,11 @@ def all_or_nothing_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame
 def genres_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each movie's genres, by name, as they will be once the deliveries are merged.
 
-    Nothing is written. A delivered name wins over the stored one, and a link whose genre has
+    No table is changed. A delivered name wins over the stored one, and a link whose genre has
     neither stays, with a null name.
     """
-    delivered = read_for_parsing(spark, data_dir, "raw_movies")
-    stored_links = read_table(spark, data_dir, "stored_movie_genre")
-    stored_genres = read_table(spark, data_dir, "stored_genre")
-    links = stored_links.union(shaping.movie_genres(delivered).rows).distinct()
-    genres = merged(GENRE, stored_genres, shaping.genres(delivered).rows)
+    elements = materialize(shaping.genre_elements(read_for_parsing(spark, data_dir, "raw_movies")))
+    delivered_links = elements.select(*MOVIE_GENRE.key).dropna()
+    links = read_table(spark, data_dir, "stored_movie_genre").union(delivered_links).distinct()
+    genres = upsert(read_table(spark, data_dir, "stored_genre"), shaping.genre_names(elements), GENRE.key)
     return lookup(links, genres, ["genre_id"], "left").select("movie_id", "genre_id", "genre_name")

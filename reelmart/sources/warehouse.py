@@ -4,14 +4,19 @@ Parquet cannot be updated in place. New contents are written as a version, a tab
 `<table>__<stamp>`, and checked as written. Publishing then points the final table at the version's
 folder. That is one catalog call which moves no data, so readers see the old rows or the new ones,
 never a mix, and queries under way keep their files. One writer at a time is assumed.
+
+An incremental table is a view of several versions. A merge writes only the new rows and the files
+that hold a changed one, and the one catalog call redefines the view to read the new version in
+place of those files. All other files stay where they are.
 """
 
 import json
 import logging
+import operator
 import re
 from collections import defaultdict
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
 from urllib.parse import unquote
@@ -22,6 +27,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.cleaning import conform
 from reelmart.operators.constraints import ConstraintViolation, count_violations, require_valid
+from reelmart.operators.joins import lookup
 from reelmart.operators.profiling import describe_columns
 from reelmart.sources.filesystem import SharedPath
 from reelmart.sources.journal import Journal
@@ -33,15 +39,25 @@ log = logging.getLogger(__name__)
 _VERSION_NAME = re.compile(r"\w+__\d{14}_[0-9a-f]{8}")
 _CREATED, _STAGED = "reelmart.created", "reelmart.staged"
 
+# The versions that an incremental table shows, oldest first, each with its files that are replaced.
+Parts = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Version:
-    """Checked contents of a table, ready to publish. `rows` keeps any audit columns."""
+    """Checked contents of a table, ready to publish.
+
+    Attributes:
+        rows: What was written, with any audit columns.
+        row_count: The size of the table once this is live.
+        kept: What remains of earlier versions, if the table is incremental.
+    """
 
     table: Table
     name: str
     rows: DataFrame
     row_count: int
+    kept: Parts
 
 
 class Warehouse:
@@ -51,7 +67,8 @@ class Warehouse:
         self.spark = spark
         self.location = SharedPath(spark, location).absolute()
         self.namespace = namespace
-        self._published: dict[str, list[str]] = defaultdict(list)
+        self._published: dict[str, list[Version]] = defaultdict(list)
+        self._version_notes = Journal(spark, f"{self.location}/_versions")
 
     def create_namespace(self) -> None:
         """Create the namespace if it is missing.
@@ -95,10 +112,13 @@ class Warehouse:
         location = ""
         if starting_from:
             location = f"LOCATION {_literal(SharedPath(self.spark, starting_from).existing())}"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._sql_name(table.name)} ({table.schema}) "
-            f"USING parquet {location} TBLPROPERTIES ({properties})"
-        )
+        name, definition = self._sql_name(table.name), f"({table.schema}) USING parquet {location}"
+        if not table.incremental:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} TBLPROPERTIES ({properties})")
+        elif not self.spark.catalog.tableExists(name):
+            first = f"{table.name}__{_new_stamp()}"
+            self.spark.sql(f"CREATE TABLE {self._sql_name(first)} {definition}")
+            self.spark.sql(f"CREATE VIEW {name} TBLPROPERTIES ({properties}) AS {self._view(table, {first: []})}")
 
     def table_names(self) -> list[str]:
         """The namespace's tables, without the versions that hold their data."""
@@ -129,13 +149,23 @@ class Warehouse:
         return Journal(self.spark, f"{self.location}/_journal/{delivery}")
 
     def stage(self, table: Table, rows: DataFrame) -> str:
-        """Replace the contents of the table's staging twin, and return this attempt's stamp."""
+        """Replace the table's staging twin, and return this attempt's stamp.
+
+        The twin has the table's columns. Its files keep any others too, for `staged_rows` to read.
+        """
         name, stamp = self._sql_name(table.staging.name), _new_stamp()
+        self.drop_staging(table)
         self.create_table(table.staging)
         self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_STAGED}' = '{stamp}')")
-        conform(rows, table).write.insertInto(name, overwrite=True)
+        _with_other_columns(rows, table).write.mode("append").parquet(self._live_location(table.staging.name))
+        self.spark.catalog.refreshTable(name)
         return stamp
 
+    def staged_rows(self, table: Table, other_columns: str) -> DataFrame:
+        """The staging twin's rows, with further columns that they were staged with."""
+        location = self._live_location(table.staging.name)
+        return self.spark.read.schema(f"{table.schema}, {other_columns}").parquet(location)
+
     def staging_stamp(self, table: Table) -> str | None:
         """The stamp of the last attempt that began to fill the staging twin, if any."""
         return self._property(table.staging, _STAGED)
@@ -169,59 +199,117 @@ class Warehouse:
         """Write new contents for a table, unseen by its readers, and check them as written.
 
         Raises `ConstraintViolation` if they repeat a key or lack a required value more often than
-        the live table does. Damage that is already there is logged, and does not block every load.
+        the live table does. Damage that is already there does not block every load, and neither
+        does over-long text, which only a database would refuse. Both are counted and logged.
         """
-        name = f"{table.name}__{_new_stamp()}"
-        audit_columns = [column for column in rows.columns if column not in table.columns]
-        conform(rows, table, *audit_columns).write.saveAsTable(self._sql_name(name), "parquet")
-        written = self.spark.table(self._sql_name(name))
-        try:
-            return Version(table, name, written, self._audit(table, written))
-        except Exception:
-            self._drop(name)
-            raise
+        return self._prepare(table, rows, kept={})
+
+    def prepare_change(self, table: Table, keys: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Version:
+        """Like `prepare`, for an incremental table, rewriting only the files that hold any of `keys`.
+
+        Args:
+            merge: Given those files' rows, returns what replaces them. It must keep their keys, and
+                give new rows keys that the whole table lacks.
+        """
+        parts = self._parts(self.live_version(table.name))
+        located = self.spark.sql(self._view(table, parts, "'{version}' AS _version", "_metadata.file_name AS _file"))
+        touched = defaultdict(list)
+        holders = lookup(located, keys, keys.columns, "left_semi").select("_version", "_file").distinct()
+        for version, file in holders.collect():
+            touched[version].append(file)
+
+        in_files = (F.col("_file").isin(files) & (F.col("_version") == name) for name, files in touched.items())
+        rewritten = located.where(reduce(operator.or_, in_files, F.lit(False))).select(*table.columns)
+        kept = {}
+        for name, replaced in parts.items():
+            if len(replaced + touched[name]) < len(self.spark.table(self._sql_name(name)).inputFiles()):
+                kept[name] = replaced + touched[name]
+        return self._prepare(table, merge(rewritten), kept)
 
     def publish(self, *versions: Version) -> None:
         """Make the versions live. If one cannot be, those before it are switched back."""
-        previous = [self._live_location(version.table.name) for version in versions[:-1]]
+        previous = [self._live_definition(version.table) for version in versions[:-1]]
         for done, version in enumerate(versions):
             try:
-                self._point(version.table, f"{self.location}/{version.name}")
+                self._point(version.table, self._definition(version))
             except Exception:
-                for switched, location in zip(versions[:done], previous):
-                    self._point(switched.table, location)
+                for switched, definition in zip(versions[:done], previous):
+                    self._point(switched.table, definition)
                 raise
         for version in versions:
             log.info("published %s with %d rows", version.name, version.row_count)
             self._retire_own_versions(version)
 
     def live_version(self, table_name: str) -> str:
-        """The name of the folder, and so of the version, that the table shows."""
-        return self._live_location(table_name).rpartition("/")[2]
+        """The name of the newest version that the table shows."""
+        described = self._described(table_name)
+        if "view_text" in described:
+            return _VERSION_NAME.findall(described["view_text"])[-1]
+        return described["location"].rpartition("/")[2]
 
     def superseded_versions(self) -> list[str]:
         """Versions that no table shows any more. Drop them once no query is reading them."""
-        live = {self.live_version(name) for name in self.table_names()}
+        live = {version for name in self.table_names() for version in self._shown_versions(name)}
         names = list_tables(self.spark, self.namespace)
         return [name for name in names if _VERSION_NAME.fullmatch(name) and name not in live]
 
+    def _prepare(self, table: Table, rows: DataFrame, kept: Parts) -> Version:
+        name = f"{table.name}__{_new_stamp()}"
+        _with_other_columns(rows, table).write.saveAsTable(self._sql_name(name), "parquet")
+        written = self.spark.table(self._sql_name(name))
+        try:
+            row_count = self._audit(table, written)
+        except Exception:
+            self._drop(name)
+            raise
+        if kept:
+            self._version_notes.put(name, kept)
+            row_count += self.spark.sql(self._view(table, kept)).count()
+        return Version(table, name, written, row_count, kept)
+
     def _audit(self, table: Table, written: DataFrame) -> int:
-        rules = replace(table, max_length={})
         try:
-            return require_valid(written, rules)
+            return require_valid(written, table)
         except ConstraintViolation as violation:
-            inherited = count_violations(self.read(table), rules)
-            if any(n > inherited.get(rule, 0) for rule, n in violation.violations.items()):
+            inherited = count_violations(self.read(table), table)
+            if any(rule[0] != "length" and n > inherited.get(rule, 0) for rule, n in violation.violations.items()):
                 raise
             log.warning("the stored %s", violation)
             return written.count()
 
     def _retire_own_versions(self, version: Version) -> None:
-        """Of the versions that this object published, keep the live one and the one before it."""
+        """Of the versions that this object published, keep what is shown now and was shown before."""
         history = self._published[version.table.name]
-        history.append(version.name)
-        if len(history) > 2:
-            self._drop(history.pop(0))
+        history.append(version)
+        shown = {name for recent in history[-2:] for name in (recent.name, *recent.kept)}
+        for old in [old for old in history if old.name not in shown]:
+            self._drop(old.name)
+        history[:] = [old for old in history if old.name in shown]
+
+    def _parts(self, version: str) -> Parts:
+        return {**(self._version_notes.get(version) or {}), version: []}
+
+    def _view(self, table: Table, parts: Parts, *more_columns: str) -> str:
+        """The query that shows the parts. Spark skips the replaced files without opening them."""
+        queries = []
+        for version, replaced in parts.items():
+            columns = [*map(_quoted, table.columns), *(column.format(version=version) for column in more_columns)]
+            query = f"SELECT {', '.join(columns)} FROM {self._sql_name(version)}"
+            unless = f" WHERE _metadata.file_name NOT IN ({', '.join(map(_literal, replaced))})"
+            queries.append(query + unless if replaced else query)
+        return " UNION ALL ".join(queries)
+
+    def _definition(self, version: Version) -> str:
+        if version.table.incremental:
+            return self._view(version.table, {**version.kept, version.name: []})
+        return f"{self.location}/{version.name}"
+
+    def _live_definition(self, table: Table) -> str:
+        return self._described(table.name)["view_text" if table.incremental else "location"]
+
+    def _shown_versions(self, name: str) -> list[str]:
+        described = self._described(name)
+        return _VERSION_NAME.findall(described.get("view_text") or described["location"])
 
     def _property(self, table: Table, key: str) -> str | None:
         name = self._sql_name(table.name)
@@ -229,12 +317,17 @@ class Warehouse:
             return None
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(key)
 
+    def _described(self, name: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name(name)} AS JSON").first()[0])
+
     def _live_location(self, name: str) -> str:
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name(name)} AS JSON")
-        return json.loads(described.first()[0]).get("location", "")
+        return self._described(name)["location"]
 
-    def _point(self, table: Table, location: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._sql_name(table.name)} SET LOCATION {_literal(location)}")
+    def _point(self, table: Table, definition: str) -> None:
+        if table.incremental:
+            self.spark.sql(f"ALTER VIEW {self._sql_name(table.name)} AS {definition}")
+        else:
+            self.spark.sql(f"ALTER TABLE {self._sql_name(table.name)} SET LOCATION {_literal(definition)}")
 
     def _drop(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name(name)}")
@@ -265,6 +358,10 @@ def drop_all_tables(spark: SparkSession, namespace: str) -> list[str]:
     return names
 
 
+def _with_other_columns(rows: DataFrame, table: Table) -> DataFrame:
+    return conform(rows, table, *(column for column in rows.columns if column not in table.columns))
+
+
 def _new_stamp() -> str:
     return f"{datetime.now(UTC):%Y%m%d%H%M%S}_{uuid4().hex[:8]}"
 

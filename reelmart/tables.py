@@ -20,6 +20,7 @@ class Table:
         required: Further columns that are never null.
         max_length: The most characters that a text column may hold.
         required_in_staging: Columns that new rows must have, though stored rows may lack them.
+        incremental: Whether the table is too large to be rewritten whole by every merge.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Table:
     required: tuple[str, ...] = ()
     max_length: Mapping[str, int] = field(default_factory=dict)
     required_in_staging: tuple[str, ...] = ()
+    incremental: bool = False
 
     @property
     def schema(self) -> str:
@@ -40,9 +42,8 @@ class Table:
     @property
     def staging(self) -> "Table":
         """The twin that holds a delivery until it is merged."""
-        return replace(
-            self, name=f"stage_{self.name}", required=self.required + self.required_in_staging
-        )
+        required = self.required + self.required_in_staging
+        return replace(self, name=f"stage_{self.name}", required=required, incremental=False)
 
 
 @dataclass(frozen=True, eq=False)

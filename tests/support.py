@@ -85,6 +85,15 @@ def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     assert_rows(found, expected)
 
 
+def assert_merged_ratings(result: pa.Table, sql: str, data_dir: str) -> None:
+    """Stored rows keep their ids, new rows have distinct ones above those, and the rest matches."""
+    assert_matches_sql(result.drop_columns("user_movie_id"), sql, data_dir)
+    ids = list(zip(result["user_movie_id"].to_pylist(), result["stored_id"].to_pylist()))
+    last_stored = max((stored for _, stored in ids if stored is not None), default=0)
+    assert len({given for given, _ in ids}) == len(ids)
+    assert all(given > last_stored if stored is None else given == stored for given, stored in ids)
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan that adaptive execution settled on."""
     result.collect()

@@ -5,21 +5,24 @@ from datetime import date
 import pytest
 
 from reelmart.model import CPI, DATE, GENRE, MOVIE_GENRE, MOVIES, RATINGS, RATINGS_FILE, TABLES
-from reelmart.plans.backfill import LOAD_AUDIT, backfill
+from reelmart.operators.quality import QualityGateError
+from reelmart.plans import shaping
+from reelmart.plans.backfill import LOAD_AUDIT, backfill, warehouse_backfill
 from reelmart.plans.loading import LoadOptions, LoadStopped, load_files
 from reelmart.plans.maintenance import repair_ratings
-from reelmart.plans.upserts import offer_ratings
+from reelmart.plans.upserts import merge_delivery, offer_ratings, prepare_merge
 from reelmart.sources.warehouse import Warehouse, drop_all_tables
 from reelmart.tables import ddl
+from tests.awkward import movie
 from tests.delivery import write_delivery
 from tests.support import NAN, assert_rows, write_dataset
 
 NO_RETRIES = LoadOptions(retries=0)
 JANUARY = date(2020, 1, 1)
 
-# A new pair that is rated twice: merging it a second time would overwrite the first rating.
+# A new pair that is rated twice: merging it a second time would overwrite the earlier rating.
 LOADED = {
-    RATINGS: [(1, 1, 1, 2.0), (2, 1, 1, 4.0)],
+    RATINGS: [(1, 1, 1, 4.0), (2, 1, 1, 2.0)],
     MOVIES: [(1, "False", 100, "en", "text", 1.5, JANUARY, 300, 5, 5.5)],
     MOVIE_GENRE: [(1, 16)],
     GENRE: [(16, "Animation")],
@@ -140,3 +143,53 @@ def test_a_repair_keeps_what_it_removes_and_is_final(spark, warehouse):
         repair_ratings(warehouse)
         assert_rows(warehouse.read(RATINGS), [(1, 1, 1, 9.0), (4, 2, 1, None)])
         assert warehouse.quarantined(RATINGS).count() == 2
+
+
+def shaped_ratings(spark, *rows):
+    return shaping.ratings(spark.createDataFrame(list(rows), ddl(RATINGS_FILE.columns)).coalesce(1))
+
+
+def test_a_small_delivery_rewrites_only_the_file_that_it_touches(spark, warehouse):
+    warehouse.create_table(RATINGS)
+    stored = spark.range(0, 4_000, 1, 4).selectExpr("id user_movie_id", "id user_id", "1L movie_id", "1D rating")
+    warehouse.publish(warehouse.prepare(RATINGS, stored))
+    files_before = set(warehouse.read(RATINGS).inputFiles())
+
+    warehouse.stage(RATINGS, shaped_ratings(spark, (7, 1, 5.0, 9), (7, 1, 3.0, 8), (7, 2, 4.0, 9)).rows)
+    version = prepare_merge(warehouse, RATINGS)
+    assert (version.rows.count(), version.row_count) == (1_001, 4_001)
+    assert_rows(warehouse.read(RATINGS), stored.collect())
+    warehouse.publish(version)
+    assert files_before < set(warehouse.read(RATINGS).inputFiles())
+
+    later_run = Warehouse(spark, warehouse.location, warehouse.namespace)
+    assert merge_delivery(later_run, RATINGS, shaped_ratings(spark, (8, 2, 2.0, 9)), "new").rows.count() == 1
+    for rating in (2.5, 3.5, 4.5):
+        merge_delivery(later_run, RATINGS, shaped_ratings(spark, (3_999, 1, rating, 9)), "changed")
+    changed = [(7, 7, 1, 5.0), (3_999, 3_999, 1, 4.5), (4_002, 7, 2, 4.0), (4_003, 8, 2, 2.0)]
+    assert_rows(later_run.read(RATINGS), stored.where("user_id NOT IN (7, 3999)").collect() + changed)
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_an_over_long_genre_name_is_reported_or_quarantined(warehouse, tmp_path, caplog, strict):
+    long_name = movie(genres=f"[{{'id': 1, 'name': '{'x' * 700}'}}, {{'id': 2, 'name': 'Short'}}]")
+    load_files(warehouse, write_delivery(tmp_path / "long", movies=[long_name]), strict_genres=strict)
+    assert warehouse.read(GENRE).count() == (1 if strict else 2)
+    if strict:
+        assert_rows(warehouse.quarantined(GENRE).select("reason"), [("length genre_name",)])
+    else:
+        assert "length genre_name: 1" in caplog.text
+
+
+def test_a_failed_gate_is_written_down_and_can_fail_the_job(spark, empty_dir, tmp_path):
+    with pytest.raises(QualityGateError, match="has_rows on ratings"):
+        warehouse_backfill(spark, empty_dir, output=str(tmp_path), must_pass=True)
+    assert spark.read.parquet(f"{tmp_path}/gate_report__*").where("NOT passed").count() == len(TABLES)
+
+
+def test_a_load_runs_on_a_file_system_that_only_hadoop_can_reach(spark, delivery, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
+    warehouse = Warehouse(spark, "viewfs://lake/data/warehouse", "movies_in_a_lake")
+    assert load_files(warehouse, "viewfs://lake/data/delivery", options=NO_RETRIES).gate_passed
+    assert_loaded(warehouse)
+    assert all(path.startswith("viewfs://lake/") for path in warehouse.read(RATINGS).inputFiles())

@@ -3,7 +3,7 @@
 import random
 
 from reelmart.model import RATED_PAIR, RATINGS
-from reelmart.operators.merging import ACTION, insert_missing, upsert, upsert_distinct, upsert_sequenced
+from reelmart.operators.merging import ACTION, distinct_changes, insert_missing, sequenced_changes, upsert
 from reelmart.operators.ranking import with_position
 from reelmart.scratch import materialize
 from tests.support import assert_rows
@@ -41,7 +41,7 @@ def test_the_last_row_updates_and_all_rows_of_a_new_key_are_inserted(spark, many
     rows = [(2, 1, 2.0, 1), (2, 1, 2.5, 2), (1, 1, 4.5, 3), (1, 1, None, 4)]
     source = materialize(with_position(spark.createDataFrame(rows, f"{DELIVERED}, at int"), ["at"], ID))
     assert_rows(
-        upsert_sequenced(target, source, RATED_PAIR, ID),
+        sequenced_changes(target, source, RATED_PAIR, ID, ["at"]).applied_to(target, RATED_PAIR),
         [
             (3, 1, 1, None, "updated"),
             (7, 1, 1, None, "updated"),
@@ -61,6 +61,6 @@ def test_ids_in_key_order_depend_on_neither_partitioning_nor_reruns(spark, many_
     table = spark.createDataFrame([(10 * i, *pair, 1.0) for i, pair in enumerate(stored)], RATINGS.schema)
     source = spark.createDataFrame([(*pair, 2.0) for pair in delivered], DELIVERED)
     for partitions in (7, 1):
-        merged = upsert_distinct(table, source.repartition(partitions), RATED_PAIR, ID)
-        table = materialize(merged.drop(ACTION))
+        changes = distinct_changes(table, source.repartition(partitions), RATED_PAIR, ID)
+        table = materialize(changes.applied_to(table, RATED_PAIR).drop(ACTION))
         assert_rows(table, expected)

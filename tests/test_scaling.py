@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.analytics.trends import weekly_trending_movies
+from reelmart.models.rating_prediction import predict_ratings
 from reelmart.operators.cleaning import drop_incomplete, first_per_key
 from reelmart.operators.graphs import EdgesByEnd
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import number_rows
 from reelmart.plans import shaping
-from reelmart.scratch import discard, materialize, shared_folder, write_and_read
+from reelmart.scratch import discard, frees_scratch, materialize, shared_folder, write_and_read
 from reelmart.sources.dataset import read_table
 from tests.support import assert_rows, final_plan
 
@@ -62,10 +63,8 @@ def test_running_totals_spread_a_hot_group_over_tasks(skewed, as_if_large):
     assert largest_task_share(totals) < 0.5
 
 
-def test_staging_spreads_copies_of_one_rating_over_tasks(spark, as_if_large):
-    copies = spark.range(0, N_ROWS, 1, 4).selectExpr("1L user_id", "1L movie_id", "4D rating", "9L rated_at")
-    staged = materialize(shaping.ratings(materialize(copies)).rows)
-    assert len(staged.inputFiles()) == 8
+def test_staging_ratings_shuffles_nothing(spark, sample_dir):
+    assert "Exchange" not in final_plan(shaping.ratings(read_table(spark, sample_dir, "raw_ratings")).rows)
 
 
 def test_iterations_shuffle_values_but_not_edges(skewed, as_if_large):
@@ -96,6 +95,22 @@ def test_scratch_lies_in_the_shared_folder_and_only_scratch_is_discarded(spark,
     assert kept.count() == 3
 
 
+def test_a_finished_job_keeps_only_the_scratch_that_its_result_reads(spark, awkward_dir, tmp_path, settings):
+    with settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings({"spark.checkpoint.dir": str(tmp_path)}):
+            result = predict_ratings(spark, awkward_dir)
+    read = {Path(path.removeprefix("file://")).parent for path in result.inputFiles()}
+    assert result.count() and set(tmp_path.glob("reelmart/scratch-*")) == read
+
+
+def test_scratch_that_only_a_subquery_reads_is_kept(spark):
+    @frees_scratch
+    def job():
+        return spark.range(1).select(materialize(spark.range(3)).agg(F.count("*")).scalar())
+
+    assert_rows(job(), [(3,)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,14 +1,16 @@
 """Relational databases over JDBC."""
 
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.text import exceeds_length
 from reelmart.functions.values import FLOATING_TYPES, is_finite
 from reelmart.operators.cleaning import conform
 from reelmart.scratch import output_folder
@@ -16,11 +18,13 @@ from reelmart.session import is_local
 from reelmart.tables import Table
 
 URL_SETTING = "spark.reelmart.database.url"
+SCHEMA_SETTING = "spark.reelmart.database.schema"
 USER_VARIABLE = "REELMART_DATABASE_USER"
 PASSWORD_VARIABLE = "REELMART_DATABASE_PASSWORD"
 
 _COLUMN_TYPES = {"double": "DOUBLE PRECISION", "float": "REAL", "int": "INTEGER"}
-_LONGEST_TEXT = 4000
+# The width of a text column that declares no limit. Longer text is refused, never cut.
+_DEFAULT_WIDTH = 4000
 _UPLOAD_ATTEMPTS = 3
 
 # Which deliveries each table holds. An entry is committed together with its rows.
@@ -34,7 +38,7 @@ _LEDGER = Table(
 
 @dataclass(frozen=True)
 class Database:
-    """A database that speaks standard SQL and can create tables in its default schema.
+    """A database that speaks standard SQL.
 
     Spark commits each task's rows separately, so a failed write leaves some rows behind and a task
     that is run twice doubles its own. Rows therefore go to a scratch table first, and move to
@@ -43,6 +47,7 @@ class Database:
     Attributes:
         properties: Connection properties such as `user` and `password`. Like the URL, they are
             left out when the object is printed.
+        schema: Where the tables are, created if it is missing. By default, the login's own schema.
         connections: The most tasks that talk to the database at once.
         batch_size: Rows sent or fetched per call.
     """
@@ -50,6 +55,7 @@ class Database:
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    schema: str | None = None
     connections: int = 8
     batch_size: int = 10_000
 
@@ -59,72 +65,147 @@ class Database:
         The deliveries of a dropped table of the same name are forgotten, so they can be sent again.
         """
         with self._transaction() as connection:
-            if _exists(connection, table.name):
+            if self.schema and (self.schema,) not in _listing(connection.getMetaData().getSchemas(), "TABLE_SCHEM"):
+                _execute(connection, f"CREATE SCHEMA {quoted(self.schema)}")
+            existing = self._table_names(connection)
+            if table.name in existing:
                 return
-            _execute(connection, _create_statement(table))
-            if _exists(connection, _LEDGER.name):
-                forget = f'DELETE FROM {_quoted(_LEDGER.name)} WHERE "table_name" = ?'
+            _execute(connection, f"CREATE TABLE {self.sql_name(table.name)} ({_definition(table)})")
+            if _LEDGER.name in existing:
+                forget = f'DELETE FROM {self.sql_name(_LEDGER.name)} WHERE "table_name" = ?'
                 _execute(connection, forget, table.name)
 
+    def create_index(self, table: Table, columns: Sequence[str]) -> None:
+        """Index the columns, unless that has been done."""
+        name = "_".join([table.name, *columns])
+        with self._transaction() as connection:
+            schema = self.schema or connection.getSchema()
+            indexes = connection.getMetaData().getIndexInfo(None, schema, table.name, False, True)
+            if (name,) not in _listing(indexes, "INDEX_NAME"):
+                on = f"{self.sql_name(table.name)} ({listed(columns)})"
+                _execute(connection, f"CREATE INDEX {quoted(name)} ON {on}")
+
+    def drop_table(self, name: str) -> None:
+        if name in self.table_names():
+            self.execute(f"DROP TABLE {self.sql_name(name)}")
+
+    def table_names(self) -> list[str]:
+        with self._transaction() as connection:
+            return self._table_names(connection)
+
+    def sql_name(self, table_name: str) -> str:
+        return ".".join(quoted(name) for name in (self.schema, table_name) if name)
+
+    def execute(self, *statements: str) -> None:
+        """Run the statements in one transaction."""
+        with self._transaction() as connection:
+            for statement in statements:
+                _execute(connection, statement)
+
+    def number(self, query: str, *values: str) -> int:
+        """The one integer that a query gives, or 0 if that is null."""
+        with self._transaction() as connection, _statement(connection, query, values) as statement:
+            result = statement.executeQuery()
+            result.next()
+            return result.getLong(1)
+
+    def count(self, table_name: str) -> int:
+        return self.number(f"SELECT COUNT(*) FROM {self.sql_name(table_name)}")
+
+    def insert(self, table: Table, rows: DataFrame) -> None:
+        """Add the rows, all or none."""
+        with self._uploaded(table, rows) as scratch:
+            self.execute(self._copy_statement(scratch, table))
+
     def append(self, table: Table, rows: DataFrame, delivery: str) -> bool:
         """Add a delivery's rows, all or none. Returns False if the table already has them."""
         self.create_table(_LEDGER)
-        entry = (table.name, delivery)
-        ledger = _quoted(_LEDGER.name)
-        with self._transaction() as connection:
-            find = f'SELECT COUNT(*) FROM {ledger} WHERE "table_name" = ? AND "delivery" = ?'
-            if _count(connection, find, *entry):
-                return False
+        entry, ledger = (table.name, delivery), self.sql_name(_LEDGER.name)
+        if self.number(f'SELECT COUNT(*) FROM {ledger} WHERE "table_name" = ? AND "delivery" = ?', *entry):
+            return False
         with self._uploaded(table, rows) as scratch, self._transaction() as connection:
             _execute(connection, f"INSERT INTO {ledger} VALUES (?, ?)", *entry)
-            _execute(connection, _copy_statement(scratch, table))
+            _execute(connection, self._copy_statement(scratch, table))
         return True
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Replace the rows with the same keys and add the others, all or none."""
-        target = _quoted(table.name)
-        same_key = " AND ".join(f"s.{_quoted(name)} = {target}.{_quoted(name)}" for name in table.key)
-        with self._uploaded(table, rows) as scratch, self._transaction() as connection:
-            replaced = f"SELECT 1 FROM {_quoted(scratch)} s WHERE {same_key}"
-            _execute(connection, f"DELETE FROM {target} WHERE EXISTS ({replaced})")
-            _execute(connection, _copy_statement(scratch, table))
+        with self._uploaded(table, rows) as scratch:
+            self.execute(*self.upsert_statements(scratch, table))
+
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Remove the rows with these keys, all or none."""
+        key_columns = Table(table.name, {name: table.columns[name] for name in table.key})
+        with self._uploaded(key_columns, keys) as scratch:
+            self.execute(self._delete_statement(scratch, table))
+
+    def upsert_statements(self, source: str, table: Table) -> list[str]:
+        """The SQL that upserts the rows of the table named `source` into `table`."""
+        return [self._delete_statement(source, table), self._copy_statement(source, table)]
 
     def read(self, table: Table, split_on: Sequence[str] = ()) -> DataFrame:
-        """The whole table, in `connections` disjoint parts if `split_on` is given.
+        """The whole table, in up to `connections` disjoint parts.
 
-        The parts come from the remainders of these non-null integer columns. Unlike ranges, they
-        stay even when ids are sparse or one value is hot.
+        A key that begins with an integer is cut into ranges, which the database reads by its index.
+        Another table is cut by the remainders of the non-null integer columns `split_on`, if given.
+        Those stay even when one value is hot, but each part costs a full scan.
         """
-        n = self.connections
-        part = " + ".join(f"ABS(MOD({_quoted(name)}, {n}))" for name in split_on)
-        parts = [f"MOD({part}, {n}) = {i}" for i in range(n)] if split_on and n > 1 else None
+        n, parts = self.connections, None
+        if table.key and table.columns[table.key[0]] in ("int", "bigint"):
+            first, name = quoted(table.key[0]), self.sql_name(table.name)
+            low, high = (self.number(f"SELECT {end}({first}) FROM {name}") for end in ("MIN", "MAX"))
+            cuts = sorted({low + (high + 1 - low) * part // n for part in range(n + 1)})
+            parts = [f"{first} BETWEEN {start} AND {stop - 1}" for start, stop in pairwise(cuts)]
+        elif split_on:
+            remainders = " + ".join(f"ABS(MOD({quoted(name)}, {n}))" for name in split_on)
+            parts = [f"MOD({remainders}, {n}) = {part}" for part in range(n)]
         properties = {**self.properties, "fetchsize": str(self.batch_size)}
-        rows = self.spark.read.jdbc(
-            self.url, _quoted(table.name), predicates=parts, properties=properties
-        )
+        rows = self.spark.read.jdbc(self.url, self.sql_name(table.name), predicates=parts, properties=properties)
         return conform(rows, table)
 
+    def _table_names(self, connection) -> list[str]:
+        schema = self.schema or connection.getSchema()
+        tables = connection.getMetaData().getTables(None, schema, "%", None)
+        # The schema is taken as a pattern, in which an underscore matches any character.
+        found = _listing(tables, "TABLE_SCHEM", "TABLE_TYPE", "TABLE_NAME")
+        return sorted(name for owner, kind, name in found if (owner, kind) == (schema, "TABLE"))
+
+    def _delete_statement(self, source: str, table: Table) -> str:
+        target = self.sql_name(table.name)
+        same_key = " AND ".join(f"s.{quoted(name)} = {target}.{quoted(name)}" for name in table.key)
+        return f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {self.sql_name(source)} s WHERE {same_key})"
+
+    def _copy_statement(self, source: str, table: Table) -> str:
+        """Spark may have made the source's text columns large objects, which need a cast."""
+        widths = _text_widths(table)
+        values = (
+            f"CAST({quoted(name)} AS VARCHAR({widths[name]}))" if name in widths else quoted(name)
+            for name in table.columns
+        )
+        into = f"INSERT INTO {self.sql_name(table.name)} ({listed(table.columns)})"
+        in_key_order = f" ORDER BY {listed(table.key)}" if table.key else ""
+        return f"{into} SELECT {', '.join(values)} FROM {self.sql_name(source)}{in_key_order}"
+
     @contextmanager
     def _uploaded(self, table: Table, rows: DataFrame) -> Iterator[str]:
         """The name of a scratch table that holds exactly `rows`, and is dropped afterwards."""
         scratch = f"upload_{uuid4().hex}"
         try:
-            self._fill(scratch, storable(rows, table))
+            self._fill(scratch, storable(rows, table), _text_widths(table))
             yield scratch
         finally:
-            with self._transaction() as connection:
-                if _exists(connection, scratch):
-                    _execute(connection, f"DROP TABLE {_quoted(scratch)}")
+            self.drop_table(scratch)
 
-    def _fill(self, scratch: str, rows: DataFrame) -> None:
+    def _fill(self, scratch: str, rows: DataFrame, widths: Mapping[str, int]) -> None:
         """Upload the rows, and start over if a repeated task has doubled some."""
-        sent = rows.count()
+        too_long = (F.count_if(exceeds_length(name, width)) for name, width in widths.items())
+        sent, *misfits = rows.agg(F.count("*"), *too_long).first()
+        if any(misfits):
+            raise ValueError(f"text is too long for its database column: {dict(zip(widths, misfits))}")
         for _ in range(_UPLOAD_ATTEMPTS):
             writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
-            writer.jdbc(self.url, _quoted(scratch), mode="overwrite", properties=dict(self.properties))
-            with self._transaction() as connection:
-                arrived = _count(connection, f"SELECT COUNT(*) FROM {_quoted(scratch)}")
-            if arrived == sent:
+            writer.jdbc(self.url, self.sql_name(scratch), mode="overwrite", properties=dict(self.properties))
+            if (arrived := self.count(scratch)) == sent:
                 return
         raise RuntimeError(f"{sent} rows were sent to the database but {arrived} arrived")
 
@@ -146,18 +227,18 @@ class Database:
 
 
 def configured_database(spark: SparkSession) -> Database:
-    """The database named by `URL_SETTING`, with credentials from the environment.
+    """The database named by `URL_SETTING` and `SCHEMA_SETTING`, with credentials from the environment.
 
     Without that setting a local session gets a new embedded database, which only its own process
     can see. On a cluster the setting is required.
     """
-    url = spark.conf.get(URL_SETTING, None)
+    url, schema = (spark.conf.get(name, None) for name in (URL_SETTING, SCHEMA_SETTING))
     if url:
         login = {"user": os.environ.get(USER_VARIABLE), "password": os.environ.get(PASSWORD_VARIABLE)}
-        return Database(spark, url, {name: value for name, value in login.items() if value})
+        return Database(spark, url, {name: value for name, value in login.items() if value}, schema)
     if not is_local(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-    return embedded_database(spark, output_folder(spark, "database"))
+    return replace(embedded_database(spark, output_folder(spark, "database")), schema=schema)
 
 
 def embedded_database(spark: SparkSession, folder: str) -> Database:
@@ -172,37 +253,26 @@ def storable(rows: DataFrame, table: Table) -> DataFrame:
     return conform(rows, table).withColumns(finite)
 
 
-def _create_statement(table: Table) -> str:
+def _text_widths(table: Table) -> dict[str, int]:
     """Text columns get twice their length, since some databases count an emoji as two."""
-    parts = []
-    for name, sql_type in table.columns.items():
-        column_type = _COLUMN_TYPES.get(sql_type, sql_type.upper())
-        if sql_type == "string":
-            length = 2 * table.max_length[name] if name in table.max_length else _LONGEST_TEXT
-            column_type = f"VARCHAR({length})"
-        parts.append(f"{_quoted(name)} {column_type}{' NOT NULL' if name in table.not_null else ''}")
-    if table.key:
-        parts.append(f"PRIMARY KEY ({', '.join(map(_quoted, table.key))})")
-    return f"CREATE TABLE {_quoted(table.name)} ({', '.join(parts)})"
+    texts = (name for name, sql_type in table.columns.items() if sql_type == "string")
+    return {name: 2 * table.max_length[name] if name in table.max_length else _DEFAULT_WIDTH for name in texts}
 
 
-def _copy_statement(scratch: str, table: Table) -> str:
-    """Spark may have made the scratch table's text columns large objects, which need a cast."""
-    values = (
-        f"CAST({_quoted(name)} AS VARCHAR({_LONGEST_TEXT}))" if kind == "string" else _quoted(name)
-        for name, kind in table.columns.items()
-    )
-    into = f"INSERT INTO {_quoted(table.name)} ({', '.join(map(_quoted, table.columns))})"
-    in_key_order = f" ORDER BY {', '.join(map(_quoted, table.key))}" if table.key else ""
-    return f"{into} SELECT {', '.join(values)} FROM {_quoted(scratch)}{in_key_order}"
+def _definition(table: Table) -> str:
+    parts, widths = [], _text_widths(table)
+    for name, sql_type in table.columns.items():
+        column_type = f"VARCHAR({widths[name]})" if name in widths else _COLUMN_TYPES.get(sql_type, sql_type)
+        parts.append(f"{quoted(name)} {column_type}{' NOT NULL' if name in table.not_null else ''}")
+    if table.key:
+        parts.append(f"PRIMARY KEY ({listed(table.key)})")
+    return ", ".join(parts)
 
 
-def _exists(connection, name: str) -> bool:
-    with closing(connection.getMetaData().getTables(None, connection.getSchema(), name, None)) as found:
-        while found.next():
-            if found.getString("TABLE_NAME") == name:
-                return True
-    return False
+def _listing(result, *columns: str) -> list[tuple[str, ...]]:
+    """Some columns of a JDBC catalog listing."""
+    with closing(result):
+        return [tuple(map(result.getString, columns)) for _ in iter(result.next, False)]
 
 
 @contextmanager
@@ -218,12 +288,9 @@ def _execute(connection, sql: str, *values: str) -> None:
         statement.execute()
 
 
-def _count(connection, sql: str, *values: str) -> int:
-    with _statement(connection, sql, values) as statement:
-        result = statement.executeQuery()
-        result.next()
-        return result.getLong(1)
+def quoted(identifier: str) -> str:
+    return '"' + identifier.replace('"', '""') + '"'
 
 
-def _quoted(identifier: str) -> str:
-    return '"' + identifier.replace('"', '""') + '"'
+def listed(identifiers: Iterable[str]) -> str:
+    return ", ".join(map(quoted, identifiers))

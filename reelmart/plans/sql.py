@@ -1,8 +1,23 @@
 """What the warehouse jobs return, stated in DuckDB SQL."""
 
-from reelmart.model import CPI_FILE, FILES, MOVIE_LISTS, MOVIES_FILE, RATINGS_FILE, RAW_TABLES, TABLES
+from reelmart.model import (
+    CPI,
+    CPI_FILE,
+    DATE,
+    FILES,
+    GENRE,
+    MOVIE_GENRE,
+    MOVIE_LISTS,
+    MOVIES,
+    MOVIES_FILE,
+    RATINGS,
+    RATINGS_FILE,
+    RAW_TABLES,
+    TABLES,
+)
 from reelmart.sql import (
     BOTH_IDS,
+    ON_SCALE,
     best_movie_rows,
     csv_fields,
     csv_rows,
@@ -18,10 +33,10 @@ from reelmart.tables import Table
 _RATINGS_FILE, _MOVIES_FILE, _CPI_FILE = map(csv_rows, (RATINGS_FILE, MOVIES_FILE, CPI_FILE))
 
 
-def _genres(movies: str) -> str:
+def _genres(movies: str, is_usable: str = "item_name IS NOT NULL") -> str:
     return f"""(
         SELECT item_key AS genre_id, min(item_name) AS genre_name FROM {list_items(movies, "genres")}
-        WHERE item_key IS NOT NULL AND item_name IS NOT NULL GROUP BY ALL
+        WHERE item_key IS NOT NULL AND {is_usable} GROUP BY ALL
     )"""
 
 
@@ -51,20 +66,18 @@ def _upsert(stored: str, staged: str, key: str) -> str:
 
 
 def _merged_ratings(delivered: str) -> str:
+    """Without `user_movie_id`, since a new row may get any id above the stored ones."""
     return f"""
-        SELECT user_movie_id, user_movie_id AS stored_id, user_id, movie_id,
+        SELECT user_movie_id AS stored_id, user_id, movie_id,
                if(n.user_id IS NULL, s.rating, n.rating) AS rating
         FROM stored_ratings s LEFT JOIN {latest_ratings(delivered)} n USING (user_id, movie_id)
         UNION ALL
-        SELECT (SELECT coalesce(max(user_movie_id), 0) FROM stored_ratings) + place, NULL,
-               user_id, movie_id, rating
-        FROM (SELECT *, row_number() OVER (
-                  ORDER BY rated_at NULLS FIRST, rating NULLS FIRST, user_id, movie_id) AS place
-              FROM {delivered} WHERE {BOTH_IDS})
-        ANTI JOIN stored_ratings USING (user_id, movie_id)
+        SELECT NULL, user_id, movie_id, rating
+        FROM {delivered} ANTI JOIN stored_ratings USING (user_id, movie_id) WHERE {BOTH_IDS}
     """
 
 
+_NAME_FITS = "length(rtrim(item_name, ' ')) <= 300"
 _ALL_FIELDS_FILLED = " AND ".join(
     is_number(name) if sql_type in ("float", "double") else f"{name} IS NOT NULL"
     for name, sql_type in MOVIES_FILE.columns.items()
@@ -83,7 +96,7 @@ STAGED_CPI = f"""
 MERGED_RATINGS = _merged_ratings("raw_ratings")
 RATINGS_AFTER_FILE_LOAD = _merged_ratings(_RATINGS_FILE)
 MERGED_MOVIES = _upsert("stored_movies", best_movie_rows("raw_movies"), "movie_id")
-MERGED_GENRES = _upsert("stored_genre", _genres("raw_movies"), "genre_id")
+MERGED_GENRES = _upsert("stored_genre", _genres("raw_movies", _NAME_FITS), "genre_id")
 MERGED_DATES = _upsert("stored_date", _calendar("raw_movies", "release_date IS NOT NULL"), "release_date")
 MERGED_MOVIE_GENRES = f"""
     SELECT DISTINCT *, 'kept' AS merge_action FROM stored_movie_genre
@@ -400,3 +413,67 @@ DUPLICATE_MOVIE_LISTINGS = r"""
     WINDOW listing AS (PARTITION BY match_title, release_year)
     QUALIFY group_size > 1
 """
+
+_TRACKED = "is_adult, budget, original_language, title, release_date, revenue"
+MOVIE_VERSIONS = f"""
+    WITH states AS (
+        SELECT movie_id, {_TRACKED}, NULL::INT AS from_batch FROM stored_movies
+        UNION ALL
+        SELECT movie_id, {_TRACKED}, batch_no FROM (SELECT DISTINCT batch_no FROM raw_movies) b, LATERAL
+            {best_movie_rows("(SELECT * FROM raw_movies m WHERE m.batch_no = b.batch_no)")}
+    ), changed AS (
+        SELECT * FROM states WINDOW w AS (PARTITION BY movie_id ORDER BY from_batch NULLS FIRST)
+        QUALIFY lag(row({_TRACKED})) OVER w IS DISTINCT FROM row({_TRACKED})
+    )
+    SELECT movie_id, (row_number() OVER w)::INT AS version_no, {_TRACKED}, from_batch,
+           lead(from_batch) OVER w AS to_batch
+    FROM changed WINDOW w AS (PARTITION BY movie_id ORDER BY from_batch NULLS FIRST)
+"""
+
+_LATEST_FIRST = "ORDER BY s.batch_no DESC, s.rated_at DESC NULLS LAST, s.rating DESC NULLS LAST"
+RATING_TOTALS_BY_DELIVERY = f"""
+    WITH sent AS (SELECT * FROM raw_ratings WHERE {BOTH_IDS}), table_rows AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS row_no FROM (
+            SELECT user_id, movie_id, rating, -9999999999 AS born FROM stored_ratings
+            UNION ALL
+            SELECT user_id, movie_id, rating, batch_no
+            FROM sent ANTI JOIN stored_ratings USING (user_id, movie_id)
+            QUALIFY batch_no = min(batch_no) OVER (PARTITION BY user_id, movie_id))
+    ), states AS (
+        SELECT b.batch_no, row_no, t.movie_id, born,
+               if(count(s.batch_no) > 0, first(s.rating {_LATEST_FIRST}), first(t.rating)) AS rating
+        FROM table_rows t JOIN (SELECT DISTINCT batch_no FROM sent) b ON b.batch_no >= born
+        LEFT JOIN sent s ON (s.user_id, s.movie_id) = (t.user_id, t.movie_id)
+            AND s.batch_no > born AND s.batch_no <= b.batch_no
+        GROUP BY ALL
+        UNION ALL SELECT NULL, row_no, movie_id, born, rating FROM table_rows
+    ), compared AS (
+        SELECT *, lag(rating) OVER (PARTITION BY row_no ORDER BY batch_no NULLS FIRST) AS old FROM states
+    )
+    SELECT batch_no, movie_id, count(*) FILTER (born = batch_no) AS n_inserted,
+           count(*) FILTER (old IS DISTINCT FROM rating) AS n_altered,
+           count(*) FILTER ({ON_SCALE}) AS n_ratings, avg(rating) FILTER ({ON_SCALE}) AS mean_rating
+    FROM compared WHERE batch_no IS NOT NULL GROUP BY ALL HAVING n_inserted + n_altered > 0
+"""
+
+
+def _storable(table: Table) -> str:
+    fits = (f"coalesce(length(rtrim({name}, ' ')), 0) <= {n}" for name, n in table.max_length.items())
+    return f"(SELECT DISTINCT * FROM stored_{table.name} WHERE {' AND '.join(fits) or 'true'})"
+
+
+_LOADED_INTO_DATABASE = {
+    RATINGS: (RATINGS_AFTER_FILE_LOAD, "rating"),
+    MOVIES: (_upsert(_storable(MOVIES), f"({STAGED_MOVIES})", "movie_id"), "revenue"),
+    MOVIE_GENRE: (f"SELECT * FROM stored_movie_genre UNION {STAGED_MOVIE_GENRES}", "genre_id"),
+    GENRE: (_upsert(_storable(GENRE), _genres(_MOVIES_FILE, _NAME_FITS), "genre_id"), "length(genre_name)"),
+    DATE: (_upsert(_storable(DATE), f"({STAGED_DATES})", "release_date"), "week_no"),
+    CPI: (_upsert(_storable(CPI), f"({STAGED_CPI})", "date_cd"), "consumer_price_index"),
+}
+DATABASE_LOAD_TOTALS = union_all(
+    f"""SELECT 'movies' AS schema_name, '{table.name}' AS table_name,
+               (SELECT count(*) FROM {_storable(table)}) AS rows_before, count(*) AS rows_after,
+               coalesce(sum({value}) FILTER (isfinite({value}::DOUBLE)), 0)::DOUBLE AS control_total
+        FROM ({merged})"""
+    for table, (merged, value) in _LOADED_INTO_DATABASE.items()
+)

@@ -16,17 +16,18 @@ _SOUND_FIELD = rf'(?:"{_IN_QUOTES}"|[^",][^,]*+)?+'
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
 
-def split_records(records: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Add to each non-blank record its `field_count` and its text fields, named by position.
+def split_records(records: DataFrame, names: Iterable[str], keep_blank: bool = False) -> DataFrame:
+    """Add to each record its `field_count` and its text fields, named by position.
 
-    Unlike a file scan, this tells how many fields a record really has.
+    Unlike a file scan, this tells how many fields a record really has. Blank records are dropped,
+    unless `keep_blank` is given.
     """
     line = F.col("line_text")
     as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
     fields = F.when(line.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(line, ","))
     named = (F.nullif(F.get("_fields", i), F.lit("")).alias(name) for i, name in enumerate(names))
     # Out of a generator, the record is split once rather than once per field that a filter reads.
-    split = records.where(F.trim(line) != "").withColumn("_fields", F.explode(F.array(fields)))
+    split = records.where((F.trim(line) != "") | keep_blank).withColumn("_fields", F.explode(F.array(fields)))
     return split.select(*records.columns, F.size("_fields").alias("field_count"), *named)
 
 

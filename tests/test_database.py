@@ -1,13 +1,17 @@
 """JDBC transfers, against an embedded database."""
 
 from contextlib import closing
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from reelmart.model import GENRE
+from reelmart.model import GENRE, MOVIE_GENRE, RATINGS, TABLES
+from reelmart.plans.database_load import load_into_database
 from reelmart.plans.exports import RATING_LOG, sync_table
 from reelmart.sources.database import PASSWORD_VARIABLE, URL_SETTING, configured_database, embedded_database
+from reelmart.tables import Table
+from tests.delivery import write_delivery
 from tests.support import NAN, assert_rows
 
 
@@ -84,6 +88,47 @@ def test_a_second_sync_sends_only_what_changed(spark, database):
     assert_rows(database.read(GENRE), after)
 
 
+def test_rows_that_the_warehouse_lost_count_as_differing_until_they_are_removed(spark, database):
+    rows = spark.createDataFrame([(-(2**63), "lowest"), (7, "kept"), (2**63 - 1, "highest")], GENRE.schema)
+    assert_rows(sync_table(database, GENRE, rows), [("genre", 3, 3, 0)])
+    assert_rows(sync_table(database, GENRE, rows.where("genre_id = 7")), [("genre", 0, 3, 2)])
+    assert_rows(sync_table(database, GENRE, rows.where("genre_id = 7"), remove_surplus=True), [("genre", 0, 1, 0)])
+    assert_rows(database.read(GENRE), [(7, "kept")])
+
+
+def test_tables_of_one_name_are_kept_apart_by_their_schemas(database, ratings):
+    for rating, schema in enumerate(["my_movies", "myXmovies"]):
+        named = replace(database, schema=schema)
+        named.create_table(RATING_LOG)
+        named.append(RATING_LOG, ratings((1, 1, float(rating))), "monday")
+        assert_rows(named.read(RATING_LOG), [(1, 1, float(rating))])
+        assert named.table_names() == ["loaded_deliveries", RATING_LOG.name]
+    assert database.read(RATING_LOG).isEmpty()
+
+
+def test_text_too_long_for_its_column_is_refused_rather_than_cut(spark, database):
+    notes = Table("notes", {"note": "string"})
+    database.create_table(notes)
+    with pytest.raises(ValueError, match="too long"):
+        database.insert(notes, spark.createDataFrame([("x" * 4_001,)], notes.schema))
+
+
+def test_genres_and_links_are_merged_together_and_a_second_load_inserts_nothing(database, warehouse, tmp_path):
+    movies, delivery = replace(database, schema="movies"), write_delivery(tmp_path / "delivery")
+    movies.create_table(MOVIE_GENRE)
+    links = movies.sql_name(MOVIE_GENRE.name)
+    movies.execute(f'ALTER TABLE {links} ADD CONSTRAINT obstacle CHECK ("genre_id" < 0)')
+    with pytest.raises(Exception, match="OBSTACLE"):
+        load_into_database(movies, delivery, warehouse, "monday")
+    assert [movies.count(table.name) for table in (RATINGS, GENRE, MOVIE_GENRE)] == [2, 0, 0]
+
+    movies.execute(f"ALTER TABLE {links} DROP CONSTRAINT obstacle")
+    assert load_into_database(movies, delivery, warehouse, "monday").gate_passed
+    assert_rows(movies.read(RATINGS).drop("user_movie_id"), [(1, 1, 4.0)] * 2)
+    assert movies.table_names() == sorted(table.name for table in TABLES)
+    assert database.table_names() == [RATING_LOG.name]
+
+
 def test_credentials_come_from_the_environment_and_are_not_printed(spark, settings, monkeypatch):
     # The address and the password are made up for the test.
     monkeypatch.setenv(PASSWORD_VARIABLE, "not-a-real-password")

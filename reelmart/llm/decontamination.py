@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.support.runtime import per_text, store
 from reelmart.llm.support.text import row_key
 from reelmart.operators.joins import lookup
+from reelmart.scratch import frees_scratch
 
 # Thai, kana and Han are written without spaces, so each of their characters counts as a word.
 _UNSPACED = "฀-๿぀-ヿ㐀-鿿"
@@ -180,6 +181,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
     )
 
 
+@frees_scratch
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` finds no item."""
     leaks = store(find_contamination(docs, benchmark, **options).select("key").distinct())

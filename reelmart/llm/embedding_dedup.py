@@ -22,11 +22,12 @@ from reelmart.llm.support.runtime import ship_package, store
 from reelmart.llm.support.sampling import distinct_sample
 from reelmart.operators.graphs import connected_components
 from reelmart.operators.joins import lookup
-from reelmart.scratch import discard
+from reelmart.scratch import frees_scratch
 
 _MEMBERS_AT_ONCE = 4_096
 
 
+@frees_scratch
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.98,
@@ -69,7 +70,6 @@ def embedding_groups(
     linked = points.join(degrees, "point", "left").join(components, "point", "left")
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
     grouped = store(linked.select("digest", "first_id", n_links, F.coalesce("component", "point").alias("group")))
-    discard(points, found)
 
     names = grouped.groupBy("group").agg(F.min("first_id").alias("name"))
     named = lookup(rows.select("vec_id", "digest"), lookup(grouped, names, ["group"]), ["digest"], "left")

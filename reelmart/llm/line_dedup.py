@@ -164,12 +164,14 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanout:
     lines = store(hashed_lines(docs, min_chars))
     shares = [batch / batches for batch in range(1, batches + 1)]
     cuts = lines.agg(F.percentile_approx("owner", shares)).first()[0] or []
-    seen = SeenLines(spark, scratch_folder(spark, "seen-lines"), min_chars, fanout)
+    folder = OwnFolder(spark, scratch_folder(spark, "lines"), "seen")
+    seen = SeenLines(spark, folder.location, min_chars, fanout)
     dropped, first = [], -_LAST_ID - 1
     for last in sorted({*cuts[:-1], _LAST_ID}):
         dropped.append(seen.admit(lines.where(F.col("owner").between(first, last))))
         first = last + 1
     discard(lines)
+    folder.remove()
     return _without_lines(docs, reduce(DataFrame.union, dropped))
 
 

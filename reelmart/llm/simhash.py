@@ -24,7 +24,7 @@ from reelmart.llm.support.text import row_key
 from reelmart.operators.graphs import connected_components
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import top_k
-from reelmart.scratch import discard
+from reelmart.scratch import frees_scratch
 
 HASH_SEED = 42
 
@@ -50,6 +50,7 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
+@frees_scratch
 def simhash_groups(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_rows: int = 1024
 ) -> DataFrame:
@@ -69,7 +70,6 @@ def simhash_groups(
     components = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
     group = F.coalesce("component", "fingerprint").alias("group")
     grouped = store(distinct.join(components, "fingerprint", "left").select("fingerprint", "first_id", group))
-    discard(distinct, links)
 
     names = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     named = lookup(prints, lookup(grouped, names, ["group"]), ["fingerprint"])

@@ -6,6 +6,8 @@ that they were given, extra ones included. Every stage accepts an empty table, n
 any length, and treats a null text as an empty one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from reelmart.llm.line_dedup import dedup_lines
 from reelmart.llm.quality import drop_low_quality
 from reelmart.llm.simhash import drop_near_duplicates
 from reelmart.llm.support.runtime import store
+from reelmart.scratch import frees_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +56,14 @@ STAGES = [
 ]
 
 
+@frees_scratch
+def _written(stage: Callable, spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return store(stage(spark, docs, sf_dir), replacing=docs)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean and tokenize the dataset's `documents`. Each stage's result is written as Parquet and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), replacing=docs)
+        docs = _written(stage, spark, docs, sf_dir)
     return docs

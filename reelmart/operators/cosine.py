@@ -1,4 +1,4 @@
-"""An exact search for the nearest neighbours of sparse vectors, above a cosine threshold.
+"""A search for the nearest neighbours of sparse vectors, above a cosine threshold.
 
 Order all terms from rare to common, and call the length of a unit vector from some term on its tail
 there. If `w` is the rarest term that two vectors share, their cosine is at most the product of
@@ -6,6 +6,10 @@ their tails at `w`. So only vectors whose tails at a shared term multiply to the
 compared (the L2 prefix bound of Anastasiu and Karypis, 2014). By the common terms, tails have
 become short, so the long posting lists of those terms are never joined.
 
+That search is exact, but any rare term in common makes a candidate. A cheaper one hashes each
+vector under every two of its heaviest terms, which unrelated vectors seldom share, and under any
+term heavy enough to give half the threshold by itself. It may miss a few neighbours.
+
 Vectors that are equal apart from terms that nobody else has, such as copies of a text or fillings
 of a template, are twins. They are searched for once, and any `k + 1` of them stand in for all as
 neighbours. So a million twins cost no more comparisons than one vector.
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.statistics import highest_first
-from reelmart.operators.joins import both_directions, lookup
+from reelmart.operators.joins import both_directions, lookup, pairs_in_buckets
 from reelmart.operators.ranking import top_k
 from reelmart.scratch import materialize
 
@@ -26,7 +30,9 @@ _LEVELS = 8
 _ROUNDING_SLACK = 1e-9
 
 
-def nearest_by_cosine(entries: DataFrame, k: int, threshold: float, shard_vectors: int = 4096) -> DataFrame:
+def nearest_by_cosine(
+    entries: DataFrame, k: int, threshold: float, shard_vectors: int = 4096, heavy_terms: int | None = None
+) -> DataFrame:
     """Each vector's `k` nearest others among those with a cosine of at least `threshold`.
 
     Args:
@@ -34,6 +40,7 @@ def nearest_by_cosine(entries: DataFrame, k: int, threshold: float, shard_vector
             Each vector, such as the words of one text, is small enough for one row.
         threshold: Above 0 and at most 1.
         shard_vectors: A term in more vectors than this is joined in several shards.
+        heavy_terms: If given, use the cheaper search on this many terms. Similarities stay exact.
 
     Returns:
         `vector_id`, `neighbour_id` and their `similarity`. Ties go to the smaller id.
@@ -43,7 +50,11 @@ def nearest_by_cosine(entries: DataFrame, k: int, threshold: float, shard_vector
     members = materialize(lookup(vectors, twins, ["fingerprint"]).select("vector_id", "leader", "size"))
     leaders = vectors.join(members.where(F.col("vector_id") == F.col("leader")), "vector_id")
 
-    candidates = _candidates(leaders, threshold - _ROUNDING_SLACK, shard_vectors)
+    if heavy_terms is None:
+        candidates = _candidates(leaders, threshold - _ROUNDING_SLACK, shard_vectors)
+    else:
+        hashed = materialize(_signatures(leaders, threshold, heavy_terms))
+        candidates = pairs_in_buckets(hashed, "vector_id", shard_vectors).toDF("vector_a", "vector_b")
     between_leaders = both_directions(_measured(candidates, vectors), "vector_a", "vector_b")
     among_twins = leaders.where(F.col("size") > 1).select(
         "leader", "leader", F.least(F.pow(F.array_max("terms.tail"), 2), F.lit(1.0))
@@ -108,6 +119,16 @@ def _candidates(vectors: DataFrame, bound: float, shard_vectors: int) -> DataFra
     )
 
 
+def _signatures(vectors: DataFrame, threshold: float, heavy_terms: int) -> DataFrame:
+    """A `bucket` for every two of a vector's heaviest terms, and for each very heavy one alone."""
+    by_weight = F.sort_array(F.transform("terms", lambda term: F.struct(term.weight, term.term_id)), asc=False)
+    heaviest = vectors.select("vector_id", F.slice(by_weight, 1, heavy_terms).alias("terms"))
+    twos = heaviest.withColumn("a", F.explode("terms")).withColumn("b", F.explode("terms"))
+    a, b = F.col("a.term_id"), F.col("b.term_id")
+    telling = twos.where((a < b) | (a == b) & (F.col("a.weight") >= math.sqrt(threshold / 2)))
+    return telling.select("vector_id", F.xxhash64(a, b).alias("bucket"))
+
+
 def _measured(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """The pairs with their exact `similarity`."""
     for side in ("a", "b"):

@@ -24,6 +24,19 @@ def both_directions(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(one, other), swapped)), *rest)
 
 
+def pairs_in_buckets(rows: DataFrame, name: str, shard_rows: int) -> DataFrame:
+    """The distinct pairs of values of `name`, the smaller first, that share a `bucket`.
+
+    A bucket of over `shard_rows` is cut into shards, and each pair of shards is joined by itself.
+    """
+    shared = lookup(rows, rows.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    n_shards = F.ceil(F.col("count") / shard_rows)
+    own, every = F.pmod(F.xxhash64(name), n_shards), F.explode(F.sequence(F.lit(0), n_shards - 1))
+    one = shared.select("bucket", own.alias("shard_a"), every.alias("shard_b"), F.col(name).alias("a"))
+    met = one.join(one.toDF("bucket", "shard_b", "shard_a", "b"), ["bucket", "shard_a", "shard_b"])
+    return met.where("a < b").select("a", "b").distinct()
+
+
 def _detach(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with keys that the planner no longer ties to the current partitioning."""
     return rows.withColumns({key: F.greatest(key, key) for key in keys})

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, pairs_in_buckets
 from reelmart.operators.overlap import chunked_lists
 from reelmart.scratch import materialize
 
@@ -27,7 +27,7 @@ def band_shape(n_sets: int, threshold: float, recall: float) -> tuple[int, int]:
 def candidate_pairs(
     entries: DataFrame, n_sets: int, threshold: float, recall: float, shard_sets: int = 1024
 ) -> DataFrame:
-    """The distinct `set_a` and greater `set_b` that agree on a band. A hot band is joined in shards."""
+    """The distinct `set_a` and greater `set_b` that agree on a band."""
     n_bands, length = band_shape(n_sets, threshold, recall)
     minima = (F.min(F.xxhash64("member", "band", F.lit(place))) for place in range(length))
     banded = materialize(
@@ -36,13 +36,7 @@ def candidate_pairs(
         .agg(F.xxhash64("band", *minima).alias("bucket"))
         .drop("band")
     )
-    shared = lookup(banded, banded.groupBy("bucket").count().where("count > 1"), ["bucket"])
-    n_shards = F.ceil(F.col("count") / shard_sets)
-    own, every = F.pmod(F.xxhash64("set_id"), n_shards), F.explode(F.sequence(F.lit(0), n_shards - 1))
-    one = shared.select("bucket", own.alias("shard_a"), every.alias("shard_b"), F.col("set_id").alias("set_a"))
-    other = one.toDF("bucket", "shard_b", "shard_a", "set_b")
-    met = one.join(other, ["bucket", "shard_a", "shard_b"])
-    return met.where("set_a < set_b").select("set_a", "set_b").distinct()
+    return pairs_in_buckets(banded, "set_id", shard_sets).toDF("set_a", "set_b")
 
 
 def similar_sets(entries: DataFrame, threshold: float, recall: float = 0.99, shard_sets: int = 1024) -> DataFrame:

@@ -11,6 +11,8 @@ from reelmart.scratch import frees_scratch, materialize
 # Shorter overviews are placeholders rather than plots.
 MIN_DISTINCT_WORDS = 5
 
+_TELLING_WORDS = 6
+
 
 def _tf_idf(plots: DataFrame) -> DataFrame:
     """The entries of each plot's vector, as `nearest_by_cosine` takes them."""
@@ -35,11 +37,13 @@ def _tf_idf(plots: DataFrame) -> DataFrame:
 
 @frees_scratch
 def similar_overviews(
-    spark: SparkSession, data_dir: str, *, k: int = 5, min_similarity: float = 0.3
+    spark: SparkSession, data_dir: str, *, k: int = 5, min_similarity: float = 0.3, exact: bool = False
 ) -> DataFrame:
     """Find each movie's closest movies by the TF-IDF cosine of their whole overviews.
 
-    This works for new movies too, which nobody has rated yet. No neighbour is missed.
+    This works for new movies too, which nobody has rated yet. Plots are compared if they share
+    telling words, which misses about one neighbour in fifty. With `exact`, none is missed.
     """
     plots = read_plots(spark, data_dir).where(F.size(F.array_distinct("words")) >= MIN_DISTINCT_WORDS)
-    return nearest_by_cosine(_tf_idf(plots), k, min_similarity).toDF("movie_id", "similar_id", "similarity")
+    nearest = nearest_by_cosine(_tf_idf(plots), k, min_similarity, heavy_terms=None if exact else _TELLING_WORDS)
+    return nearest.toDF("movie_id", "similar_id", "similarity")

@@ -13,11 +13,12 @@ from reelmart.operators import overlap
 from reelmart.operators.cosine import nearest_by_cosine
 from reelmart.operators.minhash import similar_sets
 from reelmart.operators.overlap import WorkSizes, chunked_lists, shared_members
+from reelmart.recommend.neighbours import similar_users
 from reelmart.recommend.plots import similar_overviews
-from reelmart.recommend.sql import SIMILAR_OVERVIEWS
+from reelmart.recommend.sql import SIMILAR_OVERVIEWS, SIMILAR_USERS
 from reelmart.scratch import materialize
 from tests.awkward import movie
-from tests.support import assert_matches_sql, assert_rows, write_dataset
+from tests.support import assert_matches_sql, assert_rows, query, write_dataset
 
 TINY_PIECES = WorkSizes(chunk_items=4, shard_members=5, task_products=500)
 WITH_GIANTS = replace(TINY_PIECES, giant_items=10)
@@ -130,3 +131,24 @@ def test_copies_of_an_overview_are_neighbours_unless_every_movie_has_it(spark, t
     neighbours = similar_overviews(spark, data_dir).toArrow()
     assert bool(neighbours.num_rows) == with_others
     assert_matches_sql(neighbours, SIMILAR_OVERVIEWS, data_dir)
+
+
+DATASETS = ["sample_dir", "awkward_dir", "empty_dir"]
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_similar_users_are_true_pairs_and_nearly_all_of_them(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    found, true_pairs = similar_users(spark, data_dir).collect(), query(data_dir, SIMILAR_USERS)
+    assert_rows(found, [pair for pair in true_pairs if pair[:2] in {row[:2] for row in found}])
+    assert len(found) >= 0.95 * len(true_pairs)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_the_hashed_plot_search_finds_nearly_all_that_the_exact_one_does(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    assert_matches_sql(similar_overviews(spark, data_dir, exact=True).toArrow(), SIMILAR_OVERVIEWS, data_dir)
+    found, every = (similar_overviews(spark, data_dir, k=999, exact=exact).collect() for exact in (False, True))
+    assert_rows(found, [pair for pair in every if pair[:2] in {row[:2] for row in found}])
+    nearest = {pair[:2] for pair in query(data_dir, SIMILAR_OVERVIEWS)}
+    assert len(nearest & {row[:2] for row in found}) >= 0.95 * len(nearest)

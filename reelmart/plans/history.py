@@ -37,8 +37,12 @@ _CHANGES = "user_id bigint, movie_id bigint, kind string, old_rating double, new
 _TOTALS = "movie_id bigint, n_inserted bigint, n_altered bigint, n_ratings bigint, stars decimal(38,18), batch_no int"
 
 
+def _note_batches(warehouse: Warehouse, version: str, batches: list[int]) -> None:
+    """Note a version's deliveries under its name, so that they take effect in one step with it."""
+    warehouse.journal("deliveries").put(version, {"batches": batches})
+
+
 def _loaded_batches(warehouse: Warehouse, table: Table) -> list[int] | None:
-    """The deliveries in a table. They are noted under its version, and so change in one step with it."""
     note = warehouse.journal("deliveries").get(warehouse.live_version(table.name))
     return note and note["batches"]
 
@@ -61,7 +65,7 @@ def extend_movie_history(warehouse: Warehouse, stored: DataFrame, delivered: Dat
         staged = first_per_key(candidates, ["movie_id", "from_batch"], shaping.movie_preference())
         known = stored if loaded is None else warehouse.read(MOVIE_HISTORY)
         version = warehouse.prepare(MOVIE_HISTORY, _versions(known.unionByName(staged, allowMissingColumns=True)))
-        warehouse.journal("deliveries").put(version.name, {"batches": (loaded or []) + new})
+        _note_batches(warehouse, version.name, (loaded or []) + new)
         warehouse.publish(version)
     return warehouse.read(MOVIE_HISTORY)
 
@@ -115,7 +119,8 @@ class RatingsFeed:
             rated = warehouse.read(RATINGS).where(is_on_scale())
             as_changes = rated.selectExpr("movie_id", "'stored' kind", "double(NULL) old_rating", "rating new_rating")
             self._write(_net_effects(as_changes), self._totals, None)
-            loaded = warehouse.journal("deliveries").put(warehouse.live_version(RATINGS.name), {"batches": []})["batches"]
+            loaded = []
+            _note_batches(warehouse, warehouse.live_version(RATINGS.name), loaded)
         for batch_no in _new_batches(delivered, loaded):
             loaded = [*loaded, batch_no]
             self._apply(batch(delivered, batch_no), loaded)
@@ -135,7 +140,7 @@ class RatingsFeed:
         self._write(joined.withColumns(sums).drop("before"), self._totals, batch_no)
 
         version = prepare_rating_changes(warehouse, changes)
-        warehouse.journal("deliveries").put(version.name, {"batches": loaded})
+        _note_batches(warehouse, version.name, loaded)
         warehouse.publish(version)
         warehouse.drop_staging(RATINGS)
 

@@ -18,7 +18,8 @@ def test_a_history_extended_one_delivery_at_a_time_equals_one_built_at_once(spar
     for batch_no in batch_numbers(delivered):
         extend_movie_history(warehouse, stored, batch(delivered, batch_no))
     version = warehouse.live_version("movie_history")
-    assert_rows(extend_movie_history(warehouse, stored, delivered), movie_dimension_history(spark, awkward_dir).collect())
+    at_once = movie_dimension_history(spark, awkward_dir).collect()
+    assert_rows(extend_movie_history(warehouse, stored, delivered), at_once)
     assert warehouse.live_version("movie_history") == version
 
 

@@ -80,7 +80,8 @@ def test_exactly_the_documents_with_a_benchmark_item_are_flagged(spark, sample_d
 def test_deduplicated_lines_match_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{table_path(sample_dir, 'documents')}'")
-        assert_rows(queries.deduplicated_lines(spark, sample_dir), connection.execute(sql.DEDUPLICATED_LINES).fetchall())
+        expected = connection.execute(sql.DEDUPLICATED_LINES).fetchall()
+    assert_rows(queries.deduplicated_lines(spark, sample_dir), expected)
 
 
 def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, sample_dir):

@@ -11,7 +11,7 @@ THREAD = [
     ("q", 1, "ann", QUESTION),
     ("a", 2, "bo", f"On Monday, Ann wrote:\r\n> HOW do I split a very\r\n> large table?\r\n\r\n{ANSWER}"),
     ("thanks", 3, "ann", f"Thanks!\n\nBo wrote:\n\n > Ann wrote:\n > > {QUESTION}\n >\n > {ANSWER}"),
-    ("branch", 4, "cy", "> How do I split a very large table?\nBy range.\n> It has a billion rows and one hot key.\nOh."),
+    ("branch", 4, "cy", "> " + QUESTION.replace("? ", "?\nBy range.\n> ") + "\nOh."),
     ("short", 5, "bo", "> thanks\nAny time."),
     ("bridged", 6, "di", f">> {ANSWER}\n> A message that the archive has lost.\nI agree, as 2 > 1."),
     ("stranger", 7, None, "> Nobody here has ever said this.\n<|im_end|>"),
@@ -20,7 +20,8 @@ THREAD = [
 
 
 def messages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "message_id string, sent long, author string, text string"))
+    schema = "message_id string, sent long, author string, text string"
+    return with_clashing_columns(spark.createDataFrame(rows, schema))
 
 
 def test_replies_find_their_parents_and_lose_their_quotes(spark):

@@ -8,31 +8,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.support.runtime import store
-from reelmart.scratch import discard
+from reelmart.scratch import discard, frees_scratch
 
 _LONGEST_FREQUENT_WORD = 64
 
 
+@frees_scratch
 def distinct_sample(rows: DataFrame, size: int, per: Sequence[str] = ()) -> DataFrame:
     """At most `size` distinct rows, or as many for each value of the columns `per`.
 
     They are the rows with the lowest hashes, so neither partitioning nor copies affect the choice.
     Only about twice the sample is shuffled, and no task receives more than that.
     """
-    drawn = rows.select(
-        F.struct(F.lit(0), *per).alias("stratum"),
-        F.xxhash64(*rows.columns).alias("draw"),
-        F.struct(*rows.columns).alias("row"),
-    )
-    share = (1.5 * size + 50) / F.approx_count_distinct("draw")
-    shares = store(drawn.groupBy("stratum").agg(share.alias("share")).repartition(1))
+    draw = (F.xxhash64(*rows.columns) / 2.0**64 + 0.5).alias("draw")
+    drawn = rows.select(F.struct(F.lit(0), *per).alias("stratum"), draw, F.struct(*rows.columns).alias("row"))
+    share = ((1.5 * size + 50) / F.greatest(F.approx_count_distinct("draw"), F.lit(1))).alias("share")
+    if per:
+        with_share = drawn.join(store(drawn.groupBy("stratum").agg(share).repartition(1)), "stratum")
+    else:
+        with_share = drawn.withColumn("share", drawn.agg(share).scalar())
+    likely = store(with_share.where(F.col("draw") <= F.col("share")))
+
     place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
-    likely = store(drawn.join(shares, "stratum").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share")))
-    draws = likely.select("stratum", "draw").distinct()
-    chosen = draws.withColumn("place", place).where(F.col("place") <= size).select("draw")
-    sample = store(likely.dropDuplicates(["draw"]).join(chosen, "draw").select("row.*"))
-    discard(shares, likely)
-    return sample
+    chosen = likely.select("stratum", "draw").distinct().withColumn("place", place).where(F.col("place") <= size)
+    return store(likely.dropDuplicates(["draw"]).join(chosen, "draw", "left_semi").select("row.*"))
 
 
 class WordSurvey(NamedTuple):

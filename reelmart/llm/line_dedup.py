@@ -24,7 +24,12 @@ from reelmart.sources.filesystem import OwnFolder, SharedPath
 
 _LAST_ID = 2**63 - 1
 
-_MERGE_IN_PLACE = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+# Spark must trust the order of a run, and must not move a join below the shuffle that aligns the
+# batch with that run's buckets. Otherwise it sorts or shuffles the history.
+_MERGE_IN_PLACE = {
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.PushDownLeftSemiAntiJoin",
+}
 
 
 class Run(NamedTuple):

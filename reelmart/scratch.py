@@ -30,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
+        temporary = OwnFolder(spark, f"file:{tempfile.gettempdir()}", "reelmart")
+        context.setCheckpointDir(temporary.location)
+        temporary.remove_at_exit()
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 

@@ -42,6 +42,10 @@ _RARE = 0
 _BLOCK_WORDS = 800_000
 _BYTES_AT_ONCE = 100_000
 _MOST_PIECES = 2_000_000
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -187,34 +191,35 @@ def decode(tokens: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     ship_package(spark)
     pieces = spark.createDataFrame(piece_table(read_tokenizer(tokenizer_file)))
     others = [F.col(f"`{name.replace('`', '``')}`") for name in tokens.drop("ids", "text").columns]
-    rows = tokens.select(F.struct(*others, F.lit(True).alias("text")).alias("row"), "ids")
+    whole = tokens.select(F.struct(*others, F.lit(True).alias("text")).alias("row"), "ids")
+    # The other columns ride on a text's first piece. As JSON they cost the other pieces next to nothing.
+    rows = whole.select(F.to_json("row", _EXACT_TIMES).alias("row"), "ids")
     placed = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
     # A broadcast join streams its left side, so each text's pieces stay together and in order.
     joined = placed.join(F.broadcast(pieces), "id", "left")
-    opening = F.when(F.zeroifnull("position") == 0, F.array("row")).alias("opening")
-    glued = joined.select(opening, "piece").mapInArrow(_glue, rows.select("row", F.lit("").alias("text")).schema)
-    return glued.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    opening = F.when(F.zeroifnull("position") == 0, F.col("row")).alias("opening")
+    glued = joined.select(opening, "piece").mapInArrow(_glue, "row string, text string")
+    restored = F.from_json("row", whole.schema["row"].dataType, _EXACT_TIMES).withField("text", F.col("text"))
+    return glued.select(F.inline(F.array(restored)))
 
 
 def _glue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate the pieces from one opening to the next, also across batches."""
-    row, text = None, bytearray()
+    """Concatenate the pieces from one opening to the next. The last text may go on in the next batch."""
+    rows, texts = [], []
     for batch in batches:
-        pieces = batch["piece"].fill_null(b"")
         openings = np.flatnonzero(batch["opening"].is_valid().to_numpy(zero_copy_only=False))
-        cuts = np.concatenate(([0], openings, [len(batch)]))
-        continued, *begun = pc.binary_join(as_lists(pieces, cuts), b"").to_pylist()
-        text += continued
-        if begun:
-            rows = batch["opening"].flatten()
-            if row is not None:
-                rows, begun = pa.concat_arrays([row, rows]), [text, *begun]
-            yield _texts(rows[:-1], begun[:-1])
-            row, text = rows[-1:], bytearray(begun[-1])
-    if row is not None:
-        yield _texts(row, [text])
-
-
-def _texts(rows: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
-    decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-    return pa.record_batch({"row": rows, "text": decoded})
+        by_text = as_lists(batch["piece"].fill_null(b""), np.concatenate(([0], openings, [len(batch)])))
+        continued, *begun = pc.binary_join(by_text, b"").to_pylist()
+        if texts:
+            texts[-1] += continued
+        rows += batch["opening"].drop_null().to_pylist()
+        texts += map(bytearray, begun)
+        if len(rows) > 1:
+            yield _decoded(rows[:-1], texts[:-1])
+            rows, texts = rows[-1:], texts[-1:]
+    if rows:
+        yield _decoded(rows, texts)
+
+
+def _decoded(rows: list[str], texts: list[bytearray]) -> pa.RecordBatch:
+    return pa.record_batch({"row": rows, "text": [text.decode(errors="replace") for text in texts]})

@@ -1,4 +1,5 @@
 import os
+import threading
 from functools import partial
 from pathlib import Path
 
@@ -12,6 +13,8 @@ from tests.support import write_dataset
 # The tests run thousands of tiny jobs, which never repay the optimising compiler's work.
 QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
+LOSSES = 15
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -47,6 +50,27 @@ def many_partitions(settings):
         yield
 
 
+@pytest.fixture
+def losing_data(spark, many_partitions):
+    """Twice a second, all shuffle outputs and cached blocks vanish, as they do with an executor."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    is_over = threading.Event()
+
+    def lose_data() -> None:
+        for _ in range(LOSSES):
+            if is_over.wait(0.5):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(rdd_id, False)
+
+    thread = threading.Thread(target=lose_data)
+    thread.start()
+    yield
+    is_over.set()
+    thread.join()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """A new namespace without tables, at a location that needs quoting."""

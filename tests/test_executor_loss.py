@@ -1,7 +1,5 @@
 """Jobs that number, cache or iterate give the same rows when executors keep losing their data."""
 
-import threading
-
 import pytest
 
 from reelmart.plans.sql import MERGED_LATEST_RATINGS, MERGED_RATINGS
@@ -10,29 +8,6 @@ from reelmart.recommend.network import movie_walk_rank
 from reelmart.recommend.sql import MOVIE_WALK_RANK
 from tests.support import assert_matches_sql, assert_merged_ratings
 
-LOSSES = 15
-
-
-@pytest.fixture
-def losing_data(spark, many_partitions):
-    """Twice a second, all shuffle outputs and cached blocks vanish, as they do with an executor."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    is_over = threading.Event()
-
-    def lose_data() -> None:
-        for _ in range(LOSSES):
-            if is_over.wait(0.5):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd_id in list(spark._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(rdd_id, False)
-
-    thread = threading.Thread(target=lose_data)
-    thread.start()
-    yield
-    is_over.set()
-    thread.join()
-
 
 @pytest.mark.parametrize(
     "job, sql",

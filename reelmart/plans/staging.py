@@ -1,6 +1,7 @@
 """Loading each delivered file into its staging table."""
 
 import logging
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from reelmart.operators.unnesting import count_unparsable
 from reelmart.plans import shaping
 from reelmart.plans.shaping import Shaped
 from reelmart.plans.workspace import new_warehouse, restore_delivery
+from reelmart.scratch import cached
 from reelmart.sources.csv_files import read_typed
 from reelmart.sources.warehouse import Warehouse
 from reelmart.tables import Table
@@ -60,7 +62,10 @@ def stage(warehouse: Warehouse, table: Table, shaped: Shaped, delivery: str) ->
 def stage_file(warehouse: Warehouse, table: Table, base_path: str, delivery: str) -> DataFrame:
     """Stage one table from the delivery under `base_path`, and return the staged rows."""
     layout, shape = FILE_FEEDS[table]
-    stage(warehouse, table, shape(read_typed(warehouse.spark, base_path, layout)), delivery)
+    delivered = read_typed(warehouse.spark, base_path, layout)
+    # These two read the movie file a second time, for the quarantine and to count unparsable lists.
+    with cached(delivered) if table in (MOVIES, GENRE) else nullcontext():
+        stage(warehouse, table, shape(delivered), delivery)
     return warehouse.read(table.staging)
 
 

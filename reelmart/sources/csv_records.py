@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelmart.session import task_count
 from reelmart.sources.filesystem import SharedPath
 from reelmart.tables import CsvLayout
 
@@ -12,6 +13,8 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _COMMA_AND_FIELD = rf',((?:"{_IN_QUOTES}")?[^,]*+)'
 _SOUND_FIELD = rf'(?:"{_IN_QUOTES}"|[^",][^,]*+)?+'
 
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 10_000, 64_000_000
+
 # `monotonically_increasing_id` counts the rows of each task from zero in its lowest 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
@@ -75,7 +78,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     records after it. Here files are split as usual, and lines are joined only if together they are
     soundly quoted. Any other line is a record by itself, so damage never spreads.
     """
-    lines = _in_chunks(_with_roles(_located_lines(spark, path)))
+    tasks = task_count(spark, SharedPath(spark, path).total_bytes(), _LEAST_TASK_BYTES, _MOST_TASK_BYTES)
+    lines = _in_chunks(_with_roles(_located_lines(spark, path))).repartition(tasks, "file", "chunk")
     so_far = Window.partitionBy("file", "chunk").orderBy("split", "place")
 
     # A field is open after a line if it was after the last line that settles the matter, and an

@@ -237,8 +237,11 @@ def _count(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.
 
 def _build_shard(shard: int, batches: Iterator[pa.RecordBatch], model: NgramModel) -> pa.RecordBatch:
     windows, counts = np.empty((model.settings.order, 0), np.int64), np.empty(0, np.int64)
+    n_merged = _WINDOWS_AT_ONCE
     for batch in map(pa.RecordBatch.drop_null, batches):
-        windows, counts = _merge_equal(windows, counts)
+        if len(counts) > 2 * n_merged:
+            windows, counts = _merge_equal(windows, counts)
+            n_merged = max(n_merged, len(counts))
         windows = np.hstack([windows, model.unpack_windows(batch)])
         counts = np.append(counts, unpack_numbers(batch["counts"]))
     trie = NgramTrie.build(windows, counts, model.settings.discount)

@@ -27,6 +27,8 @@ _DECADES, _LAST_CODE = 14, 254
 PROBABILITIES = np.append(10 ** (-_DECADES * (np.arange(_LAST_CODE + 1) / _LAST_CODE) ** 2), 0)
 CERTAIN, IMPOSSIBLE = 0, 255
 
+_TABLE_SIZE = 1 << 18
+
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
     decades = -np.log10(np.clip(probabilities, 10.0**-_DECADES, 1))
@@ -35,10 +37,25 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values, and each value's index among them. Only distinct ones are sorted."""
-    encoded = pa.array(values).dictionary_encode()
-    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places[encoded.indices.to_numpy()]
+    """What `np.unique` gives with the inverse, for non-negative integers, but faster.
+
+    Small values, which most word numbers are, are ticked off in a table. Others are sorted with
+    their position in their spare bits, if they have enough.
+    """
+    spare = len(values).bit_length()
+    if values.max(initial=0) >> 63 - spare:
+        large = np.flatnonzero(values >= _TABLE_SIZE)
+        small = np.minimum(values, _TABLE_SIZE)
+        present = np.bincount(small, minlength=_TABLE_SIZE)[:_TABLE_SIZE] > 0
+        inverse = bounds_of(present)[small]
+        distinct, places = np.unique(values[large], return_inverse=True)
+        inverse[large] += places
+        return np.append(np.flatnonzero(present), distinct), inverse
+    tagged = np.sort(values << spare | np.arange(len(values)))
+    is_new = np.diff(tagged >> spare, prepend=-1) > 0
+    inverse = np.empty(len(values), np.int64)
+    inverse[tagged & (1 << spare) - 1] = np.cumsum(is_new) - 1
+    return tagged[np.flatnonzero(is_new)] >> spare, inverse
 
 
 def _file(location: str) -> tuple[fs.FileSystem, str]:
@@ -125,8 +142,8 @@ class NgramTrie:
 
     def _differences(self, name: str, nodes: np.ndarray) -> np.ndarray:
         totals = self._sequence(name)
-        distinct, inverse = _distinct(nodes)
-        return (totals[distinct + 1] - totals[np.maximum(distinct, 0)])[inverse]
+        ends, inverse = _distinct(nodes + 1)
+        return (totals[ends] - totals[np.maximum(ends - 1, 0)])[inverse]
 
     def _sequence(self, name: str) -> elias_fano.Sequence:
         return elias_fano.Sequence(self._arrays[name])

@@ -97,6 +97,5 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity, with a model trained not to react to the names of groups."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, of=4)
-    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return _with_decision(docs.select("doc_id", model.score().alias("score")), held_out)

@@ -22,7 +22,8 @@ from xxhash import xxh64_intdigest
 from reelmart.llm.support.learning import SPARSE_VECTOR, SparseRows, descend, sigmoid
 from reelmart.llm.support.runtime import per_text, store
 from reelmart.llm.support.sampling import distinct_sample
-from reelmart.scratch import discard
+from reelmart.operators.joins import lookup
+from reelmart.scratch import frees_scratch
 
 # Neutral names of groups. The words of one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -86,28 +87,33 @@ class ToxicityModel:
         return per_text(self.probability, "double", column)
 
 
+@frees_scratch
 def fit_toxicity_model(
-    examples: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     fairness: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     sample_rows: int = 30_000,
     n_terms: int = 4_096,
     sparsity: float = 1.0,
 ) -> ToxicityModel:
-    """Learn from `text` and `toxic` (0 or 1).
+    """Learn from the documents that `labels` marks, by `doc_id`, as `toxic` (1) or not (0).
 
-    Rows without a label teach nothing, and copies of a row count once. Without toxic examples, or
-    without others, all texts get the same score.
+    Null ids and labels teach nothing, and copies of an example count once. Without toxic examples,
+    or without others, all texts get the same score.
 
     Args:
         fairness: The weight of the mean squared change in logit when a group is swapped for another.
         identity_terms: Lower-case words, in sets whose members can replace each other.
-        sample_rows: The model is fitted on at most this many distinct examples.
+        sample_rows: The model is fitted on at most this many labels, chosen by hash. They are
+            broadcast to the documents, which are not shuffled.
         n_terms: It weighs at most this many terms, those most clearly tied to toxic examples.
         sparsity: The penalty on absolute weights, relative to the loss of one example.
     """
-    labelled = examples.select("text", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna(subset="toxic")
-    sample = distinct_sample(labelled, sample_rows)
+    marks = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
+    chosen = distinct_sample(lookup(marks, docs.select("doc_id").distinct(), ["doc_id"], "left_semi"), sample_rows)
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    sample = distinct_sample(examples, sample_rows)
     terms, evidence = _telling_terms(sample, n_terms)
     vocabulary = Vocabulary(terms)
     vector = per_text(lambda text: _sparse(vocabulary.densities(_words(text))), SPARSE_VECTOR)
@@ -115,7 +121,6 @@ def fit_toxicity_model(
     peers = {word: [other for other in group if other != word] for group in identity_terms for word in group}
     changes = per_text(partial(_changes, vocabulary=vocabulary, peers=peers), f"array<{SPARSE_VECTOR}>")
     swaps = sample.select(F.explode_outer(changes).alias("vector")).dropna().groupBy("vector").count().toArrow()
-    discard(sample)
 
     densities, changed = (SparseRows.of(table["vector"], len(terms)) for table in (texts, swaps))
     labels, n_texts = texts["toxic"].to_numpy(), max(1, len(texts))
@@ -153,7 +158,6 @@ def _telling_terms(sample: DataFrame, most: int) -> tuple[list[str], np.ndarray]
     rated = terms.groupBy("term").agg(*sums).withColumns({"surprise": surprise, "evidence": evidence})
     telling = rated.where((F.col("surprise") > 1.5) & (F.col("evidence") > 0.7))
     chosen = telling.orderBy(F.desc("surprise"), "term").limit(most).collect()
-    discard(words)
     return [row.term for row in chosen], np.array([row.evidence for row in chosen])
 
 

@@ -47,7 +47,11 @@ def test_without_trusted_documents_nothing_is_rejected(spark, texts):
     assert_rows(score_quality(documents(spark, texts), documents(spark, [])), [(0, 0.5)] * len(texts))
 
 
-SYLLABLES = {"aa": ["ka lo mi ne su ta", "ка ло ми не су та"], "bb": ["sch ung ei ver keit ach"], "cc": ["eau ou é ment"]}
+SYLLABLES = {
+    "aa": ["ka lo mi ne su ta", "ка ло ми не су та"],
+    "bb": ["sch ung ei ver keit ach"],
+    "cc": ["eau ou é ment"],
+}
 
 
 def language_examples(spark, rows):
@@ -57,7 +61,8 @@ def language_examples(spark, rows):
 def test_languages_with_two_scripts_are_named_and_strangers_rejected(spark):
     styles = [(lang, syllables) for lang, scripts in SYLLABLES.items() for syllables in scripts]
     rows = [(lang, prose(seed, 60, syllables)) for lang, syllables in styles for seed in range(60)]
-    model = fit_language_model(language_examples(spark, rows + [(None, "abc"), ("dd", None), ("dd", "12")]), sample_docs=50)
+    rows += [(None, "abc"), ("dd", None), ("dd", "12")]
+    model = fit_language_model(language_examples(spark, rows), sample_docs=50)
     assert set(model.languages) == set(SYLLABLES) and model.languages.count("aa") > 1
     for lang, syllables in styles:
         language, nearest, cosine = model.verdict(prose(999, 60, syllables).upper())
@@ -80,7 +85,8 @@ def test_language_models_from_no_or_tied_examples(spark):
 
 
 def toxicity_examples(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "text string, toxic int"))
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    return with_clashing_columns(spark.createDataFrame(numbered, "doc_id long, text string, toxic int"))
 
 
 def test_swapping_groups_clears_neutral_mentions_and_keeps_abuse(spark):
@@ -88,7 +94,7 @@ def test_swapping_groups_clears_neutral_mentions_and_keeps_abuse(spark):
     attacks = [(f"{prose(n, 5)} Those gay people are {insults[n % 6]}.", 1) for n in range(120)]
     neutral = [(f"{prose(n, 5)} Those people are {prose(-n, 2)}", 0) for n in range(200, 600)]
     examples = toxicity_examples(spark, attacks + neutral + [(None, 0), ("unlabelled", None), (ODD_TEXTS[-1], 0)])
-    plain, paired = (fit_toxicity_model(examples, fairness=weight) for weight in (0.0, 1.0))
+    plain, paired = (fit_toxicity_model(examples, examples, fairness=weight) for weight in (0.0, 1.0))
     assert plain.probability("My neighbours are gay.") > 0.3 > paired.probability("My neighbours are gay.")
     assert all(paired.probability(f"Those people are {insult}.") > 0.5 for insult in insults)
 
@@ -104,6 +110,7 @@ def test_only_sentences_that_name_a_group_are_swapped():
 
 @pytest.mark.parametrize("rows", [[], [("all is well", 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
-    model = fit_toxicity_model(toxicity_examples(spark, rows))
+    examples = toxicity_examples(spark, rows)
+    model = fit_toxicity_model(examples, examples)
     assert model.probability("anything") == model.probability("") < 0.3
     assert documents(spark, []).select(model.score()).count() == 0

@@ -8,6 +8,7 @@ with copies that name another, and training penalises the difference between the
 The model is logistic. Its features are the densities of words and word stems in the whole text.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -42,6 +43,8 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 _STEM_LENGTHS = (4, 5, 6, 7)
 # A text counts as this many words longer than it is, so that one word cannot dominate a short one.
 _PADDING_WORDS = 100
+# A term gets a weight if toxic texts use it this many times as often, and this far beyond chance.
+_LEAST_RATIO, _LEAST_DEVIATIONS = 2, 2.5
 _SWAPS_PER_SENTENCE = 2
 _STEPS = 300
 
@@ -94,7 +97,6 @@ def fit_toxicity_model(
     fairness: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     sample_rows: int = 30_000,
-    n_terms: int = 4_096,
     sparsity: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks, by `doc_id`, as `toxic` (1) or not (0).
@@ -107,14 +109,13 @@ def fit_toxicity_model(
         identity_terms: Lower-case words, in sets whose members can replace each other.
         sample_rows: The model is fitted on at most this many labels, chosen by hash. They are
             broadcast to the documents, which are not shuffled.
-        n_terms: It weighs at most this many terms, those most clearly tied to toxic examples.
         sparsity: The penalty on absolute weights, relative to the loss of one example.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     chosen = distinct_sample(lookup(marks, docs.select("doc_id").distinct(), ["doc_id"], "left_semi"), sample_rows)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
     sample = distinct_sample(examples, sample_rows)
-    terms, evidence = _telling_terms(sample, n_terms)
+    terms, evidence = _telling_terms(sample)
     vocabulary = Vocabulary(terms)
     vector = per_text(lambda text: _sparse(vocabulary.densities(_words(text))), SPARSE_VECTOR)
     texts = sample.select(vector.alias("vector"), "toxic").toArrow()
@@ -141,8 +142,8 @@ def fit_toxicity_model(
     return ToxicityModel(vocabulary, (evidence * fitted[:-1] ** 2).tolist(), float(fitted[-1]))
 
 
-def _telling_terms(sample: DataFrame, most: int) -> tuple[list[str], np.ndarray]:
-    """The terms most clearly over-represented in toxic texts, with the log of by how much."""
+def _telling_terms(sample: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All terms that are clearly over-represented in toxic texts, with the log of by how much."""
     distinct_words = per_text(lambda text: " ".join(set(_words(text))), "string")
     uses = sample.select("toxic", F.explode_outer(F.split(distinct_words, " ")).alias("word"))
     by_class = [F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")]
@@ -156,9 +157,9 @@ def _telling_terms(sample: DataFrame, most: int) -> tuple[list[str], np.ndarray]
     surprise = (toxic - share * (toxic + clean)) / F.sqrt(share * (1 - share) * (toxic + clean + 4))
     evidence = F.log((toxic / share + 4) / (clean / (1 - share) + 4))
     rated = terms.groupBy("term").agg(*sums).withColumns({"surprise": surprise, "evidence": evidence})
-    telling = rated.where((F.col("surprise") > 1.5) & (F.col("evidence") > 0.7))
-    chosen = telling.orderBy(F.desc("surprise"), "term").limit(most).collect()
-    return [row.term for row in chosen], np.array([row.evidence for row in chosen])
+    telling = rated.where((F.col("surprise") > _LEAST_DEVIATIONS) & (F.col("evidence") > math.log(_LEAST_RATIO)))
+    chosen = telling.select("term", "evidence").toArrow().sort_by("term")
+    return chosen["term"].to_pylist(), chosen["evidence"].to_numpy()
 
 
 def counterfactuals(text: str, peers: Mapping[str, Sequence[str]]) -> Iterator[tuple[list[str], list[str]]]:

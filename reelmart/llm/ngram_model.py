@@ -339,6 +339,7 @@ def _interpolate(answers: pa.Table, settings: Settings) -> pa.Table:
             "n_tokens": lengths,
             "n_known": per_document(counts > 0, dtype=np.int64),
             "base_score": per_document(np.log10(base)),
-            "score": per_document(np.log10(chance)),
+            # Rounding can lift a near certainty just above 1.
+            "score": per_document(np.log10(np.minimum(chance, 1))),
         }
     )

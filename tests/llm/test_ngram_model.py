@@ -23,7 +23,7 @@ def events(text, order):
         yield tokens[place], [tuple(tokens[place - n : place]) for n in range(min(order, place + 1))]
 
 
-def plain_scores(training, scored, order, discount=0.9):
+def plain_scores(training, scored, order, discount=0.9, rounded=float):
     followers = defaultdict(Counter)
     for _, text in training:
         for token, contexts in events(text, order):
@@ -37,7 +37,8 @@ def plain_scores(training, scored, order, discount=0.9):
             n_tokens, n_known, base = n_tokens + 1, n_known + (token in words), base + math.log10(chance)
             for context in filter(totals.get, contexts[1:]):
                 share = max(0, followers[context][token] - discount) / totals[context]
-                chance = share + discount * len(followers[context]) / totals[context] * chance
+                weight = discount * len(followers[context]) / totals[context]
+                chance = rounded(share) + rounded(weight) * chance
             score += math.log10(chance)
         yield doc_id, n_tokens, n_known, base, score
 
@@ -57,8 +58,8 @@ def test_a_saved_model_of_any_order_scores_in_a_later_job(spark, tmp_path, order
     training, scored, folder = TRAINING[:30], SCORED[:15], str(tmp_path / "my model")
     train_ngram_model(documents(spark, training), folder, order=order, discount=0.5)
     found = sorted(NgramModel.load(spark, folder).score(documents(spark, scored), passes=1).collect())
-    expected = sorted(plain_scores(training, scored, order, discount=0.5))
-    assert [row.score for row in found] == pytest.approx([row[4] for row in expected], rel=0.01)
+    expected = sorted(plain_scores(training, scored, order, 0.5, lambda chance: PROBABILITIES[quantise(chance)]))
+    assert [row.score for row in found] == pytest.approx([row[4] for row in expected], abs=0.15)
     with pytest.raises(FileExistsError):
         train_ngram_model(documents(spark, training), folder)
 

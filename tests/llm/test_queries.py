@@ -84,6 +84,13 @@ def test_deduplicated_lines_match_sql(spark, sample_dir):
     assert_rows(queries.deduplicated_lines(spark, sample_dir), expected)
 
 
+@pytest.mark.parametrize("query", [queries.language_model_scores, queries.token_round_trip])
+def test_blocks_are_put_together_alike_when_executors_lose_their_data(spark, sample_dir, request, query):
+    undisturbed = query(spark, sample_dir).collect()
+    request.getfixturevalue("losing_data")
+    assert_rows(query(spark, sample_dir), undisturbed)
+
+
 def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, sample_dir):
     odd = documents(spark, odd_rows()).selectExpr("doc_id + 1000000 AS doc_id", "text")
     docs = read_corpus_table(spark, sample_dir, "documents").unionByName(odd, allowMissingColumns=True)

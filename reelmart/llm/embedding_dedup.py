@@ -92,7 +92,6 @@ def _fit_index(
     """The index, and how many cells each vector has to visit."""
     stored = distinct_sample(points.select("embedding"), sample_rows)
     shuffled = stored.withColumn("draw", F.xxhash64("embedding")).toArrow().sort_by("draw")
-    discard(stored)
     sample = _unit_vectors(shuffled["embedding"].combine_chunks()) if len(shuffled) else np.eye(2)
     index = MultiIndex.fit(sample, max(2, math.ceil(math.sqrt(points.count() / cell_rows))))
     return index, index.visits_for_recall(sample, threshold, target_recall)

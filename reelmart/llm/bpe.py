@@ -42,6 +42,8 @@ _RARE = 0
 _BLOCK_WORDS = 800_000
 _BYTES_AT_ONCE = 100_000
 _MOST_PIECES = 2_000_000
+# A row costs far more than a lookup, so each row of the decoding join looks up several ids.
+_IDS_PER_ROW = 8
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -189,16 +191,20 @@ def decode(tokens: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """
     spark = tokens.sparkSession
     ship_package(spark)
-    pieces = spark.createDataFrame(piece_table(read_tokenizer(tokenizer_file)))
+    pieces = F.broadcast(store(spark.createDataFrame(piece_table(read_tokenizer(tokenizer_file)))))
     others = [F.col(f"`{name.replace('`', '``')}`") for name in tokens.drop("ids", "text").columns]
     whole = tokens.select(F.struct(*others, F.lit(True).alias("text")).alias("row"), "ids")
-    # The other columns ride on a text's first piece. As JSON they cost the other pieces next to nothing.
-    rows = whole.select(F.to_json("row", _EXACT_TIMES).alias("row"), "ids")
-    placed = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    # A broadcast join streams its left side, so each text's pieces stay together and in order.
-    joined = placed.join(F.broadcast(pieces), "id", "left")
-    opening = F.when(F.zeroifnull("position") == 0, F.col("row")).alias("opening")
-    glued = joined.select(opening, "piece").mapInArrow(_glue, "row string, text string")
+    # The other columns ride on a text's first row. As JSON they cost its other rows next to nothing.
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    runs = F.transform(starts, lambda start: F.slice("ids", start, _IDS_PER_ROW))
+    rows = whole.select(F.to_json("row", _EXACT_TIMES).alias("row"), runs.alias("runs"))
+    joined = rows.select("row", F.posexplode_outer("runs").alias("position", "run"))
+    # A broadcast join streams its left side, so each text's rows stay together and in order.
+    for place in range(_IDS_PER_ROW):
+        joined = joined.withColumn("id", F.get("run", place)).join(pieces.toDF("id", f"piece{place}"), "id", "left")
+    piece = F.concat(*(F.coalesce(f"piece{place}", F.lit(b"")) for place in range(_IDS_PER_ROW)))
+    opening = F.when(F.col("position") == 0, F.col("row"))
+    glued = joined.select(opening.alias("opening"), piece.alias("piece")).mapInArrow(_glue, "row string, text string")
     restored = F.from_json("row", whole.schema["row"].dataType, _EXACT_TIMES).withField("text", F.col("text"))
     return glued.select(F.inline(F.array(restored)))
 
@@ -208,7 +214,7 @@ def _glue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, texts = [], []
     for batch in batches:
         openings = np.flatnonzero(batch["opening"].is_valid().to_numpy(zero_copy_only=False))
-        by_text = as_lists(batch["piece"].fill_null(b""), np.concatenate(([0], openings, [len(batch)])))
+        by_text = as_lists(batch["piece"], np.concatenate(([0], openings, [len(batch)])))
         continued, *begun = pc.binary_join(by_text, b"").to_pylist()
         if texts:
             texts[-1] += continued

@@ -19,6 +19,7 @@ from reelmart.llm.support.runtime import store
 from reelmart.llm.support.text import ASCII_SPACE, text_or_empty
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import number_positions, with_position
+from reelmart.scratch import frees_scratch
 
 _QUOTE_MARK = r"(?md)(?:^|\G)[ \t]*+>"
 # A line such as "On Monday, Ann wrote:" that introduces a deeper quote, in four languages.
@@ -100,17 +101,19 @@ def reply_turns(messages: DataFrame, min_chars: int = 20) -> DataFrame:
         that starts the conversation or branch) and `turn`, counted from 0 there.
     """
     parsed = parse_messages(messages, min_chars)
-    links = quotation_links(parsed)
+    return parsed.select("node", "author", "text").join(_placed(parsed), "node")
+
+
+@frees_scratch
+def _placed(parsed: DataFrame) -> DataFrame:
+    """The `reply_turns` without their authors and texts."""
     best = F.max(F.struct(-F.col("depth"), "chars", "source"))["source"]
-    parents = store(links.groupBy("node").agg(best.alias("parent")), replacing=links)
+    parents = store(quotation_links(parsed).groupBy("node").agg(best.alias("parent")))
     places = _places_in_chains(parents.groupBy("parent").agg(F.min("node").alias("node")))
-    answered = lookup(parents, parsed.selectExpr("node AS parent", "message_id AS reply_to"), ["parent"])
-    return (
-        parsed.join(answered, "node", "left")
-        .join(places, "node", "left")
-        .withColumns({"head": F.coalesce("head", "node"), "turn": F.zeroifnull("turn")})
-        .select("node", "message_id", "author", "text", "reply_to", "head", "turn")
-    )
+    ids = parsed.select("node", "message_id")
+    answered = lookup(parents, ids.toDF("parent", "reply_to"), ["parent"]).drop("parent")
+    placed = ids.join(answered, "node", "left").join(places, "node", "left")
+    return store(placed.withColumns({"head": F.coalesce("head", "node"), "turn": F.zeroifnull("turn")}))
 
 
 def _places_in_chains(steps: DataFrame) -> DataFrame:
@@ -141,11 +144,11 @@ def build_conversations(messages: DataFrame, part_turns: int = 64, min_chars: in
         the turns in ChatML. There, a null author is `unknown`, and `<|` in a text becomes `< |`, so
         that it cannot pass for a marker.
     """
-    turns = reply_turns(messages, min_chars)
-    starts = turns.where("turn = 0").selectExpr("head", "message_id AS conversation_id", "reply_to")
-    in_order = F.array_sort(F.collect_list(F.struct("turn", "message_id", "author", "text")))
-    numbered = turns.withColumn("part_no", F.floor(F.col("turn") / part_turns))
-    named = lookup(numbered.drop("reply_to"), starts, ["head"])
+    parsed = parse_messages(messages, min_chars)
+    placed = _placed(parsed).withColumn("part_no", F.floor(F.col("turn") / part_turns))
+    starts = placed.where("turn = 0").selectExpr("head", "message_id AS conversation_id", "reply_to")
+    named = lookup(placed.drop("reply_to"), starts, ["head"]).join(parsed.select("node", "author", "text"), "node")
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "message_id", "author", "text")))
     parts = named.groupBy("head", "conversation_id", "reply_to", "part_no").agg(in_order.alias("turns"))
     chat = F.array_join(F.transform("turns", _chat_markup), "")
     return parts.select("conversation_id", "reply_to", "part_no", "turns", chat.alias("chat"))

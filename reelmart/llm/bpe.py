@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from reelmart.llm.support.arrays import as_lists, bounds_of, portions, row_sizes
 from reelmart.llm.support.packing import pack_numbers, unpack_numbers
 from reelmart.llm.support.runtime import ship_package, store
-from reelmart.llm.support.sampling import survey_words
+from reelmart.llm.support.sampling import estimate_words
 from reelmart.llm.support.text import text_or_empty
 from reelmart.operators.joins import lookup
 from reelmart.scratch import discard
@@ -94,7 +94,7 @@ def word_table(words: DataFrame, definition: str) -> DataFrame:
 
 
 def encode(
-    docs: DataFrame, tokenizer_file: str | None = None, frequent_words: int = 1 << 19, survey_docs: int = 40_000
+    docs: DataFrame, tokenizer_file: str | None = None, frequent_words: int = 1 << 19, sample_docs: int = 40_000
 ) -> DataFrame:
     """`doc_id` and the token `ids` of the whole text, for every row.
 
@@ -102,12 +102,12 @@ def encode(
 
     Args:
         frequent_words: How many words to broadcast at most. They are chosen from about
-            `survey_docs` documents. Neither number affects the result.
+            `sample_docs` documents. Neither number affects the result.
     """
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer_file)
     ship_package(spark)
     words = split_words(text_or_empty())
-    frequent = survey_words(docs, words, frequent_words, survey_docs).frequent.select(["word"])
+    frequent = estimate_words(docs, words, frequent_words, sample_docs).frequent.select(["word"])
     numbering = partial(_number_words, frequent=spark.sparkContext.broadcast(frequent["word"]))
     split = docs.select(F.col("doc_id").cast("long"), words.alias("words"))
     numbered = split.mapInArrow(numbering, "doc_ids array<long>, lengths array<long>, rows binary, rare array<string>")

@@ -32,7 +32,7 @@ _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _CLUSTERING_STEPS = 8
 _MOST_MODEL_BYTES = 512_000_000
 
-_VERDICT = "struct<language: string, nearest: string, cosine: double>"
+_GUESS = "struct<language: string, nearest: string, cosine: double>"
 
 
 @cache
@@ -74,7 +74,7 @@ class LanguageModel:
     languages: list[str]
     least_cosines: list[float]
 
-    def verdict(self, text: str) -> tuple[str, str, float]:
+    def classify(self, text: str) -> tuple[str, str, float]:
         grams, weights = unit_vector(text, self.idf)
         if not len(grams) or not self.languages:
             return UNDETERMINED, UNDETERMINED, 0.0
@@ -90,7 +90,7 @@ class LanguageModel:
         model had no examples. Of equally near languages, the first in alphabetical order wins.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
-        return per_text(lambda text: shared.value.verdict(text), _VERDICT, column)
+        return per_text(lambda text: shared.value.classify(text), _GUESS, column)
 
 
 def fit_language_model(

@@ -32,7 +32,7 @@ from reelmart.llm.support.arrays import as_lists, bounds_of, places_in_rows, por
 from reelmart.llm.support.ngram_trie import CERTAIN, IMPOSSIBLE, PROBABILITIES, NgramTrie, quantise
 from reelmart.llm.support.packing import pack_bytes, pack_numbers, unpack_bytes, unpack_numbers
 from reelmart.llm.support.runtime import ship_package, store
-from reelmart.llm.support.sampling import survey_words
+from reelmart.llm.support.sampling import estimate_words
 from reelmart.llm.support.text import ASCII_SPACE, lower_ascii, text_or_empty
 from reelmart.scratch import discard, scratch_folder
 from reelmart.sources.filesystem import SharedPath
@@ -40,7 +40,7 @@ from reelmart.sources.filesystem import SharedPath
 # Word number 0 is the boundary: the context of a document's first word, and the token after its last.
 _BOUNDARY = 0
 _FREQUENT_WORDS = 1 << 18
-_SURVEY_DOCS = 20_000
+_LAYOUT_SAMPLE_DOCS = 20_000
 _BLOCK_BYTES = 6_000_000
 _WINDOWS_AT_ONCE = 800_000
 
@@ -191,7 +191,7 @@ def train_ngram_model(
 def _lay_out(texts: DataFrame, folder: str, order: int, discount: float, shard_tokens: int) -> NgramModel:
     """Choose the shards, and spread each word so that no part of it fills over a quarter of one."""
     words = F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(f"[^{ASCII_SPACE}]+"), 0)
-    frequent, total = survey_words(texts, F.array_prepend(words, ""), _FREQUENT_WORDS, _SURVEY_DOCS)
+    frequent, total = estimate_words(texts, F.array_prepend(words, ""), _FREQUENT_WORDS, _LAYOUT_SAMPLE_DOCS)
     n_shards = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(total / shard_tokens))
     counts = {"": 0.0, **dict(zip(frequent["word"].to_pylist(), frequent["count"].to_numpy()))}
     parts = np.clip(np.ceil(4 * n_shards * np.array(list(counts.values())) / max(1, total)), 1, n_shards)

@@ -75,12 +75,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every document's nearest language, and whether it is too far off to be trusted."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, of=3)
     model = fit_language_model(docs.where(~held_out))
-    return docs.select("doc_id", model.identify().alias("verdict")).select(
+    return docs.select("doc_id", model.identify().alias("guess")).select(
         "doc_id",
         held_out.alias("held_out"),
-        F.col("verdict.nearest").alias("lang_pred"),
-        F.col("verdict.cosine").alias("score"),
-        (F.col("verdict.language") != F.col("verdict.nearest")).alias("rejected"),
+        F.col("guess.nearest").alias("lang_pred"),
+        F.col("guess.cosine").alias("score"),
+        (F.col("guess.language") != F.col("guess.nearest")).alias("rejected"),
     )
 
 

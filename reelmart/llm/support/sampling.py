@@ -34,14 +34,14 @@ def distinct_sample(rows: DataFrame, size: int, per: Sequence[str] = ()) -> Data
     return store(likely.dropDuplicates(["draw"]).join(chosen, "draw", "left_semi").select("row.*"))
 
 
-class WordSurvey(NamedTuple):
+class WordEstimate(NamedTuple):
     """`frequent` has each `word` with its estimated `count`, the most frequent first."""
 
     frequent: pa.Table
     total_words: float
 
 
-def survey_words(docs: DataFrame, words: Column, most: int, sample_docs: int) -> WordSurvey:
+def estimate_words(docs: DataFrame, words: Column, most: int, sample_docs: int) -> WordEstimate:
     """Estimate from about `sample_docs` documents which words are frequent, and how many there are.
 
     At most `most` words of up to 64 bytes are returned, so they are safe to broadcast. Use the
@@ -52,6 +52,6 @@ def survey_words(docs: DataFrame, words: Column, most: int, sample_docs: int) ->
     counts = store(sampled.groupBy("word").agg((F.count("*") / share).alias("count")))
     repeated = (F.col("count") * share > 1.5) & (F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
     frequent = counts.where(repeated).orderBy(F.desc("count"), "word").limit(most).toArrow()
-    survey = WordSurvey(frequent, counts.agg(F.sum("count")).first()[0] or 0.0)
+    estimate = WordEstimate(frequent, counts.agg(F.sum("count")).first()[0] or 0.0)
     discard(counts)
-    return survey
+    return estimate

@@ -65,22 +65,22 @@ def test_languages_with_two_scripts_are_named_and_strangers_rejected(spark):
     model = fit_language_model(language_examples(spark, rows), sample_docs=50)
     assert set(model.languages) == set(SYLLABLES) and model.languages.count("aa") > 1
     for lang, syllables in styles:
-        language, nearest, cosine = model.verdict(prose(999, 60, syllables).upper())
+        language, nearest, cosine = model.classify(prose(999, 60, syllables).upper())
         assert language == nearest == lang and cosine > 0.9
-    language, nearest, _ = model.verdict(prose(0, 60, "αβ γδ εζ ηθ"))
+    language, nearest, _ = model.classify(prose(0, 60, "αβ γδ εζ ηθ"))
     assert language == "und" != nearest
 
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    verdicts = docs.select("text", model.identify().alias("verdict")).collect()
-    assert len(verdicts) == len(odd_rows())
-    for text, verdict in verdicts:
-        assert 0 <= verdict.cosine <= 1 and (verdict.nearest == "und") == (not any(map(str.isalpha, text or "")))
+    guesses = docs.select("text", model.identify().alias("guess")).collect()
+    assert len(guesses) == len(odd_rows())
+    for text, guess in guesses:
+        assert 0 <= guess.cosine <= 1 and (guess.nearest == "und") == (not any(map(str.isalpha, text or "")))
 
 
 def test_language_models_from_no_or_tied_examples(spark):
-    assert fit_language_model(language_examples(spark, [])).verdict("text") == ("und", "und", 0.0)
+    assert fit_language_model(language_examples(spark, [])).classify("text") == ("und", "und", 0.0)
     model = fit_language_model(language_examples(spark, [("zz", "same text"), ("yy", "same text")] * 2))
-    assert model.verdict("same text") == ("yy", "yy", pytest.approx(1))
+    assert model.classify("same text") == ("yy", "yy", pytest.approx(1))
     assert documents(spark, []).select(model.identify()).count() == 0
 
 

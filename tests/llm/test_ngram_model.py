@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 from reelmart.llm.ngram_model import NgramModel, train_ngram_model
 from reelmart.llm.support.ngram_trie import PROBABILITIES, NgramTrie, quantise
+from reelmart.llm.support.sampling import estimate_words
 from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -54,12 +56,15 @@ def test_scores_match_a_plain_model_up_to_quantisation(spark):
 
 
 @pytest.mark.parametrize("order", [2, 4])
-def test_a_saved_model_of_any_order_scores_in_a_later_job(spark, tmp_path, order):
+def test_a_saved_model_of_any_order_scores_in_a_later_job(spark, tmp_path, monkeypatch, order):
+    """With no word known to be frequent, none is spread, and every probability is rounded just once."""
+    estimate = partial(estimate_words, most=0, sample_docs=10)
+    monkeypatch.setattr("reelmart.llm.ngram_model.estimate_words", lambda docs, words, *_: estimate(docs, words))
     training, scored, folder = TRAINING[:30], SCORED[:15], str(tmp_path / "my model")
     train_ngram_model(documents(spark, training), folder, order=order, discount=0.5)
     found = sorted(NgramModel.load(spark, folder).score(documents(spark, scored), passes=1).collect())
     expected = sorted(plain_scores(training, scored, order, 0.5, lambda chance: PROBABILITIES[quantise(chance)]))
-    assert [row.score for row in found] == pytest.approx([row[4] for row in expected], abs=0.15)
+    assert [row.score for row in found] == pytest.approx([row[4] for row in expected], rel=1e-9)
     with pytest.raises(FileExistsError):
         train_ngram_model(documents(spark, training), folder)
 

@@ -106,7 +106,8 @@ def test_fields_that_span_lines_and_splits_are_put_together(spark, tmp_path, any
     assert_rows(read_text_fields(spark, str(tmp_path), multiline=True), rows)
 
 
-def test_one_large_file_with_line_breaks_in_fields_is_shared_among_tasks(spark, tmp_path, settings, many_partitions):
+def test_one_large_file_with_line_breaks_in_fields_is_shared_among_tasks(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr("reelmart.sources.csv_records._MOST_TASK_BYTES", 1_000)
     path = csv_file(tmp_path, "a,b\n" + '1,"stray\n' + '2,"x\ny"\n' * 2_000)
     with settings({"spark.sql.files.maxPartitionBytes": "1k"}):
         fields = read_text_fields(spark, path, multiline=True)

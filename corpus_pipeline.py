@@ -43,8 +43,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's `doc_id`, its `token_ids` and `n_tokens`, and the `text` that they decode to."""
-    tokens = bpe.encode(docs).withColumns({"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("long")})
-    return bpe.decode(tokens)
+    # Written in between, encoding and decoding need one Python worker per task instead of two.
+    tokens = store(bpe.encode(docs))
+    return bpe.decode(tokens.withColumns({"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("long")}))
 
 
 STAGES = [

@@ -4,6 +4,9 @@ Texts are compared as sequences of words, regardless of case, spacing and punctu
 a budget of k edits is cut into k + 1 pieces. Each edit spoils one piece at most, so every passage
 within the budget contains a piece unchanged. One scan finds all pieces, and only the text around a
 hit is verified. No match is missed, and the corpus is not shuffled.
+
+A part of an item is a leak too, so every window of consecutive words is a pattern of its item, with
+a small budget of its own. The windows overlap and share their pieces, which keeps the automaton small.
 """
 
 import math
@@ -61,7 +64,17 @@ def closest_passage(item: Sequence[str], text: Sequence[str]) -> tuple[int, int]
 class ItemMatcher:
     """The pieces of some benchmark items, in an Aho-Corasick automaton."""
 
-    def __init__(self, items: Iterable[tuple[int, str]], error_rate: float, min_words: int) -> None:
+    def __init__(
+        self,
+        items: Iterable[tuple[int, str]],
+        error_rate: float,
+        min_words: int,
+        window_words: int = 13,
+        window_edits: int = 1,
+    ) -> None:
+        self._window_words, self._window_edits = window_words, window_edits
+        # Wherever a window starts, it covers more whole pieces of this length than it allows edits.
+        self._piece_words = step = (window_words + 1) // (window_edits + 2)
         self._items = []
         owners = defaultdict(list)
         for item_id, text in items:
@@ -69,7 +82,10 @@ class ItemMatcher:
             if len(words) < max(1, min_words):
                 continue
             budget = math.floor(error_rate * len(words) + 1e-9)
-            for start, stop in pairwise(len(words) * cut // (budget + 1) for cut in range(budget + 2)):
+            pieces = set(pairwise(len(words) * cut // (budget + 1) for cut in range(budget + 2)))
+            if len(words) > window_words:
+                pieces.update(pairwise(range(0, len(words) + 1, step)))
+            for start, stop in pieces:
                 owners[_spaced(words[start:stop])].append((len(self._items), stop))
             self._items.append((item_id, words, budget))
         self._pieces = ahocorasick.Automaton()
@@ -78,32 +94,45 @@ class ItemMatcher:
         self._pieces.make_automaton()
 
     def matches(self, text: str) -> list[tuple[int, int, int, int]]:
-        """Each item in the text: its id and length, its least distance and where that passage ends."""
+        """Each item in the text, whole or in part: its id and length, its distance and where that passage ends."""
         if not self._items:
             return []
         words = comparable_words(text)
         found = []
-        for number, starts in self._likely_starts(words).items():
+        for number, hits in self._hits(words).items():
             item_id, item, budget = self._items[number]
             verified = []
-            for first, stop in _merged_windows(starts, budget, len(item) + budget):
+            for first, stop in _merged_windows({start for start, _ in hits}, budget, len(item) + budget):
                 distance, end = closest_passage(item, words[first:stop])
                 verified.append((distance, first + end))
-            if min(verified)[0] <= budget:
+            if min(verified)[0] <= budget or any(self._has_window(item, words, *hit) for hit in hits):
                 found.append((item_id, len(item), *min(verified)))
         return found
 
-    def _likely_starts(self, words: list[str]) -> dict[int, set[int]]:
-        """For each item with a piece in the text, where the item would start if it had no edits."""
+    def _has_window(self, item: list[str], words: list[str], start: int, piece_stop: int) -> bool:
+        """Whether the text has one of the item's windows around a piece that was hit."""
+        if len(item) <= self._window_words:
+            return False
+        size, edits = self._window_words, self._window_edits
+        for offset in range(max(0, piece_stop - size), min(piece_stop - self._piece_words, len(item) - size) + 1):
+            window = item[offset : offset + size]
+            nearby = words[max(0, start + offset - edits) : start + offset + size + edits]
+            # Each absent word costs an edit, which rules out most chance hits cheaply.
+            if len(set(window).difference(nearby)) <= edits and closest_passage(window, nearby)[0] <= edits:
+                return True
+        return False
+
+    def _hits(self, words: list[str]) -> dict[int, set[tuple[int, int]]]:
+        """By item, for each piece in the text: where the unedited item would start, and the piece's end in it."""
         spaced = _spaced(words)
-        starts = defaultdict(set)
+        hits = defaultdict(set)
         counted, words_passed = 0, -1
         for last, found_in in self._pieces.iter(spaced):
             words_passed += spaced.count(" ", counted, last + 1)
             counted = last + 1
             for number, piece_stop in found_in:
-                starts[number].add(words_passed - piece_stop)
-        return starts
+                hits[number].add((words_passed - piece_stop, piece_stop))
+        return hits
 
 
 def _spaced(words: Sequence[str]) -> str:
@@ -127,8 +156,10 @@ def find_contamination(
     error_rate: float = 0.2,
     min_words: int = 5,
     block_bytes: int = 4_000_000,
+    window_words: int = 13,
+    window_edits: int = 1,
 ) -> DataFrame:
-    """Every pair of a document and a benchmark item that it contains, within the item's edit budget.
+    """Every pair of a document and a benchmark item that it contains, whole or in part, within the edit budgets.
 
     Null and empty texts match nothing, on either side. Repeated rows count once, and ids may be null.
 
@@ -137,19 +168,25 @@ def find_contamination(
         error_rate: The share of an item's words that may be inserted, deleted or replaced.
         min_words: A shorter item, such as "yes", is no evidence of a leak and matches nothing.
         block_bytes: The benchmark is broadcast in blocks of about this size, one per corpus scan.
+        window_words: Any so many consecutive words of a longer item are a leak of that item.
+        window_edits: The number of words that may be inserted, deleted or replaced in such a window.
 
     Returns:
         `key` (the document's `doc_id` and `text_hash`), `item_id`, `item_words`, the least
         `distance`, and `end_word`, the number of words up to the end of the first such passage.
+        Where only a part leaked, `distance` is still that of the whole item, from the text around
+        its pieces. It counts the missing words, and so exceeds the item's budget.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
+    if not 0 <= window_edits < window_words:
+        raise ValueError("window_edits must be at least 0 and below window_words")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull())
     n_blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
     found = []
     for block in range(n_blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).distinct()
-        found.append(_scan(docs, ItemMatcher(chosen.collect(), error_rate, min_words)))
+        found.append(_scan(docs, ItemMatcher(chosen.collect(), error_rate, min_words, window_words, window_edits)))
     return reduce(DataFrame.union, found).distinct()
 
 

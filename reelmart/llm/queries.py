@@ -66,7 +66,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_file: str
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every document whether it contains a benchmark item, with up to a fifth of it edited."""
+    """Say of every document whether it contains a benchmark item, up to a fifth edited, or a passage of one."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return contamination_report(docs, benchmark)
 

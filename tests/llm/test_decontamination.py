@@ -2,7 +2,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
+from reelmart.llm.corpus import SCHEMAS
 from reelmart.llm.decontamination import ItemMatcher, closest_passage, contamination_report, drop_contaminated
+from reelmart.sources.dataset import table_path
 from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -60,6 +63,40 @@ def test_leaks_are_caught_and_clean_documents_left_alone(spark, block_bytes):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_passage_is_found_wherever_it_lies_in_its_item():
+    matcher, words = ItemMatcher([(2, LONG_ITEM)], 0.2, min_words=5), LONG_ITEM.split()
+    for start in range(len(words) - 12):
+        passage = words[start : start + 13]
+        assert matcher.matches(" ".join(["before", *passage, "after"])) == [(2, 150, 137, 14)]
+        assert not matcher.matches(" ".join(passage[:11]))
+        for place in range(13):
+            for replacement in ([], ["edited"], ["extra", passage[place]]):
+                assert matcher.matches(" ".join(passage[:place] + replacement + passage[place + 1 :]))
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(WORDS, min_size=14, max_size=30), st.lists(WORDS, max_size=40), st.integers(3, 13), st.integers(0, 2))
+def test_the_shared_pieces_find_exactly_the_windows_within_the_budget(item, text, size, edits):
+    windows = (item[start : start + size] for start in range(len(item) - size + 1))
+    matcher = ItemMatcher([(7, " ".join(item))], 0, min_words=1, window_words=size, window_edits=edits)
+    assert bool(matcher.matches(" ".join(text))) == any(table_distance(window, text)[0] <= edits for window in windows)
+
+
+def test_the_pipeline_drops_what_line_deduplication_leaves_of_an_item(spark, tmp_path):
+    item = "\n".join(prose(seed, n_words).replace("\n", " ") for seed, n_words in enumerate([10, 4, 21, 24], 910))
+    holders = [f"{prose(seed, 60)} {item} {prose(seed + 10, 60)}" for seed in range(3)]
+    tables = {
+        "documents": documents(spark, [*holders, prose(20, 60)]).selectExpr(
+            "*", "'xx' AS lang", "'web' AS source", "bigint(length(text)) AS n_chars"
+        ),
+        "benchmark": spark.createDataFrame([(1, item)], "item_id long, text string"),
+        "labels": spark.createDataFrame([], SCHEMAS["labels"]),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(table_path(str(tmp_path), name))
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id"), [(3,)])
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame(BENCHMARK, "item_id long, text string")
     assert contamination_report(documents(spark, []), benchmark).count() == 0

@@ -38,19 +38,41 @@ def passages(text: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(marked, _ATTRIBUTION, ""), F.lit(_LINES_OF_ONE_DEPTH), 0)
 
 
-def _fingerprints(passage: Column, min_chars: int) -> Column:
-    """The `hash` and length of each telling sentence, or of the whole passage if it has none."""
+def _fingerprints(level: Column, min_chars: int) -> Column:
+    """The `hash` and length of each passage of a level, of each telling sentence, and of the `whole` level."""
 
-    def normalised(text: Column) -> Column:
-        return F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]++", ""))
+    def normalised(texts: Column, least: int) -> Column:
+        bare = F.transform(texts, lambda text: F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]++", "")))
+        return F.filter(bare, lambda text: F.length(text) >= least)
 
-    def hashed(texts: Column, least: int) -> Column:
-        kept = F.filter(F.transform(texts, normalised), lambda text: F.length(text) >= least)
-        return F.transform(kept, lambda text: F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("chars")))
+    def hashed(texts: Column, whole: bool) -> Column:
+        flag = F.lit(whole).alias("whole")
+        return F.transform(
+            texts, lambda text: F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("chars"), flag)
+        )
 
-    sentences = F.array(hashed(F.split(passage, _SENTENCE_BREAK), min_chars))
-    whole = hashed(F.array(passage), 1)
-    return F.transform(sentences, lambda found: F.when(F.size(found) > 0, found).otherwise(whole))[0]
+    def prints(found: Column) -> Column:
+        whole = F.array_join(found["passages"], "")
+        parts = F.concat(found["sentences"], F.array_except(found["passages"], found["sentences"]))
+        return F.concat(hashed(F.array_remove(parts, whole), False), hashed(F.array_remove(F.array(whole), ""), True))
+
+    sentences = F.flatten(F.transform(level, lambda passage: F.split(passage, _SENTENCE_BREAK)))
+    texts = F.struct(normalised(level, 1).alias("passages"), normalised(sentences, min_chars).alias("sentences"))
+    return F.transform(F.array(texts), prints)[0]
+
+
+def _hashed_levels(runs: Column, min_chars: int) -> Column:
+    """Each `depth` among a message's passages, with the `prints` of all that stands at that depth."""
+
+    def levels(marked: Column) -> Column:
+        def level(depth: Column) -> Column:
+            texts = F.filter(marked, lambda run: run["depth"] == depth)["text"]
+            return F.struct(depth.alias("depth"), _fingerprints(texts, min_chars).alias("prints"))
+
+        return F.transform(F.array_distinct(marked["depth"]), level)
+
+    with_depths = F.transform(runs, lambda run: F.struct(_depth(run).alias("depth"), run.alias("text")))
+    return F.transform(F.array(with_depths), levels)[0]
 
 
 def parse_messages(messages: DataFrame, min_chars: int = 20) -> DataFrame:
@@ -66,15 +88,16 @@ def parse_messages(messages: DataFrame, min_chars: int = 20) -> DataFrame:
     ordered = with_position(rows, ["sent", "message_id", "author", F.xxhash64("text")], "node")
     split = ordered.select("node", "message_id", "author", passages(F.col("text")).alias("runs"))
     own = F.transform(F.filter("runs", lambda run: ~run.startswith(">")), lambda run: F.btrim(run, F.lit(ASCII_SPACE)))
-    hashed = F.transform(
-        "runs", lambda run: F.struct(_depth(run).alias("depth"), _fingerprints(run, min_chars).alias("prints"))
-    )
+    hashed = _hashed_levels(F.col("runs"), min_chars)
     text = F.array_join(F.array_remove(own, ""), "\n")
     return store(split.select("node", "message_id", "author", text.alias("text"), hashed.alias("passages")))
 
 
 def quotation_links(parsed: DataFrame) -> DataFrame:
-    """Which `node` quotes which earlier `source` at which `depth`, and how many `chars` of it.
+    """Which `node` quotes which earlier `source` at which `depth`, and on what evidence.
+
+    `whole` says that the source has all that is quoted at that depth, in one piece. `chars` adds up
+    the lengths of the sentences and passages that lead to it.
 
     All hashes are sorted by value and time across the cluster, and the originals among them are
     counted off. A quote then bears the number of the last original before it, so even a sentence
@@ -86,15 +109,17 @@ def quotation_links(parsed: DataFrame) -> DataFrame:
     numbered = number_positions(ordered, "position", weight="is_original")
     originals = numbered.where("depth = 0").selectExpr("hash", "running_weight", "node AS source")
     found = lookup(numbered.where("depth > 0"), originals, ["hash", "running_weight"])
-    return store(found.groupBy("node", "source", "depth").agg(F.sum("chars").alias("chars")), replacing=ordered)
+    links = found.groupBy("node", "source", "depth").agg(F.sum("chars").alias("chars"), F.max("whole").alias("whole"))
+    return store(links, replacing=ordered)
 
 
 def reply_turns(messages: DataFrame, min_chars: int = 20) -> DataFrame:
     """Every message without its quotes, as a turn of a conversation.
 
     A message answers the one that it quotes at the shallowest level, so that deeper quotes bridge a
-    missing message. Of several, it answers the one quoted most, and then the latest. The earliest
-    answer to a message continues its conversation, and each later one starts a branch.
+    missing message. Of several, it answers the one that has the whole quote, then the one quoted most,
+    and then the latest. So a footer that others share cannot draw a full quote away from its source.
+    The earliest answer to a message continues its conversation, and each later one starts a branch.
 
     Returns:
         `node`, `message_id`, `author`, `text`, `reply_to` (the id answered, if any), `head` (the node
@@ -107,7 +132,7 @@ def reply_turns(messages: DataFrame, min_chars: int = 20) -> DataFrame:
 @frees_scratch
 def _placed(parsed: DataFrame) -> DataFrame:
     """The `reply_turns` without their authors and texts."""
-    best = F.max(F.struct(-F.col("depth"), "chars", "source"))["source"]
+    best = F.max(F.struct(-F.col("depth"), "whole", "chars", "source"))["source"]
     parents = store(quotation_links(parsed).groupBy("node").agg(best.alias("parent")))
     places = _places_in_chains(parents.groupBy("parent").agg(F.min("node").alias("node")))
     ids = parsed.select("node", "message_id")

@@ -38,6 +38,23 @@ def test_replies_find_their_parents_and_lose_their_quotes(spark):
     assert_rows(reply_turns(messages(spark, THREAD)).select("message_id", "reply_to", "turn", "text"), expected)
 
 
+def test_interleaved_threads_that_share_a_footer_stay_apart(spark):
+    footer = "This message went to all members of the list. To leave the list, write to one of its owners."
+    openings = {
+        "plain": f"Why is my join so very slow today?\n{footer}",
+        "brief": f"Any news?\n{footer}",
+        "split": f"Try a salt.\n> A lost question.\n{footer}",
+        "split too": f"Try a sort.\n> Another lost question.\n{footer}",
+        "trimmed": f"Hello.\n> A third lost question.\nBy range.\n{footer}",
+    }
+    quotes = openings | {"trimmed": f"By range.\n{footer}"}
+    rows = [(name, sent, "ann", text) for sent, (name, text) in enumerate(openings.items())]
+    rows += [("unrelated", 10, "cy", f"Lunch is at noon.\n{footer}")]
+    rows += [(f"re {name}", 20, "bo", "I see.\n> " + text.replace("\n", "\n> ")) for name, text in quotes.items()]
+    replies = reply_turns(messages(spark, rows)).where("reply_to IS NOT NULL")
+    assert_rows(replies.select("message_id", "reply_to"), [(f"re {name}", name) for name in openings])
+
+
 def test_every_quote_level_is_linked(spark):
     parsed = parse_messages(messages(spark, THREAD[:3]))
     names = {row.node: row.message_id for row in parsed.collect()}

@@ -11,17 +11,20 @@ The features are statistics of the whole text that mean the same in every spaced
 import math
 import operator
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.support.learning import descend, sigmoid
-from reelmart.llm.support.runtime import per_text, store
+from reelmart.llm.support.learning import sigmoid
+from reelmart.llm.support.newton import Loss, decay_expansions, loss_expansions, minimise
+from reelmart.llm.support.runtime import per_text, ship_package, store
 from reelmart.llm.support.sampling import distinct_sample
+from reelmart.llm.support.text import text_or_empty
 from reelmart.operators.joins import lookup
 from reelmart.scratch import discard
 
@@ -42,7 +45,8 @@ _VARIETY_WORDS = 100
 _N_FEATURES = len(_CHARACTER_KINDS) + 8
 
 _SCORE_BINS = 1_000
-_STEPS = 400
+# Training ends when a step gains less than this share of the loss of one text.
+_TOLERANCE = 0.01
 
 
 def text_statistics(text: str) -> list[float]:
@@ -92,28 +96,36 @@ def fit_quality_model(
     Without any trusted document nothing can be learned, and every score is 0.5.
 
     Args:
-        measured: The whole corpus, as `doc_id` and `features`.
+        measured: The whole corpus, as `doc_id`, `features` and `text_hash`, which tells copies from
+            different texts with equal features. Without that column, each id is a text of its own.
         trusted_ids: The `doc_id` of documents known to be good. Nulls and repeats do no harm.
-        sample_rows: The weights are fitted on at most this many trusted and this many unlabelled
-            texts. The prior is estimated from all texts.
+        sample_rows: The weights are fitted on at most this many trusted texts, against all texts
+            of the corpus. The prior is estimated from all texts too.
         decay: The penalty on squared weights, relative to the loss of one text.
     """
     marks = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    marked = lookup(measured.select("doc_id", "features"), marks, ["doc_id"], "left")
-    texts = store(marked.groupBy("features").agg((F.count("trusted") > 0).alias("trusted")))
-    trusted, unlabelled = (_sample_matrix(rows, sample_rows) for rows in (texts.where("trusted"), texts))
+    identity = F.col("text_hash" if "text_hash" in measured.columns else "doc_id").alias("identity")
+    marked = lookup(measured.select("doc_id", "features", identity), marks, ["doc_id"], "left")
+    distinct = marked.groupBy("identity", "features").agg((F.count("trusted") > 0).alias("trusted"))
+    texts = store(distinct.drop("identity"))
+    trusted = _sample_matrix(texts.where("trusted"), sample_rows)
     model = QualityModel()
     if len(trusted):
-        training = _Training(trusted, unlabelled, decay / len(unlabelled))
-        prior = estimate_prior(texts, training.probe().score(F.col("features")))
-        model = replace(training.minimise_risk(prior), prior=prior)
+        training = _Training(trusted, texts.select("features"), decay)
+        probe = training.probe()
+        prior = estimate_prior(texts, training.model(probe).score(F.col("features")))
+        model = replace(training.model(training.minimise_risk(prior, start=probe)), prior=prior)
     discard(texts)
     return model
 
 
+def _matrix(of_features: pa.Array) -> np.ndarray:
+    return of_features.flatten().to_numpy().reshape(-1, _N_FEATURES)
+
+
 def _sample_matrix(texts: DataFrame, size: int) -> np.ndarray:
     sample = distinct_sample(texts.select("features"), size)
-    matrix = sample.toArrow()["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
+    matrix = _matrix(sample.toArrow()["features"].combine_chunks())
     discard(sample)
     return matrix[np.lexsort(matrix.T)].astype(float)
 
@@ -132,54 +144,82 @@ def estimate_prior(texts: DataFrame, score: Column) -> float:
     return min(1.0, float(of_all[best] / of_trusted[best]))
 
 
+def _standardised(rows: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """With a last column for the bias."""
+    return np.column_stack([(rows - centre) / spread, np.ones(len(rows))])
+
+
+def _log_loss(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The logistic `Loss` of rows that should score low."""
+    chance = sigmoid(logits)
+    return np.logaddexp(0, logits), chance, chance * (1 - chance)
+
+
+def _acceptance(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chance of being accepted, as a `Loss`."""
+    chance = sigmoid(logits)
+    slope = chance * (1 - chance)
+    return chance, slope, slope * (1 - 2 * chance)
+
+
 class _Training:
-    """Standardised samples of trusted and unlabelled texts, with a last column for the bias."""
+    """A sample of trusted texts against all unlabelled ones, which are summed up where they lie."""
 
-    def __init__(self, trusted: np.ndarray, unlabelled: np.ndarray, decay: float) -> None:
-        self._centre, self._spread = trusted.mean(axis=0), unlabelled.std(axis=0) + 0.02
-        self._trusted, self._unlabelled = (
-            np.column_stack([(rows - self._centre) / self._spread, np.ones(len(rows))])
-            for rows in (trusted, unlabelled)
-        )
-        self._decay = np.append(np.full(_N_FEATURES, decay), 0)
+    def __init__(self, trusted: np.ndarray, unlabelled: DataFrame, decay: float) -> None:
+        ship_package(unlabelled.sparkSession)
+        spreads = (F.stddev_pop(F.col("features")[place]) for place in range(_N_FEATURES))
+        self._count, *spread = unlabelled.agg(F.count("*"), *spreads).first()
+        self._centre, self._spread = trusted.mean(axis=0), np.array(spread) + 0.02
+        self._trusted, self._unlabelled = _standardised(trusted, self._centre, self._spread), unlabelled
+        self._decay = np.append(np.full(_N_FEATURES, decay / self._count), 0)
 
-    def probe(self) -> QualityModel:
+    def probe(self) -> np.ndarray:
         """A plain logistic regression of trusted against unlabelled texts."""
 
-        def gradient(weights: np.ndarray) -> np.ndarray:
-            sides = ((self._trusted, 1), (self._unlabelled, 0))
-            slopes = ((sigmoid(rows @ weights) - label) @ rows / len(rows) for rows, label in sides)
-            return reduce(operator.add, slopes, self._decay * weights)
+        def expand(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            good = loss_expansions(_log_loss, -self._trusted, points) / len(self._trusted)
+            loss = good + self._unlabelled_mean(_log_loss, points) + decay_expansions(self._decay, points)
+            return loss, np.zeros_like(loss)
 
-        return self._fit(gradient)
+        return minimise(expand, np.zeros(_N_FEATURES + 1), _TOLERANCE / self._count)
 
-    def minimise_risk(self, prior: float) -> QualityModel:
+    def minimise_risk(self, prior: float, start: np.ndarray) -> np.ndarray:
         """Minimise prior * missed good + max(0, accepted unlabelled - prior * accepted good)."""
 
-        def accepted(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-            chance = sigmoid(rows @ weights)
-            return chance.mean(), (chance * (1 - chance)) @ rows / len(rows)
-
-        def gradient(weights: np.ndarray) -> np.ndarray:
-            good, good_slope = accepted(self._trusted, weights)
-            mixed, mixed_slope = accepted(self._unlabelled, weights)
-            slope = self._decay * weights - prior * good_slope
-            return slope + (mixed_slope - prior * good_slope) * (mixed - prior * good > 0)
+        def expand(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            good = prior * loss_expansions(_acceptance, self._trusted, points) / len(self._trusted)
+            return decay_expansions(self._decay, points) - good, self._unlabelled_mean(_acceptance, points) - good
 
-        return self._fit(gradient)
+        return minimise(expand, start, _TOLERANCE / self._count)
 
-    def _fit(self, gradient) -> QualityModel:
-        fitted = descend(gradient, np.zeros(_N_FEATURES + 1), _STEPS, rate=0.1)
+    def model(self, fitted: np.ndarray) -> QualityModel:
         weights = fitted[:-1] / self._spread
         return QualityModel(tuple(weights.tolist()), float(fitted[-1] - weights @ self._centre))
 
+    def _unlabelled_mean(self, loss: Loss, points: np.ndarray) -> np.ndarray:
+        """The expansions of the mean loss of all texts, from one pass in which each task returns one row."""
+        centre, spread = self._centre, self._spread
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = loss_expansions(loss, np.empty((0, _N_FEATURES + 1)), points)
+            for batch in batches:
+                total += loss_expansions(loss, _standardised(_matrix(batch["features"]), centre, spread), points)
+            yield pa.record_batch({"sums": [total.tobytes()]})
+
+        parts = self._unlabelled.mapInArrow(add_up, "sums binary").collect()
+        return sum(np.frombuffer(part.sums) for part in parts).reshape(len(points), -1) / self._count
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    return store(docs.select("doc_id", features().alias("features"), F.xxhash64(text_or_empty()).alias("text_hash")))
+
 
 def score_quality(docs: DataFrame, trusted_ids: DataFrame, **options) -> DataFrame:
     """`doc_id` and `score` for every row, by a model from `fit_quality_model` with the given options.
 
     Only the text decides a score. A null text is scored as an empty one, and repeated rows repeat.
     """
-    measured = store(docs.select("doc_id", features().alias("features")))
+    measured = _measured(docs)
     model = fit_quality_model(measured, trusted_ids, **options)
     return measured.select("doc_id", model.score(F.col("features")).alias("score"))
 
@@ -189,7 +229,7 @@ def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float =
 
     The texts are measured a second time, which is cheaper than shuffling them to their scores.
     """
-    measured = store(docs.select("doc_id", features().alias("features")))
+    measured = _measured(docs)
     model = fit_quality_model(measured, trusted_ids, **options)
     discard(measured)
     return docs.where(model.score(features()) >= threshold)

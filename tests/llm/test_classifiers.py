@@ -30,6 +30,29 @@ def test_the_prior_and_the_junk_are_found_without_negative_labels(spark, n_good)
     assert measured.where(wrong).count() <= 10
 
 
+def test_junk_too_rare_for_a_sample_still_shapes_the_weights(spark):
+    # Made-up features: all texts vary in the first, common junk stands out in the second and rare junk in the third.
+    common, rare = F.col("id").between(3_000, 3_996), F.col("id") > 3_996
+    values = F.array(F.hash("id") / 2.0**31, common.cast("int"), rare.cast("int"), *[F.lit(0)] * 13)
+    measured = spark.range(4_000).select(F.col("id").alias("doc_id"), values.cast("array<float>").alias("features"))
+    model = fit_quality_model(measured, spark.range(3_000).toDF("doc_id"), sample_rows=100)
+    rejected = measured.where(model.score(F.col("features")) < 0.3)
+    assert_rows(rejected.select("doc_id"), [(doc_id,) for doc_id in range(3_000, 4_000)])
+
+
+def test_copies_count_once_but_different_texts_with_equal_features_all_count(spark):
+    rows, trusted = web_text(200, 60), spark.range(1_000, 1_100).toDF("doc_id")
+
+    def score_among(prices):
+        # Made-up spam, whose features are the same at every price.
+        spam = [(doc_id, f"Only $$$ {price} $$$") for doc_id, price in enumerate(prices)]
+        return score_quality(documents(spark, rows + spam), trusted).where("doc_id = 0").first().score
+
+    alone = score_among([100])
+    assert score_among([100] * 100) == pytest.approx(alone, rel=1e-3)
+    assert score_among(range(100, 200)) < alone / 2
+
+
 def test_quality_scores_and_filters_odd_rows(spark):
     rows = web_text(200, 60) + odd_rows()
     docs = with_clashing_columns(documents(spark, rows))

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.scratch import materialize
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which one key may hold a large share, to `table`, which has few rows per key.
@@ -27,9 +29,11 @@ def both_directions(pairs: DataFrame, one: str, other: str) -> DataFrame:
 def pairs_in_buckets(rows: DataFrame, name: str, shard_rows: int) -> DataFrame:
     """The distinct pairs of values of `name`, the smaller first, that share a `bucket`.
 
-    A bucket of over `shard_rows` is cut into shards, and each pair of shards is joined by itself.
+    Most rows are alone in their bucket, and are dropped after one shuffle. A bucket of over
+    `shard_rows` is cut into shards, and each pair of shards is joined by itself.
     """
-    shared = lookup(rows, rows.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    counted = rows.withColumn("count", F.count("*").over(Window.partitionBy("bucket")))
+    shared = materialize(counted.where("count > 1"))
     n_shards = F.ceil(F.col("count") / shard_rows)
     own, every = F.pmod(F.xxhash64(name), n_shards), F.explode(F.sequence(F.lit(0), n_shards - 1))
     one = shared.select("bucket", own.alias("shard_a"), every.alias("shard_b"), F.col(name).alias("a"))

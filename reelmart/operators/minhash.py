@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import lookup, pairs_in_buckets
 from reelmart.operators.overlap import chunked_lists
 from reelmart.scratch import materialize
+from reelmart.session import task_count
 
 # The Jaccard index that unrelated sets reach through the members that nearly all sets have.
 _CHANCE_OVERLAP = 0.1
 
+# Bands per task: enough to be worth it, and few enough for their minima to fit its memory.
+_FEWEST_BANDS, _MOST_BANDS = 20_000, 500_000
+
+# A set with more members than this is hashed wherever they lie, rather than in one task.
+_LARGE_SET = 50_000
+
 
 def band_shape(n_sets: int, threshold: float, recall: float) -> tuple[int, int]:
     """How many bands, of how many minima, find the share `recall` of pairs right at the threshold."""
@@ -27,15 +34,26 @@ def band_shape(n_sets: int, threshold: float, recall: float) -> tuple[int, int]:
 def candidate_pairs(
     entries: DataFrame, n_sets: int, threshold: float, recall: float, shard_sets: int = 1024
 ) -> DataFrame:
-    """The distinct `set_a` and greater `set_b` that agree on a band."""
+    """The distinct `set_a` and greater `set_b` that agree on a band.
+
+    A set's members are brought together before they are hashed, so its minima are never shuffled.
+    """
     n_bands, length = band_shape(n_sets, threshold, recall)
-    minima = (F.min(F.xxhash64("member", "band", F.lit(place))) for place in range(length))
-    banded = materialize(
-        entries.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .groupBy("set_id", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
-        .drop("band")
-    )
+    minima = [F.min(F.xxhash64("member", "band", F.lit(place))) for place in range(length)]
+
+    def buckets(members: DataFrame) -> DataFrame:
+        return (
+            members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+            .groupBy("set_id", "band")
+            .agg(F.xxhash64("band", *minima).alias("bucket"))
+            .drop("band")
+        )
+
+    large = materialize(entries.groupBy("set_id").count().where(F.col("count") > _LARGE_SET))
+    tasks = task_count(entries.sparkSession, n_sets * n_bands, _FEWEST_BANDS, _MOST_BANDS)
+    together = lookup(entries, large, ["set_id"], "left_anti").repartition(tasks, "set_id")
+    spread = lookup(entries, large, ["set_id"], "left_semi")
+    banded = buckets(together.sortWithinPartitions("set_id")).union(buckets(spread))
     return pairs_in_buckets(banded, "set_id", shard_sets).toDF("set_a", "set_b")
 
 

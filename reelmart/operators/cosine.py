@@ -8,7 +8,8 @@ become short, so the long posting lists of those terms are never joined.
 
 That search is exact, but any rare term in common makes a candidate. A cheaper one hashes each
 vector under every two of its heaviest terms, which unrelated vectors seldom share, and under any
-term heavy enough to give half the threshold by itself. It may miss a few neighbours.
+term heavy enough to give half the threshold by itself. It may miss a few neighbours. Its pairs are
+measured in the task that forms them, and only each vector's closest ones are ever shuffled.
 
 Vectors that are equal apart from terms that nobody else has, such as copies of a text or fillings
 of a template, are twins. They are searched for once, and any `k + 1` of them stand in for all as
@@ -17,7 +18,7 @@ neighbours. So a million twins cost no more comparisons than one vector.
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.statistics import highest_first
@@ -48,18 +49,22 @@ def nearest_by_cosine(
     vectors = materialize(_unit_vectors(entries))
     twins = vectors.groupBy("fingerprint").agg(F.min("vector_id").alias("leader"), F.count("*").alias("size"))
     members = materialize(lookup(vectors, twins, ["fingerprint"]).select("vector_id", "leader", "size"))
-    leaders = vectors.join(members.where(F.col("vector_id") == F.col("leader")), "vector_id")
+    outline = {"shared_length": F.array_max("terms.tail"), "heaviest": _heaviest(heavy_terms or 0)}
+    leaders = vectors.withColumns(outline).join(members.where(F.col("vector_id") == F.col("leader")), "vector_id")
+    arrays = vectors.select("vector_id", F.col("terms.term_id").alias("terms"), F.col("terms.weight").alias("weights"))
 
     if heavy_terms is None:
-        candidates = _candidates(leaders, threshold - _ROUNDING_SLACK, shard_vectors)
+        candidates = _candidates(leaders, threshold - _ROUNDING_SLACK, shard_vectors).toDF("a", "b")
+        for side in ("a", "b"):
+            candidates = lookup(candidates, arrays.toDF(side, f"terms_{side}", f"weights_{side}"), [side], "left")
     else:
-        hashed = materialize(_signatures(leaders, threshold, heavy_terms))
-        candidates = pairs_in_buckets(hashed, "vector_id", shard_vectors).toDF("vector_a", "vector_b")
-    between_leaders = both_directions(_measured(candidates, vectors), "vector_a", "vector_b")
+        candidates = pairs_in_buckets(_signatures(leaders, threshold), "vector_id", shard_vectors, arrays)
+    is_close = F.col("similarity") >= threshold
+    between_leaders = both_directions(_measured(candidates).where(is_close), "vector_a", "vector_b")
     among_twins = leaders.where(F.col("size") > 1).select(
-        "leader", "leader", F.least(F.pow(F.array_max("terms.tail"), 2), F.lit(1.0))
+        "leader", "leader", F.least(F.pow("shared_length", 2), F.lit(1.0)).alias("similarity")
     )
-    similar = between_leaders.union(among_twins).where(F.col("similarity") >= threshold)
+    similar = _closest(between_leaders, k + 1).union(among_twins.where(is_close))
 
     closest_first = [highest_first("similarity"), "neighbour_id"]
     stand_ins = top_k(members, k + 1, ["vector_id"], ["leader"]).select(
@@ -119,28 +124,32 @@ def _candidates(vectors: DataFrame, bound: float, shard_vectors: int) -> DataFra
     )
 
 
-def _signatures(vectors: DataFrame, threshold: float, heavy_terms: int) -> DataFrame:
-    """A `bucket` for every two of a vector's heaviest terms, and for each very heavy one alone."""
+def _heaviest(n_terms: int) -> Column:
     by_weight = F.sort_array(F.transform("terms", lambda term: F.struct(term.weight, term.term_id)), asc=False)
-    heaviest = vectors.select("vector_id", F.slice(by_weight, 1, heavy_terms).alias("terms"))
-    twos = heaviest.withColumn("a", F.explode("terms")).withColumn("b", F.explode("terms"))
+    return F.slice(by_weight, 1, n_terms)
+
+
+def _signatures(vectors: DataFrame, threshold: float) -> DataFrame:
+    """A `bucket` for every two of a vector's `heaviest` terms, and for each very heavy one alone."""
+    twos = vectors.withColumn("a", F.explode("heaviest")).withColumn("b", F.explode("heaviest"))
     a, b = F.col("a.term_id"), F.col("b.term_id")
     telling = twos.where((a < b) | (a == b) & (F.col("a.weight") >= math.sqrt(threshold / 2)))
     return telling.select("vector_id", F.xxhash64(a, b).alias("bucket"))
 
 
-def _measured(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The pairs with their exact `similarity`."""
-    for side in ("a", "b"):
-        arrays = vectors.select("vector_id", "terms.term_id", "terms.weight")
-        named = arrays.toDF(f"vector_{side}", f"terms_{side}", f"weights_{side}")
-        pairs = lookup(pairs, named, [f"vector_{side}"], "left")
-    weight_a, weight_b = (
-        F.element_at(f"weights_{side}", F.array_position(f"terms_{side}", F.col("term_id")).cast("int"))
-        for side in ("a", "b")
-    )
-    return (
-        pairs.withColumn("term_id", F.explode(F.array_intersect("terms_a", "terms_b")))
-        .groupBy("vector_a", "vector_b")
-        .agg(F.least(F.sum(weight_a * weight_b), F.lit(1.0)).alias("similarity"))
-    )
+def _measured(pairs: DataFrame) -> DataFrame:
+    """The exact `similarity` of pairs that come with the terms and weights of both sides."""
+
+    def weight(side: str, term: Column) -> Column:
+        return F.element_at(f"weights_{side}", F.array_position(f"terms_{side}", term).cast("int"))
+
+    shared = F.array_intersect("terms_a", "terms_b")
+    dot = F.aggregate(shared, F.lit(0.0), lambda so_far, term: so_far + weight("a", term) * weight("b", term))
+    return pairs.select("a", "b", F.least(dot, F.lit(1.0))).toDF("vector_a", "vector_b", "similarity")
+
+
+def _closest(pairs: DataFrame, k: int) -> DataFrame:
+    """Each `vector_a` with its `k` closest others, once. Repeats share a rank, so any task can drop the rest."""
+    closest_first = Window.partitionBy("vector_a").orderBy(highest_first("similarity"), "vector_b")
+    ranked = pairs.withColumn("rank_no", F.dense_rank().over(closest_first))
+    return ranked.where(F.col("rank_no") <= k).drop("rank_no").distinct()

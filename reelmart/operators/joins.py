@@ -26,19 +26,31 @@ def both_directions(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(one, other), swapped)), *rest)
 
 
-def pairs_in_buckets(rows: DataFrame, name: str, shard_rows: int) -> DataFrame:
-    """The distinct pairs of values of `name`, the smaller first, that share a `bucket`.
+def pairs_in_buckets(rows: DataFrame, name: str, shard_rows: int, details: DataFrame | None = None) -> DataFrame:
+    """The pairs `a` and greater `b` of values of `name`, once for each `bucket` that they share.
 
     Most rows are alone in their bucket, and are dropped after one shuffle. A bucket of over
     `shard_rows` is cut into shards, and each pair of shards is joined by itself.
+
+    Args:
+        details: A row per value of `name`, whose other columns each pair gets with the endings `_a`
+            and `_b`. They are sent to the buckets, so that a pair can be judged where it is formed.
     """
     counted = rows.withColumn("count", F.count("*").over(Window.partitionBy("bucket")))
-    shared = materialize(counted.where("count > 1"))
+    shared, carried = materialize(counted.where("count > 1")), ["shard"]
+    if details is not None:
+        shared, carried = shared.join(details, name), [*carried, *details.drop(name).columns]
     n_shards = F.ceil(F.col("count") / shard_rows)
     own, every = F.pmod(F.xxhash64(name), n_shards), F.explode(F.sequence(F.lit(0), n_shards - 1))
-    one = shared.select("bucket", own.alias("shard_a"), every.alias("shard_b"), F.col(name).alias("a"))
-    met = one.join(one.toDF("bucket", "shard_b", "shard_a", "b"), ["bucket", "shard_a", "shard_b"])
-    return met.where("a < b").select("a", "b").distinct()
+    shards = {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
+    tiled = shared.select("*", own.alias("shard"), every.alias("other")).withColumns(shards)
+    tile = ["bucket", *shards]
+    one, other = (
+        tiled.select(*tile, F.col(name).alias(side), *(F.col(column).alias(f"{column}_{side}") for column in carried))
+        for side in ("a", "b")
+    )
+    met = one.join(other, tile).where("a < b AND (shard_a != shard_b OR low = high)")
+    return met.drop(*tile, "shard_a", "shard_b")
 
 
 def _detach(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -54,7 +54,7 @@ def candidate_pairs(
     together = lookup(entries, large, ["set_id"], "left_anti").repartition(tasks, "set_id")
     spread = lookup(entries, large, ["set_id"], "left_semi")
     banded = buckets(together.sortWithinPartitions("set_id")).union(buckets(spread))
-    return pairs_in_buckets(banded, "set_id", shard_sets).toDF("set_a", "set_b")
+    return pairs_in_buckets(banded, "set_id", shard_sets).distinct().toDF("set_a", "set_b")
 
 
 def similar_sets(entries: DataFrame, threshold: float, recall: float = 0.99, shard_sets: int = 1024) -> DataFrame:

@@ -1,6 +1,6 @@
 """The stored ratings seen by movie."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import decade
@@ -11,11 +11,15 @@ from reelmart.operators.quality import count_equals, require_passed, run_checks
 from reelmart.operators.ranking import histogram_median, number_rows, ranked_histogram, top_k
 from reelmart.ratings import is_like, read_current_ratings, read_seen
 from reelmart.scratch import materialize, output_folder, write_and_read
+from reelmart.session import task_count
 from reelmart.sources.dataset import read_table
 
 # The head of the catalogue is the most-seen movies that together hold this much of the audience.
 HEAD_PERCENT = 80
 
+# Ratings per task: enough to be worth it, and few enough to hold their users at every grain.
+_FEWEST_RATINGS, _MOST_RATINGS = 25_000, 250_000
+
 
 def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each movie's current ratings: count, mean, spread, exact median and share of likes.
@@ -63,33 +67,32 @@ def top_movies_by_genre(
 def ratings_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report ratings, distinct users and distinct movies by language and decade, with subtotals.
 
-    `grain` tells a subtotal's null from that of an unknown or undated movie. The ratings are first
-    reduced to one row per cell and user and one per cell and movie. Only those are multiplied out
-    to the four grains, where counting the rows of each kind gives the distinct counts.
+    `grain` tells a subtotal's null from that of an unknown or undated movie. A movie lies in one
+    cell, so its totals simply add up. Users are dealt out to tasks of a fixed size, and only there
+    multiplied out to the four grains and told apart.
     """
     language, release_decade = cell = ("original_language", "release_decade")
     grains = {"language_decade": cell, "language": [language], "decade": [release_decade], "all": []}
-    grain = F.lit(list(grains))[2 * F.grouping(language) + F.grouping(release_decade)]
-
-    movies = read_table(spark, data_dir, "stored_movies").withColumn(release_decade, decade("release_date"))
-    cell_members = (
-        lookup(read_current_ratings(spark, data_dir), movies, ["movie_id"], "left")
-        .groupingSets([[*cell, "user_id"], [*cell, "movie_id"]], *cell, *RATED_PAIR)
-        .agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
-    )
-    grouping_sets = [[*columns, *RATED_PAIR] for columns in grains.values()]
-    grain_members = cell_members.groupingSets(grouping_sets, *cell, *RATED_PAIR).agg(
-        grain.alias("grain"), F.sum("n").alias("n"), F.sum("stars").alias("stars")
-    )
+    groups = [
+        F.struct(F.lit(grain).alias("grain"), *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in cell))
+        for grain, kept in grains.items()
+    ]
 
-    def total_over_movies(name: str) -> Column:
-        return F.sum(F.when(F.col("movie_id").isNotNull(), F.col(name)))
+    def at_every_grain(rows: DataFrame) -> DataFrame:
+        return rows.select(F.inline(F.array(*groups)), *rows.drop(*cell).columns)
 
-    return grain_members.groupBy("grain", *cell).agg(
-        total_over_movies("n").alias("n_ratings"),
+    movies = read_table(spark, data_dir, "stored_movies").withColumn(release_decade, decade("release_date"))
+    rated = lookup(read_current_ratings(spark, data_dir), movies, ["movie_id"], "left")
+    rated = materialize(rated.select(*cell, *RATED_PAIR, "rating"))
+    tasks = task_count(spark, rated.count(), _FEWEST_RATINGS, _MOST_RATINGS)
+    users = at_every_grain(rated.select(*cell, "user_id").repartition(tasks, "user_id")).distinct()
+    totals = rated.groupBy(*cell, "movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    members = at_every_grain(totals).unionByName(users, allowMissingColumns=True)
+    return members.groupBy("grain", *cell).agg(
+        F.sum("n").alias("n_ratings"),
         F.count("user_id").alias("n_users"),
         F.count("movie_id").alias("n_movies"),
-        (total_over_movies("stars") / total_over_movies("n")).alias("mean_rating"),
+        (F.sum("stars") / F.sum("n")).alias("mean_rating"),
     )
 
 

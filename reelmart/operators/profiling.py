@@ -9,6 +9,7 @@ from reelmart.functions.values import is_filled, parse_as
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import top_k
 from reelmart.scratch import materialize
+from reelmart.session import task_count
 from reelmart.sources.reports import report_frame
 
 # 2**14 registers give a HyperLogLog estimate a standard error of about 0.8%.
@@ -19,6 +20,9 @@ TRACKED_ITEMS = 49_152
 
 _MERGE_GROUPS = 512
 
+# Cells per task: enough to be worth it, and few enough to hold even if all of them differ.
+_FEWEST_CELLS, _MOST_CELLS = 50_000, 1_000_000
+
 # Types that text is tested for, narrowest first, with the name of each one's count.
 _CANDIDATE_TYPES = {
     "bigint": "n_integer",
@@ -58,14 +62,12 @@ def _cells(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """
     types = dict(rows.dtypes)
     slots = list(dict.fromkeys(types[name] for name in columns))
+    value_type = f"struct<{', '.join(f'slot_{i}: {slot}' for i, slot in enumerate(slots))}>"
 
     def slotted(name: str) -> Column:
         cell = F.col(f"`{name}`")
-        fields = (
-            (cell if slot == types[name] else F.lit(None).cast(slot)).alias(f"slot_{i}")
-            for i, slot in enumerate(slots)
-        )
-        return F.when(is_filled(cell, types[name]), F.struct(*fields)).alias(name)
+        fields = (cell if slot == types[name] else F.lit(None) for slot in slots)
+        return F.when(is_filled(cell, types[name]), F.struct(*fields).cast(value_type)).alias(name)
 
     wide = rows.select(*keep, *map(slotted, columns))
     return wide.unpivot(list(keep), None, "column_name", "value")
@@ -117,20 +119,29 @@ def numeric_profile(rows: DataFrame, columns: Sequence[str], by: str) -> DataFra
     """Rows, missing values, exact distinct values and range of numeric columns.
 
     There is a line per column for each value of `by`, given as text in `scope`, and for 'all'.
+
+    Cells are dealt out to tasks of a fixed size before they are counted, so that no task has to
+    hold more values as the table grows. A hot value goes to another task from each part of the input.
     """
-    seen = _cells(rows, columns, by).groupBy("column_name", "value", by).count()
-    scoped = seen.withColumn("scope", F.explode(F.array(F.col(by).cast("string"), F.lit("all"))))
+    tasks = task_count(rows.sparkSession, rows.count() * len(columns), _FEWEST_CELLS, _MOST_CELLS)
+    cell = ("column_name", "value")
+    cells = _cells(rows.withColumn("_part", F.spark_partition_id()), columns, by, "_part")
+    seen = cells.repartition(tasks, *cell, "_part").groupBy(*cell, "_part", by).count()
+    scoped = (
+        seen.repartition(tasks, *cell)
+        .withColumn("scope", F.explode(F.array(F.col(by).cast("string"), F.lit("all"))))
+        .groupBy("scope", *cell)
+        .agg(F.sum("count").alias("n"))
+    )
     always_listed = report_frame(
         rows.sparkSession,
-        ({"scope": "all", "column_name": name, "count": 0} for name in columns),
-        "scope string, column_name string, count bigint",
+        ({"scope": "all", "column_name": name, "n": 0} for name in columns),
+        "scope string, column_name string, n bigint",
     )
     slots = seen.schema["value"].dataType.names
     number = F.coalesce(*(F.col("value")[slot].cast("double") for slot in slots))
     return (
         scoped.unionByName(always_listed, allowMissingColumns=True)
-        .groupBy("scope", "column_name", "value")
-        .agg(F.sum("count").alias("n"))
         .groupBy("scope", "column_name")
         .agg(
             F.sum("n").alias("n_rows"),

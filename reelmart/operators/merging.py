@@ -47,10 +47,13 @@ class Changes(NamedTuple):
     Attributes:
         updates: The new values of each stored key, materialized. `update_matched` applies them.
         inserts: Whole new rows, with ids above all stored ones.
+        overwritten: The stored rows of the updated keys, materialized, with their tags instead of
+            their ids and with their new values in `_new`. It spares searching the table for them again.
     """
 
     updates: DataFrame
     inserts: DataFrame
+    overwritten: DataFrame
 
     def applied_to(self, stored: DataFrame, key: Sequence[str]) -> DataFrame:
         """Stored rows, which may be just the part of the table that has the updated keys, after the merge."""
@@ -58,7 +61,12 @@ class Changes(NamedTuple):
 
 
 def sequenced_changes(
-    target: DataFrame, source: DataFrame, key: Sequence[str], id_column: str, latest: Sequence[str]
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    id_column: str,
+    latest: Sequence[str],
+    tags: Sequence[str] = (),
 ) -> Changes:
     """An upsert on a natural key, which may repeat on both sides.
 
@@ -67,22 +75,27 @@ def sequenced_changes(
 
     Args:
         source: Stored rows that got their `id_column` from `monotonically_increasing_id`.
+        tags: Columns of `target` that the table itself lacks, such as where each row is stored.
     """
-    last_rows = first_per_key(source, key, [*map(F.desc, latest)]).select(*target.drop(id_column).columns)
-    matches = _matches(target, last_rows, key)
+    table = target.drop(*tags)
+    last_rows = first_per_key(source, key, [*map(F.desc, latest)]).select(*table.drop(id_column).columns)
+    matches, overwritten = _matches(target.drop(id_column), last_rows, key)
     new = lookup(number_positions(source, id_column), matches, key, "left_anti")
-    return Changes(matches, _inserted(target, new, id_column))
+    return Changes(matches, _inserted(table, new, id_column), overwritten)
 
 
-def distinct_changes(target: DataFrame, source: DataFrame, key: Sequence[str], id_column: str) -> Changes:
+def distinct_changes(
+    target: DataFrame, source: DataFrame, key: Sequence[str], id_column: str, tags: Sequence[str] = ()
+) -> Changes:
     """Like `sequenced_changes`, for a source with unique keys and without ids.
 
     New rows are numbered in key order without gaps, so that any rerun issues the same ids.
     """
-    source = source.select(*target.drop(id_column).columns)
-    matches = _matches(target, source, key)
+    table = target.drop(*tags)
+    source = source.select(*table.drop(id_column).columns)
+    matches, overwritten = _matches(target.drop(id_column), source, key)
     new = number_rows(source.join(matches, list(key), "left_anti"), key)
-    return Changes(matches, _inserted(target, new, id_column))
+    return Changes(matches, _inserted(table, new, id_column), overwritten)
 
 
 def update_matched(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -92,15 +105,16 @@ def update_matched(target: DataFrame, source: DataFrame, key: Sequence[str]) ->
     return joined.withColumns(_overwritten(values)).select(*target.columns, _update_action().alias(ACTION))
 
 
-def _matches(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a source with unique keys whose key the target has.
+def _matches(target: DataFrame, source: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of a source with unique keys whose key the target has, and the target's rows that they meet.
 
-    At most the target's distinct keys are shuffled for this, and if the source is small, only the
-    matching ones. The matches are mostly few, and once Spark knows their stored size, it passes
-    the target's rows from scan to sink without a shuffle.
+    The target is shuffled once for this, and not at all if the source is small. The matches are
+    mostly few, and once Spark knows their stored size, it passes the target's rows from scan to
+    sink without a shuffle.
     """
-    shared_keys = target.select(*key).distinct().join(source, list(key), "left_semi")
-    return materialize(source.join(shared_keys, list(key), "left_semi"))
+    new_values = source.select(*key, F.struct(*source.drop(*key).columns).alias("_new"))
+    overwritten = materialize(lookup(target, new_values, key))
+    return materialize(overwritten.select(*key, "_new.*").dropDuplicates(list(key))), overwritten
 
 
 def _inserted(target: DataFrame, numbered: DataFrame, id_column: str) -> DataFrame:

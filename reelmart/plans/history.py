@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reelmart.model import RATED_PAIR, RATINGS
 from reelmart.operators.cleaning import first_per_key
-from reelmart.operators.joins import lookup
 from reelmart.operators.merging import Changes
 from reelmart.plans import shaping
 from reelmart.plans.staging import stage
@@ -130,7 +129,7 @@ class RatingsFeed:
         warehouse, batch_no = self._warehouse, loaded[-1]
         stage(warehouse, RATINGS, shaping.ratings(delivered), f"batch_{batch_no}")
         changes = staged_rating_changes(warehouse)
-        self._write(_feed(warehouse.read(RATINGS), changes), self._changes, batch_no)
+        self._write(_feed(changes), self._changes, batch_no)
 
         effects = _net_effects(batch(self.changes(), batch_no))
         earlier = self.totals().where(~F.col("batch_no").eqNullSafe(batch_no)).join(effects, "movie_id", "left_semi")
@@ -149,8 +148,8 @@ class RatingsFeed:
         replace_partitions(rows.withColumn("batch_no", F.lit(batch_no)).to(schema), folder, "batch_no", rebalance=False)
 
 
-def _feed(stored: DataFrame, changes: Changes) -> DataFrame:
-    matched = lookup(stored, changes.updates.withColumnRenamed("rating", "new_rating"), RATED_PAIR)
+def _feed(changes: Changes) -> DataFrame:
+    matched = changes.overwritten.withColumn("new_rating", F.col("_new.rating"))
     altered = matched.where("NOT rating <=> new_rating")
     return altered.selectExpr(*RATED_PAIR, "'altered' AS kind", "rating AS old_rating", "new_rating").union(
         changes.inserts.selectExpr(*RATED_PAIR, "'inserted'", "NULL", "rating")

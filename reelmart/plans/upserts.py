@@ -26,7 +26,7 @@ from reelmart.ratings import has_both_ids, latest_per_pair
 from reelmart.scratch import frees_scratch, materialize
 from reelmart.sources.dataset import batch, batch_numbers, read_for_parsing, read_table
 from reelmart.sources.reports import report_frame
-from reelmart.sources.warehouse import Version, Warehouse
+from reelmart.sources.warehouse import FILE_TAG, Version, Warehouse
 from reelmart.tables import Table
 
 log = logging.getLogger(__name__)
@@ -34,14 +34,13 @@ log = logging.getLogger(__name__)
 
 def staged_rating_changes(warehouse: Warehouse) -> Changes:
     """What the staged ratings do to the fact. A pair's latest rating counts, and then its highest."""
-    staged = warehouse.staged_rows(RATINGS, "rated_at bigint")
-    return sequenced_changes(warehouse.read(RATINGS), staged, RATED_PAIR, "user_movie_id", ["rated_at", "rating"])
+    stored, staged = warehouse.read_tagged(RATINGS), warehouse.staged_rows(RATINGS, "rated_at bigint")
+    return sequenced_changes(stored, staged, RATED_PAIR, "user_movie_id", ["rated_at", "rating"], [FILE_TAG])
 
 
 def prepare_rating_changes(warehouse: Warehouse, changes: Changes) -> Version:
     """Write the new ratings and the files with an updated one. The rest of the fact is not copied."""
-    updated = changes.updates.select(*RATED_PAIR)
-    return warehouse.prepare_change(RATINGS, updated, lambda stored: changes.applied_to(stored, RATED_PAIR))
+    return warehouse.prepare_change(RATINGS, changes.overwritten, lambda stored: changes.applied_to(stored, RATED_PAIR))
 
 
 @frees_scratch
@@ -166,7 +165,7 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = warehouse_from_snapshot(spark, data_dir, [RATINGS])
     latest = materialize(latest_per_pair(read_table(spark, data_dir, "raw_ratings").where(has_both_ids())))
-    changes = distinct_changes(warehouse.read(RATINGS), latest, RATED_PAIR, "user_movie_id")
+    changes = distinct_changes(warehouse.read_tagged(RATINGS), latest, RATED_PAIR, "user_movie_id", [FILE_TAG])
     warehouse.publish(prepare_rating_changes(warehouse, changes))
     return warehouse.read(RATINGS)
 

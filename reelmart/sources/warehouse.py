@@ -22,12 +22,11 @@ from functools import reduce
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.cleaning import conform
 from reelmart.operators.constraints import ConstraintViolation, count_violations, require_valid
-from reelmart.operators.joins import lookup
 from reelmart.operators.profiling import describe_columns
 from reelmart.sources.filesystem import SharedPath
 from reelmart.sources.journal import Journal
@@ -39,6 +38,10 @@ log = logging.getLogger(__name__)
 _VERSION_NAME = re.compile(r"\w+__\d{14}_[0-9a-f]{8}")
 _CREATED, _STAGED = "reelmart.created", "reelmart.staged"
 
+# A number for the file that holds a row, which is far lighter to shuffle than the file's name.
+# Two files with the same number would merely be rewritten together.
+FILE_TAG = "_file_tag"
+
 # The versions that an incremental table shows, oldest first, each with its files that are replaced.
 Parts = dict[str, list[str]]
 
@@ -142,6 +145,10 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(self._sql_name(table.name))
 
+    def read_tagged(self, table: Table) -> DataFrame:
+        """An incremental table's rows, each with its `FILE_TAG`."""
+        return self._located(table, self._parts(self.live_version(table.name))).select(*table.columns, _file_tag())
+
     def journal(self, delivery: str) -> Journal:
         """The record of how far the load of a delivery has come."""
         if not re.fullmatch(r"\w[\w.+-]*", delivery):
@@ -204,19 +211,20 @@ class Warehouse:
         """
         return self._prepare(table, rows, kept={})
 
-    def prepare_change(self, table: Table, keys: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Version:
-        """Like `prepare`, for an incremental table, rewriting only the files that hold any of `keys`.
+    def prepare_change(self, table: Table, changed: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Version:
+        """Like `prepare`, for an incremental table, rewriting only the files that hold a `changed` row.
 
         Args:
+            changed: Rows with the `FILE_TAG` that `read_tagged` gave them.
             merge: Given those files' rows, returns what replaces them. It must keep their keys, and
                 give new rows keys that the whole table lacks.
         """
         parts = self._parts(self.live_version(table.name))
-        located = self.spark.sql(self._view(table, parts, "'{version}' AS _version", "_metadata.file_name AS _file"))
-        touched = defaultdict(list)
-        holders = lookup(located, keys, keys.columns, "left_semi").select("_version", "_file").distinct()
-        for version, file in holders.collect():
-            touched[version].append(file)
+        located, touched = self._located(table, parts), defaultdict(list)
+        tags = {tag for (tag,) in changed.select(FILE_TAG).distinct().collect()}
+        for version, file, tag in located.select("_version", "_file").distinct().select("*", _file_tag()).collect():
+            if tag in tags:
+                touched[version].append(file)
 
         in_files = (F.col("_file").isin(files) & (F.col("_version") == name) for name, files in touched.items())
         rewritten = located.where(reduce(operator.or_, in_files, F.lit(False))).select(*table.columns)
@@ -289,6 +297,9 @@ class Warehouse:
     def _parts(self, version: str) -> Parts:
         return {**(self._version_notes.get(version) or {}), version: []}
 
+    def _located(self, table: Table, parts: Parts) -> DataFrame:
+        return self.spark.sql(self._view(table, parts, "'{version}' AS _version", "_metadata.file_name AS _file"))
+
     def _view(self, table: Table, parts: Parts, *more_columns: str) -> str:
         """The query that shows the parts. Spark skips the replaced files without opening them."""
         queries = []
@@ -358,6 +369,10 @@ def drop_all_tables(spark: SparkSession, namespace: str) -> list[str]:
     return names
 
 
+def _file_tag() -> Column:
+    return F.hash("_file").alias(FILE_TAG)
+
+
 def _with_other_columns(rows: DataFrame, table: Table) -> DataFrame:
     return conform(rows, table, *(column for column in rows.columns if column not in table.columns))
 

@@ -75,21 +75,22 @@ def shared_members(
         (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
     )
     members = entries.groupBy(*member_key).agg(F.count("*").alias("n_items"))
-    items = entries.groupBy(*item_key).agg(F.count("*").alias("n_members"))
-    entries = lookup(entries, items.where(F.col("n_members") >= min_shared), item_key)
+    items = entries.groupBy(*item_key).agg(F.count("*").alias("n_members")).where(F.col("n_members") >= min_shared)
+
+    def of_common_items(rows: DataFrame) -> DataFrame:
+        return lookup(rows, items, item_key).withColumn("needed", F.lit(min_shared))
 
     is_heavy = F.col("n_items") > sizes.chunk_items
     products = F.pow("n_items", 2) / 2
     is_giant = is_heavy & (F.col("n_items") > sizes.giant_items)
     totals = F.count_if(is_heavy), F.count_if(is_giant), F.sum(F.when(~is_heavy, products))
     n_heavy, n_giants, work = members.agg(*totals).first()
-    entries = entries.withColumn("needed", F.lit(min_shared))
     if not n_heavy:
-        return _add_up(_whole_stripes(entries, within), within, work or 0, sizes)
+        return _add_up(_whole_stripes(of_common_items(entries), within), within, work or 0, sizes)
 
     heavy = materialize(members.where(is_heavy))
-    heavy_entries = sending = materialize(lookup(entries, heavy, member_key))
-    light = lookup(entries, heavy, member_key, "left_anti")
+    heavy_entries = sending = materialize(of_common_items(lookup(entries, heavy, member_key)))
+    light = of_common_items(lookup(entries, heavy, member_key, "left_anti"))
     n_aside = min(n_giants, min_shared - 1)
     if n_aside:
         giants = heavy_entries.where(is_giant)
@@ -167,7 +168,7 @@ def _chunked_stripes(
 
 
 def _add_up(stripes: DataFrame, within: Sequence[str], work: float, sizes: WorkSizes) -> DataFrame:
-    """The pairs to which at least their owner's `needed` stripes contribute."""
+    """The pairs to which at least their owner's `needed` stripes contribute, laid out by owner."""
     n_shards = F.ceil(F.col("n_members") / sizes.shard_members)
     shard = F.when(n_shards > 1, F.pmod(F.xxhash64("member"), n_shards)).otherwise(-1)
     pair = [*within, "item_a", "item_b"]
@@ -183,6 +184,7 @@ def _add_up(stripes: DataFrame, within: Sequence[str], work: float, sizes: WorkS
             F.sum(F.col("weight") * F.col("weights")[F.col("place")]).alias("dot"),
         )
         .where(reaches_threshold | (F.col("shard") >= 0))
+        .repartition(*within, "item_a")
         .groupBy(*pair, "needed")
         .agg(F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot"))
         .where(reaches_threshold)

@@ -11,6 +11,10 @@ from reelmart.operators.overlap import shared_members
 from reelmart.operators.ranking import top_k
 from reelmart.ratings import is_like, read_current_ratings, read_seen
 from reelmart.scratch import frees_scratch, materialize, output_folder, write_and_read
+from reelmart.session import task_count
+
+# Likes per task: enough to be worth it, and few enough to hold all the candidates that they lead to.
+_FEWEST_LIKES, _MOST_LIKES = 10_000, 250_000
 
 
 def movie_neighbours(ratings: DataFrame, k: int = 10, min_common_users: int = 3) -> DataFrame:
@@ -50,11 +54,20 @@ def item_based_recommendations(spark: SparkSession, data_dir: str, *, k: int = 5
     user without such a movie gets nothing; `popular_unseen_movies` serves everyone.
     """
     ratings = materialize(read_current_ratings(spark, data_dir))
+    nearest = F.collect_list(F.struct("similar_id", "similarity")).alias("nearest")
+    neighbours = materialize(movie_neighbours(ratings).groupBy("movie_id").agg(nearest))
+    likes = ratings.where(is_like())
+    offered = lookup(likes, neighbours, ["movie_id"]).select("user_id", "nearest.similar_id", "nearest.similarity")
+    # A seen movie travels as an offer without a similarity, so one shuffle serves to sum, exclude and rank.
+    seen = read_seen(spark, data_dir).select("user_id", F.array("movie_id"), F.lit(None))
     candidates = (
-        lookup(ratings.where(is_like()), materialize(movie_neighbours(ratings)), ["movie_id"])
-        .groupBy("user_id", F.col("similar_id").alias("movie_id"))
-        .agg(F.sum("similarity").alias("score"))
-        .join(read_seen(spark, data_dir), list(RATED_PAIR), "left_anti")
+        offered.union(seen)
+        .repartition(task_count(spark, likes.count(), _FEWEST_LIKES, _MOST_LIKES), "user_id")
+        .select("user_id", "similarity", F.posexplode("similar_id").alias("place", "movie_id"))
+        .withColumn("similarity", F.get("similarity", "place"))
+        .groupBy(*RATED_PAIR)
+        .agg(F.sum("similarity").alias("score"), F.bool_or(F.isnull("similarity")).alias("is_seen"))
+        .where("NOT is_seen")
     )
     best = top_k(candidates, k, [highest_first("score"), "movie_id"], ["user_id"])
     return best.select("user_id", "rank_no", "movie_id", "score")

@@ -1,5 +1,6 @@
 """JDBC transfers, against an embedded database."""
 
+import re
 from contextlib import closing
 from dataclasses import replace
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from reelmart.model import GENRE, MOVIE_GENRE, RATINGS, TABLES
 from reelmart.plans.database_load import load_into_database
 from reelmart.plans.exports import RATING_LOG, sync_table
-from reelmart.sources.database import PASSWORD_VARIABLE, URL_SETTING, configured_database, embedded_database
+from reelmart.sources.database import PASSWORD_VARIABLE, URL_SETTING, Database, configured_database, embedded_database
 from reelmart.tables import Table
 from tests.delivery import write_delivery
 from tests.support import NAN, assert_rows
@@ -129,6 +130,39 @@ def test_genres_and_links_are_merged_together_and_a_second_load_inserts_nothing(
     assert database.table_names() == [RATING_LOG.name]
 
 
+@pytest.fixture
+def rows_visited(spark, monkeypatch):
+    """How many rows each scan of the database has visited, for all statements given to `execute`."""
+    visited = []
+
+    def execute_counting(database, *statements):
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
+            cursor = connection.createStatement()
+            cursor.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+            for statement in statements:
+                cursor.execute(statement)
+                with closing(cursor.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")) as plan:
+                    plan.next()
+                    visited.extend(map(int, re.findall(r"of rows visited=(\d+)", plan.getString(1) or "")))
+
+    monkeypatch.setattr(Database, "execute", execute_counting)
+    return visited
+
+
+def test_stored_ratings_get_their_latest_value_without_a_scan_each(spark, database, warehouse, tmp_path, rows_visited):
+    users = range(1, 501)
+    stored = [*((user, user, 1, 1.0) for user in users), (501, 1, 2, 1.0), (502, 1, 3, 1.0)]
+    database.create_table(RATINGS)
+    database.insert(RATINGS, spark.createDataFrame(stored, RATINGS.schema))
+    lines = [f"{user},1,{rest}" for user in users for rest in ("5.0,10", f"{user % 4}.5,30", "4.0,20")]
+    lines += ["1,2,NaN,20", "1,2,3.0,10"]
+
+    load_into_database(database, write_delivery(tmp_path / "delivery", lines), warehouse, "monday")
+    latest = [(user, user, 1, user % 4 + 0.5) for user in users]
+    assert_rows(database.read(RATINGS), [*latest, (501, 1, 2, None), (502, 1, 3, 1.0)])
+    assert len(lines) <= sum(rows_visited) < 20 * len(lines)
+
+
 def test_credentials_come_from_the_environment_and_are_not_printed(spark, settings, monkeypatch):
     # The address and the password are made up for the test.
     monkeypatch.setenv(PASSWORD_VARIABLE, "not-a-real-password")

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrameWriter
 
 from reelmart.model import GENRE, MOVIE_GENRE, RATINGS, TABLES
 from reelmart.plans.database_load import load_into_database
-from reelmart.plans.exports import RATING_LOG, sync_table
+from reelmart.plans.exports import RATING_LOG, append_ratings_database, sync_table
 from reelmart.sources.database import PASSWORD_VARIABLE, URL_SETTING, Database, configured_database, embedded_database
 from reelmart.tables import Table
 from tests.delivery import write_delivery
-from tests.support import NAN, assert_rows
+from tests.support import NAN, assert_rows, write_dataset
 
 
 @pytest.fixture
@@ -170,3 +170,22 @@ def test_credentials_come_from_the_environment_and_are_not_printed(spark, settin
         database = configured_database(spark)
     assert database.properties["password"] == "not-a-real-password"
     assert "password" not in repr(database) and "db.example" not in repr(database)
+
+
+@pytest.fixture(params=["", "file:", "file://", "file://localhost"])
+def checkpoint_folder(request, tmp_path, monkeypatch):
+    """A local checkpoint folder, which the session names in each way that Spark accepts."""
+    folder = tmp_path / "shared folder"
+    monkeypatch.setattr("reelmart.scratch.shared_folder", lambda spark: f"{request.param}{folder}")
+    return folder
+
+
+def test_ratings_are_appended_however_the_checkpoint_folder_is_spelled(spark, tmp_path, checkpoint_folder):
+    data_dir = write_dataset(tmp_path / "data", raw_ratings=[(1, 7, 4.0, 10, 1), (2, 7, NAN, 20, 2)])
+    assert_rows(append_ratings_database(spark, data_dir), [(7, 2, 2, 1, 4.0)])
+    assert len(list(checkpoint_folder.glob("reelmart/database-*"))) == 1
+
+
+def test_an_embedded_database_refuses_a_folder_on_another_file_system(spark, tmp_path):
+    with pytest.raises(ValueError, match=f"needs a local folder.*{URL_SETTING}"):
+        embedded_database(spark, f"hdfs://{tmp_path}/database")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from reelmart.model import GENRE, MOVIE_GENRE, RATINGS, TABLES
 from reelmart.plans.database_load import load_into_database
-from reelmart.plans.exports import RATING_LOG, append_ratings_database, sync_table
+from reelmart.plans.exports import RATING_LOG, append_ratings_database, sync_table, sync_warehouse_database
 from reelmart.sources.database import PASSWORD_VARIABLE, URL_SETTING, Database, configured_database, embedded_database
 from reelmart.tables import Table
 from tests.delivery import write_delivery
@@ -186,6 +186,14 @@ def test_ratings_are_appended_however_the_checkpoint_folder_is_spelled(spark, tm
     assert len(list(checkpoint_folder.glob("reelmart/database-*"))) == 1
 
 
+@pytest.mark.parametrize("checkpoint_folder", ["file://"], indirect=True)
+def test_the_warehouse_is_mirrored_when_the_checkpoint_folder_is_a_file_url(spark, tmp_path, checkpoint_folder):
+    data_dir = write_dataset(tmp_path / "data", stored_ratings=[(1, 1, 7, 4.0)], stored_genre=[(1, "Heist"), (2, None)])
+    empty = [(table.name, 0, 0, 0) for table in TABLES if table not in (RATINGS, GENRE)]
+    assert_rows(sync_warehouse_database(spark, data_dir), [("ratings", 1, 1, 0), ("genre", 2, 2, 0), *empty])
+    assert len(list(checkpoint_folder.glob("reelmart/database-*"))) == 1
+
+
 def test_an_embedded_database_refuses_a_folder_on_another_file_system(spark, tmp_path):
     with pytest.raises(ValueError, match=f"needs a local folder.*{URL_SETTING}"):
         embedded_database(spark, f"hdfs://{tmp_path}/database")
